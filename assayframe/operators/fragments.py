@@ -1,0 +1,62 @@
+"""Connected pieces of molecular graphs, which reveal salts and mixtures."""
+
+import sys
+from collections import Counter
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from assayframe.defaults import SMILES
+from assayframe.functions.columns import record
+from assayframe.operators.graphs import readable_structures
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FRAGMENT_FIELDS = ("first_atom", "atom_count", "bond_count")
+
+
+def graph_fragments(structures: DataFrame, key: str = "molregno", smiles: str = SMILES) -> DataFrame:
+    """One row per connected piece of each readable structure, with the largest one marked.
+
+    A text without a dot is one piece. Only the others are searched, because a ring label can bond
+    atoms across a dot. A graph lies within one row, so nothing is shuffled.
+    """
+    atom_count, bond_count = F.size("atoms"), F.size("bonds.source")
+    has_dot = F.col(smiles).contains(".")
+    search = F.arrow_udf(_search_batch, "array<struct<first_atom:int,atom_count:int,bond_count:int>>")
+    whole = F.array(record(first_atom=F.lit(0), atom_count=atom_count, bond_count=bond_count))
+    pieces = F.coalesce(search(atom_count, F.when(has_dot, F.col("bonds"))), whole)
+    largest = F.array_position("pieces.atom_count", F.array_max("pieces.atom_count")) - 1
+    return (
+        readable_structures(structures, smiles)
+        .select(key, pieces.alias("pieces"))
+        .select(key, largest.alias("largest"), F.posexplode("pieces"))
+        .select(key, "col.*", (F.col("pos") == F.col("largest")).alias("is_largest"))
+    )
+
+
+def _search_batch(atom_counts: pa.Array, bonds: pa.Array) -> pa.Array:
+    pieces = [
+        found and _pieces(atom_count, found["source"], found["target"])
+        for atom_count, found in zip(atom_counts.to_pylist(), bonds.to_pylist())
+    ]
+    return pa.array(pieces, pa.list_(pa.struct([(name, pa.int32()) for name in _FRAGMENT_FIELDS])))
+
+
+def _pieces(atom_count: int, sources: list[int], targets: list[int]) -> list[tuple[int, int, int]]:
+    """Union-find in which a piece's root is its first atom. Pieces come in order of their roots."""
+    parent = list(range(atom_count))
+
+    def root(atom: int) -> int:
+        while parent[atom] != atom:
+            parent[atom] = parent[parent[atom]]
+            atom = parent[atom]
+        return atom
+
+    for bond in zip(sources, targets):
+        first, second = sorted(map(root, bond))
+        parent[second] = first
+    atoms, bonds = Counter(map(root, range(atom_count))), Counter(map(root, sources))
+    return [(first, count, bonds[first]) for first, count in atoms.items()]
