@@ -33,7 +33,7 @@ def bond_arrays(smiles: Column) -> Column:
     Each bond appears once with `source < target`, in the order of source and then target.
     """
     # Without the mark, a filter on the result would make Spark call the function twice.
-    return F.arrow_udf(_find_bonds, _BONDS_TYPE).asNondeterministic()(outline(smiles))
+    return F.arrow_udf(find_bonds, _BONDS_TYPE).asNondeterministic()(outline(smiles))
 
 
 def bond_type(kind: Column) -> Column:
@@ -41,8 +41,8 @@ def bond_type(kind: Column) -> Column:
     return F.element_at(F.lit(list(BOND_TYPES)), kind.cast("int"))
 
 
-def _find_bonds(outlines: pa.Array) -> pa.Array:
-    """Treat the batch as one long text, in which a dot starts each structure."""
+def find_bonds(outlines: pa.Array) -> pa.Array:
+    """The bonds of a batch of outlines, read as one long text in which a dot starts each."""
     texts = ["." + (text or "") for text in outlines.to_pylist()]
     lengths = np.fromiter(map(len, texts), np.int64)
     starts = lengths.cumsum() - lengths

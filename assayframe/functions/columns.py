@@ -1,4 +1,6 @@
-"""Helpers for naming columns and building structs."""
+"""Helpers for naming columns, building structs and looking up constants."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +19,8 @@ def column(name: str) -> Column:
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def lookup(table: Mapping, key: Column) -> Column:
+    """The constant that a small table holds for the key; null if it holds none."""
+    return F.try_element_at(F.create_map(*[F.lit(x) for entry in table.items() for x in entry]), key)

@@ -64,6 +64,11 @@ def atomic_number(token: Column) -> Column:
     return _lookup(numbers, _written_symbol(token))
 
 
+def element_symbol(number: Column) -> Column:
+    """The symbol of the element with an atomic number; null if there is none."""
+    return F.get(F.split(F.lit(" ".join(ELEMENTS)), " "), number - 1)
+
+
 def atom_record(token: Column, idx: Column) -> Column:
     """The features of one written atom, in the layout of a graph document."""
     digits = range(10)
@@ -74,7 +79,7 @@ def atom_record(token: Column, idx: Column) -> Column:
     return record(
         idx=idx,
         atomic_num=number,
-        symbol=F.element_at(F.split(F.lit(" ".join(ELEMENTS)), " "), number),
+        symbol=element_symbol(number),
         formal_charge=F.when(is_bare, 0).otherwise(_lookup(charges, _bracket_part(token, 3))),
         num_explicit_hs=F.when(is_bare, 0).otherwise(_lookup(hydrogens, _bracket_part(token, 2))),
         is_aromatic=_written_symbol(token) >= "a",

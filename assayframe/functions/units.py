@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assayframe.defaults import MOLAR_FACTORS, MOLAR_UP_TO, NANOMOLAR_ABOVE
+from assayframe.functions.columns import lookup
 from assayframe.functions.text import ascii_lower, strip
 
 
@@ -27,8 +28,9 @@ def molar_value(
     value: Column, unit: Column, factors: Mapping[str, float] = MOLAR_FACTORS
 ) -> Column:
     """The value in moles per litre; null if its unit is not a molar concentration."""
-    by_unit = F.create_map(*[F.lit(item) for entry in factors.items() for item in entry])
-    return value * F.try_element_at(by_unit, infer_unit(value, unit))
+    # Nearly all units are spelled the usual way, such as "nM", and need no normalising.
+    usual = {name[:-1] + name[-1].upper(): factor for name, factor in factors.items()}
+    return value * F.coalesce(lookup(usual, unit), lookup(factors, infer_unit(value, unit)))
 
 
 def potency_of(molar: Column) -> Column:

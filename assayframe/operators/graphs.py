@@ -1,6 +1,6 @@
 """Molecular graphs: atom and bond tables, JSON documents and flat arrays."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from assayframe.defaults import SMILES
 from assayframe.functions.bonds import bond_arrays, bond_type
 from assayframe.functions.columns import record
+from assayframe.functions.fragments import fragments
 from assayframe.functions.smiles import atom_record, atom_tokens, atomic_number
-from assayframe.operators.partitioning import salted_join, spread
+from assayframe.operators.partitioning import salted_join, shuffle_partitions
 from assayframe.sources.schemas import GRAPH_DOCUMENT
 
+GraphBuilder = Callable[[DataFrame, str], DataFrame]
+
 # The parts of a graph document whose values are profiled.
 _PROFILED_FEATURES = {
     "symbol": "atoms",
@@ -71,6 +74,18 @@ def graph_arrays(structures: DataFrame, key: str = "molregno", smiles: str = SMI
     )
 
 
+def graph_fragments(
+    structures: DataFrame, key: str = "molregno", smiles: str = SMILES
+) -> DataFrame:
+    """One row per connected piece of each readable structure. The first largest one is marked."""
+    largest = F.array_position("pieces.atom_count", F.array_max("pieces.atom_count")) - 1
+    return (
+        structures.select(key, fragments(F.col(smiles)).alias("pieces"))
+        .select(key, largest.alias("largest"), F.posexplode("pieces"))
+        .select(key, "col.*", (F.col("pos") == F.col("largest")).alias("is_largest"))
+    )
+
+
 def graph_json(parsed: DataFrame) -> DataFrame:
     """Replace `atoms` and `bonds` with their counts and the JSON document `graph_data`."""
     document = record(
@@ -89,24 +104,32 @@ def graph_json(parsed: DataFrame) -> DataFrame:
     ).drop("atoms", "bonds")
 
 
+def distinct_structures(df: DataFrame, smiles: str = SMILES) -> DataFrame:
+    """Each structure text that is not missing, with the number of its rows as `molecule_count`."""
+    texts = df.where(F.col(smiles) != "").groupBy(smiles).agg(F.count("*").alias("molecule_count"))
+    # Texts are small for the work they cause, so Spark must not merge their partitions by size.
+    return texts.repartition(shuffle_partitions(df), smiles)
+
+
 def graph_table(df: DataFrame, smiles: str = SMILES) -> DataFrame:
-    """One document per distinct readable structure; `molecule_count` counts the rows with it."""
-    texts = spread(df.select(smiles).where(F.col(smiles) != ""), smiles)
-    distinct = texts.groupBy(smiles).agg(F.count("*").alias("molecule_count"))
-    return graph_json(readable_structures(distinct, smiles))
+    """One document per distinct readable structure."""
+    return graph_json(readable_structures(distinct_structures(df, smiles), smiles))
 
 
 def attach_graphs(
-    df: DataFrame, smiles: str = SMILES, spread_by: Sequence[str] = ("activity_id",)
+    df: DataFrame,
+    smiles: str = SMILES,
+    spread_by: Sequence[str] = ("activity_id",),
+    graphs: GraphBuilder = graph_table,
 ) -> DataFrame:
-    """Add `graph_data`, and drop the rows whose structure cannot be read.
+    """Add `graph_data`, and drop the rows whose structure gets none from `graphs`.
 
     Each distinct structure is converted once. A document is about a hundred times the size of its
     text, so the documents are never broadcast. The rows of a very common structure are divided
     among tasks by their `spread_by` columns. `df` is scanned three times and should be stored.
     """
-    graphs = graph_table(df, smiles).select(smiles, "graph_data")
-    return salted_join(df, graphs, smiles, spread_by=spread_by)
+    documents = graphs(df, smiles).select(smiles, "graph_data")
+    return salted_join(df, documents, smiles, spread_by=spread_by)
 
 
 def graph_content_profile(dataset: DataFrame) -> DataFrame:

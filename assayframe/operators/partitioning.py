@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayframe.functions.columns import lookup
+
 # Spark does not split a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -28,6 +30,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return input_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread an input that is too small to be split over all cores. Larger ones stay as they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -85,14 +92,11 @@ def _salt_counts(df: DataFrame, key: str) -> Column | None:
     """
     if df.isStreaming:
         return None
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    partitions = shuffle_partitions(df)
+    bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     shares = partitions * _SHARES_PER_PARTITION
     counts = df.select(bucket.alias("bucket")).groupBy("bucket").count().rollup("bucket").sum("count")
     largest = dict(counts.orderBy(F.desc("sum(count)")).limit(shares + 1).collect())
     share_rows = max(largest.pop(None, 0) / shares, _SMALLEST_SHARE_ROWS)
     hot = {b: math.ceil(rows / share_rows) for b, rows in largest.items() if rows > 2 * share_rows}
-    if not hot:
-        return None
-    by_bucket = F.create_map(*[F.lit(number) for entry in hot.items() for number in entry])
-    return F.coalesce(F.try_element_at(by_bucket, bucket.cast("int")), F.lit(1))
+    return F.coalesce(lookup(hot, bucket), F.lit(1)) if hot else None

@@ -82,7 +82,12 @@ class ConsensusStore:
 
     def changes_since(self, version: int) -> DataFrame:
         """The labels that have appeared, vanished or moved since a version of the consensus."""
-        return consensus_changes(self.table.read(version), self.table.read())
+        old, latest = self.table.read(version), self.table.version()
+        if latest == version:
+            return consensus_changes(old.limit(0), old.limit(0))
+        changes = self.table.changes(version, latest)
+        replaced = old.join(changes, list(REPLICATE_KEYS), "left_semi")
+        return consensus_changes(replaced, changes.where(~F.col(DELETED)))
 
     def _touched_groups(self, done: int, due: int) -> DataFrame:
         revised = self.activities.table.changes(done, due)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayframe.defaults import LABEL, SMILES
-from assayframe.operators import fragments, graphs
+from assayframe.operators import chemistry, graphs
 from assayframe.queries import inputs
 from assayframe.queries.inputs import ROW_ID
 from assayframe.sources.tables import read_table
@@ -38,7 +38,12 @@ def graph_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected pieces of every molecule, to find salts and mixtures."""
-    return fragments.graph_fragments(inputs.structures(spark, data_dir))
+    return graphs.graph_fragments(inputs.structures(spark, data_dir))
+
+
+def chemically_checked_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each molecule's graph with valences checked, aromatic rings found and hydrogens folded."""
+    return chemistry.checked_graphs(inputs.structures(spark, data_dir))
 
 
 def graph_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
