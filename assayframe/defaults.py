@@ -75,7 +75,8 @@ DUMP_PRUNING_CANDIDATES = ("assay_id", *DESCRIPTORS, "max_phase", "confidence_sc
 # Descriptors that are standardised; the other three stay raw.
 SCALED_DESCRIPTORS = ("mw_freebase", "alogp", "hbd", "rtb")
 
-# Columns that are one-hot encoded, with the prefix of their indicators.
+# The categorical features, and the prefix of their indicators once the organisms are grouped.
+CATEGORIES = ("standard_type", "bao_format", "organism")
 INDICATOR_PREFIXES = {"standard_type": "type", "bao_format": "bao", "organism_group": "org"}
 TOP_ORGANISMS = 5
 
@@ -93,6 +94,10 @@ CORRELATED_COLUMNS = (
 OUTLIER_DESCRIPTORS = ("mw_freebase", "alogp", "hba", "hbd", "psa", "num_ro5_violations")
 FENCE_REACH = 1.5
 
+# Bins of the label histograms in the imputation report and in the dataset audits.
+IMPUTATION_BINS = 40
+LABEL_BINS = 30
+
 # Inputs of the boosted potency model.
 MODEL_FEATURES = ("mw_freebase", "alogp", "hbd", "rtb", "num_ro5_violations")
 

@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assayframe.functions.columns import record
 from assayframe.functions.smiles import outline
 
 # Tasks receive this module's code with the plan, so executors need not install the package.
@@ -36,9 +37,10 @@ def bond_arrays(smiles: Column) -> Column:
     return F.arrow_udf(find_bonds, _BONDS_TYPE).asNondeterministic()(outline(smiles))
 
 
-def bond_type(kind: Column) -> Column:
-    """The name of a bond's `kind`."""
-    return F.element_at(F.lit(list(BOND_TYPES)), kind.cast("int"))
+def bond_record(source: Column, target: Column, kind: Column) -> Column:
+    """One bond in the layout of a graph document, with its kind spelled out as `bond_type`."""
+    bond_type = F.element_at(F.lit(list(BOND_TYPES)), kind.cast("int"))
+    return record(source=source, target=target, bond_type=bond_type)
 
 
 def find_bonds(outlines: pa.Array) -> pa.Array:

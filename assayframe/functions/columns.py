@@ -23,4 +23,5 @@ def record(**fields: Column) -> Column:
 
 def lookup(table: Mapping, key: Column) -> Column:
     """The constant that a small table holds for the key; null if it holds none."""
-    return F.try_element_at(F.create_map(*[F.lit(x) for entry in table.items() for x in entry]), key)
+    entries = [F.lit(item) for entry in table.items() for item in entry]
+    return F.try_element_at(F.create_map(*entries), key)

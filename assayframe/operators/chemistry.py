@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayframe.defaults import SMILES
-from assayframe.functions.bonds import AROMATIC, DOUBLE, SINGLE, bond_type
+from assayframe.functions.bonds import AROMATIC, DOUBLE, SINGLE, bond_record
 from assayframe.functions.columns import lookup, record
 from assayframe.functions.rings import ring_members, rings
 from assayframe.functions.smiles import atom_record, atomic_number, element_symbol
@@ -156,11 +156,14 @@ def _aromatic_bonds(atoms: DataFrame, key: str) -> DataFrame:
     is_shared = F.bool_or(F.array_contains("beside", F.col("polar_partner")))
     is_drawn_away = ~is_shared.over(Window.partitionBy(key, "idx"))
     given = F.when(is_drawn_away, 0).otherwise(F.col("electrons"))
+    ring = Window.partitionBy(key, "ring")
+    obeys_rule = F.sum("given").over(ring) % 4 == 2
+    has_only_lone_pairs = F.min("given").over(ring) == 2
     return (
         _by_molecule(members, key)
         .withColumn("given", given)
-        .withColumn("shared", F.sum("given").over(Window.partitionBy(key, "ring")))
-        .where(F.col("shared") % 4 == 2)
+        .withColumn("is_aromatic", obeys_rule & ~has_only_lone_pairs)
+        .where("is_aromatic")
         .groupBy(key, "idx")
         .agg(F.flatten(F.collect_list("beside")).alias("aromatic_neighbours"))
     )
@@ -198,12 +201,10 @@ def _assemble(perceived: DataFrame, key: str) -> DataFrame:
             F.sort_array(F.flatten(F.collect_list(F.when(is_kept, onward)))).alias("bonds"),
         )
     )
-    bonds = F.transform(
-        "bonds",
-        lambda b: record(source=b.source, target=F.get("places", b.other), bond_type=bond_type(b.kind)),
-    )
-    document = F.when(F.col("status") == "valid", F.to_json(record(atoms=F.col("atoms"), bonds=bonds)))
-    return molecules.withColumn("graph_data", document).drop("places", "atoms", "bonds")
+    bonds = F.transform("bonds", lambda b: bond_record(b.source, F.get("places", b.other), b.kind))
+    document = F.to_json(record(atoms=F.col("atoms"), bonds=bonds))
+    checked = molecules.withColumn("graph_data", F.when(F.col("status") == "valid", document))
+    return checked.drop("places", "atoms", "bonds")
 
 
 def _by_molecule(df: DataFrame, key: str) -> DataFrame:

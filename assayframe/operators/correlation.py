@@ -54,9 +54,8 @@ def encoded_correlation_matrix(encoded: DataFrame, numeric: Sequence[str]) -> Da
     pairs = correlation_matrix(encoded, numeric)
     if indicator_families(encoded):
         pairs = pairs.unionByName(_indicator_correlations(encoded, numeric))
-    return pairs.withColumns(
-        {"column_a": F.least("column_a", "column_b"), "column_b": F.greatest("column_a", "column_b")}
-    )
+    names = "column_a", "column_b"
+    return pairs.withColumns({"column_a": F.least(*names), "column_b": F.greatest(*names)})
 
 
 def _indicator_correlations(encoded: DataFrame, numeric: Sequence[str]) -> DataFrame:

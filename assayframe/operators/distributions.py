@@ -92,7 +92,8 @@ def density_curve(df: DataFrame, value: str, by: str, points: int = 200) -> Data
     return (
         curves.withColumn("point_number", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .join(densities, [by, "point_number"], "left")
-        .select(by, "point_number", x.alias("x"), bandwidth, F.zeroifnull("density").alias("density"))
+        .select(by, "point_number", x.alias("x"), bandwidth, "density")
+        .fillna(0.0, "density")
     )
 
 

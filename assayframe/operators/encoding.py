@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from assayframe.defaults import INDICATOR_PREFIXES, OTHER
 from assayframe.functions.columns import column, quoted
+from assayframe.functions.numeric import percent
 from assayframe.operators.profile import distinct_values
 from assayframe.operators.projection import melt
 
@@ -88,10 +89,15 @@ def hot_indicators(
     return decoded
 
 
-def indicator_counts(encoded: DataFrame, prefix: str) -> DataFrame:
-    """One row per indicator of a family: its `value`, its `row_count` and the table's `rows`."""
+def indicator_shares(encoded: DataFrame, prefix: str) -> DataFrame:
+    """The `value`, `row_count` and `share_percent` of each indicator of a family."""
     family = indicator_families(encoded).get(prefix, {})
     values = F.lit([name.removeprefix(f"{prefix}_") for name in family.values()])
     sums = F.map_from_arrays(values, F.array(*[F.sum(column(name)) for name in family]))
-    totals = encoded.agg(sums.cast("map<string,bigint>").alias("sums"), F.count("*").alias("rows"))
-    return totals.where("rows > 0").select(F.explode("sums").alias("value", "row_count"), "rows")
+    return (
+        encoded.agg(sums.cast("map<string,bigint>").alias("sums"), F.count("*").alias("rows"))
+        .where(F.col("rows") > 0)
+        .select(F.explode("sums").alias("value", "row_count"), "rows")
+        .withColumn("share_percent", percent(F.col("row_count"), F.col("rows")))
+        .drop("rows")
+    )

@@ -50,7 +50,8 @@ def join_molecules(
     df: DataFrame, molecules: DataFrame, structures: DataFrame, key_source: DataFrame | None = None
 ) -> DataFrame:
     """Add each row's molecule and structure, dropping the rows that lack either."""
-    return lookup_join(df, structures.join(molecules, "molregno"), "molregno", key_source=key_source)
+    described = structures.join(molecules, "molregno")
+    return lookup_join(df, described, "molregno", key_source=key_source)
 
 
 def join_properties(structures: DataFrame, properties: DataFrame) -> DataFrame:

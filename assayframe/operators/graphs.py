@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.defaults import SMILES
-from assayframe.functions.bonds import bond_arrays, bond_type
+from assayframe.functions.bonds import bond_arrays, bond_record
 from assayframe.functions.columns import record
 from assayframe.functions.fragments import fragments
 from assayframe.functions.smiles import atom_record, atom_tokens, atomic_number
@@ -61,7 +61,8 @@ def atom_table(structures: DataFrame, key: str = "molregno", smiles: str = SMILE
 def bond_table(structures: DataFrame, key: str = "molregno", smiles: str = SMILES) -> DataFrame:
     """One row per bond of each readable structure."""
     bonds = readable_structures(structures, smiles).select(key, F.inline(_zipped_bonds()))
-    return bonds.select(key, "source", "target", bond_type(F.col("kind")).alias("bond_type"))
+    bond = bond_record(F.col("source"), F.col("target"), F.col("kind"))
+    return bonds.select(key, bond.alias("bond")).select(key, "bond.*")
 
 
 def graph_arrays(structures: DataFrame, key: str = "molregno", smiles: str = SMILES) -> DataFrame:
@@ -90,10 +91,7 @@ def graph_json(parsed: DataFrame) -> DataFrame:
     """Replace `atoms` and `bonds` with their counts and the JSON document `graph_data`."""
     document = record(
         atoms=F.transform("atoms", atom_record),
-        bonds=F.transform(
-            _zipped_bonds(),
-            lambda b: record(source=b.source, target=b.target, bond_type=bond_type(b.kind)),
-        ),
+        bonds=F.transform(_zipped_bonds(), lambda b: bond_record(b.source, b.target, b.kind)),
     )
     return parsed.withColumns(
         {
@@ -108,7 +106,7 @@ def distinct_structures(df: DataFrame, smiles: str = SMILES) -> DataFrame:
     """Each structure text that is not missing, with the number of its rows as `molecule_count`."""
     texts = df.where(F.col(smiles) != "").groupBy(smiles).agg(F.count("*").alias("molecule_count"))
     # Texts are small for the work they cause, so Spark must not merge their partitions by size.
-    return texts.repartition(shuffle_partitions(df), smiles)
+    return texts.repartition(shuffle_partitions(df), F.xxhash64(smiles))
 
 
 def graph_table(df: DataFrame, smiles: str = SMILES) -> DataFrame:
@@ -139,22 +137,18 @@ def graph_content_profile(dataset: DataFrame) -> DataFrame:
     """
     documents = dataset.groupBy("graph_data").agg(F.count("*").alias("rows"))
     graphs = documents.select("rows", F.from_json("graph_data", GRAPH_DOCUMENT).alias("graph"))
-    tallies = [_tally(f"graph.{part}.{name}", name) for name, part in _PROFILED_FEATURES.items()]
+    features = [
+        record(feature=F.lit(name), found=F.col(f"graph.{part}.{name}").cast("array<string>"))
+        for name, part in _PROFILED_FEATURES.items()
+    ]
+    times = F.size("found") - F.size(F.array_remove("found", F.col("feature_value")))
     return (
-        graphs.select("rows", F.inline(F.array(*tallies)))
-        .withColumn("feature_value", F.explode(F.array_distinct("values")))
-        .withColumn("times", F.size("values") - F.size(F.expr("array_remove(values, feature_value)")))
+        graphs.select("rows", F.inline(F.array(*features)))
+        .withColumn("feature_value", F.explode(F.array_distinct("found")))
         .groupBy("feature", "feature_value")
-        .agg(
-            F.sum(F.col("rows") * F.col("times")).alias("occurrences"),
-            F.sum("rows").alias("row_count"),
-        )
+        .agg(F.sum(F.col("rows") * times).alias("occurrences"), F.sum("rows").alias("row_count"))
     )
 
 
-def _tally(path: str, feature: str) -> Column:
-    return record(feature=F.lit(feature), values=F.col(path).cast("array<string>"))
-
-
 def _zipped_bonds() -> Column:
     return F.arrays_zip("bonds.source", "bonds.target", "bonds.kind")

@@ -53,7 +53,7 @@ def running_total(
     )
     within_slice = _sum_before(weight, Window.partitionBy(by, "_slice").orderBy(*order_by))
     return (
-        slices.join(offsets, [by, "_slice"])
+        slices.join(offsets.hint("shuffle_hash"), [by, "_slice"])
         .withColumn("weight_before", F.col("_offset") + within_slice)
         .drop("_slice", "_offset")
     )

@@ -36,7 +36,7 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread an input that is too small to be split over all cores. Larger ones stay as they are."""
+    """Use all cores for an input that is too small to be split. A larger one is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or input_bytes(df) >= cores * _SMALLEST_SPLIT_BYTES:
         return df
@@ -95,8 +95,9 @@ def _salt_counts(df: DataFrame, key: str) -> Column | None:
     partitions = shuffle_partitions(df)
     bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     shares = partitions * _SHARES_PER_PARTITION
-    counts = df.select(bucket.alias("bucket")).groupBy("bucket").count().rollup("bucket").sum("count")
-    largest = dict(counts.orderBy(F.desc("sum(count)")).limit(shares + 1).collect())
+    counts = df.groupBy(bucket.alias("bucket")).count()
+    with_total = counts.rollup("bucket").agg(F.sum("count").alias("rows"))
+    largest = dict(with_total.orderBy(F.desc("rows")).take(shares + 1))
     share_rows = max(largest.pop(None, 0) / shares, _SMALLEST_SHARE_ROWS)
     hot = {b: math.ceil(rows / share_rows) for b, rows in largest.items() if rows > 2 * share_rows}
     return F.coalesce(lookup(hot, bucket), F.lit(1)) if hot else None

@@ -54,11 +54,14 @@ def resolve_columns(df: DataFrame, candidates: Mapping[str, Sequence[str]]) -> D
 
 def melt(df: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
     """One row of `column_name` and `value` for each non-null cell of the columns."""
+    if not columns:
+        return df.limit(0).selectExpr("'' AS column_name", f"CAST(NULL AS {data_type}) AS value")
     typed = df.selectExpr(*[f"CAST({quoted(c)} AS {data_type}) AS {quoted(c)}" for c in columns])
     return typed.unpivot([], None, "column_name", "value").where(F.isnotnull("value"))
 
 
 def with_every(df: DataFrame, name: str, values: Sequence[str], zeros: Sequence[str]) -> DataFrame:
-    """Complete a report that has one row per value of a column, with `zeros` in the added rows."""
-    wanted = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+    """Give a report a row for each of the values. An added row has 0 in the `zeros` columns."""
+    one_row = df.sparkSession.range(1, numPartitions=1)
+    wanted = one_row.select(F.explode(F.lit(list(values))).alias(name))
     return wanted.join(df, name, "left").fillna(0, list(zeros))

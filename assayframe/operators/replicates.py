@@ -56,7 +56,7 @@ def replicate_stats(
     aggregates: Sequence[Column] = (),
     threshold: float = CONFLICT_DEVIATION,
 ) -> DataFrame:
-    """Per group: `row_count`, `mean_label`, `sd_label`, any further aggregates and `is_conflict`."""
+    """Per group: `row_count`, `mean_label`, `sd_label`, the `aggregates` and `is_conflict`."""
     return (
         fill_keys(clean, keys)
         .groupBy(*keys)
@@ -76,6 +76,16 @@ def consensus_of(stats: DataFrame) -> DataFrame:
     return agreeing.withColumnRenamed("mean_label", LABEL)
 
 
+def join_consensus(
+    representatives: DataFrame, stats: DataFrame, keys: Sequence[str] = REPLICATE_KEYS
+) -> DataFrame:
+    """Label a table with one row per group from statistics kept elsewhere, such as by a stream.
+
+    The rows of conflicting groups are dropped.
+    """
+    return representatives.drop(LABEL).join(consensus_of(stats).select(*keys, LABEL), list(keys))
+
+
 def reconcile_replicates(
     clean: DataFrame,
     keys: Sequence[str] | None = None,

@@ -21,7 +21,8 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def newer_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest revisions that are newer than what `stored` holds for their measurements."""
-    applied = stored.where(F.isnotnull("revision_id")).select("activity_id", _recency().alias("applied"))
+    revised = stored.where(F.isnotnull("revision_id"))
+    applied = revised.select("activity_id", _recency().alias("applied"))
     return (
         latest_revisions(revisions)
         .join(applied, "activity_id", "left")

@@ -1,15 +1,19 @@
 """Scopes: the sets of targets for which datasets are built."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.defaults import EGFR_SYNONYMS, HUMAN
 from assayframe.functions.text import ascii_lower
+from assayframe.session import run_concurrently
+
+T = TypeVar("T")
 
 TARGETS = ("EGFR", "ALL")
 ORGANISM_SCOPES = ("HUMAN", "ALL")
@@ -63,3 +67,12 @@ def tag_scopes(targets: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
     """One row per target and scope that it is in, with the scope's name in `scope`."""
     tagged = [scope.select(targets).withColumn("scope", F.lit(scope.name)) for scope in scopes]
     return reduce(DataFrame.unionByName, tagged)
+
+
+def for_each_scope(
+    rows: DataFrame, action: Callable[[DataFrame], T], scopes: Sequence[Scope] = SCOPES
+) -> dict[str, T]:
+    """Run an action on each scope's part of a stored table at once, with results by scope name."""
+    parts = {scope.name: rows.where(F.col("scope") == scope.name) for scope in scopes}
+    actions = {name: partial(action, part) for name, part in parts.items()}
+    return run_concurrently(rows.sparkSession, actions)

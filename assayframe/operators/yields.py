@@ -1,9 +1,9 @@
 """Reports on what cleaning keeps: by category, by imputation stage, by target and by organism."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayframe.defaults import LABEL, OTHER, TOP_ORGANISMS
+from assayframe.defaults import IMPUTATION_BINS, LABEL, OTHER, TOP_ORGANISMS
 from assayframe.functions.columns import record
 from assayframe.functions.quality import is_measure_type, passes, rules_before
 from assayframe.operators.cleaning import clean_measurements, with_labels
@@ -26,7 +26,6 @@ _DECISIVE_COLUMNS = {
 }
 
 IMPUTATION_STAGES = ("raw", "converted", "imputed")
-IMPUTATION_BINS = 40
 
 
 def category_counts(view: DataFrame, curated: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def category_counts(view: DataFrame, curated: DataFrame) -> DataFrame:
     Null is a category only among the validity comments, where it means "no objection".
     """
 
-    def cell(name: str):
+    def cell(name: str) -> Column:
         return record(column_name=F.lit(name), category=F.col(name).cast("string"))
 
     met = [F.when(passes(*rules_before(rule)), cell(c)) for rule, c in _DECISIVE_COLUMNS.items()]
@@ -52,7 +51,8 @@ def category_counts(view: DataFrame, curated: DataFrame) -> DataFrame:
 
 def frequent_measure_types(view: DataFrame, min_count: int = 1000) -> DataFrame:
     """The measure types that reach the type rule often enough to matter, and its verdict."""
-    frequent = frequent_values(view.where(passes(*rules_before("type"))), "standard_type", min_count)
+    usable = view.where(passes(*rules_before("type")))
+    frequent = frequent_values(usable, "standard_type", min_count)
     return frequent.withColumn("is_accepted", is_measure_type())
 
 
@@ -63,7 +63,7 @@ def labels_by_stage(view: DataFrame) -> DataFrame:
     the same rows once missing labels are derived from that value.
     """
 
-    def stage(name: str, label: str):
+    def stage(name: str, label: str) -> Column:
         return record(stage=F.lit(name), label=F.col(label))
 
     is_converted = F.isnotnull("value_molar")
@@ -97,7 +97,7 @@ def imputation_histograms(view: DataFrame, bins: int = IMPUTATION_BINS) -> DataF
 
 
 def target_yield(tables: SourceTables) -> DataFrame:
-    """For every target: its measurements, and the number, molecules and labels of the clean ones."""
+    """Per target: its measurements, and the number, molecules and labels of the clean ones."""
     clean = clean_measurements(join_dimensions(tables)).select("tid", "molregno", LABEL)
     clean = materialize(clean, "clean")
     measured = join_assays(tables.activities, tables.assays).groupBy("tid").count()

@@ -18,7 +18,6 @@ from assayframe.sources.parquet import parquet_sink
 from assayframe.sources.scratch import literal_table, materialize
 
 EXPECTED_DATASETS = tuple(variant.name for variant in VARIANTS)
-LABEL_BINS = 30
 
 
 def with_current_names(dataset: DataFrame) -> DataFrame:
@@ -42,11 +41,12 @@ def audit_archive(archive: DataFrame, expected: Sequence[str] = EXPECTED_DATASET
         )
     )
     labels = describe_groups(rows.withColumn("target", finite(label)), "dataset_name", "target")
-    wanted = literal_table(
-        archive.sparkSession, [(name, True) for name in expected], "dataset_name string, wanted boolean"
-    )
+    names = [(name, True) for name in expected]
+    wanted = literal_table(archive.sparkSession, names, "dataset_name string, wanted boolean")
     status = (
-        F.when(F.isnull("wanted"), "unexpected").when(F.isnull("row_count"), "missing").otherwise("ok")
+        F.when(F.isnull("wanted"), "unexpected")
+        .when(F.isnull("row_count"), "missing")
+        .otherwise("ok")
     )
     return (
         counts.join(labels.select("dataset_name", *SUMMARY), "dataset_name")
@@ -87,8 +87,8 @@ def compare_generations(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per structure of either dataset, with its rows and mean label in each."""
 
     def side(dataset: DataFrame, label: str) -> DataFrame:
-        rows = with_current_names(dataset)
-        return rows.select(F.col(SMILES).alias("smiles"), finite(F.col("target")).alias(label)).dropna()
+        rows = with_current_names(dataset).select(SMILES, finite(F.col("target")))
+        return rows.toDF("smiles", label).dropna()
 
     old_rows, new_rows = F.count("old"), F.count("new")
     presence = F.when(new_rows == 0, "old_only").when(old_rows == 0, "new_only").otherwise("both")
@@ -115,8 +115,11 @@ def upgrade_archive(archive: DataFrame, folder: str) -> DataFrame:
     upgraded = attach_graphs(rows, spread_by=["row_id"]).select(
         "row_id", "dataset_name", SMILES, "target", "graph_data"
     )
-    # A folder name cannot tell empty text from null, and a dataset's name is never null.
-    stored = parquet_sink(upgraded, f"{folder}/datasets", ["dataset_name"]).fillna("", "dataset_name")
+    # A name that is not fit for a folder is replaced there by its digest.
+    name = F.col("dataset_name")
+    subfolder = F.when(name.rlike(r"\A[\w.-]{1,100}\z"), name).otherwise(F.sha2(name, 256))
+    placed = upgraded.withColumn("dataset", subfolder)
+    stored = parquet_sink(placed, f"{folder}/datasets", ["dataset"]).drop("dataset")
 
     kept = value_counts(stored, "dataset_name").withColumnRenamed("row_count", "rows_kept")
     dropped = (

@@ -1,20 +1,31 @@
 """Inspection of stored datasets, whichever release wrote them."""
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from assayframe.defaults import LABEL_NAMES, STRUCTURE_NAMES
+from assayframe.defaults import LABEL_BINS, LABEL_NAMES, STRUCTURE_NAMES
 from assayframe.functions.bonds import bond_arrays
 from assayframe.functions.columns import column, quoted
 from assayframe.functions.numeric import finite
-from assayframe.operators.projection import columns_of_type, find_column
+from assayframe.operators.distributions import density_curve, histogram
+from assayframe.operators.encoding import indicator_shares
+from assayframe.operators.profile import null_counts
+from assayframe.operators.projection import (
+    columns_of_type,
+    find_column,
+    melt,
+    nan_to_null,
+    select_numeric,
+)
+from assayframe.operators.statistics import SUMMARY, describe_groups
+from assayframe.plans.reports import write_reports
 from assayframe.session import run_concurrently
 from assayframe.sources import storage
 from assayframe.sources.parquet import parquet_scan
@@ -22,6 +33,8 @@ from assayframe.sources.scratch import literal_table
 
 logger = logging.getLogger(__name__)
 
+Datasets = Mapping[str, DataFrame]
+
 _AUDIT_SCHEMA = """
     dataset_name string, status string, row_count bigint, column_count int, smiles_column string,
     label_column string, null_cells bigint, invalid_structures bigint,
@@ -35,8 +48,78 @@ def audit_datasets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     A path that is `missing` or `unreadable` is reported as such. Each dataset is scanned by a job
     of its own, so that a damaged file, which only a full scan reveals, spoils no other row.
     """
-    audits = {position: partial(_audit, spark, path) for position, path in enumerate(paths)}
-    return literal_table(spark, run_concurrently(spark, audits).values(), _AUDIT_SCHEMA)
+    return literal_table(spark, _audit_all(spark, paths).values(), _AUDIT_SCHEMA)
+
+
+def inspect_datasets(
+    spark: SparkSession, paths: Sequence[str], folder: str
+) -> dict[str, DataFrame]:
+    """Store the audit as `summary`, and beside it the detailed reports on the readable datasets."""
+    audits = _audit_all(spark, paths)
+    reports = {"summary": lambda: literal_table(spark, audits.values(), _AUDIT_SCHEMA)}
+    datasets = {
+        name: parquet_scan(spark, path)
+        for path, (name, status, *_) in audits.items()
+        if status == "ok"
+    }
+    if datasets:
+        details = column_statistics, column_nulls, label_histograms, label_densities, organisms_held
+        reports.update({report.__name__: partial(report, datasets) for report in details})
+    return write_reports(spark, reports, folder)
+
+
+def column_statistics(datasets: Datasets) -> DataFrame:
+    """The distribution of each numeric column of each dataset, indicators included."""
+
+    def cells(rows: DataFrame) -> DataFrame:
+        return melt(nan_to_null(rows), select_numeric(rows).columns, "double")
+
+    named = stack(datasets, cells).withColumn("name", F.struct("dataset_name", "column_name"))
+    return describe_groups(named, "name", "value").select("name.*", "value_count", *SUMMARY)
+
+
+def column_nulls(datasets: Datasets) -> DataFrame:
+    """The columns of each dataset that have nulls, and how many."""
+    return stack(datasets, partial(null_counts, only_nonzero=True))
+
+
+def label_histograms(datasets: Datasets) -> DataFrame:
+    """A histogram of each dataset's labels."""
+    return histogram(stack(datasets, _labels), "label", LABEL_BINS, by="dataset_name")
+
+
+def label_densities(datasets: Datasets) -> DataFrame:
+    """A smooth density of each dataset's labels."""
+    return density_curve(stack(datasets, _labels), "label", by="dataset_name")
+
+
+def organisms_held(datasets: Datasets) -> DataFrame:
+    """The rows and share of each organism indicator, in each dataset that has such indicators."""
+    return stack(datasets, partial(indicator_shares, prefix="org")).withColumnRenamed(
+        "value", "organism_group"
+    )
+
+
+def stack(datasets: Datasets, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same report on several datasets in one table, told apart by `dataset_name`."""
+    tagged = [
+        report(rows).select(F.lit(name).alias("dataset_name"), "*")
+        for name, rows in datasets.items()
+    ]
+    return reduce(DataFrame.union, tagged)
+
+
+def _labels(dataset: DataFrame) -> DataFrame:
+    return dataset.select(_label_of(dataset))
+
+
+def _label_of(dataset: DataFrame) -> Column:
+    name = find_column(dataset, LABEL_NAMES)
+    return finite((column(name) if name else F.lit(None)).try_cast("double")).alias("label")
+
+
+def _audit_all(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple]:
+    return run_concurrently(spark, {path: partial(_audit, spark, path) for path in paths})
 
 
 def _audit(spark: SparkSession, path: str) -> tuple:
@@ -57,7 +140,7 @@ def _measure(dataset: DataFrame) -> tuple:
     narrow = dataset.select(
         F.expr(f"array_size(array_remove(array({', '.join(gaps)}), 0))").alias("gaps"),
         (column(smiles) if smiles else F.lit(None)).cast("string").alias("smiles"),
-        finite((column(label) if label else F.lit(None)).try_cast("double")).alias("label"),
+        _label_of(dataset),
     )
     row_count, *figures = (
         narrow.withColumn("is_invalid", bond_arrays(F.col("smiles")).isNull())

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from assayframe.defaults import DESCRIPTORS, LABEL, PRUNING_CANDIDATES, REPLICAT
 from assayframe.operators.encoding import indicator_columns
 from assayframe.operators.features import FeatureModel, fit_features
 from assayframe.operators.flatten import exact_concentrations, flatten
-from assayframe.operators.graphs import attach_graphs
+from assayframe.operators.graphs import GraphBuilder, attach_graphs, graph_table
 from assayframe.operators.ordering import cap_rows
 from assayframe.operators.replicates import top_conflicts
 from assayframe.operators.scopes import SCOPES, Scope
@@ -22,6 +23,7 @@ from assayframe.sources.tables import SourceTables
 logger = logging.getLogger(__name__)
 
 FEATURE_MODES = ("WITH_METADATA", "GRAPH_ONLY")
+METADATA_SOURCES = (SMILES, "registry_id", *PRUNING_CANDIDATES)
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class Variant:
     @property
     def carried(self) -> tuple[str, ...]:
         """The columns that reconciliation must keep for this dataset."""
-        return (SMILES, "registry_id", *PRUNING_CANDIDATES) if self.has_metadata else (SMILES,)
+        return METADATA_SOURCES if self.has_metadata else (SMILES,)
 
 
 VARIANTS = tuple(Variant(scope, mode) for scope in SCOPES for mode in FEATURE_MODES)
@@ -61,12 +63,13 @@ class BuiltDataset:
     """A written dataset, and the figures of its making."""
 
     rows: DataFrame
-    report: dict[str, object]
+    report: dict[str, Any]
 
 
 def capped_extract(view: DataFrame, row_cap: int) -> DataFrame:
     """The first `row_cap` extracted rows by measurement and organism, the same in every run."""
-    return cap_rows(exact_concentrations(view), row_cap, "activity_id", [F.asc_nulls_last("organism")])
+    extracted = exact_concentrations(view)
+    return cap_rows(extracted, row_cap, "activity_id", then_by=[F.asc_nulls_last("organism")])
 
 
 def select_features(rows: DataFrame, model: FeatureModel | None) -> DataFrame:
@@ -87,11 +90,12 @@ def build_dataset(
     organism_scope: str = "HUMAN",
     feature_mode: str = "WITH_METADATA",
     row_cap: int | None = None,
+    graphs: GraphBuilder = graph_table,
 ) -> BuiltDataset:
     """Curate one scope and write it to `output_path`, replacing what is there.
 
-    Features are fitted on all curated rows, and only then are the rows with an unreadable
-    structure dropped. `row_cap` is an optional budget on the rows that are extracted.
+    Features are fitted on all curated rows, and only then are the rows dropped for which `graphs`
+    gives no document. `row_cap` is an optional budget on the rows that are extracted.
     """
     if not output_path:
         raise ValueError("an output path is required")
@@ -104,21 +108,23 @@ def build_dataset(
         view.sparkSession,
         {
             "model": lambda: fit_features(curated) if variant.has_metadata else None,
-            "rows": lambda: attach_graphs(curated, spread_by=REPLICATE_KEYS),
+            "rows": lambda: attach_graphs(curated, spread_by=REPLICATE_KEYS, graphs=graphs),
             "report": lambda: _curation_report(curation, variant.scope),
         },
     )
     model, report = prepared["model"], prepared["report"]
+    stored = parquet_sink(select_features(prepared["rows"], model), output_path)
+
+    report["rows_left"]["graph"] = stored.count()
     if model is not None:
         report["pruned_columns"] = list(model.pruned)
         report["top_organisms"] = model.encoding.top_organisms
     for subject, figures in report.items():
         logger.info("%s: %s %s", variant.name, subject, figures)
-
-    return BuiltDataset(parquet_sink(select_features(prepared["rows"], model), output_path), report)
+    return BuiltDataset(stored, report)
 
 
-def _curation_report(curation: Curation, scope: Scope) -> dict[str, object]:
+def _curation_report(curation: Curation, scope: Scope) -> dict[str, Any]:
     stages = sorted(curation.stage_counts([scope.name]).collect())
     worst = top_conflicts(curation.groups).select(*REPLICATE_KEYS, "row_count", "sd_label")
     return {

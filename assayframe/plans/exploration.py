@@ -1,11 +1,8 @@
 """The exploratory analysis of a raw export: a model table, and reports on each step towards it."""
 
-import logging
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.defaults import (
@@ -29,18 +26,15 @@ from assayframe.operators.replicates import conflict_members
 from assayframe.operators.scopes import EVERYTHING
 from assayframe.operators.statistics import describe_numeric, describe_text, label_summary
 from assayframe.plans.curation import Curation, curate
+from assayframe.plans.reports import Reports, write_reports
 from assayframe.session import run_concurrently
 from assayframe.sources.parquet import parquet_sink
 from assayframe.sources.scratch import literal_table
 
-logger = logging.getLogger(__name__)
-
 # An export may repeat a measurement id, so a record's position settles which comes first.
 DUMP_ORDER = ("activity_id", "record_id")
 _CARRIED = ("activity_id", "registry_id", SMILES, "standard_value", *DUMP_PRUNING_CANDIDATES)
 
-Reports = Mapping[str, Callable[[], DataFrame]]
-
 
 @dataclass(frozen=True)
 class Exploration:
@@ -96,17 +90,6 @@ class Exploration:
         }
 
 
-def write_reports(spark: SparkSession, reports: Reports, folder: str) -> dict[str, DataFrame]:
-    """Compute reports side by side, and store each under its name."""
-
-    def write(name: str) -> DataFrame:
-        return parquet_sink(reports[name](), f"{folder}/{name}")
-
-    stored = run_concurrently(spark, {name: partial(write, name) for name in reports})
-    logger.info("wrote %s to %s", ", ".join(stored), folder)
-    return stored
-
-
 def build_model_table(measurements: DataFrame, folder: str) -> DataFrame:
     """Store an export's `model_table` with reports on its stages, shape, nulls and label range."""
     exploration = Exploration.of(measurements)

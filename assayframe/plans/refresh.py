@@ -30,8 +30,13 @@ class ActivityStore:
     def initialize(self, activities: DataFrame) -> None:
         """Copy the measurements in, unless that has been done."""
         if self.table.version() is None:
-            unrevised = "bigint(NULL) revision_id", "CAST(NULL AS timestamp_ntz) revised_at"
-            self.table.commit(activities.selectExpr(*unrevised, "false withdrawn", *ACTIVITY_COLUMNS))
+            unrevised = activities.select(
+                F.lit(None).cast("bigint").alias("revision_id"),
+                F.lit(None).cast("timestamp_ntz").alias("revised_at"),
+                F.lit(False).alias("withdrawn"),
+                *ACTIVITY_COLUMNS,
+            )
+            self.table.commit(unrevised)
 
     def merge(self, revisions: DataFrame) -> None:
         """Insert, replace and withdraw measurements in one step that is all or nothing."""
@@ -92,7 +97,8 @@ class ConsensusStore:
     def _touched_groups(self, done: int, due: int) -> DataFrame:
         revised = self.activities.table.changes(done, due)
         before = self.activities.read(done).join(revised, "activity_id", "left_semi")
-        rows = before.unionByName(revised.where(~F.col("withdrawn")).select(*before.columns))
+        after = revised.where(~F.col("withdrawn")).select(*before.columns)
+        rows = materialize(before.union(after), "revised")
         clean = clean_measurements(activity_view(replace(self.sources, activities=rows)))
         groups = fill_keys(clean, REPLICATE_KEYS).select(*REPLICATE_KEYS).distinct()
         return materialize(groups, "touched-groups")
@@ -101,7 +107,8 @@ class ConsensusStore:
         """The structures whose measurements can belong to the groups."""
         key = "standard_inchi_key"
         structures = fill_keys(self.sources.compound_structures, [key])
-        return lookup_join(structures, groups.select(key).distinct(), key, "left_semi", ["molregno"])
+        wanted = groups.select(key).distinct()
+        return lookup_join(structures, wanted, key, "left_semi", spread_by=["molregno"])
 
 
 def _reconcile(tables: SourceTables) -> DataFrame:

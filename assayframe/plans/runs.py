@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial, reduce
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,6 +15,7 @@ from assayframe.functions.smiles import atom_tokens
 from assayframe.operators.features import fit_features
 from assayframe.operators.flatten import flatten
 from assayframe.operators.graphs import attach_graphs
+from assayframe.plans.audit import stack
 from assayframe.plans.curation import curate
 from assayframe.plans.dataset import VARIANTS, Variant, select_features
 from assayframe.session import run_concurrently
@@ -130,10 +131,9 @@ def resolve_dataset(spark: SparkSession, root: str, uri: str) -> str:
 
 def summarize_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named dataset: its shape, structures, atoms and label range."""
-    tagged = [rows.select(F.lit(n).alias("variant"), SMILES, "target") for n, rows in datasets.items()]
     totals = (
-        reduce(DataFrame.union, tagged)
-        .groupBy("variant")
+        stack(datasets, lambda rows: rows.select(SMILES, "target"))
+        .groupBy(F.col("dataset_name").alias("variant"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(SMILES).alias("structure_count"),
@@ -197,7 +197,9 @@ def _announce(
         )
         for variant, row_count in counts.items()
     ]
-    return _write_manifest(spark, f"{root}/{run_folder(run_time)}", entries)
+    folder = f"{root}/{run_folder(run_time)}"
+    others = _entries_except(spark, folder, [outcome.variant for outcome in outcomes])
+    return _write_manifest(spark, folder, [*others, *entries])
 
 
 def _withdraw_announcements(
@@ -205,9 +207,13 @@ def _withdraw_announcements(
 ) -> None:
     """Stop announcing datasets before they are rewritten, so that nobody finds them half done."""
     folder = f"{root}/{run_folder(run_time)}"
+    if storage.is_committed(spark, f"{folder}/manifest"):
+        _write_manifest(spark, folder, _entries_except(spark, folder, variants))
+
+
+def _entries_except(spark: SparkSession, folder: str, variants: Sequence[Variant]) -> list[Row]:
     names = {variant.name for variant in variants}
-    if entries := _read_manifest(spark, folder):
-        _write_manifest(spark, folder, [entry for entry in entries if entry.variant not in names])
+    return [entry for entry in _read_manifest(spark, folder) if entry.variant not in names]
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> list[Row]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.defaults import LABEL, SMILES
+from assayframe.defaults import LABEL, LABEL_BINS, SMILES
 from assayframe.operators.distributions import density_curve, histogram
 from assayframe.operators.graphs import drop_unreadable
 from assayframe.plans import archive
@@ -24,7 +24,7 @@ def organism_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_label_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of each dataset's labels, to judge whether they are plausible."""
     rows = archive.with_current_names(inputs.archive(spark, data_dir))
-    bins = histogram(rows, "target", archive.LABEL_BINS, by="dataset_name")
+    bins = histogram(rows, "target", LABEL_BINS, by="dataset_name")
     return bins.withColumnRenamed("mean", "mean_label")
 
 

@@ -5,7 +5,8 @@ from assayframe.queries.inputs_sql import CURATION, SCOPES, SUMMARY, histogram
 
 _GRAPHS = graphs_of("SELECT input_smiles AS smiles FROM archived_datasets")
 _ARCHIVE = """
-    archive AS (SELECT *, if(isfinite(target_pic50), target_pic50, NULL) AS x FROM archived_datasets)"""
+    archive AS (
+        SELECT *, if(isfinite(target_pic50), target_pic50, NULL) AS x FROM archived_datasets)"""
 
 AUDIT_ARCHIVED_DATASETS = f"""
 WITH {_ARCHIVE}, {_GRAPHS},

@@ -17,7 +17,17 @@ from assayframe.queries import (
     updates,
 )
 
-_MODULES = (extraction, cleaning, replicates, graphs, features, profiling, datasets, archive, updates)
+_MODULES = (
+    extraction,
+    cleaning,
+    replicates,
+    graphs,
+    features,
+    profiling,
+    datasets,
+    archive,
+    updates,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

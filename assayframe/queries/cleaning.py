@@ -21,7 +21,7 @@ def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per measure and unit spelling: conversions, lost and recovered labels, and their agreement."""
+    """Per measure and unit spelling: conversions, labels lost and recovered, and label gaps."""
     return cleaning.unit_usage(_activities(spark, data_dir))
 
 

@@ -1,22 +1,24 @@
 """Queries that build, publish and describe the training datasets."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.defaults import DESCRIPTORS, LABEL, REPLICATE_KEYS, SMILES
-from assayframe.functions.numeric import percent, snap_to_zero
+from assayframe.defaults import CATEGORIES, DESCRIPTORS, LABEL, LABEL_BINS, REPLICATE_KEYS, SMILES
+from assayframe.functions.numeric import snap_to_zero
 from assayframe.operators import graphs
-from assayframe.operators.encoding import hot_indicators, indicator_counts
+from assayframe.operators.chemistry import checked_graph_table
+from assayframe.operators.distributions import histogram
+from assayframe.operators.encoding import hot_indicators
 from assayframe.operators.features import fit_encoding, fit_features
-from assayframe.operators.scopes import EVERYTHING, SCOPES, Scope
+from assayframe.operators.scopes import EVERYTHING, SCOPES, Scope, for_each_scope
 from assayframe.operators.statistics import SUMMARY, describe_numeric
-from assayframe.plans import exploration, runs
-from assayframe.plans.dataset import Variant, build_dataset, select_features
+from assayframe.plans import audit, exploration, runs
+from assayframe.plans.dataset import METADATA_SOURCES, build_dataset, select_features
 from assayframe.queries import inputs
-from assayframe.session import run_concurrently
 from assayframe.sources.scratch import materialize, scratch_path
 from assayframe.sources.tables import read_source_tables
 
@@ -44,6 +46,14 @@ def build_dataset_graph_only(
     return _build(spark, data_dir, output, organism_scope="ALL", feature_mode="GRAPH_ONLY")
 
 
+def build_checked_dataset(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the graph-only dataset of all targets from graphs that pass the chemical checks."""
+    choices = {"organism_scope": "ALL", "feature_mode": "GRAPH_ONLY", "graphs": checked_graph_table}
+    return _build(spark, data_dir, output, **choices)
+
+
 def graph_content_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements, charges and bond types in the documents of the written graph-only dataset."""
     return graphs.graph_content_profile(build_dataset_graph_only(spark, data_dir))
@@ -74,30 +84,32 @@ def publish_run(
 
 def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and descriptor statistics that are published with the full dataset."""
-    carried = Variant(EVERYTHING, "WITH_METADATA").carried
-    curated = inputs.stored_curated(spark, data_dir, *REPLICATE_KEYS, LABEL, *carried)
-    rows = select_features(graphs.drop_unreadable(curated), fit_features(curated))
+    rows = _tabular_variants(spark, data_dir, [EVERYTHING])["all_meta"]
     described = describe_numeric(rows, [c for c in ("target", *DESCRIPTORS) if c in rows.columns])
     return described.withColumns({name: snap_to_zero(F.col(name)) for name in SUMMARY})
 
 
+def variant_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of every numeric column of the four datasets with metadata."""
+    return audit.column_statistics(_tabular_variants(spark, data_dir, SCOPES))
+
+
+def variant_label_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A histogram of the labels that each scope's datasets hold."""
+    curated = inputs.curated(spark, data_dir, SCOPES).select("scope", SMILES, LABEL)
+    labels = materialize(graphs.drop_unreadable(curated).drop(SMILES), "labels")
+    return histogram(labels, LABEL, LABEL_BINS, by="scope").withColumnRenamed("mean", "mean_label")
+
+
 def organism_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organism distribution of each dataset with metadata, from its indicator columns."""
-    columns = "scope", SMILES, "standard_type", "bao_format", "organism"
-    curated = inputs.stored_curated(spark, data_dir, *columns, scopes=SCOPES)
 
-    def shares(scope: Scope) -> DataFrame:
-        rows = curated.where(F.col("scope") == scope.name)
-        encoded = fit_encoding(rows).transform(graphs.drop_unreadable(rows))
-        return indicator_counts(encoded, "org").select(
-            F.lit(Variant(scope, "WITH_METADATA").name).alias("variant"),
-            F.col("value").alias("organism_group"),
-            "row_count",
-            percent(F.col("row_count"), F.col("rows")).alias("share_percent"),
-        )
+    def encode(rows: DataFrame) -> DataFrame:
+        return fit_encoding(rows).transform(graphs.drop_unreadable(rows))
 
-    reports = run_concurrently(spark, {scope: partial(shares, scope) for scope in SCOPES})
-    return reduce(DataFrame.union, reports.values())
+    curated = inputs.stored_curated(spark, data_dir, "scope", SMILES, *CATEGORIES, scopes=SCOPES)
+    variants = {f"{scope}_meta": rows for scope, rows in for_each_scope(curated, encode).items()}
+    return audit.organisms_held(variants).withColumnRenamed("dataset_name", "variant")
 
 
 def dump_to_model_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -113,20 +125,32 @@ def exploration_report(spark: SparkSession, data_dir: str, output: str | None =
     return exploration.profile_dataset(measurements, output or scratch_path(spark, "exploration"))
 
 
-def _build(spark: SparkSession, data_dir: str, output: str | None, **choices: str) -> DataFrame:
+def _build(spark: SparkSession, data_dir: str, output: str | None, **choices: Any) -> DataFrame:
     path = output or scratch_path(spark, "dataset")
     return build_dataset(read_source_tables(spark, data_dir), path, **choices).rows
 
 
+def _tabular_variants(
+    spark: SparkSession, data_dir: str, scopes: Sequence[Scope]
+) -> dict[str, DataFrame]:
+    """The datasets with metadata by name, less the graph documents that no statistic needs."""
+
+    def lay_out(rows: DataFrame) -> DataFrame:
+        return select_features(graphs.drop_unreadable(rows), fit_features(rows))
+
+    columns = "scope", LABEL, *CATEGORIES, *METADATA_SOURCES
+    curated = inputs.stored_curated(spark, data_dir, *columns, scopes=scopes)
+    return {f"{name}_meta": rows for name, rows in for_each_scope(curated, lay_out, scopes).items()}
+
+
 def _fixed_features(rows: DataFrame) -> list[Column]:
     """The features in a schema that does not depend on the data.
 
     A pruned descriptor is null, and each family of indicators is the name of the one that is set.
     """
-    counts = "hba", "num_ro5_violations"
-    descriptors = [
-        F.col(name) if name in rows.columns
-        else F.lit(None).cast("int" if name in counts else "double").alias(name)
-        for name in DESCRIPTORS
-    ]
-    return [*descriptors, *hot_indicators(rows)]
+
+    def descriptor(name: str) -> Column:
+        data_type = "int" if name in ("hba", "num_ro5_violations") else "double"
+        return F.col(name) if name in rows.columns else F.lit(None).cast(data_type).alias(name)
+
+    return [*map(descriptor, DESCRIPTORS), *hot_indicators(rows)]

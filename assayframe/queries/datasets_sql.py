@@ -11,6 +11,7 @@ from assayframe.queries.inputs_sql import (
     SCOPES,
     SUMMARY,
     cells,
+    histogram,
 )
 from assayframe.queries.profiling_sql import screened
 
@@ -35,7 +36,8 @@ _DUMP_CANDIDATES = f"assay_id, {DESCRIPTORS}, max_phase, confidence_score, value
 _DUMP_FEATURES = f"{DUMP}, {fitted('dump_curated', _DUMP_CANDIDATES)}"
 
 BUILD_DATASET_WITH_METADATA = f"""
-WITH RECURSIVE {DATASETS} SELECT * EXCLUDE (scope, atom_count) FROM datasets WHERE scope = 'human'"""
+WITH RECURSIVE {DATASETS}
+SELECT * EXCLUDE (scope, atom_count) FROM datasets WHERE scope = 'human'"""
 
 BUILD_EGFR_DATASET = f"""
 WITH RECURSIVE {DATASETS}
@@ -85,6 +87,20 @@ SELECT column_name, value_count,
     {", ".join(f"{snapped(c)} AS {c}" for c in "mean sd minimum q1 median q3 maximum".split())}
 FROM described"""
 
+VARIANT_COLUMN_STATISTICS = f"""
+WITH RECURSIVE {DATASETS}
+SELECT scope || '_meta' AS dataset_name, column_name, count(x) AS value_count, {SUMMARY}
+FROM (SELECT scope, column_name, x
+      FROM {cells("datasets", "target, " + DESCRIPTORS, "DOUBLE", "scope")}
+      UNION ALL
+      SELECT scope, indicator, (indicator IN (type_column, bao_column, org_column))::DOUBLE
+      FROM datasets JOIN indicators USING (scope))
+WHERE x IS NOT NULL GROUP BY ALL"""
+
+VARIANT_LABEL_HISTOGRAMS = f"""
+WITH RECURSIVE {DATASETS}, {histogram("(SELECT scope AS name, target AS x FROM datasets)", 30)}
+SELECT * RENAME (name AS scope) FROM bins"""
+
 ORGANISM_SHARES = f"""
 WITH RECURSIVE {DATASETS}
 SELECT scope || '_meta' AS variant, indicator[5:] AS organism_group,

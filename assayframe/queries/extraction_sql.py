@@ -1,6 +1,12 @@
 """The results of the extraction queries, stated in DuckDB SQL."""
 
-from assayframe.queries.inputs_sql import DUMP, DUMP_TYPES, MEASURE_TYPES, SCOPED_CURATION, flat_view
+from assayframe.queries.inputs_sql import (
+    DUMP,
+    DUMP_TYPES,
+    MEASURE_TYPES,
+    SCOPED_CURATION,
+    flat_view,
+)
 
 IS_EXTRACTED = (
     f"standard_value IS NOT NULL AND standard_relation = '=' AND standard_type IN {MEASURE_TYPES}"
@@ -8,7 +14,8 @@ IS_EXTRACTED = (
 
 
 def _as_exported(columns: list[str]) -> str:
-    return ", ".join(f"nullif({c}, '') AS {c}" if DUMP_TYPES.get(c) == "TEXT" else c for c in columns)
+    texts = {name for name, data_type in DUMP_TYPES.items() if data_type == "TEXT"}
+    return ", ".join(f"nullif({c}, '') AS {c}" if c in texts else c for c in columns)
 
 
 ACTIVITY_VIEW = f"WITH {flat_view()} SELECT * EXCLUDE (tid, molregno) FROM flat"

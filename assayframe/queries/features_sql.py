@@ -1,6 +1,14 @@
 """The results of the feature queries, stated in DuckDB SQL. The boosted models have none."""
 
-from assayframe.queries.inputs_sql import CURATION, DESCRIPTORS, DUMP, KEYS, SCOPED_CURATION, SCOPES, cells
+from assayframe.queries.inputs_sql import (
+    CURATION,
+    DESCRIPTORS,
+    DUMP,
+    KEYS,
+    SCOPED_CURATION,
+    SCOPES,
+    cells,
+)
 
 CANDIDATES = f"assay_id, confidence_score, max_phase, {DESCRIPTORS}, value_molar"
 _CORRELATED = f"standard_value, label, {DESCRIPTORS}, max_phase, confidence_score, value_molar"
@@ -18,7 +26,7 @@ def _correlations(source: str) -> str:
 
 
 def fitted(source: str = "curated", candidates: str = CANDIDATES) -> str:
-    """`pruned`, `moments`, `top_organisms`, `encoded` and `indicators`, for each scope of a table."""
+    """`pruned`, `moments`, `top_organisms`, `encoded` and `indicators` of each scope."""
     moments = ", ".join(
         f"""avg({c}) AS {c}_mean, count(DISTINCT {c}) > 1 AS {c}_varies,
         stddev_samp({c}) AS {c}_sample, stddev_pop({c}) AS {c}_population"""
@@ -87,7 +95,7 @@ def features(deviation: str = "sample") -> str:
 _Z_SCORES = ", ".join(f"{scaled(name)} AS {name}" for name in _SCALED)
 # One more row without any number keeps every pair in the result of an empty table.
 _PADDED = f"""(FROM curated UNION ALL BY NAME
-    FROM (VALUES ('none', '', '', '', '', '')) blank(scope, {KEYS}))"""
+    FROM (VALUES ('all', '', '', '', '', '')) blank(scope, {KEYS}))"""
 _CORRELATED_CELLS = cells(_PADDED, _CORRELATED, "DOUBLE", f"scope, {KEYS}")
 
 CORRELATION_MATRIX = f"""
@@ -115,6 +123,11 @@ STANDARDIZE_DESCRIPTORS = f"""
 WITH RECURSIVE {CURATION}, {fitted()}
 SELECT activity_id, organism, {_Z_SCORES} FROM curated JOIN moments USING (scope)"""
 
+STANDARDIZE_POPULATION = f"""
+WITH RECURSIVE {CURATION}, {fitted()}
+SELECT activity_id, organism, {", ".join(scaled(c, "population") + " AS " + c for c in _SCALED)}
+FROM curated JOIN moments USING (scope)"""
+
 ORGANISM_GROUPS = f"WITH RECURSIVE {SCOPED_CURATION}, {fitted()} SELECT * FROM top_organisms"
 
 ONE_HOT_ENCODE = f"""

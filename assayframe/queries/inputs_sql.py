@@ -8,9 +8,7 @@ KEYS = "standard_inchi_key, target_name, organism, standard_type, bao_format"
 DESCRIPTORS = "mw_freebase, alogp, hba, hbd, psa, rtb, num_ro5_violations"
 SCOPES = "['all', 'human', 'all_egfr', 'human_egfr']"
 MEASURE_TYPES = "('IC50', 'Ki', 'Kd', 'EC50', 'AC50', 'GI50')"
-RULES = (
-    "['validity', 'descriptors', 'type', 'assay', 'relation', 'value', 'unit', 'duplicate', 'label']"
-)
+RULES = "validity descriptors type assay relation value unit duplicate label".split()
 
 # Aggregates that describe a column named `x`.
 SUMMARY = """
@@ -82,8 +80,9 @@ def curation(source: str, order: str = "activity_id", prefix: str = "") -> str:
     return f"""
     {prefix}judged AS (
         SELECT *, [
-            coalesce(data_validity_comment, '') IN ('Outside typical range',
-                'Potential transcription error', 'Potential missing data', 'Potential author error'),
+            coalesce(data_validity_comment, '') IN (
+                'Outside typical range', 'Potential transcription error',
+                'Potential missing data', 'Potential author error'),
             alogp + hba + hbd + psa + rtb + num_ro5_violations IS NULL,
             coalesce(standard_type, '') NOT IN {MEASURE_TYPES},
             coalesce(assay_type, '') NOT IN ('B', 'F'),

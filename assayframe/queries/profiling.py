@@ -7,6 +7,7 @@ from assayframe.operators import outliers, profile, sketches, statistics, yields
 from assayframe.operators.partitioning import spread
 from assayframe.queries import inputs
 from assayframe.queries.inputs import ROW_ID
+from assayframe.sources.scratch import materialize
 from assayframe.sources.tables import read_table
 
 
@@ -30,6 +31,21 @@ def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.describe_text(inputs.trusted_view(spark, data_dir))
 
 
+def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the raw export: all its numeric and text columns in one report."""
+    return statistics.describe_all(materialize(_dump_fields(spark, data_dir), "dump"))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the raw export that have gaps, emptiest first."""
+    return profile.null_counts(_dump_fields(spark, data_dir), only_nonzero=True)
+
+
+def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organism's share of the curated table, before the rare ones are folded together."""
+    return profile.category_shares(inputs.curated(spark, data_dir), "organism")
+
+
 def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the filled and missing cells of every column of the measurements."""
     return profile.completeness_report(inputs.trusted_view(spark, data_dir))
@@ -84,3 +100,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that fill at least 1% of a text column, such as control molecules."""
     return sketches.approx_frequent_values(inputs.trusted_view(spark, data_dir))
+
+
+def _dump_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.dump(spark, data_dir).drop("record_id")

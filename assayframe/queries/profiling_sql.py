@@ -1,6 +1,14 @@
 """The results of the exact profiling queries, stated in DuckDB SQL."""
 
-from assayframe.queries.inputs_sql import CURATION, DUMP_TYPES, MEASURE_TYPES, SUMMARY, cells, histogram
+from assayframe.queries.inputs_sql import (
+    CURATION,
+    DUMP,
+    DUMP_TYPES,
+    MEASURE_TYPES,
+    SUMMARY,
+    cells,
+    histogram,
+)
 
 _TRUSTED = "judged WHERE rules_passed >= 1"
 _TEXTS = ", ".join(name for name, data_type in DUMP_TYPES.items() if data_type == "TEXT")
@@ -19,6 +27,22 @@ _LABELS = """
 _SCREENED = "label, mw_freebase, alogp, hba, hbd, psa, num_ro5_violations"
 
 
+def _described_numbers(source: str) -> str:
+    return f"""
+    SELECT column_name, count(x) AS value_count, {SUMMARY}
+    FROM (SELECT unnest({_NUMBERS.split(", ")}) AS column_name)
+    LEFT JOIN {source} USING (column_name) GROUP BY column_name"""
+
+
+def _described_texts(source: str) -> str:
+    return f"""
+    SELECT column_name, coalesce(sum(n), 0)::BIGINT AS value_count, count(x) AS distinct_count,
+        first(x ORDER BY n DESC, x) AS top_value, coalesce(max(n), 0) AS top_count
+    FROM (SELECT unnest({_TEXTS.split(", ")}) AS column_name)
+    LEFT JOIN (SELECT column_name, x, count(x) AS n FROM {source} GROUP BY ALL) USING (column_name)
+    GROUP BY column_name"""
+
+
 def screened(source: str, keep: str) -> str:
     """`screened`: each cell of the label and six descriptors, with its column's fences."""
     return f"""
@@ -52,18 +76,23 @@ WITH {CURATION}
 SELECT standard_type, count(*) AS row_count, standard_type IN {MEASURE_TYPES} AS is_accepted
 FROM judged WHERE rules_passed >= 2 GROUP BY standard_type HAVING count(standard_type) > 1000"""
 
-DESCRIBE_NUMERIC = f"""
-SELECT column_name, count(x) AS value_count, {SUMMARY}
-FROM (SELECT unnest({_NUMBERS.split(", ")}) AS column_name)
-LEFT JOIN ({NUMERIC_CELLS}) USING (column_name) GROUP BY column_name"""
+DESCRIBE_NUMERIC = _described_numbers(f"({NUMERIC_CELLS})")
 
-DESCRIBE_TEXT = f"""
-SELECT column_name, coalesce(sum(n), 0)::BIGINT AS value_count, count(x) AS distinct_count,
-    first(x ORDER BY n DESC, x) AS top_value, coalesce(max(n), 0) AS top_count
-FROM (SELECT unnest({_TEXTS.split(", ")}) AS column_name)
-LEFT JOIN (SELECT column_name, x, count(x) AS n FROM ({TEXT_CELLS}) GROUP BY ALL)
-    USING (column_name)
-GROUP BY column_name"""
+DESCRIBE_TEXT = _described_texts(f"({TEXT_CELLS})")
+
+DESCRIBE_ALL = f"""
+WITH {DUMP} {_described_numbers(cells("dump", _NUMBERS, "DOUBLE"))}
+UNION ALL BY NAME {_described_texts(cells("dump", _TEXTS, "TEXT"))}"""
+
+NULL_COUNTS = f"""
+WITH {DUMP}
+SELECT column_name, count(*) AS null_count
+FROM {cells("dump", ", ".join(DUMP_TYPES), "TEXT")} WHERE x IS NULL GROUP BY column_name"""
+
+CATEGORY_SHARES = f"""
+WITH {CURATION}
+SELECT organism, count(*) AS row_count, 1e2 * count(*) / sum(count(*)) OVER () AS share_percent
+FROM curated GROUP BY organism"""
 
 COMPLETENESS_REPORT = f"""
 WITH {CURATION},
@@ -93,7 +122,8 @@ SELECT name AS stage, bin_number, bin_start, bin_end, row_count FROM bins"""
 OUTLIER_REPORT = f"""
 WITH {CURATION}, {screened("curated", "scope")}
 SELECT column_name, count(x) AS value_count, q1, median, q3, lower_fence, upper_fence,
-    min(x) FILTER (NOT is_outside) AS lower_whisker, max(x) FILTER (NOT is_outside) AS upper_whisker,
+    min(x) FILTER (NOT is_outside) AS lower_whisker,
+    max(x) FILTER (NOT is_outside) AS upper_whisker,
     count(*) FILTER (is_outside) AS outlier_count,
     1e2 * count(*) FILTER (is_outside) / nullif(count(x), 0) AS outlier_percent
 FROM (SELECT unnest({_SCREENED.split(", ")}) AS column_name)
@@ -105,3 +135,13 @@ SELECT activity_id, organism, bool_or(is_outside) AS is_outlier,
     coalesce(string_agg(column_name, ',' ORDER BY position) FILTER (is_outside), '')
         AS outlier_columns
 FROM screened WHERE column_name <> 'label' GROUP BY ALL"""
+
+EXTREME_MOLECULES = f"""
+WITH {CURATION}
+SELECT ranking,
+    row_number() OVER (PARTITION BY ranking ORDER BY score DESC NULLS LAST, activity_id, organism)
+        ::INT AS place,
+    activity_id, organism, canonical_smiles, mw_freebase, label
+FROM (SELECT *, unnest(['heaviest', 'most_potent']) AS ranking,
+          unnest([mw_freebase, round(label, 9)]) AS score FROM curated)
+QUALIFY place <= 3"""

@@ -1,7 +1,15 @@
 """The tables that the merging and streaming queries end with, stated in DuckDB SQL."""
 
 from assayframe.queries.graphs_sql import GRAPHS
-from assayframe.queries.inputs_sql import CURATION, DUMP, KEYS, RULES, converted, curation, flat_view
+from assayframe.queries.inputs_sql import (
+    CURATION,
+    DUMP,
+    KEYS,
+    RULES,
+    converted,
+    curation,
+    flat_view,
+)
 from assayframe.queries.replicates_sql import REPLICATE_STATS
 
 _WORKING_VALUES = """

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from assayframe.sources import storage
 from assayframe.sources.parquet import parquet_sink
 
 
@@ -37,8 +38,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once, and return them as a scan of a scratch table."""
-    return parquet_sink(df, scratch_path(df.sparkSession, purpose), partition_by, replace=False)
+    """Compute the rows once, into a new scratch table that lasts until the application ends."""
+    path = scratch_path(df.sparkSession, purpose)
+    stored = parquet_sink(df, path, partition_by, replace=False)
+    storage.delete_on_exit(df.sparkSession, path)
+    return stored
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

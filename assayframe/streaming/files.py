@@ -67,7 +67,10 @@ def upsert_into(rows: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
 
 
 def for_each_batch(
-    rows: DataFrame, folder: str, apply: Callable[[DataFrame], object], read: Callable[[], DataFrame]
+    rows: DataFrame,
+    folder: str,
+    apply: Callable[[DataFrame], object],
+    read: Callable[[], DataFrame],
 ) -> StreamJob:
     """Pass each micro-batch of new or updated rows to a function that must be idempotent."""
     writer = _writer(rows, folder).outputMode("update").foreachBatch(lambda batch, _: apply(batch))

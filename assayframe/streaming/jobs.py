@@ -59,10 +59,9 @@ def daily_quality_job(revisions: DataFrame, folder: str) -> StreamJob:
 def structure_graphs_job(structures: DataFrame, folder: str) -> StreamJob:
     """Append the graph of each structure text when it is first seen."""
     unseen = structures.select(SMILES).dropna().dropDuplicates()
-    graphs = graph_json(parse_structures(unseen)).select(
-        SMILES, F.isnotnull("atom_count").alias("is_valid"), "atom_count", "bond_count", "graph_data"
-    )
-    return append_to(graphs, folder)
+    graphs = graph_json(parse_structures(unseen)).withColumn("is_valid", F.isnotnull("atom_count"))
+    columns = SMILES, "is_valid", "atom_count", "bond_count", "graph_data"
+    return append_to(graphs.select(*columns), folder)
 
 
 def dump_outcomes_job(records: DataFrame, folder: str) -> StreamJob:

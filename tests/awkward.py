@@ -16,13 +16,15 @@ from assayframe.sources.schemas import DUMP_COLUMNS, TABLES
 NAN, INF = float("nan"), float("inf")
 
 TEXTS = [None, "", " ", "NULL", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', " padded\t"]
-TEXTS += ["two\nlines", "cr\rlf\r\n", "\r", "\n", "#hash", "検査", "😀", "￮", "nul\0", "﻿x"]
-UNITS = [None, "", "uM", "µM", "μM", "\tµM", "nM\xa0", "　pM", "mM", "M", "microM", "%", "ÄB"]
+TEXTS += ["two\nlines", "cr\rlf\r\n", "\r", "\n", "#hash", "検査", "😀", "￮", "nul\0", "\ufeffx"]
+UNITS = [None, "", "uM", "µM", "μM", "\tµM", "nM\xa0", "\u3000pM", "mM", "M", "microM", "%", "ÄB"]
 VALUES = [None, NAN, INF, -INF, 0.0, -1.0, 0.1, 0.11, 100.0, 100.5, 1.0, 1e-3, 6.4e10]
 ORGANISMS = [None, "", "Unknown", "Other", "homo sapiens", "B. sp. (x, `y`)", "Mus é", "Rattus"]
 FORMATS = [None, "", "Unknown", "bao_1", "format", "column", "a.b", "it's"]
-NAMES = [None, "", "Unknown", "EGFR", "vegfr2", "Epidermal Growth Factor Receptor", "EGF R", "Kinase"]
-NAMES += ["Epidermal  growth factor receptor", "Epİdermal growth factor receptor", 'α "1", β']
+NAMES = [None, "", "Unknown", "EGFR", "vegfr2", "Epidermal Growth Factor Receptor", "EGF R"]
+NAMES += ["Epidermal  growth factor receptor", "Epİdermal growth factor receptor"]
+NAMES += ["Kinase", 'α "1", β']
+MEASURES = ["Ki", "Ki", "Kd", "ic50", "IC50 ", "", None]
 VERDICTS = ["", "Manually validated", "Outside typical range", "outside typical range"]
 
 STRUCTURES = r"""
@@ -34,8 +36,8 @@ STRUCTURES = r"""
 """.split()
 STRUCTURES += [None, "", " C", "C\n", "C C", "C" + "(C" * 300 + ")" * 300, "N" + "C(=O)N" * 400]
 
-NUMBER_TEXTS = ["http://x", "NaN", "Infinity", "1e999", " 7 ", "\t7", "+3", "1.", ".5", "1e1", "0x1"]
-NUMBER_TEXTS += ["1d", "1_0", "3000000000", "9" * 20, "-0", "007", "٣", "", '""', '"4"']
+NUMBER_TEXTS = ["http://x", "NaN", "Infinity", "1e999", " 7 ", "\t7", "+3", "1.", ".5", "1e1"]
+NUMBER_TEXTS += ["0x1", "1d", "1_0", "3000000000", "9" * 20, "-0", "007", "٣", "", '""', '"4"']
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -101,11 +103,12 @@ class AwkwardTables:
         return Decimal(f"{self.random.uniform(low, high):.2f}")
 
     def activity(self, number: int) -> dict:
+        molecule = self.random.randrange(len(STRUCTURES) + 2)
         return {
             "activity_id": number,
             "assay_id": self.usually(self.random.randrange(52), [0], 0.7),
-            "molregno": self.usually(self.random.randrange(len(STRUCTURES) + 2), [2, 2, 3, None], 0.6),
-            "standard_type": self.usually("IC50", ["Ki", "Ki", "Kd", "ic50", "IC50 ", "", None], 0.75),
+            "molregno": self.usually(molecule, [2, 2, 3, None], 0.6),
+            "standard_type": self.usually("IC50", MEASURES, 0.75),
             "standard_value": self.usually(round(10 ** self.random.uniform(0, 4), 1), VALUES, 0.85),
             "standard_units": self.usually("nM", UNITS, 0.8),
             "standard_relation": self.usually("=", [None, ">", "= ", ""]),
@@ -174,13 +177,14 @@ class AwkwardTables:
         return value if is_plain else '"' + value.replace('"', '""') + '"'
 
     def archived(self, number: int) -> dict:
-        names = ["human_meta", "human_graph", "Human_meta", "", "a/b=%", "007", "constant", "void"]
+        names = ["human_meta", "human_graph", "Human_meta", "", "é/b=%", "007", "constant", "void"]
         name = self.usually("all_graph", names, 0.35)
         label = self.usually(round(self.random.gauss(6, 1), 2), [None, NAN, INF, -INF, 40.0])
+        organism = self.usually("Homo sapiens", ORGANISMS, 0.5)
         return {
             "row_id": 1000 - number,
             "dataset_name": name,
             "input_smiles": self.usually("CCO", STRUCTURES, 0.3),
             "target_pic50": {"constant": 0.1, "void": NAN}.get(name, label),
-            "meta_organism": self.usually("Homo sapiens", ORGANISMS, 0.5) if "meta" in name else None,
+            "meta_organism": organism if "meta" in name else None,
         }
