@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayframe.defaults import CORRELATION_THRESHOLD, PROTECTED_DESCRIPTORS, PRUNING_CANDIDATES
-from assayframe.functions.columns import quoted
-from assayframe.functions.numeric import snap_to_zero
-from assayframe.operators.encoding import indicator_families
+from assayframe.functions.columns import column, quoted, record
+from assayframe.functions.numeric import finite, snap_to_zero
+from assayframe.operators.encoding import indicator_families, indicator_names
 from assayframe.sources.scratch import literal_table
 
 
@@ -59,50 +59,60 @@ def encoded_correlation_matrix(encoded: DataFrame, numeric: Sequence[str]) -> Da
 
 
 def _indicator_correlations(encoded: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """Correlate each indicator with all earlier columns, in time linear in the number of columns.
+    """Correlate each indicator with all earlier columns, without visiting pairs in every row.
 
-    A family of indicators partitions the rows, and an indicator's correlation with any column
-    follows from that column's moments in each part (the point-biserial formula).
+    An indicator's correlation with a column follows from how far that column's mean is shifted in
+    the rows that have the indicator set (the point-biserial formula).
     """
-    columns, names, hot = list(numeric), list(numeric), []
-    for family in indicator_families(encoded).values():
-        place = F.array_position(_as_array(list(family)), 1.0)
-        hot.append(F.when(place > 0, place + len(columns) - 1).cast("int"))
-        columns += family.keys()
-        names += family.values()
-
-    parts = (
-        encoded.select(_as_array(columns).alias("cells"), F.array(*hot).alias("hot"))
-        .select("cells", F.posexplode("hot").alias("family", "b"))
-        .select("family", "b", F.posexplode("cells").alias("a", "x"))
-        .groupBy("family", "a", "b")
-        .agg(
-            F.count("x").alias("n"),
-            F.avg("x").alias("mean"),
-            F.var_pop("x").alias("variance"),
-            F.min("x").alias("low"),
-            F.max("x").alias("high"),
-        )
-    )
-    whole = Window.partitionBy("family", "a")
+    names = F.lit([*numeric, *indicator_names(encoded).values()])
     n, total, shift = F.col("n"), F.col("pair_count"), F.col("shift")
-    centred = parts.withColumn("pair_count", F.sum(n).over(whole)).withColumn(
-        "shift", F.col("mean") - F.try_divide(F.sum(n * F.col("mean")).over(whole), total)
-    )
-    squares = F.sum(n * (F.col("variance") + shift * shift)).over(whole)
-    r = shift * F.sqrt(F.try_divide(n.cast("double") * total, (total - n) * squares))
+    whole = Window.partitionBy("a")
     varies = F.min("low").over(whole) < F.max("high").over(whole)
-    name_at = F.lit(names)
+    grand_mean = F.try_divide(F.sum(n * F.col("mean")).over(whole), total)
+    squares = F.sum(n * (F.col("variance") + shift * shift)).over(whole)
+    centred = (
+        _moments_by_category(encoded, numeric)
+        .withColumn("pair_count", F.sum(n).over(whole))
+        .withColumn("shift", F.col("mean") - grand_mean)
+        .withColumn("squares", F.when(varies, squares))
+    )
+    rows_set = F.sum(n).cast("double")
+    spread = F.try_divide(F.col("squares") * rows_set * (total - rows_set), total)
     return (
-        centred.withColumn("r", F.when(varies, r))
+        centred.withColumn("b", F.explode("hot"))
         .where("a < b")
-        .select(
-            F.get(name_at, "a").alias("column_a"),
-            F.get(name_at, "b").alias("column_b"),
-            total,
-            _tidy(F.col("r")).alias("r"),
+        .groupBy("a", "b", "pair_count", "squares")
+        .agg(_tidy(F.try_divide(F.sum(n * shift), F.sqrt(spread))).alias("r"))
+        .select(F.get(names, "a"), F.get(names, "b"), "pair_count", "r")
+        .toDF("column_a", "column_b", "pair_count", "r")
+    )
+
+
+def _moments_by_category(encoded: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """The moments of column number `a` among the rows whose indicators numbered `hot` are set."""
+    hot, width = [], len(numeric)
+    for family in indicator_families(encoded).values():
+        cases = [f"WHEN {quoted(name)} = 1 THEN {at}" for at, name in enumerate(family, width)]
+        hot.append(F.expr(f"CASE {' '.join(cases)} END"))
+        width += len(family)
+
+    def measured(x: Column) -> Column:
+        return record(
+            n=F.count(x), mean=F.avg(x), variance=F.var_pop(x), low=F.min(x), high=F.max(x)
         )
+
+    def constant(position: Column) -> Column:
+        x = F.when(F.array_contains("hot", position), 1.0).otherwise(0.0)
+        return record(n=F.col("rows"), mean=x, variance=F.lit(0.0), low=x, high=x)
+
+    categories = encoded.groupBy(*hot).agg(
+        F.array(*hot).alias("hot"),
+        F.count("*").alias("rows"),
+        F.array(*[measured(column(name).cast("double")) for name in numeric]).alias("moments"),
     )
+    indicators = F.transform(F.sequence(F.lit(len(numeric)), F.lit(width - 1)), constant)
+    moments = F.posexplode(F.concat("moments", indicators)).alias("a", "moment")
+    return categories.select("hot", moments).select("hot", "a", "moment.*")
 
 
 def find_redundant(
@@ -138,4 +148,5 @@ def _as_array(columns: Sequence[str]) -> Column:
 
 
 def _tidy(r: Column) -> Column:
-    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(snap_to_zero(r))
+    """Remove the rounding noise around 0 and beyond 1, and the NaN of an overflow."""
+    return F.when(F.abs(r) <= 1, snap_to_zero(r)).otherwise(F.signum(finite(r)))

@@ -72,9 +72,15 @@ def indicator_families(encoded: DataFrame) -> dict[str, dict[str, str]]:
     return families
 
 
+def indicator_names(encoded: DataFrame) -> dict[str, str]:
+    """All indicator columns in order, and the exact names that they stand for."""
+    families = indicator_families(encoded).values()
+    return {stored: name for family in families for stored, name in family.items()}
+
+
 def indicator_columns(encoded: DataFrame) -> list[str]:
-    """The table's indicator columns in order, quoted for use in `select`."""
-    return [quoted(name) for family in indicator_families(encoded).values() for name in family]
+    """All indicator columns in order, quoted for use in `select`."""
+    return [quoted(name) for name in indicator_names(encoded)]
 
 
 def hot_indicators(

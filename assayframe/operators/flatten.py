@@ -27,9 +27,11 @@ JOIN_OUTCOMES = (
 )
 
 
-def join_assays(activities: DataFrame, assays: DataFrame) -> DataFrame:
+def join_assays(
+    activities: DataFrame, assays: DataFrame, key_source: DataFrame | None = None
+) -> DataFrame:
     """Add each measurement's assay, dropping the measurements without one."""
-    return lookup_join(activities, assays, "assay_id")
+    return lookup_join(activities, assays, "assay_id", key_source=key_source)
 
 
 def join_targets(df: DataFrame, targets: DataFrame) -> DataFrame:
@@ -59,23 +61,36 @@ def join_properties(structures: DataFrame, properties: DataFrame) -> DataFrame:
     return structures.join(properties, "molregno", "left")
 
 
-def join_dimensions(tables: SourceTables, scopes: Sequence[Scope] = (EVERYTHING,)) -> DataFrame:
-    """One row per measurement and `scope`, with its assay, molecule and target."""
+def join_dimensions(
+    tables: SourceTables,
+    scopes: Sequence[Scope] = (EVERYTHING,),
+    stream: DataFrame | None = None,
+) -> DataFrame:
+    """One row per measurement and `scope`, with its assay, molecule and target.
+
+    A `stream` of measurements is joined in place of the stored ones, which then only tell which
+    keys are hot.
+    """
     assays = tables.assays
     targets = tag_scopes(tables.target_dictionary, scopes)
     if EVERYTHING not in scopes:
         assays = lookup_join(assays, targets.select("tid"), "tid", "left_semi", ["assay_id"])
     structures = join_properties(tables.compound_structures, tables.compound_properties)
     return (
-        join_assays(tables.activities, assays)
+        (tables.activities if stream is None else stream)
+        .transform(join_assays, assays, tables.activities)
         .transform(join_molecules, tables.molecule_dictionary, structures, tables.activities)
         .transform(join_targets, targets)
     )
 
 
-def flatten(tables: SourceTables, scopes: Sequence[Scope] = (EVERYTHING,)) -> DataFrame:
+def flatten(
+    tables: SourceTables,
+    scopes: Sequence[Scope] = (EVERYTHING,),
+    stream: DataFrame | None = None,
+) -> DataFrame:
     """One row per measurement, `scope` and target component, with every column of the sources."""
-    measurements = join_dimensions(tables, scopes)
+    measurements = join_dimensions(tables, scopes, stream)
     return join_components(measurements, tables.target_components, tables.component_sequences)
 
 

@@ -1,6 +1,6 @@
 """Molecular graphs: atom and bond tables, JSON documents and flat arrays."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,6 @@ from assayframe.functions.smiles import atom_record, atom_tokens, atomic_number
 from assayframe.operators.partitioning import salted_join, shuffle_partitions
 from assayframe.sources.schemas import GRAPH_DOCUMENT
 
-GraphBuilder = Callable[[DataFrame, str], DataFrame]
-
 # The parts of a graph document whose values are profiled.
 _PROFILED_FEATURES = {
     "symbol": "atoms",
@@ -102,32 +100,33 @@ def graph_json(parsed: DataFrame) -> DataFrame:
     ).drop("atoms", "bonds")
 
 
-def distinct_structures(df: DataFrame, smiles: str = SMILES) -> DataFrame:
-    """Each structure text that is not missing, with the number of its rows as `molecule_count`."""
-    texts = df.where(F.col(smiles) != "").groupBy(smiles).agg(F.count("*").alias("molecule_count"))
+def distinct_structures(df: DataFrame, smiles: str = SMILES, *aggregates: Column) -> DataFrame:
+    """Each structure text that is not missing, with its rows' `molecule_count` and `aggregates`."""
+    by_text = df.where(F.col(smiles) != "").groupBy(smiles)
+    texts = by_text.agg(F.count("*").alias("molecule_count"), *aggregates)
     # Texts are small for the work they cause, so Spark must not merge their partitions by size.
     return texts.repartition(shuffle_partitions(df), F.xxhash64(smiles))
 
 
-def graph_table(df: DataFrame, smiles: str = SMILES) -> DataFrame:
+def graph_table(df: DataFrame, smiles: str = SMILES, *aggregates: Column) -> DataFrame:
     """One document per distinct readable structure."""
-    return graph_json(readable_structures(distinct_structures(df, smiles), smiles))
+    return graph_json(readable_structures(distinct_structures(df, smiles, *aggregates), smiles))
 
 
 def attach_graphs(
     df: DataFrame,
+    graphs: DataFrame | None = None,
     smiles: str = SMILES,
     spread_by: Sequence[str] = ("activity_id",),
-    graphs: GraphBuilder = graph_table,
 ) -> DataFrame:
-    """Add `graph_data`, and drop the rows whose structure gets none from `graphs`.
+    """Add `graph_data` from a graph table, by default the rows' own, and drop the rows without.
 
-    Each distinct structure is converted once. A document is about a hundred times the size of its
-    text, so the documents are never broadcast. The rows of a very common structure are divided
-    among tasks by their `spread_by` columns. `df` is scanned three times and should be stored.
+    A document is about a hundred times the size of its text, so documents are never broadcast.
+    The rows of a very common structure are divided among tasks by their `spread_by` columns.
+    `df` is scanned more than once and should be stored.
     """
-    documents = graphs(df, smiles).select(smiles, "graph_data")
-    return salted_join(df, documents, smiles, spread_by=spread_by)
+    graphs = graph_table(df, smiles) if graphs is None else graphs
+    return salted_join(df, graphs.select(smiles, "graph_data"), smiles, spread_by=spread_by)
 
 
 def graph_content_profile(dataset: DataFrame) -> DataFrame:

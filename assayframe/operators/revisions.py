@@ -50,24 +50,18 @@ def consensus_changes(
 
 
 def daily_quality(revisions: DataFrame) -> DataFrame:
-    """Per day of change: how many distinct revisions withdraw, fail to convert or give a label."""
-    kept = ~F.col("withdrawn")
-    judged = convert_units(revisions).select(
-        "revision_id",
-        F.col("revised_at").cast("date").alias("revision_day"),
-        "withdrawn",
-        (kept & F.isnull("value_molar")).alias("unconverted"),
-        F.when(kept, F.col(LABEL)).alias(LABEL),
-    )
+    """Per day of change: how many revisions withdraw, fail to convert or give a label."""
+    is_kept = ~F.col("withdrawn")
+    label = F.when(is_kept, F.col(LABEL))
     return (
-        judged.dropDuplicates(["revision_id"])
-        .groupBy("revision_day")
+        convert_units(revisions)
+        .groupBy(F.col("revised_at").cast("date").alias("revision_day"))
         .agg(
             F.count("*").alias("revision_count"),
             F.count_if("withdrawn").alias("withdrawn_count"),
-            F.count_if("unconverted").alias("unconverted_count"),
-            F.count(LABEL).alias("labelled_count"),
-            F.avg(LABEL).alias("mean_label"),
+            F.count_if(is_kept & F.isnull("value_molar")).alias("unconverted_count"),
+            F.count(label).alias("labelled_count"),
+            F.avg(label).alias("mean_label"),
         )
     )
 

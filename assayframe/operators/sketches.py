@@ -2,33 +2,53 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from assayframe.functions.columns import column, record
 from assayframe.operators.projection import columns_of_type, melt, select_numeric, with_every
 from assayframe.operators.statistics import QUARTILES
 
+# A quantile sketch of this size misses a rank by less than 0.04% of the count, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8192
+_MERGE_GROUPS = 256
 
-def approx_describe_numeric(
-    df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.00025
-) -> DataFrame:
+
+def approx_describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact count, mean and range of each numeric column, with estimated quartiles.
 
-    An estimate is a value of the column whose rank is off by at most `rank_error` of the count.
+    Each estimate is one of the column's values. The tasks' sketches are merged in two steps, so
+    that no task has to read them all.
     """
     columns = columns or select_numeric(df).columns
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), int(1 / rank_error))
-    described = (
-        melt(df, columns, "double")
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.avg("value").alias("mean"),
-            F.min("value").alias("minimum"),
-            *[estimates[i].alias(name) for i, name in enumerate(QUARTILES)],
-            F.max("value").alias("maximum"),
+
+    def summary(name: str) -> Column:
+        value = column(name).cast("double")
+        return record(
+            column_name=F.lit(name),
+            sketch=F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE),
+            n=F.count(value),
+            total=F.sum(value),
+            low=F.min(value),
+            high=F.max(value),
         )
+
+    summaries = (
+        df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.array(*map(summary, columns)).alias("summaries"))
+        .select(F.inline("summaries"))
+        .where(F.col("n") > 0)
+    )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUARTILES.values())))
+    described = summaries.groupBy("column_name").agg(
+        F.sum("n").alias("value_count"),
+        (F.sum("total") / F.sum("n")).alias("mean"),
+        F.min("low").alias("minimum"),
+        *[estimates[i].alias(name) for i, name in enumerate(QUARTILES)],
+        F.max("high").alias("maximum"),
     )
     return with_every(described, "column_name", columns, zeros=["value_count"])
 

@@ -15,7 +15,7 @@ from assayframe.functions.bonds import bond_arrays
 from assayframe.functions.columns import column, quoted
 from assayframe.functions.numeric import finite
 from assayframe.operators.distributions import density_curve, histogram
-from assayframe.operators.encoding import indicator_shares
+from assayframe.operators.encoding import indicator_names, indicator_shares
 from assayframe.operators.profile import null_counts
 from assayframe.operators.projection import (
     columns_of_type,
@@ -72,7 +72,8 @@ def column_statistics(datasets: Datasets) -> DataFrame:
     """The distribution of each numeric column of each dataset, indicators included."""
 
     def cells(rows: DataFrame) -> DataFrame:
-        return melt(nan_to_null(rows), select_numeric(rows).columns, "double")
+        numbers = melt(nan_to_null(rows), select_numeric(rows).columns, "double")
+        return numbers.replace(indicator_names(rows), subset="column_name")
 
     named = stack(datasets, cells).withColumn("name", F.struct("dataset_name", "column_name"))
     return describe_groups(named, "name", "value").select("name.*", "value_count", *SUMMARY)

@@ -1,6 +1,7 @@
 """The dataset job: from the source tables to one Parquet dataset that is ready for training."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,7 +12,7 @@ from assayframe.defaults import DESCRIPTORS, LABEL, PRUNING_CANDIDATES, REPLICAT
 from assayframe.operators.encoding import indicator_columns
 from assayframe.operators.features import FeatureModel, fit_features
 from assayframe.operators.flatten import exact_concentrations, flatten
-from assayframe.operators.graphs import GraphBuilder, attach_graphs, graph_table
+from assayframe.operators.graphs import attach_graphs, graph_table
 from assayframe.operators.ordering import cap_rows
 from assayframe.operators.replicates import top_conflicts
 from assayframe.operators.scopes import SCOPES, Scope
@@ -23,6 +24,7 @@ from assayframe.sources.tables import SourceTables
 logger = logging.getLogger(__name__)
 
 FEATURE_MODES = ("WITH_METADATA", "GRAPH_ONLY")
+GRAPH_ONLY_COLUMNS = (SMILES, "target", "graph_data")
 METADATA_SOURCES = (SMILES, "registry_id", *PRUNING_CANDIDATES)
 
 
@@ -90,7 +92,7 @@ def build_dataset(
     organism_scope: str = "HUMAN",
     feature_mode: str = "WITH_METADATA",
     row_cap: int | None = None,
-    graphs: GraphBuilder = graph_table,
+    graphs: Callable[[DataFrame], DataFrame] = graph_table,
 ) -> BuiltDataset:
     """Curate one scope and write it to `output_path`, replacing what is there.
 
@@ -108,7 +110,7 @@ def build_dataset(
         view.sparkSession,
         {
             "model": lambda: fit_features(curated) if variant.has_metadata else None,
-            "rows": lambda: attach_graphs(curated, spread_by=REPLICATE_KEYS, graphs=graphs),
+            "rows": lambda: attach_graphs(curated, graphs(curated), spread_by=REPLICATE_KEYS),
             "report": lambda: _curation_report(curation, variant.scope),
         },
     )

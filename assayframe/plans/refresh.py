@@ -81,7 +81,7 @@ class ConsensusStore:
             self.table.commit(_reconcile(current), due)
             return
         touched = self._touched_groups(done, due)
-        rebuilt = _reconcile(replace(current, compound_structures=self._structures_of(touched)))
+        rebuilt = _reconcile(_narrow_to(current, touched))
         changes = touched.join(rebuilt, list(REPLICATE_KEYS), "left")
         self.table.commit(changes.withColumn(DELETED, F.isnull(LABEL)), due)
 
@@ -103,12 +103,15 @@ class ConsensusStore:
         groups = fill_keys(clean, REPLICATE_KEYS).select(*REPLICATE_KEYS).distinct()
         return materialize(groups, "touched-groups")
 
-    def _structures_of(self, groups: DataFrame) -> DataFrame:
-        """The structures whose measurements can belong to the groups."""
-        key = "standard_inchi_key"
-        structures = fill_keys(self.sources.compound_structures, [key])
-        wanted = groups.select(key).distinct()
-        return lookup_join(structures, wanted, key, "left_semi", spread_by=["molregno"])
+
+def _narrow_to(tables: SourceTables, groups: DataFrame) -> SourceTables:
+    """Keep the molecules that can belong to the groups, so only their measurements are joined."""
+    key = "standard_inchi_key"
+    structures = fill_keys(tables.compound_structures, [key])
+    wanted = lookup_join(structures, groups.select(key).distinct(), key, "left_semi", ["molregno"])
+    wanted = materialize(wanted, "touched-structures")
+    members = lookup_join(tables.activities, wanted.select("molregno"), "molregno", "left_semi")
+    return replace(tables, activities=members, compound_structures=wanted)
 
 
 def _reconcile(tables: SourceTables) -> DataFrame:

@@ -10,14 +10,21 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.defaults import DESCRIPTORS, REPLICATE_KEYS, SMILES
+from assayframe.defaults import CATEGORIES, DESCRIPTORS, LABEL, REPLICATE_KEYS, SMILES
 from assayframe.functions.smiles import atom_tokens
+from assayframe.operators.cleaning import clean_measurements
 from assayframe.operators.features import fit_features
 from assayframe.operators.flatten import flatten
-from assayframe.operators.graphs import attach_graphs
+from assayframe.operators.graphs import attach_graphs, graph_table
+from assayframe.operators.replicates import reconcile_replicates
 from assayframe.plans.audit import stack
-from assayframe.plans.curation import curate
-from assayframe.plans.dataset import VARIANTS, Variant, select_features
+from assayframe.plans.dataset import (
+    FEATURE_MODES,
+    GRAPH_ONLY_COLUMNS,
+    VARIANTS,
+    Variant,
+    select_features,
+)
 from assayframe.session import run_concurrently
 from assayframe.sources import storage
 from assayframe.sources.parquet import parquet_scan, parquet_sink
@@ -85,17 +92,27 @@ def build_variants(
         _withdraw_announcements(spark, root, run_time, pending)
         assemble = _try_twice("curation", partial(_prepare, tables, pending))
 
-    def finish(variant: Variant) -> Outcome:
+    def finish(variant: Variant, fuller: DataFrame | None) -> Outcome:
+        def write() -> DataFrame:
+            rows = assemble(variant) if fuller is None else fuller.select(*GRAPH_ONLY_COLUMNS)
+            return sink(rows, paths[variant])
+
         try:
-            if variant not in pending:
-                return Outcome(variant, "kept", parquet_scan(spark, paths[variant]))
-            rows = _try_twice(variant.name, lambda: sink(assemble(variant), paths[variant]))
-            return Outcome(variant, "built", rows)
+            if variant in pending:
+                return Outcome(variant, "built", _try_twice(variant.name, write))
+            return Outcome(variant, "kept", parquet_scan(spark, paths[variant]))
         except Exception as error:
             logger.exception("giving up on %s", variant.name)
             return Outcome(variant, "failed", error=error)
 
-    outcomes = list(run_concurrently(spark, {v: partial(finish, v) for v in variants}).values())
+    # A graph-only dataset is cut from the stored one with metadata, if its scope has that.
+    done: dict[Variant, Outcome] = {}
+    for mode in FEATURE_MODES:
+        fuller = {variant.scope: outcome.rows for variant, outcome in done.items()}
+        wave = [variant for variant in variants if variant.feature_mode == mode]
+        done |= run_concurrently(spark, {v: partial(finish, v, fuller.get(v.scope)) for v in wave})
+
+    outcomes = [done[variant] for variant in variants]
     if errors := [outcome.error for outcome in outcomes if outcome.error]:
         raise RunFailed(outcomes) from errors[0]
     return outcomes
@@ -131,18 +148,24 @@ def resolve_dataset(spark: SparkSession, root: str, uri: str) -> str:
 
 def summarize_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named dataset: its shape, structures, atoms and label range."""
-    totals = (
+    structures = (
         stack(datasets, lambda rows: rows.select(SMILES, "target"))
-        .groupBy(F.col("dataset_name").alias("variant"))
+        .groupBy(F.col("dataset_name").alias("variant"), SMILES)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(SMILES).alias("structure_count"),
-            F.sum(F.size(atom_tokens(F.col(SMILES)))).alias("atom_count"),
-            F.min("target").alias("min_target"),
-            F.avg("target").alias("mean_target"),
-            F.max("target").alias("max_target"),
+            F.count("*").alias("rows"),
+            F.min("target").alias("low"),
+            F.sum("target").alias("total"),
+            F.max("target").alias("high"),
         )
     )
+    totals = structures.groupBy("variant").agg(
+        F.sum("rows").alias("row_count"),
+        F.count("*").alias("structure_count"),
+        F.sum(F.col("rows") * F.size(atom_tokens(F.col(SMILES)))).alias("atom_count"),
+        F.min("low").alias("min_target"),
+        (F.sum("total") / F.sum("rows")).alias("mean_target"),
+        F.max("high").alias("max_target"),
+    )
     layouts = literal_table(
         spark,
         [
@@ -162,13 +185,18 @@ def _prepare(tables: SourceTables, variants: Sequence[Variant]) -> Callable[[Var
     """Do the work that the variants share, and return a function that lays out any one of them."""
     scopes = list(dict.fromkeys(variant.scope for variant in variants))
     carried = max((variant.carried for variant in variants), key=len)
-    curated = curate(flatten(tables, scopes), carried).consensus
-    with_graphs = materialize(attach_graphs(curated, spread_by=REPLICATE_KEYS), "graphs", ["scope"])
+    clean = clean_measurements(flatten(tables, scopes))
+    consensus = reconcile_replicates(clean, [*REPLICATE_KEYS, "scope"])
+    needed = consensus.select("scope", "activity_id", LABEL, *CATEGORIES, *carried)
+    curated = materialize(needed, "curated", partition_by=["scope"])
+    documents = graph_table(curated, SMILES, F.collect_set("scope").alias("scopes"))
+    graphs = materialize(documents.select(SMILES, "scopes", "graph_data"), "graphs")
 
     def assemble(variant: Variant) -> DataFrame:
-        in_scope = F.col("scope") == variant.scope.name
-        model = fit_features(curated.where(in_scope)) if variant.has_metadata else None
-        return select_features(with_graphs.where(in_scope), model)
+        rows = curated.where(F.col("scope") == variant.scope.name)
+        own_graphs = graphs.where(F.array_contains("scopes", variant.scope.name))
+        model = fit_features(rows) if variant.has_metadata else None
+        return select_features(attach_graphs(rows, own_graphs), model)
 
     return assemble
 

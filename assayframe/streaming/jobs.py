@@ -3,15 +3,13 @@
 None has a watermark: a measurement or a correction counts however late it arrives.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.defaults import REPLICATE_KEYS, SMILES
 from assayframe.functions.quality import outcome
 from assayframe.operators.cleaning import clean_measurements, with_labels
-from assayframe.operators.flatten import activity_view
+from assayframe.operators.flatten import flatten
 from assayframe.operators.graphs import graph_json, parse_structures
 from assayframe.operators.replicates import replicate_stats
 from assayframe.operators.revisions import daily_quality, latest_revisions
@@ -21,17 +19,28 @@ from assayframe.sources.tables import SourceTables
 from assayframe.streaming.files import StreamJob, append_to, for_each_batch, upsert_into
 
 _CLEAN_COLUMNS = "activity_id registry_id target_name organism standard_type value_molar label"
+_COPY_SALTS = 32
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Let one row of each key through, however late its copies arrive.
+
+    Streaming deduplication has no map-side step, so a much-repeated row would load a single task.
+    A first pass over salted keys thins its copies out. The salt has no bearing on the result.
+    """
+    salted = stream.withColumn("_salt", F.floor(F.rand(seed=0) * _COPY_SALTS))
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
 
 
 def clean_measurements_job(activities: DataFrame, tables: SourceTables, folder: str) -> StreamJob:
     """Clean arriving measurements against the static tables, and append them."""
-    clean = clean_measurements(activity_view(replace(tables, activities=activities)))
+    clean = clean_measurements(flatten(tables, stream=activities))
     return append_to(clean.select(*_CLEAN_COLUMNS.split()), folder)
 
 
 def replicate_stats_job(activities: DataFrame, tables: SourceTables, folder: str) -> StreamJob:
     """Keep each replicate group's statistics current. Its state is a few moments, not its rows."""
-    clean = clean_measurements(activity_view(replace(tables, activities=activities)))
+    clean = clean_measurements(flatten(tables, stream=activities))
     return upsert_into(replicate_stats(clean), folder, REPLICATE_KEYS)
 
 
@@ -53,12 +62,13 @@ def consensus_job(revisions: DataFrame, tables: SourceTables, folder: str) -> St
 
 def daily_quality_job(revisions: DataFrame, folder: str) -> StreamJob:
     """Keep daily counts of withdrawn, unconvertible and labelled revisions."""
-    return upsert_into(daily_quality(revisions), folder, ["revision_day"])
+    days = daily_quality(first_arrivals(revisions, "revision_id"))
+    return upsert_into(days, folder, ["revision_day"])
 
 
 def structure_graphs_job(structures: DataFrame, folder: str) -> StreamJob:
     """Append the graph of each structure text when it is first seen."""
-    unseen = structures.select(SMILES).dropna().dropDuplicates()
+    unseen = first_arrivals(structures.select(SMILES).dropna(), SMILES)
     graphs = graph_json(parse_structures(unseen)).withColumn("is_valid", F.isnotnull("atom_count"))
     columns = SMILES, "is_valid", "atom_count", "bond_count", "graph_data"
     return append_to(graphs.select(*columns), folder)
