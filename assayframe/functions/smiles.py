@@ -95,5 +95,6 @@ def _written_symbol(token: Column) -> Column:
 
 
 def _lookup(numbers: Mapping[str, int], key: Column) -> Column:
-    entries = ",".join(f"{text}:{number}" for text, number in numbers.items())
-    return F.str_to_map(F.lit(entries)).cast("map<string,int>")[key]
+    """One SQL literal builds far faster than hundreds of separate ones."""
+    entries = ", ".join(f"'{text}', {number}" for text, number in numbers.items())
+    return F.expr(f"map({entries})")[key]

@@ -7,7 +7,8 @@
 - A ring is aromatic if all its atoms are conjugated and share 4n + 2 electrons (Hückel's rule).
   The rim of fused rings counts as a ring, and the case in which atoms are written does not matter.
 
-Every group here is an atom, a ring or a molecule, so no group outgrows one structure text.
+Every group here is an atom, a ring or a molecule, so no group outgrows one structure text, and one
+shuffle by molecule serves all the groupings that follow it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from assayframe.functions.columns import lookup, record
 from assayframe.functions.rings import ring_members, rings
 from assayframe.functions.smiles import atom_record, atomic_number, element_symbol
 from assayframe.operators.graphs import distinct_structures, readable_structures
-from assayframe.operators.partitioning import shuffle_partitions
+from assayframe.operators.partitioning import spread_heavy
 from assayframe.sources.scratch import materialize
 
 # The valences of the non-metals, the usual one first.
@@ -87,7 +88,7 @@ def _bonded_atoms(structures: DataFrame, key: str, smiles: str) -> DataFrame:
     )
     molecules = readable_structures(structures, smiles).select(key, "atoms", "bonds")
     arcs = (
-        _by_molecule(molecules, key)
+        spread_heavy(molecules, key)
         .select(key, "atoms", F.inline(ends).alias("idx", "other", "kind"))
         .withColumns({"token": F.get("atoms", "idx"), "partner": F.get("atoms", "other")})
     )
@@ -145,7 +146,7 @@ def _aromatic_bonds(atoms: DataFrame, key: str) -> DataFrame:
     adjacent = F.when(F.isnotnull("electrons"), F.col("links.other")).otherwise(F.array())
     listed = F.sort_array(F.collect_list(record(idx=F.col("idx"), adjacent=adjacent)))
     members = (
-        _by_molecule(atoms, key)
+        spread_heavy(atoms, key)
         .groupBy(key)
         .agg(listed["adjacent"].alias("neighbours"))
         .select(key, F.posexplode(rings(F.col("neighbours"), LARGEST_AROMATIC_RING)))
@@ -160,7 +161,7 @@ def _aromatic_bonds(atoms: DataFrame, key: str) -> DataFrame:
     obeys_rule = F.sum("given").over(ring) % 4 == 2
     has_only_lone_pairs = F.min("given").over(ring) == 2
     return (
-        _by_molecule(members, key)
+        spread_heavy(members, key)
         .withColumn("given", given)
         .withColumn("is_aromatic", obeys_rule & ~has_only_lone_pairs)
         .where("is_aromatic")
@@ -205,8 +206,3 @@ def _assemble(perceived: DataFrame, key: str) -> DataFrame:
     document = F.to_json(record(atoms=F.col("atoms"), bonds=bonds))
     checked = molecules.withColumn("graph_data", F.when(F.col("status") == "valid", document))
     return checked.drop("places", "atoms", "bonds")
-
-
-def _by_molecule(df: DataFrame, key: str) -> DataFrame:
-    """One shuffle that serves all later groupings by molecule, ring or atom."""
-    return df.repartition(shuffle_partitions(df), key)

@@ -10,7 +10,7 @@ from assayframe.functions.bonds import bond_arrays, bond_record
 from assayframe.functions.columns import record
 from assayframe.functions.fragments import fragments
 from assayframe.functions.smiles import atom_record, atom_tokens, atomic_number
-from assayframe.operators.partitioning import salted_join, shuffle_partitions
+from assayframe.operators.partitioning import salted_join, spread_heavy
 from assayframe.sources.schemas import GRAPH_DOCUMENT
 
 # The parts of a graph document whose values are profiled.
@@ -104,8 +104,8 @@ def distinct_structures(df: DataFrame, smiles: str = SMILES, *aggregates: Column
     """Each structure text that is not missing, with its rows' `molecule_count` and `aggregates`."""
     by_text = df.where(F.col(smiles) != "").groupBy(smiles)
     texts = by_text.agg(F.count("*").alias("molecule_count"), *aggregates)
-    # Texts are small for the work they cause, so Spark must not merge their partitions by size.
-    return texts.repartition(shuffle_partitions(df), F.xxhash64(smiles))
+    # Partitioning by the text itself would be folded into the aggregate's own shuffle.
+    return spread_heavy(texts, F.xxhash64(smiles))
 
 
 def graph_table(df: DataFrame, smiles: str = SMILES, *aggregates: Column) -> DataFrame:

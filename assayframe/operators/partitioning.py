@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from assayframe.functions.columns import lookup
 
-# Spark does not split a scan into pieces smaller than this.
+# The smallest piece into which Spark splits a scan, and the input that keeps a heavy task busy.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_HEAVY_SPLIT_BYTES = 1024 * 1024
 
 # A hot key is cut into shares of an eighth of an average shuffle partition, but no smaller than
 # is worth a copy of the key's dimension rows.
@@ -30,11 +31,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return input_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions into which the session shuffles."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Use all cores for an input that is too small to be split. A larger one is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -43,6 +39,16 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key)
 
 
+def spread_heavy(df: DataFrame, key: Column | str) -> DataFrame:
+    """Partition rows that are small for the work they cause, such as texts to be made graphs.
+
+    The count is explicit, because adaptive execution would merge such partitions by their size.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    by_size = min(input_bytes(df) // _HEAVY_SPLIT_BYTES, _shuffle_partitions(df))
+    return df.repartition(max(by_size, cores), key)
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -92,8 +98,10 @@ def _salt_counts(df: DataFrame, key: str) -> Column | None:
     """
     if df.isStreaming:
         return None
-    partitions = shuffle_partitions(df)
-    bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
+    partitions = _shuffle_partitions(df)
+    # Equal numbers of different types hash differently, and both sides must find the same bucket.
+    digest = F.xxhash64(F.col(key).try_cast(df.schema[key].dataType))
+    bucket = F.pmod(digest, F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     shares = partitions * _SHARES_PER_PARTITION
     counts = df.groupBy(bucket.alias("bucket")).count()
     with_total = counts.rollup("bucket").agg(F.sum("count").alias("rows"))
@@ -101,3 +109,7 @@ def _salt_counts(df: DataFrame, key: str) -> Column | None:
     share_rows = max(largest.pop(None, 0) / shares, _SMALLEST_SHARE_ROWS)
     hot = {b: math.ceil(rows / share_rows) for b, rows in largest.items() if rows > 2 * share_rows}
     return F.coalesce(lookup(hot, bucket), F.lit(1)) if hot else None
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

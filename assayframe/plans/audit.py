@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from assayframe.defaults import LABEL_BINS, LABEL_NAMES, STRUCTURE_NAMES
+from assayframe.defaults import DESCRIPTORS, LABEL_BINS, LABEL_NAMES, SMILES, STRUCTURE_NAMES
 from assayframe.functions.bonds import bond_arrays
 from assayframe.functions.columns import column, quoted
 from assayframe.functions.numeric import finite
+from assayframe.functions.smiles import atom_tokens
 from assayframe.operators.distributions import density_curve, histogram
 from assayframe.operators.encoding import indicator_names, indicator_shares
 from assayframe.operators.profile import null_counts
@@ -68,6 +69,41 @@ def inspect_datasets(
     return write_reports(spark, reports, folder)
 
 
+def summarize_datasets(spark: SparkSession, datasets: Datasets) -> DataFrame:
+    """One row per named dataset: its shape, structures, atoms and label range."""
+    structures = (
+        stack(datasets, lambda rows: rows.select(SMILES, "target"))
+        .groupBy(F.col("dataset_name").alias("variant"), SMILES)
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("target").alias("low"),
+            F.sum("target").alias("total"),
+            F.max("target").alias("high"),
+        )
+    )
+    totals = structures.groupBy("variant").agg(
+        F.sum("rows").alias("row_count"),
+        F.count("*").alias("structure_count"),
+        F.sum(F.col("rows") * F.size(atom_tokens(F.col(SMILES)))).alias("atom_count"),
+        F.min("low").alias("min_target"),
+        (F.sum("total") / F.sum("rows")).alias("mean_target"),
+        F.max("high").alias("max_target"),
+    )
+    layouts = literal_table(
+        spark,
+        [
+            (name, len(rows.columns), ",".join(d for d in DESCRIPTORS if d in rows.columns))
+            for name, rows in datasets.items()
+        ],
+        "variant string, column_count int, descriptors string",
+    )
+    return (
+        layouts.join(totals, "variant", "left")
+        .fillna(0, ["row_count", "structure_count", "atom_count"])
+        .select("variant", "row_count", "column_count", "descriptors", *totals.columns[2:])
+    )
+
+
 def column_statistics(datasets: Datasets) -> DataFrame:
     """The distribution of each numeric column of each dataset, indicators included."""
 

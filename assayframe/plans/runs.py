@@ -1,23 +1,21 @@
 """Runs: all dataset variants from one pass over the sources, in a dated folder with a manifest."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.defaults import CATEGORIES, DESCRIPTORS, LABEL, REPLICATE_KEYS, SMILES
-from assayframe.functions.smiles import atom_tokens
+from assayframe.defaults import CATEGORIES, LABEL, REPLICATE_KEYS, SMILES
 from assayframe.operators.cleaning import clean_measurements
 from assayframe.operators.features import fit_features
 from assayframe.operators.flatten import flatten
 from assayframe.operators.graphs import attach_graphs, graph_table
 from assayframe.operators.replicates import reconcile_replicates
-from assayframe.plans.audit import stack
 from assayframe.plans.dataset import (
     FEATURE_MODES,
     GRAPH_ONLY_COLUMNS,
@@ -28,7 +26,8 @@ from assayframe.plans.dataset import (
 from assayframe.session import run_concurrently
 from assayframe.sources import storage
 from assayframe.sources.parquet import parquet_scan, parquet_sink
-from assayframe.sources.scratch import literal_table, materialize
+from assayframe.sources.run_folders import Announcement, Manifest, run_folder
+from assayframe.sources.scratch import materialize
 from assayframe.sources.tables import SourceTables
 
 logger = logging.getLogger(__name__)
@@ -36,11 +35,6 @@ logger = logging.getLogger(__name__)
 T = TypeVar("T")
 Sink = Callable[[DataFrame, str], DataFrame]
 
-MANIFEST_SCHEMA = (
-    "variant string, target_scope string, organism_scope string, feature_mode string, "
-    "uri string, path string, row_count bigint"
-)
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -60,12 +54,6 @@ class RunFailed(RuntimeError):
         super().__init__(f"failed variants: {[o.variant.name for o in outcomes if o.error]}")
 
 
-def run_folder(run_time: datetime) -> str:
-    """A run's folder, relative to the output root. A time without a zone is taken as UTC."""
-    utc = run_time.astimezone(timezone.utc) if run_time.tzinfo else run_time
-    return f"runs/{utc:%Y-%m-%d}/{utc:%Y%m%dT%H%M%S}"
-
-
 def dataset_path(run_time: datetime, variant: Variant) -> str:
     """A dataset's folder, relative to the output root."""
     return f"{run_folder(run_time)}/{variant.name}.parquet"
@@ -89,7 +77,7 @@ def build_variants(
     paths = {variant: f"{root}/{dataset_path(run_time, variant)}" for variant in variants}
     pending = [v for v in variants if not (resume and storage.is_committed(spark, paths[v]))]
     if pending:
-        _withdraw_announcements(spark, root, run_time, pending)
+        Manifest(spark, f"{root}/{run_folder(run_time)}").withdraw([v.name for v in pending])
         assemble = _try_twice("curation", partial(_prepare, tables, pending))
 
     def finish(variant: Variant, fuller: DataFrame | None) -> Outcome:
@@ -136,51 +124,6 @@ def publish_run(
     return _announce(spark, root, run_time, outcomes)
 
 
-def resolve_dataset(spark: SparkSession, root: str, uri: str) -> str:
-    """The path of the newest dataset announced under a name such as `dataset://human_meta`."""
-    for day in reversed(storage.list_names(spark, f"{root}/runs")):
-        for run in reversed(storage.list_names(spark, f"{root}/runs/{day}")):
-            for entry in _read_manifest(spark, f"{root}/runs/{day}/{run}"):
-                if entry.uri == uri:
-                    return f"{root}/{entry.path}"
-    raise LookupError(f"no run under {root} announces {uri}")
-
-
-def summarize_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named dataset: its shape, structures, atoms and label range."""
-    structures = (
-        stack(datasets, lambda rows: rows.select(SMILES, "target"))
-        .groupBy(F.col("dataset_name").alias("variant"), SMILES)
-        .agg(
-            F.count("*").alias("rows"),
-            F.min("target").alias("low"),
-            F.sum("target").alias("total"),
-            F.max("target").alias("high"),
-        )
-    )
-    totals = structures.groupBy("variant").agg(
-        F.sum("rows").alias("row_count"),
-        F.count("*").alias("structure_count"),
-        F.sum(F.col("rows") * F.size(atom_tokens(F.col(SMILES)))).alias("atom_count"),
-        F.min("low").alias("min_target"),
-        (F.sum("total") / F.sum("rows")).alias("mean_target"),
-        F.max("high").alias("max_target"),
-    )
-    layouts = literal_table(
-        spark,
-        [
-            (name, len(rows.columns), ",".join(d for d in DESCRIPTORS if d in rows.columns))
-            for name, rows in datasets.items()
-        ],
-        "variant string, column_count int, descriptors string",
-    )
-    return (
-        layouts.join(totals, "variant", "left")
-        .fillna(0, ["row_count", "structure_count", "atom_count"])
-        .select("variant", "row_count", "column_count", "descriptors", *totals.columns[2:])
-    )
-
-
 def _prepare(tables: SourceTables, variants: Sequence[Variant]) -> Callable[[Variant], DataFrame]:
     """Do the work that the variants share, and return a function that lays out any one of them."""
     scopes = list(dict.fromkeys(variant.scope for variant in variants))
@@ -213,42 +156,16 @@ def _announce(
     spark: SparkSession, root: str, run_time: datetime, outcomes: Sequence[Outcome]
 ) -> DataFrame:
     counts = run_concurrently(spark, {o.variant: o.rows.count for o in outcomes if not o.error})
-    entries = [
-        (
-            variant.name,
-            variant.scope.target,
-            variant.scope.organism_scope,
-            variant.feature_mode,
-            f"dataset://{variant.name}",
-            dataset_path(run_time, variant),
-            row_count,
+    announcements = [
+        Announcement(
+            variant=variant.name,
+            target_scope=variant.scope.target,
+            organism_scope=variant.scope.organism_scope,
+            feature_mode=variant.feature_mode,
+            uri=f"dataset://{variant.name}",
+            path=dataset_path(run_time, variant),
+            row_count=row_count,
         )
         for variant, row_count in counts.items()
     ]
-    folder = f"{root}/{run_folder(run_time)}"
-    others = _entries_except(spark, folder, [outcome.variant for outcome in outcomes])
-    return _write_manifest(spark, folder, [*others, *entries])
-
-
-def _withdraw_announcements(
-    spark: SparkSession, root: str, run_time: datetime, variants: Sequence[Variant]
-) -> None:
-    """Stop announcing datasets before they are rewritten, so that nobody finds them half done."""
-    folder = f"{root}/{run_folder(run_time)}"
-    if storage.is_committed(spark, f"{folder}/manifest"):
-        _write_manifest(spark, folder, _entries_except(spark, folder, variants))
-
-
-def _entries_except(spark: SparkSession, folder: str, variants: Sequence[Variant]) -> list[Row]:
-    names = {variant.name for variant in variants}
-    return [entry for entry in _read_manifest(spark, folder) if entry.variant not in names]
-
-
-def _read_manifest(spark: SparkSession, folder: str) -> list[Row]:
-    if not storage.is_committed(spark, f"{folder}/manifest"):
-        return []
-    return parquet_scan(spark, f"{folder}/manifest", MANIFEST_SCHEMA).take(len(VARIANTS))
-
-
-def _write_manifest(spark: SparkSession, folder: str, entries: Sequence[tuple]) -> DataFrame:
-    return parquet_sink(literal_table(spark, entries, MANIFEST_SCHEMA), f"{folder}/manifest")
+    return Manifest(spark, f"{root}/{run_folder(run_time)}").announce(announcements)

@@ -68,7 +68,7 @@ def build_all_variants(
     """Write all eight variants into a dated run folder, and describe each as it is stored."""
     root = output or scratch_path(spark, "datasets")
     outcomes = runs.build_variants(read_source_tables(spark, data_dir), root, run_time)
-    return runs.summarize_datasets(spark, {o.variant.name: o.rows for o in outcomes})
+    return audit.summarize_datasets(spark, {o.variant.name: o.rows for o in outcomes})
 
 
 def publish_run(

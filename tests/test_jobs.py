@@ -11,6 +11,7 @@ from assayframe.plans import audit, runs
 from assayframe.plans.dataset import VARIANTS, build_dataset
 from assayframe.queries import archive, cleaning_sql, datasets, updates
 from assayframe.sources.parquet import parquet_sink
+from assayframe.sources.run_folders import resolve_dataset, run_folder
 from assayframe.sources.tables import read_source_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -59,7 +60,7 @@ def test_unknown_choices_are_refused(tables, tmp_path, choice):
 
 def test_run_folder_is_named_in_utc():
     local_time = datetime(2025, 4, 1, 1, 30, tzinfo=timezone(timedelta(hours=2)))
-    assert runs.run_folder(local_time) == "runs/2025-03-31/20250331T233000"
+    assert run_folder(local_time) == "runs/2025-03-31/20250331T233000"
 
 
 def test_failures_are_retried_isolated_unannounced_and_resumed(spark, tables, tmp_path):
@@ -78,17 +79,30 @@ def test_failures_are_retried_isolated_unannounced_and_resumed(spark, tables, tm
         runs.publish_run(tables, root, RUN_TIME, GRAPH_VARIANTS, sink=unreliable)
     assert attempts == dict(human_egfr_graph=1, all_egfr_graph=1, human_graph=2, all_graph=2)
     with pytest.raises(LookupError):
-        runs.resolve_dataset(spark, root, "dataset://all_graph")
-    finished = files_under(runs.resolve_dataset(spark, root, "dataset://human_graph"))
+        resolve_dataset(spark, root, "dataset://all_graph")
+    finished = files_under(resolve_dataset(spark, root, "dataset://human_graph"))
 
     resumed = runs.publish_run(tables, root, RUN_TIME, GRAPH_VARIANTS, resume=True)
     later = runs.publish_run(tables, root, RUN_TIME + timedelta(days=1), GRAPH_VARIANTS)
     assert finished.items() <= files_under(root).items()
     assert sorted(resumed.drop("path").collect()) == sorted(later.drop("path").collect())
-    newest = runs.resolve_dataset(spark, root, "dataset://all_graph")
+    newest = resolve_dataset(spark, root, "dataset://all_graph")
     assert newest == f"{root}/runs/2025-04-02/20250402T063000/all_graph.parquet"
 
 
+def test_graph_only_dataset_is_built_even_if_the_fuller_one_fails(tables, tmp_path):
+    def graphs_only(rows, path):
+        if "registry_id" in rows.columns:
+            raise OSError("the disk is full")
+        return parquet_sink(rows, path)
+
+    with pytest.raises(runs.RunFailed) as failure:
+        runs.build_variants(tables, str(tmp_path), RUN_TIME, VARIANTS[:2], sink=graphs_only)
+    failed, built = failure.value.outcomes
+    assert (failed.action, built.action) == ("failed", "built")
+    assert not built.rows.isEmpty()
+
+
 def test_publishing_part_of_a_run_again_keeps_the_other_announcements(tables, tmp_path):
     first = runs.publish_run(tables, str(tmp_path), RUN_TIME, GRAPH_VARIANTS[:2]).collect()
     second = runs.publish_run(tables, str(tmp_path), RUN_TIME, GRAPH_VARIANTS[:1]).collect()

@@ -34,7 +34,7 @@ def largest_share(df):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_hot_keys_are_spread_without_changing_the_join(spark, at_scale, facts, how):
-    dimension = spark.range(1800).select((F.col("id") % 900).alias("key"), "id")
+    dimension = spark.range(1800).select((F.col("id") % 900).cast("int").alias("key"), "id")
     joined, plain = lookup_join(facts, dimension, "key", how), facts.join(dimension, "key", how)
     assert largest_share(plain) > 0.33 > 0.25 > largest_share(joined)
     assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
