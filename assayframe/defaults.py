@@ -2,6 +2,7 @@
 
 LABEL = "label"
 SMILES = "canonical_smiles"
+READABLE = "is_readable"
 
 # Placeholders for a missing group key and for the organisms outside the most frequent ones.
 UNKNOWN = "Unknown"

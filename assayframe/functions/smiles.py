@@ -45,6 +45,11 @@ def is_well_formed(smiles: Column) -> Column:
     return smiles.rlike(_STRUCTURE)
 
 
+def why_unreadable(smiles: Column) -> Column:
+    """The status of text that cannot be read: `missing` if it is null or empty, else `invalid`."""
+    return F.when(smiles != "", "invalid").otherwise("missing")
+
+
 def outline(smiles: Column) -> Column:
     """Well-formed text with each atom cut down to the first letter of its symbol, else null."""
     shortened = F.regexp_replace(smiles, r"\[\d*+([A-Za-z])[^\]]*+\]|[lr]", "$1")

@@ -18,7 +18,7 @@ from assayframe.defaults import SMILES
 from assayframe.functions.bonds import AROMATIC, DOUBLE, SINGLE, bond_record
 from assayframe.functions.columns import lookup, record
 from assayframe.functions.rings import ring_members, rings
-from assayframe.functions.smiles import atom_record, atomic_number, element_symbol
+from assayframe.functions.smiles import atom_record, atomic_number, element_symbol, why_unreadable
 from assayframe.operators.graphs import distinct_structures, readable_structures
 from assayframe.operators.partitioning import spread_heavy
 from assayframe.sources.scratch import materialize
@@ -64,11 +64,10 @@ def checked_graphs(structures: DataFrame, key: str = "molregno", smiles: str = S
     """
     atoms = materialize(_judge_atoms(_bonded_atoms(structures, key, smiles), key), "atoms")
     perceived = atoms.join(_aromatic_bonds(atoms, key).hint("merge"), [key, "idx"], "left")
-    unread = F.when(F.col(smiles) != "", "invalid").otherwise("missing")
     return (
         structures.select(key, smiles)
         .join(_assemble(perceived, key).hint("merge"), key, "left")
-        .withColumn("status", F.coalesce("status", unread))
+        .withColumn("status", F.coalesce("status", why_unreadable(F.col(smiles))))
     )
 
 

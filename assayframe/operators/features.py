@@ -6,9 +6,9 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayframe.defaults import INDICATOR_PREFIXES, PRUNING_CANDIDATES, TOP_ORGANISMS
+from assayframe.defaults import DESCRIPTORS, INDICATOR_PREFIXES, PRUNING_CANDIDATES, TOP_ORGANISMS
 from assayframe.operators.correlation import Redundancy, find_redundant
-from assayframe.operators.encoding import bucket_top_n, fit_vocabularies, one_hot
+from assayframe.operators.encoding import bucket_top_n, fit_vocabularies, indicator_columns, one_hot
 from assayframe.operators.profile import top_categories
 from assayframe.operators.scaling import Scale, apply_scales, fit_scales
 from assayframe.session import run_concurrently
@@ -79,3 +79,9 @@ def fit_features(
         "encoding": lambda: fit_encoding(curated),
     }
     return FeatureModel(**run_concurrently(curated.sparkSession, fits), population=population)
+
+
+def feature_columns(transformed: DataFrame) -> list[str]:
+    """The descriptors that pruning has left in a table, and then its indicators."""
+    descriptors = [name for name in DESCRIPTORS if name in transformed.columns]
+    return [*descriptors, *indicator_columns(transformed)]

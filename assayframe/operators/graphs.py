@@ -1,17 +1,19 @@
 """Molecular graphs: atom and bond tables, JSON documents and flat arrays."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayframe.defaults import SMILES
+from assayframe.defaults import READABLE, SMILES
 from assayframe.functions.bonds import bond_arrays, bond_record
 from assayframe.functions.columns import record
 from assayframe.functions.fragments import fragments
-from assayframe.functions.smiles import atom_record, atom_tokens, atomic_number
-from assayframe.operators.partitioning import salted_join, spread_heavy
+from assayframe.functions.smiles import atom_record, atom_tokens, atomic_number, why_unreadable
+from assayframe.operators.partitioning import salted_join, spread, spread_heavy
 from assayframe.sources.schemas import GRAPH_DOCUMENT
+from assayframe.sources.tables import SourceTables
 
 # The parts of a graph document whose values are profiled.
 _PROFILED_FEATURES = {
@@ -36,17 +38,21 @@ def readable_structures(df: DataFrame, smiles: str = SMILES) -> DataFrame:
 
 def structure_audit(df: DataFrame, smiles: str = SMILES) -> DataFrame:
     """Add `status`: `missing` for null or empty text, else `valid` or `invalid`."""
-    status = (
-        F.when(bond_arrays(F.col(smiles)).isNotNull(), "valid")
-        .when(F.col(smiles) != "", "invalid")
-        .otherwise("missing")
-    )
+    text = F.col(smiles)
+    status = F.when(bond_arrays(text).isNotNull(), "valid").otherwise(why_unreadable(text))
     return df.withColumn("status", status)
 
 
-def drop_unreadable(df: DataFrame, smiles: str = SMILES) -> DataFrame:
-    """Keep the rows that `attach_graphs` would keep, without building their documents."""
-    return structure_audit(df, smiles).where(F.col("status") == "valid").drop("status")
+def with_readability(tables: SourceTables) -> SourceTables:
+    """Give each structure `is_readable`, which tells whether a dataset would keep its rows.
+
+    The flag is null exactly where the text is, so reconciling picks the flag of the text that it
+    picks. Each molecule is thus read once, and reports need not carry the texts through a shuffle.
+    """
+    text = F.col(SMILES)
+    verdict = F.when(text.isNotNull(), bond_arrays(text).isNotNull())
+    structures = spread(tables.compound_structures, "molregno").withColumn(READABLE, verdict)
+    return replace(tables, compound_structures=structures)
 
 
 def atom_table(structures: DataFrame, key: str = "molregno", smiles: str = SMILES) -> DataFrame:

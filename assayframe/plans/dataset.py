@@ -8,9 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayframe.defaults import DESCRIPTORS, LABEL, PRUNING_CANDIDATES, REPLICATE_KEYS, SMILES
-from assayframe.operators.encoding import indicator_columns
-from assayframe.operators.features import FeatureModel, fit_features
+from assayframe.defaults import LABEL, PRUNING_CANDIDATES, REPLICATE_KEYS, SMILES
+from assayframe.operators.features import FeatureModel, feature_columns, fit_features
 from assayframe.operators.flatten import exact_concentrations, flatten
 from assayframe.operators.graphs import attach_graphs, graph_table
 from assayframe.operators.ordering import cap_rows
@@ -25,7 +24,6 @@ logger = logging.getLogger(__name__)
 
 FEATURE_MODES = ("WITH_METADATA", "GRAPH_ONLY")
 GRAPH_ONLY_COLUMNS = (SMILES, "target", "graph_data")
-METADATA_SOURCES = (SMILES, "registry_id", *PRUNING_CANDIDATES)
 
 
 @dataclass(frozen=True)
@@ -54,7 +52,7 @@ class Variant:
     @property
     def carried(self) -> tuple[str, ...]:
         """The columns that reconciliation must keep for this dataset."""
-        return METADATA_SOURCES if self.has_metadata else (SMILES,)
+        return (SMILES, "registry_id", *PRUNING_CANDIDATES) if self.has_metadata else (SMILES,)
 
 
 VARIANTS = tuple(Variant(scope, mode) for scope in SCOPES for mode in FEATURE_MODES)
@@ -76,13 +74,11 @@ def capped_extract(view: DataFrame, row_cap: int) -> DataFrame:
 
 def select_features(rows: DataFrame, model: FeatureModel | None) -> DataFrame:
     """Lay curated rows out as a dataset: structure, `target`, graph and the model's features."""
-    features = []
-    if model is not None:
-        rows = model.transform(rows)
-        descriptors = [name for name in DESCRIPTORS if name not in model.pruned]
-        features = ["registry_id", *descriptors, *indicator_columns(rows)]
-    graph = ["graph_data"] if "graph_data" in rows.columns else []
-    return rows.select(SMILES, F.col(LABEL).alias("target"), *graph, *features)
+    labelled = rows.withColumnRenamed(LABEL, "target")
+    if model is None:
+        return labelled.select(*GRAPH_ONLY_COLUMNS)
+    transformed = model.transform(labelled)
+    return transformed.select(*GRAPH_ONLY_COLUMNS, "registry_id", *feature_columns(transformed))
 
 
 def build_dataset(

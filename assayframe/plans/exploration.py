@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from assayframe.defaults import (
     CORRELATED_COLUMNS,
-    DESCRIPTORS,
     DUMP_PRUNING_CANDIDATES,
     LABEL,
     REPLICATE_KEYS,
@@ -18,8 +17,7 @@ from assayframe.operators import yields
 from assayframe.operators.boosting import fit_potency_model, model_inputs
 from assayframe.operators.cleaning import clean_measurements, filter_validity
 from assayframe.operators.correlation import correlation_matrix, encoded_correlation_matrix
-from assayframe.operators.encoding import indicator_columns
-from assayframe.operators.features import FeatureModel, fit_features
+from assayframe.operators.features import FeatureModel, feature_columns, fit_features
 from assayframe.operators.outliers import extreme_molecules, flag_outliers, iqr_outlier_report
 from assayframe.operators.profile import completeness_report, count_where, shape_summary
 from assayframe.operators.replicates import conflict_members
@@ -55,10 +53,8 @@ class Exploration:
     def model_table(self) -> DataFrame:
         """One pruned, scaled and encoded row per group, with its keys and no working columns."""
         encoded = self.model.transform(self.curation.consensus, keep_source=True)
-        descriptors = [name for name in DESCRIPTORS if name not in self.model.pruned]
-        return encoded.select(
-            *REPLICATE_KEYS, "registry_id", SMILES, LABEL, *descriptors, *indicator_columns(encoded)
-        )
+        features = feature_columns(encoded)
+        return encoded.select(*REPLICATE_KEYS, "registry_id", SMILES, LABEL, *features)
 
     def stage_counts(self) -> DataFrame:
         """The rows that each cleaning stage leaves and removes."""

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.defaults import LABEL, LABEL_BINS, SMILES
+from assayframe.defaults import LABEL, LABEL_BINS, READABLE, SMILES
 from assayframe.operators.distributions import density_curve, histogram
-from assayframe.operators.graphs import drop_unreadable
 from assayframe.plans import archive
 from assayframe.queries import inputs
 from assayframe.sources.scratch import scratch_path
@@ -42,7 +41,7 @@ def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_dataset_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier release's full dataset against the current one, structure by structure."""
     old = inputs.archive(spark, data_dir).where(F.col("dataset_name") == "all_graph")
-    new = drop_unreadable(inputs.curated(spark, data_dir).select(SMILES, LABEL))
+    new = inputs.curated(spark, data_dir, readability=True).where(READABLE).select(SMILES, LABEL)
     return archive.compare_generations(old, new)
 
 

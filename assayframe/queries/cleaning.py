@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayframe.defaults import LABEL, REPLICATE_KEYS, SMILES
+from assayframe.defaults import LABEL, READABLE, REPLICATE_KEYS
 from assayframe.operators import cleaning, yields
 from assayframe.operators.flatten import flatten
+from assayframe.operators.graphs import with_readability
 from assayframe.operators.partitioning import spread
 from assayframe.operators.scopes import SCOPES
 from assayframe.plans.curation import curate
@@ -42,8 +43,8 @@ def rejected_measurements(
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scope, the rows that each curation stage leaves and removes."""
-    curation = curate(flatten(read_source_tables(spark, data_dir), SCOPES), carried=[SMILES])
-    return curation.stage_counts([scope.name for scope in SCOPES], check_structures=True)
+    view = flatten(with_readability(read_source_tables(spark, data_dir)), SCOPES)
+    return curate(view, carried=[READABLE]).stage_counts([scope.name for scope in SCOPES])
 
 
 def target_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,26 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.defaults import CATEGORIES, DESCRIPTORS, LABEL, LABEL_BINS, REPLICATE_KEYS, SMILES
+from assayframe.defaults import (
+    CATEGORIES,
+    DESCRIPTORS,
+    LABEL,
+    LABEL_BINS,
+    PRUNING_CANDIDATES,
+    READABLE,
+    REPLICATE_KEYS,
+    SMILES,
+)
 from assayframe.functions.numeric import snap_to_zero
 from assayframe.operators import graphs
 from assayframe.operators.chemistry import checked_graph_table
 from assayframe.operators.distributions import histogram
 from assayframe.operators.encoding import hot_indicators
-from assayframe.operators.features import fit_encoding, fit_features
+from assayframe.operators.features import feature_columns, fit_encoding, fit_features
 from assayframe.operators.scopes import EVERYTHING, SCOPES, Scope, for_each_scope
 from assayframe.operators.statistics import SUMMARY, describe_numeric
 from assayframe.plans import audit, exploration, runs
-from assayframe.plans.dataset import METADATA_SOURCES, build_dataset, select_features
+from assayframe.plans.dataset import build_dataset
 from assayframe.queries import inputs
 from assayframe.sources.scratch import materialize, scratch_path
 from assayframe.sources.tables import read_source_tables
@@ -84,20 +93,20 @@ def publish_run(
 
 def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and descriptor statistics that are published with the full dataset."""
-    rows = _tabular_variants(spark, data_dir, [EVERYTHING])["all_meta"]
+    rows = _numeric_variants(spark, data_dir, [EVERYTHING])["all_meta"]
     described = describe_numeric(rows, [c for c in ("target", *DESCRIPTORS) if c in rows.columns])
     return described.withColumns({name: snap_to_zero(F.col(name)) for name in SUMMARY})
 
 
 def variant_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every numeric column of the four datasets with metadata."""
-    return audit.column_statistics(_tabular_variants(spark, data_dir, SCOPES))
+    return audit.column_statistics(_numeric_variants(spark, data_dir, SCOPES))
 
 
 def variant_label_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of the labels that each scope's datasets hold."""
-    curated = inputs.curated(spark, data_dir, SCOPES).select("scope", SMILES, LABEL)
-    labels = materialize(graphs.drop_unreadable(curated).drop(SMILES), "labels")
+    curated = inputs.stored_curated(spark, data_dir, "scope", READABLE, LABEL, scopes=SCOPES)
+    labels = curated.where(READABLE)
     return histogram(labels, LABEL, LABEL_BINS, by="scope").withColumnRenamed("mean", "mean_label")
 
 
@@ -105,9 +114,9 @@ def organism_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organism distribution of each dataset with metadata, from its indicator columns."""
 
     def encode(rows: DataFrame) -> DataFrame:
-        return fit_encoding(rows).transform(graphs.drop_unreadable(rows))
+        return fit_encoding(rows).transform(rows.where(READABLE))
 
-    curated = inputs.stored_curated(spark, data_dir, "scope", SMILES, *CATEGORIES, scopes=SCOPES)
+    curated = inputs.stored_curated(spark, data_dir, "scope", READABLE, *CATEGORIES, scopes=SCOPES)
     variants = {f"{scope}_meta": rows for scope, rows in for_each_scope(curated, encode).items()}
     return audit.organisms_held(variants).withColumnRenamed("dataset_name", "variant")
 
@@ -130,15 +139,16 @@ def _build(spark: SparkSession, data_dir: str, output: str | None, **choices: An
     return build_dataset(read_source_tables(spark, data_dir), path, **choices).rows
 
 
-def _tabular_variants(
+def _numeric_variants(
     spark: SparkSession, data_dir: str, scopes: Sequence[Scope]
 ) -> dict[str, DataFrame]:
-    """The datasets with metadata by name, less the graph documents that no statistic needs."""
+    """The numeric columns of the datasets with metadata, which need no graph to be built."""
 
     def lay_out(rows: DataFrame) -> DataFrame:
-        return select_features(graphs.drop_unreadable(rows), fit_features(rows))
+        features = fit_features(rows).transform(rows.where(READABLE))
+        return features.select(F.col(LABEL).alias("target"), *feature_columns(features))
 
-    columns = "scope", LABEL, *CATEGORIES, *METADATA_SOURCES
+    columns = "scope", LABEL, READABLE, *CATEGORIES, *PRUNING_CANDIDATES
     curated = inputs.stored_curated(spark, data_dir, *columns, scopes=scopes)
     return {f"{name}_meta": rows for name, rows in for_each_scope(curated, lay_out, scopes).items()}
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.defaults import LABEL, SMILES
+from assayframe.defaults import LABEL, READABLE, SMILES
+from assayframe.functions.smiles import why_unreadable
 from assayframe.operators import chemistry, graphs
 from assayframe.queries import inputs
 from assayframe.queries.inputs import ROW_ID
@@ -48,6 +49,7 @@ def chemically_checked_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated rows that datasets lose because their structure cannot be read."""
-    curated = inputs.curated(spark, data_dir)
-    shown = curated.select(*ROW_ID, "target_name", "registry_id", SMILES, LABEL)
-    return graphs.structure_audit(shown).where(F.col("status") != "valid")
+    curated = inputs.curated(spark, data_dir, readability=True)
+    rejects = curated.where(~F.col(READABLE).eqNullSafe(True))
+    status = why_unreadable(F.col(SMILES)).alias("status")
+    return rejects.select(*ROW_ID, "target_name", "registry_id", SMILES, LABEL, status)

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayframe.defaults import REPLICATE_KEYS
+from assayframe.defaults import READABLE, REPLICATE_KEYS
 from assayframe.operators.cleaning import clean_measurements, filter_validity
 from assayframe.operators.flatten import activity_view, flatten
+from assayframe.operators.graphs import with_readability
 from assayframe.operators.partitioning import spread
 from assayframe.operators.replicates import reconcile_replicates
 from assayframe.operators.scopes import EVERYTHING, Scope
@@ -34,17 +35,23 @@ def clean(spark: SparkSession, data_dir: str, scopes: Sequence[Scope] = (EVERYTH
 
 
 def curated(
-    spark: SparkSession, data_dir: str, scopes: Sequence[Scope] = (EVERYTHING,)
+    spark: SparkSession,
+    data_dir: str,
+    scopes: Sequence[Scope] = (EVERYTHING,),
+    readability: bool = False,
 ) -> DataFrame:
-    """The curated table of each scope, reconciled from that scope's measurements alone."""
-    return reconcile_replicates(clean(spark, data_dir, scopes), [*REPLICATE_KEYS, "scope"])
+    """The curated table of each scope, with `is_readable` if `readability` is asked for."""
+    tables = read_source_tables(spark, data_dir)
+    flat = flatten(with_readability(tables) if readability else tables, scopes)
+    return reconcile_replicates(clean_measurements(flat), [*REPLICATE_KEYS, "scope"])
 
 
 def stored_curated(
     spark: SparkSession, data_dir: str, *columns: str, scopes: Sequence[Scope] = (EVERYTHING,)
 ) -> DataFrame:
     """Some columns of the curated table, computed once for a query that scans them repeatedly."""
-    return materialize(curated(spark, data_dir, scopes).select(*dict.fromkeys(columns)), "curated")
+    rows = curated(spark, data_dir, scopes, readability=READABLE in columns)
+    return materialize(rows.select(*dict.fromkeys(columns)), "curated")
 
 
 def structures(spark: SparkSession, data_dir: str) -> DataFrame:
