@@ -1,5 +1,6 @@
 """Stored measurement and consensus tables that follow a log of revisions."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +56,12 @@ class ConsensusStore:
     between the two commits, the next refresh therefore knows which changes it still has to apply.
     """
 
-    def __init__(self, tables: SourceTables, folder: str) -> None:
+    def __init__(
+        self, tables: SourceTables, folder: str, columns: Sequence[str] = CURATED_COLUMNS
+    ) -> None:
         spark = tables.activities.sparkSession
         self.sources = tables
+        self.columns = columns
         self.activities = ActivityStore(spark, f"{folder}/activities")
         self.table = KeyedTable(spark, f"{folder}/consensus", REPLICATE_KEYS)
 
@@ -78,10 +82,10 @@ class ConsensusStore:
             return
         current = replace(self.sources, activities=self.activities.read(due))
         if done is None:
-            self.table.commit(_reconcile(current), due)
+            self.table.commit(self._reconcile(current), due)
             return
         touched = self._touched_groups(done, due)
-        rebuilt = _reconcile(_narrow_to(current, touched))
+        rebuilt = self._reconcile(_narrow_to(current, touched))
         changes = touched.join(rebuilt, list(REPLICATE_KEYS), "left")
         self.table.commit(changes.withColumn(DELETED, F.isnull(LABEL)), due)
 
@@ -94,6 +98,9 @@ class ConsensusStore:
         replaced = old.join(changes, list(REPLICATE_KEYS), "left_semi")
         return consensus_changes(replaced, changes.where(~F.col(DELETED)))
 
+    def _reconcile(self, tables: SourceTables) -> DataFrame:
+        return reconcile_replicates(clean_measurements(activity_view(tables))).select(*self.columns)
+
     def _touched_groups(self, done: int, due: int) -> DataFrame:
         revised = self.activities.table.changes(done, due)
         before = self.activities.read(done).join(revised, "activity_id", "left_semi")
@@ -112,8 +119,3 @@ def _narrow_to(tables: SourceTables, groups: DataFrame) -> SourceTables:
     wanted = materialize(wanted, "touched-structures")
     members = lookup_join(tables.activities, wanted.select("molregno"), "molregno", "left_semi")
     return replace(tables, activities=members, compound_structures=wanted)
-
-
-def _reconcile(tables: SourceTables) -> DataFrame:
-    curated = reconcile_replicates(clean_measurements(activity_view(tables)))
-    return curated.select(*CURATED_COLUMNS, "row_count")

@@ -6,7 +6,6 @@ the same `output`, it resumes and reads only the files that are new.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayframe.defaults import LABEL, REPLICATE_KEYS
 from assayframe.plans.refresh import ActivityStore, ConsensusStore
 from assayframe.sources.scratch import scratch_path
 from assayframe.sources.tables import read_source_tables, read_table
@@ -66,7 +65,7 @@ def stream_consensus_refresh(
     """Keep the consensus labels current while measurements are added, corrected and withdrawn."""
     stream = read_stream(spark, data_dir, "activity_revisions")
     job = jobs.consensus_job(stream, read_source_tables(spark, data_dir), _folder(spark, output))
-    return job.catch_up().select(*REPLICATE_KEYS, "row_count", LABEL)
+    return job.catch_up()
 
 
 def stream_daily_quality(

@@ -6,7 +6,7 @@ None has a watermark: a measurement or a correction counts however late it arriv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayframe.defaults import REPLICATE_KEYS, SMILES
+from assayframe.defaults import LABEL, REPLICATE_KEYS, SMILES
 from assayframe.functions.quality import outcome
 from assayframe.operators.cleaning import clean_measurements, with_labels
 from assayframe.operators.flatten import flatten
@@ -55,7 +55,7 @@ def consensus_job(revisions: DataFrame, tables: SourceTables, folder: str) -> St
     A streaming aggregate cannot take a value back, so each batch recomputes the groups that it
     touches. The first call on a folder stores the starting point.
     """
-    store = ConsensusStore(tables, folder)
+    store = ConsensusStore(tables, folder, columns=[*REPLICATE_KEYS, "row_count", LABEL])
     store.initialize()
     return for_each_batch(revisions, folder, store.apply, store.table.read)
 
