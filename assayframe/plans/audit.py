@@ -166,7 +166,8 @@ def _audit(spark: SparkSession, path: str) -> tuple:
             return name, "missing"
         return name, "ok", *_measure(parquet_scan(spark, path))
     except (PySparkException, Py4JJavaError) as error:
-        logger.warning("cannot read %s: %s", path, str(error).partition("\n")[0])
+        cause = str(getattr(error, "java_exception", error))
+        logger.warning("cannot read %s: %s", path, cause.partition("\n")[0])
         return name, "unreadable"
 
 

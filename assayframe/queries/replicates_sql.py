@@ -33,11 +33,12 @@ WITH {CURATION}, {_CONFLICTS}
 SELECT conflict_rank, {KEYS}, activity_id, standard_value, label
 FROM conflicts JOIN clean USING ({KEYS})"""
 
+# `OFFSET 0` keeps the filters out of the joins, where they make DuckDB fail on larger tables.
 RECONCILE_BY_SMILES = f"""
 WITH padded AS (
     SELECT *, 'all' AS scope, '' AS standard_inchi_key, '' AS bao_format, 0 AS mw_freebase,
         0 AS alogp, 0 AS hba, 0 AS hbd, 0 AS psa, 0 AS rtb, 0 AS num_ro5_violations
-    FROM ({EXPORT_STRICT_DUMP})),
+    FROM ({EXPORT_STRICT_DUMP} OFFSET 0)),
 {curation("padded")}
 SELECT coalesce(canonical_smiles, 'Unknown') AS canonical_smiles, target_name, organism,
     standard_type, count(*) AS row_count, avg(label) AS label, min(activity_id) AS activity_id,
