@@ -4,6 +4,7 @@ A structure is read as written. Implied hydrogens are not atoms, and an atom is
 written in lower case. `assayframe.operators.chemistry` applies chemical rules on top of this.
 """
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -22,10 +23,18 @@ ELEMENTS = """
     Fr Ra Ac Th Pa U Np Pu Am Cm Bk Cf Es Fm Md No Lr Rf Db Sg Bh Hs Mt Ds Rg Cn Nh Fl Mc Lv Ts Og
 """.split()
 
-# Symbols that may stand without brackets, and those that may be written in lower case.
+# Symbols that may stand without brackets, commonest first, and those that may be in lower case.
 BARE_SYMBOLS = "c C n N o O F Cl s S Br I p P b B".split()
 AROMATIC_SYMBOLS = "b c n o p s se as".split()
 
+ATOM_FEATURES = {
+    "atomic_num": "int",
+    "symbol": "string",
+    "formal_charge": "int",
+    "num_explicit_hs": "int",
+    "is_aromatic": "boolean",
+}
+
 # An atom in well-formed text.
 ATOM_TOKEN = r"\[[^\]]*+\]|Cl|Br|[A-Za-z]"
 
@@ -61,12 +70,19 @@ def atom_tokens(smiles: Column) -> Column:
     return F.regexp_extract_all(smiles, F.lit(ATOM_TOKEN), 0)
 
 
+def atom_features(token: Column) -> Column:
+    """The `ATOM_FEATURES` of one written atom. Bare atoms, nearly all there are, are looked up."""
+    bare = {
+        symbol: dict(zip(ATOM_FEATURES, [_number(symbol), symbol.title(), 0, 0, symbol.islower()]))
+        for symbol in BARE_SYMBOLS
+    }
+    layout = ", ".join(f"{name}: {data_type}" for name, data_type in ATOM_FEATURES.items())
+    return F.coalesce(_constant_map(bare, f"struct<{layout}>")[token], _bracket_features(token))
+
+
 def atomic_number(token: Column) -> Column:
     """The atomic number of one written atom."""
-    # A map literal is searched from the front, so the common symbols come first.
-    symbols = [*BARE_SYMBOLS, *AROMATIC_SYMBOLS, *ELEMENTS]
-    numbers = {symbol: ELEMENTS.index(symbol.capitalize()) + 1 for symbol in symbols}
-    return _lookup(numbers, _written_symbol(token))
+    return atom_features(token)["atomic_num"]
 
 
 def element_symbol(number: Column) -> Column:
@@ -74,32 +90,28 @@ def element_symbol(number: Column) -> Column:
     return F.get(F.split(F.lit(" ".join(ELEMENTS)), " "), number - 1)
 
 
-def atom_record(token: Column, idx: Column) -> Column:
-    """The features of one written atom, in the layout of a graph document."""
-    digits = range(10)
-    hydrogens = {"": 0, "H": 1, **{f"H{n}": n for n in digits}}
-    charges = {"": 0, "+": 1, "-": -1, **{f"{s}{n}": int(f"{s}{n}") for n in digits for s in "+-"}}
-    is_bare = ~token.startswith("[")
-    number = atomic_number(token)
+def _bracket_features(token: Column) -> Column:
+    symbol, hydrogens, charge = (F.regexp_extract(token, _BRACKET_PARTS, n) for n in (1, 2, 3))
+    numbers = {written: _number(written) for written in [*AROMATIC_SYMBOLS, *ELEMENTS]}
+    number = _constant_map(numbers, "int")[symbol]
     return record(
-        idx=idx,
         atomic_num=number,
         symbol=element_symbol(number),
-        formal_charge=F.when(is_bare, 0).otherwise(_lookup(charges, _bracket_part(token, 3))),
-        num_explicit_hs=F.when(is_bare, 0).otherwise(_lookup(hydrogens, _bracket_part(token, 2))),
-        is_aromatic=_written_symbol(token) >= "a",
+        formal_charge=_count(charge),
+        num_explicit_hs=_count(F.translate(hydrogens, "H", "+")),
+        is_aromatic=symbol.isin(AROMATIC_SYMBOLS),
     )
 
 
-def _bracket_part(token: Column, group: int) -> Column:
-    return F.regexp_extract(token, _BRACKET_PARTS, group)
+def _count(signed: Column) -> Column:
+    """A sign and a digit as a number. A sign alone stands for one, and no text for zero."""
+    return F.when(signed == "", 0).otherwise(F.rpad(signed, 2, "1").cast("int"))
 
 
-def _written_symbol(token: Column) -> Column:
-    return F.when(token.startswith("["), _bracket_part(token, 1)).otherwise(token)
+def _number(symbol: str) -> int:
+    return ELEMENTS.index(symbol.title()) + 1
 
 
-def _lookup(numbers: Mapping[str, int], key: Column) -> Column:
-    """One SQL literal builds far faster than hundreds of separate ones."""
-    entries = ", ".join(f"'{text}', {number}" for text, number in numbers.items())
-    return F.expr(f"map({entries})")[key]
+def _constant_map(table: Mapping[str, object], value_type: str) -> Column:
+    """Spark folds this into a literal, which is far quicker than building hundreds of them."""
+    return F.from_json(F.lit(json.dumps(table)), f"map<string, {value_type}>")

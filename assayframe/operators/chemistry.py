@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayframe.defaults import SMILES
-from assayframe.functions.bonds import AROMATIC, DOUBLE, SINGLE, bond_record
+from assayframe.functions.bonds import AROMATIC, DOUBLE, SINGLE, bond_type
 from assayframe.functions.columns import lookup, record
 from assayframe.functions.rings import ring_members, rings
-from assayframe.functions.smiles import atom_record, atomic_number, element_symbol, why_unreadable
+from assayframe.functions.smiles import atom_features, atomic_number, element_symbol, why_unreadable
 from assayframe.operators.graphs import distinct_structures, readable_structures
 from assayframe.operators.partitioning import spread_heavy
 from assayframe.sources.scratch import materialize
@@ -127,7 +127,7 @@ def _judge_atoms(bonded: DataFrame, key: str) -> DataFrame:
         .when((pi_bonds == 1) | (atom.is_aromatic & (valence < usual)), 1)
         .otherwise(lookup(UNSHARED_ELECTRONS, isoelectronic))
     )
-    return bonded.withColumn("atom", atom_record(F.col("token"), F.col("idx"))).select(
+    return bonded.withColumn("atom", atom_features(F.col("token"))).select(
         key,
         "idx",
         atom.withField("num_explicit_hs", atom.num_explicit_hs + F.col("absorbed")).alias("atom"),
@@ -180,9 +180,9 @@ def _assemble(perceived: DataFrame, key: str) -> DataFrame:
             .when(link.kind == AROMATIC, SINGLE)
             .otherwise(link.kind)
         )
-        return record(source=F.col("place"), other=link.other, kind=kind)
+        return record(source=F.col("place"), target=link.other, bond_type=bond_type(kind))
 
-    atom = F.col("atom").withField("idx", F.col("place")).withField("is_aromatic", is_aromatic)
+    atom = F.struct(F.col("place").alias("idx"), "atom.*").withField("is_aromatic", is_aromatic)
     onward = F.transform(F.filter("links", lambda link: link.other > F.col("idx")), bond)
     status = (
         F.when(F.bool_or("is_overbonded"), "bad_valence")
@@ -201,7 +201,7 @@ def _assemble(perceived: DataFrame, key: str) -> DataFrame:
             F.sort_array(F.flatten(F.collect_list(F.when(is_kept, onward)))).alias("bonds"),
         )
     )
-    bonds = F.transform("bonds", lambda b: bond_record(b.source, F.get("places", b.other), b.kind))
+    bonds = F.transform("bonds", lambda b: b.withField("target", F.get("places", b.target)))
     document = F.to_json(record(atoms=F.col("atoms"), bonds=bonds))
     checked = molecules.withColumn("graph_data", F.when(F.col("status") == "valid", document))
     return checked.drop("places", "atoms", "bonds")

@@ -7,10 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.defaults import READABLE, SMILES
-from assayframe.functions.bonds import bond_arrays, bond_record
+from assayframe.functions.bonds import bond_arrays, bond_type
 from assayframe.functions.columns import record
 from assayframe.functions.fragments import fragments
-from assayframe.functions.smiles import atom_record, atom_tokens, atomic_number, why_unreadable
+from assayframe.functions.smiles import (
+    ATOM_FEATURES,
+    atom_features,
+    atom_tokens,
+    atomic_number,
+    why_unreadable,
+)
 from assayframe.operators.partitioning import salted_join, spread, spread_heavy
 from assayframe.sources.schemas import GRAPH_DOCUMENT
 from assayframe.sources.tables import SourceTables
@@ -57,16 +63,21 @@ def with_readability(tables: SourceTables) -> SourceTables:
 
 def atom_table(structures: DataFrame, key: str = "molregno", smiles: str = SMILES) -> DataFrame:
     """One row per atom of each readable structure."""
-    tokens = readable_structures(structures, smiles).select(key, F.posexplode("atoms"))
-    atoms = tokens.select(key, atom_record(F.col("col"), F.col("pos")).alias("atom"))
-    return atoms.select(key, "atom.*")
+    return (
+        readable_structures(structures, smiles)
+        .select(key, F.posexplode("atoms").alias("idx", "token"))
+        .withColumn("atom", atom_features(F.col("token")))
+        .select(key, "idx", "atom.*")
+    )
 
 
 def bond_table(structures: DataFrame, key: str = "molregno", smiles: str = SMILES) -> DataFrame:
     """One row per bond of each readable structure."""
-    bonds = readable_structures(structures, smiles).select(key, F.inline(_zipped_bonds()))
-    bond = bond_record(F.col("source"), F.col("target"), F.col("kind"))
-    return bonds.select(key, bond.alias("bond")).select(key, "bond.*")
+    return (
+        readable_structures(structures, smiles)
+        .select(key, F.inline(F.arrays_zip("bonds.source", "bonds.target", "bonds.kind")))
+        .select(key, "source", "target", bond_type(F.col("kind")).alias("bond_type"))
+    )
 
 
 def graph_arrays(structures: DataFrame, key: str = "molregno", smiles: str = SMILES) -> DataFrame:
@@ -93,17 +104,19 @@ def graph_fragments(
 
 def graph_json(parsed: DataFrame) -> DataFrame:
     """Replace `atoms` and `bonds` with their counts and the JSON document `graph_data`."""
+    idx = F.sequence(F.lit(0), F.size("atoms") - 1).alias("idx")
+    bond_types = F.transform("bonds.kind", bond_type).alias("bond_type")
     document = record(
-        atoms=F.transform("atoms", atom_record),
-        bonds=F.transform(_zipped_bonds(), lambda b: bond_record(b.source, b.target, b.kind)),
+        atoms=F.arrays_zip(idx, *[f"atoms.{name}" for name in ATOM_FEATURES]),
+        bonds=F.arrays_zip("bonds.source", "bonds.target", bond_types),
     )
-    return parsed.withColumns(
-        {
-            "atom_count": F.array_size("atoms"),
-            "bond_count": F.array_size("bonds.source"),
-            "graph_data": F.when(F.isnotnull("bonds"), F.to_json(document)),
-        }
-    ).drop("atoms", "bonds")
+    rendered = {
+        "atom_count": F.array_size("atoms"),
+        "bond_count": F.array_size("bonds.source"),
+        "graph_data": F.when(F.isnotnull("bonds"), F.to_json(document)),
+    }
+    described = parsed.withColumn("atoms", F.transform("atoms", atom_features))
+    return described.withColumns(rendered).drop("atoms", "bonds")
 
 
 def distinct_structures(df: DataFrame, smiles: str = SMILES, *aggregates: Column) -> DataFrame:
@@ -153,7 +166,3 @@ def graph_content_profile(dataset: DataFrame) -> DataFrame:
         .groupBy("feature", "feature_value")
         .agg(F.sum(F.col("rows") * times).alias("occurrences"), F.sum("rows").alias("row_count"))
     )
-
-
-def _zipped_bonds() -> Column:
-    return F.arrays_zip("bonds.source", "bonds.target", "bonds.kind")
