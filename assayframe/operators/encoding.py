@@ -88,11 +88,13 @@ def hot_indicators(
 ) -> list[Column]:
     """For each prefix, `<prefix>_column`: the name of the indicator that holds 1, if any."""
     families = indicator_families(encoded)
-    decoded = []
-    for prefix in prefixes:
-        names = [F.when(column(c) == 1, name) for c, name in families.get(prefix, {}).items()]
-        decoded.append(F.coalesce(*names, F.lit(None).cast("string")).alias(f"{prefix}_column"))
-    return decoded
+
+    def decode(family: Mapping[str, str]) -> Column:
+        flags = F.array(*map(quoted, family)).cast("array<bigint>")
+        place = F.array_position(flags, F.lit(1).cast("bigint")).cast("int") - 1
+        return F.get(F.lit(list(family.values())), place).cast("string")
+
+    return [decode(families.get(prefix, {})).alias(f"{prefix}_column") for prefix in prefixes]
 
 
 def indicator_shares(encoded: DataFrame, prefix: str) -> DataFrame:

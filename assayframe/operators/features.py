@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayframe.defaults import DESCRIPTORS, INDICATOR_PREFIXES, PRUNING_CANDIDATES, TOP_ORGANISMS
+from assayframe.defaults import DESCRIPTORS, OTHER, PRUNING_CANDIDATES, TOP_ORGANISMS
 from assayframe.operators.correlation import Redundancy, find_redundant
 from assayframe.operators.encoding import bucket_top_n, fit_vocabularies, indicator_columns, one_hot
 from assayframe.operators.profile import top_categories
@@ -61,9 +61,16 @@ class FeatureModel:
 
 def fit_encoding(curated: DataFrame, top_organisms: int = TOP_ORGANISMS) -> Encoding:
     """Find the most frequent organisms, and the values of the three encoded columns."""
-    top = [row.organism for row in top_categories(curated, "organism", top_organisms).collect()]
-    grouped = bucket_top_n(curated, "organism", top)
-    return Encoding(top, fit_vocabularies(grouped, list(INDICATOR_PREFIXES)))
+    fits = {
+        # One organism more than is kept tells whether any will be folded.
+        "organisms": top_categories(curated, "organism", top_organisms + 1).collect,
+        "vocabularies": lambda: fit_vocabularies(curated, ["standard_type", "bao_format"]),
+    }
+    fitted = run_concurrently(curated.sparkSession, fits)
+    organisms = [row.organism for row in fitted["organisms"]]
+    top = organisms[:top_organisms]
+    groups = sorted({name if name in top else OTHER for name in organisms})
+    return Encoding(top, {**fitted["vocabularies"], "organism_group": groups})
 
 
 def fit_features(

@@ -71,23 +71,13 @@ def inspect_datasets(
 
 def summarize_datasets(spark: SparkSession, datasets: Datasets) -> DataFrame:
     """One row per named dataset: its shape, structures, atoms and label range."""
-    structures = (
-        stack(datasets, lambda rows: rows.select(SMILES, "target"))
-        .groupBy(F.col("dataset_name").alias("variant"), SMILES)
-        .agg(
-            F.count("*").alias("rows"),
-            F.min("target").alias("low"),
-            F.sum("target").alias("total"),
-            F.max("target").alias("high"),
-        )
-    )
-    totals = structures.groupBy("variant").agg(
+    labelled = stack(datasets, lambda rows: rows.select(SMILES, "target"))
+    structures = _per_structure(labelled, ["dataset_name", SMILES], "target")
+    totals = structures.groupBy(F.col("dataset_name").alias("variant")).agg(
         F.sum("rows").alias("row_count"),
         F.count("*").alias("structure_count"),
         F.sum(F.col("rows") * F.size(atom_tokens(F.col(SMILES)))).alias("atom_count"),
-        F.min("low").alias("min_target"),
-        (F.sum("total") / F.sum("rows")).alias("mean_target"),
-        F.max("high").alias("max_target"),
+        *_label_range("target"),
     )
     layouts = literal_table(
         spark,
@@ -180,16 +170,36 @@ def _measure(dataset: DataFrame) -> tuple:
         (column(smiles) if smiles else F.lit(None)).cast("string").alias("smiles"),
         _label_of(dataset),
     )
+    rows, is_invalid = F.col("rows"), bond_arrays(F.col("smiles")).isNull()
     row_count, *figures = (
-        narrow.withColumn("is_invalid", bond_arrays(F.col("smiles")).isNull())
+        _per_structure(narrow, ["smiles"], "label", F.sum("gaps").alias("gaps"))
+        .withColumn("invalid_rows", F.when(is_invalid, rows))
         .agg(
-            F.count("*"),
+            F.zeroifnull(F.sum(rows)),
             F.zeroifnull(F.sum("gaps")),
-            F.count_if("is_invalid") if smiles else F.lit(None),
-            F.min("label"),
-            F.avg("label"),
-            F.max("label"),
+            F.zeroifnull(F.sum("invalid_rows")) if smiles else F.lit(None),
+            *_label_range("label"),
         )
         .first()
     )
     return row_count, len(dataset.columns), smiles, label, *figures
+
+
+def _per_structure(df: DataFrame, keys: Sequence[str], label: str, *more: Column) -> DataFrame:
+    """Pool the rows of each structure, so that its text is examined only once."""
+    return df.groupBy(*keys).agg(
+        F.count("*").alias("rows"),
+        F.count(label).alias("labels"),
+        F.min(label).alias("low"),
+        F.sum(label).alias("total"),
+        F.max(label).alias("high"),
+        *more,
+    )
+
+
+def _label_range(name: str) -> list[Column]:
+    return [
+        F.min("low").alias(f"min_{name}"),
+        F.try_divide(F.sum("total"), F.sum("labels")).alias(f"mean_{name}"),
+        F.max("high").alias(f"max_{name}"),
+    ]

@@ -22,6 +22,8 @@ from assayframe.sources.tables import SourceTables
 
 logger = logging.getLogger(__name__)
 
+GraphBuilder = Callable[[DataFrame], DataFrame]
+
 FEATURE_MODES = ("WITH_METADATA", "GRAPH_ONLY")
 GRAPH_ONLY_COLUMNS = (SMILES, "target", "graph_data")
 
@@ -88,7 +90,7 @@ def build_dataset(
     organism_scope: str = "HUMAN",
     feature_mode: str = "WITH_METADATA",
     row_cap: int | None = None,
-    graphs: Callable[[DataFrame], DataFrame] = graph_table,
+    graphs: GraphBuilder = graph_table,
 ) -> BuiltDataset:
     """Curate one scope and write it to `output_path`, replacing what is there.
 
@@ -101,18 +103,14 @@ def build_dataset(
 
     view = flatten(tables, [variant.scope])
     curation = curate(view if row_cap is None else capped_extract(view, row_cap), variant.carried)
-    curated = curation.consensus
-    prepared = run_concurrently(
+    results = run_concurrently(
         view.sparkSession,
         {
-            "model": lambda: fit_features(curated) if variant.has_metadata else None,
-            "rows": lambda: attach_graphs(curated, graphs(curated), spread_by=REPLICATE_KEYS),
+            "written": lambda: _write(curation.consensus, variant, graphs, output_path),
             "report": lambda: _curation_report(curation, variant.scope),
         },
     )
-    model, report = prepared["model"], prepared["report"]
-    stored = parquet_sink(select_features(prepared["rows"], model), output_path)
-
+    (stored, model), report = results["written"], results["report"]
     report["rows_left"]["graph"] = stored.count()
     if model is not None:
         report["pruned_columns"] = list(model.pruned)
@@ -122,6 +120,17 @@ def build_dataset(
     return BuiltDataset(stored, report)
 
 
+def _write(
+    curated: DataFrame, variant: Variant, graphs: GraphBuilder, path: str
+) -> tuple[DataFrame, FeatureModel | None]:
+    steps = {
+        "rows": lambda: attach_graphs(curated, graphs(curated), spread_by=REPLICATE_KEYS),
+        "model": lambda: fit_features(curated) if variant.has_metadata else None,
+    }
+    prepared = run_concurrently(curated.sparkSession, steps)
+    return parquet_sink(select_features(**prepared), path), prepared["model"]
+
+
 def _curation_report(curation: Curation, scope: Scope) -> dict[str, Any]:
     stages = sorted(curation.stage_counts([scope.name]).collect())
     worst = top_conflicts(curation.groups).select(*REPLICATE_KEYS, "row_count", "sd_label")
