@@ -32,7 +32,10 @@ _SHOWN_ROWS = 60
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments are refused before Spark starts."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "run" and options.resume and options.run_time is None:
+        parser.error("--resume needs the --run-time of the run that stopped")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("assayframe").setLevel(logging.INFO)
     options.run(build_session(f"assayframe-{options.command}"), options)
@@ -54,15 +57,17 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build all eight variants in a dated folder and announce them."""
     tables = _source_tables(spark, options)
-    manifest = publish_run(tables, options.output_root, options.run_time, resume=options.resume)
-    manifest.show(truncate=False)
+    run_time = options.run_time or datetime.now(timezone.utc)
+    publish_run(tables, options.output_root, run_time, resume=options.resume).show(truncate=False)
 
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the exploratory reports on a CSV export."""
-    rows = csv_scan(spark, options.csv, flat_schema(DUMP_COLUMNS)).dropna(subset="activity_id")
-    numbered = materialize(rows.withColumn("record_id", F.monotonically_increasing_id()), "dump")
-    profile_dataset(numbered, options.output_path).show(truncate=False)
+    line_end = "\r\n" if options.crlf else "\n"
+    rows = csv_scan(spark, options.csv, flat_schema(DUMP_COLUMNS), line_end=line_end)
+    numbered = rows.withColumn("record_id", F.monotonically_increasing_id())
+    measurements = materialize(numbered.where(F.isnotnull("activity_id")), "dump")
+    profile_dataset(measurements, options.output_path).show(truncate=False)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,7 +95,8 @@ def _source_tables(spark: SparkSession, options: argparse.Namespace) -> SourceTa
     if options.data_dir:
         return read_source_tables(spark, options.data_dir)
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    return read_database_tables(spark, Database(options.jdbc_url, properties), EXACT_CONCENTRATIONS)
+    database = Database(options.jdbc_url, properties, dict(options.jdbc_column))
+    return read_database_tables(spark, database, EXACT_CONCENTRATIONS)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -106,6 +112,14 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--data-dir", help="folder with the source tables as Parquet")
         source.add_argument("--jdbc-url", help="database with the source tables")
         command.add_argument("--jdbc-properties", type=Path, help="JSON file with the credentials")
+        command.add_argument(
+            "--jdbc-column",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "STORED_NAME"),
+            help="a column that the database calls differently",
+        )
 
     build.add_argument("--output-path", required=True)
     build.add_argument("--target", choices=TARGETS, default="ALL")
@@ -115,10 +129,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--check-chemistry", action="store_true", help="check valences and rings")
 
     run.add_argument("--output-root", required=True)
-    run.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
+    run.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; by default now")
     run.add_argument("--resume", action="store_true", help="keep this run's complete datasets")
 
     explore.add_argument("--csv", required=True, help="file or folder in the 27-column layout")
+    explore.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
     explore.add_argument("--output-path", required=True)
 
     audit.add_argument("paths", nargs="+")

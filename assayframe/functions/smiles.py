@@ -50,7 +50,7 @@ _BRACKET_PARTS = r"\[\d*([A-Za-z][a-z]?)@*(H\d?)?([+-]\d?)?\]"
 
 
 def is_well_formed(smiles: Column) -> Column:
-    """Whether every token is legal where it stands. Brackets and rings may still be unpaired."""
+    """Whether every token is legal where it stands. Branches and rings may still be unclosed."""
     return smiles.rlike(_STRUCTURE)
 
 

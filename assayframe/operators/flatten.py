@@ -5,10 +5,12 @@ so that neither their names nor the copies for their components and scopes pass
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayframe.defaults import UNKNOWN
 from assayframe.functions.quality import passes
 from assayframe.operators.partitioning import lookup_join
 from assayframe.operators.projection import with_every
@@ -48,6 +50,20 @@ def join_components(
     return lookup_join(df, components, "tid", how)
 
 
+def mark_repeated_components(tables: SourceTables) -> SourceTables:
+    """Set `is_repeat` on all but one of a target's components of each organism.
+
+    Those put the same measurement into a replicate group again. Marking them here spares a shuffle
+    of the measurements to find the copies.
+    """
+    sequences = tables.component_sequences
+    components = lookup_join(tables.target_components, sequences, "component_id", "left", ["tid"])
+    alike = Window.partitionBy("tid", F.coalesce("organism", F.lit(UNKNOWN)))
+    is_repeat = F.col("component_id") > F.min("component_id").over(alike)
+    marked = components.select("tid", "component_id", is_repeat.alias("is_repeat"))
+    return replace(tables, target_components=marked)
+
+
 def join_molecules(
     df: DataFrame, molecules: DataFrame, structures: DataFrame, key_source: DataFrame | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ reducer as one row per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.defaults import CONFLICT_DEVIATION, LABEL, REPLICATE_KEYS, SMILES, UNKNOWN
@@ -122,11 +122,11 @@ def conflict_members(
 def verdicts_without_fanout(clean: DataFrame, keys: Sequence[str] = REPLICATE_KEYS) -> DataFrame:
     """Judge each group with every measurement counted once, and say if that changes the verdict.
 
-    A target with several components repeats its measurements, which shrinks their deviation.
+    A target with several components repeats its measurements, which shrinks their deviation. The
+    rows must come from tables that `mark_repeated_components` has given the flag `is_repeat`.
     """
-    copies = Window.partitionBy("activity_id", *keys).orderBy(LABEL)
-    counted_once = F.when(F.row_number().over(copies) == 1, F.col(LABEL))
-    marked = fill_keys(clean, keys).withColumn("label_once", counted_once)
+    counted_once = F.when(F.col("is_repeat"), None).otherwise(F.col(LABEL))
+    marked = clean.withColumn("label_once", counted_once)
     aggregates = [
         F.count("label_once").alias("activity_count"),
         F.avg("label_once").alias("mean_once"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayframe.defaults import CURATED_COLUMNS, LABEL, REPLICATE_KEYS, SMILES
 from assayframe.operators import profile, replicates
 from assayframe.operators.cleaning import clean_measurements
-from assayframe.operators.flatten import activity_view_strict
+from assayframe.operators.flatten import activity_view_strict, flatten, mark_repeated_components
 from assayframe.operators.projection import empty_to_null
 from assayframe.operators.scopes import SCOPES, Scope
 from assayframe.queries import inputs
@@ -64,7 +64,8 @@ def reconcile_by_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's verdict when target components do not repeat its measurements."""
-    return replicates.verdicts_without_fanout(inputs.clean(spark, data_dir))
+    tables = mark_repeated_components(read_source_tables(spark, data_dir))
+    return replicates.verdicts_without_fanout(clean_measurements(flatten(tables)))
 
 
 def mixed_replicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

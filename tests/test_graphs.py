@@ -76,6 +76,15 @@ def test_periodic_table_is_complete_and_in_order():
     assert {symbol: ELEMENTS.index(symbol) + 1 for symbol in landmarks} == landmarks
 
 
+def test_every_element_is_read_with_its_hydrogens_and_charge(structures):
+    suffixes = {"": (0, 0), "H": (1, 0), "@@H3-": (3, -1), "+2": (0, 2)}
+    cases = list(product(enumerate(ELEMENTS, start=1), suffixes.items()))
+    texts = [f"[7{symbol}{suffix}]" for (_, symbol), (suffix, _) in cases]
+    atoms = graphs.atom_table(structures(*texts)).orderBy("molregno")
+    found = atoms.select("atomic_num", "symbol", "num_explicit_hs", "formal_charge")
+    assert found.collect() == [(*element, *counts) for element, (_, counts) in cases]
+
+
 def test_document_has_a_fixed_compact_layout(structures):
     assert graphs.graph_table(structures("[nH+]=[18O-2]")).first().graph_data == (
         '{"atoms":[{"idx":0,"atomic_num":7,"symbol":"N","formal_charge":1,"num_explicit_hs":1,'

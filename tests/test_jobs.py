@@ -174,6 +174,7 @@ def test_command_line_builds_and_audits(spark, sample_dir, tmp_path, capsys):
         "build --data-dir tables",
         "build --output-path out",
         "build --data-dir tables --output-path out --target BRAF",
+        "run --data-dir tables --output-root out --resume",
         "query no_such_query --data-dir tables",
     ],
 )

@@ -19,8 +19,12 @@ GROUPS = {
 
 @pytest.fixture
 def measurements(table):
-    rows = [(key, int(x * 10), x) for key, labels in GROUPS.items() for x in labels]
-    return table("target_name string, activity_id bigint, label double", *rows)
+    rows = [
+        (key, int(x * 10), x, x in labels[:position])
+        for key, labels in GROUPS.items()
+        for position, x in enumerate(labels)
+    ]
+    return table("target_name string, activity_id bigint, label double, is_repeat boolean", *rows)
 
 
 def test_groups_are_averaged_and_conflicts_removed(measurements):

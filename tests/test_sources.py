@@ -9,11 +9,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from assayframe.operators.flatten import activity_view, exact_concentrations
+from assayframe.operators.scopes import Scope
+from assayframe.queries.extraction import database_extract
 from assayframe.sources.csv import csv_export, csv_scan
 from assayframe.sources.dump import HEADER, load_dump
 from assayframe.sources.jdbc import Database, jdbc_scan
 from assayframe.sources.keyed_table import KeyedTable
 from assayframe.sources.scratch import checkpoint_root, materialize
+from assayframe.sources.tables import read_source_tables
 from tests.awkward import TEXTS
 from tests.compare import assert_same_rows
 
@@ -41,6 +45,12 @@ def test_export_tells_null_from_empty_text(table, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == ['n,a,b\n1,,""\n']
 
 
+def test_windows_line_ends_are_read_on_request(spark, tmp_path):
+    (tmp_path / "rows.csv").write_bytes(b'a,n\r\n"x\r\ny",1\r\nz,2\r\n')
+    rows = csv_scan(spark, str(tmp_path), "a string, n int", line_end="\r\n").collect()
+    assert [(row.a.splitlines(), row.n) for row in rows] == [(["x", "y"], 1), (["z"], 2)]
+
+
 def test_broken_records_are_quarantined_with_their_reason(spark, table, tmp_path):
     # Made-up records, all but the first damaged on purpose.
     rest = "," * 24
@@ -62,11 +72,16 @@ def test_broken_records_are_quarantined_with_their_reason(spark, table, tmp_path
     assert dict(quarantine.collect()) == {text: why for text, why in records.items() if why}
 
 
-@pytest.mark.parametrize("connections", [1, 3, 50])
-def test_database_rows_are_read_once_and_compared_exactly(spark, table, connections):
+@pytest.fixture
+def database_url(spark):
+    """An empty database in this process's memory."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    in_process = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    database = Database(in_process, connections=connections)
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.mark.parametrize("connections", [1, 3, 50])
+def test_database_rows_are_read_once_and_compared_exactly(spark, table, database_url, connections):
+    database = Database(database_url, connections=connections)
     rows = [(-5, "Ki"), (None, "Ki "), (0, "ki"), (7, ""), (7, ""), (2**40, None)]
     table("ID bigint, KIND string", *rows).write.jdbc(database.url, "samples")
 
@@ -75,6 +90,18 @@ def test_database_rows_are_read_once_and_compared_exactly(spark, table, connecti
     assert scanned.where("kind = 'Ki'").collect() == [(-5, "Ki")]
 
 
+def test_database_with_other_column_names_gives_the_same_extract(spark, awkward_dir, database_url):
+    tables = read_source_tables(spark, awkward_dir)
+    for name, rows in vars(tables).items():
+        renamed = rows.withColumnRenamed("potency_value", "p_activity")
+        renamed.toDF(*map(str.upper, renamed.columns)).write.jdbc(database_url, name)
+
+    database = Database(database_url, column_names={"potency_value": "p_activity"})
+    expected = exact_concentrations(activity_view(tables, Scope("EGFR", "ALL"))).collect()
+    assert expected
+    assert_same_rows(database_extract(spark, database, "EGFR", "ALL").collect(), expected)
+
+
 def test_credentials_are_not_shown():
     # The address and password are made up.
     assert "secret" not in repr(Database("jdbc:x://host?password=secret", {"password": "secret"}))
