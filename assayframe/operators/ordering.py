@@ -31,14 +31,14 @@ def running_total(
 ) -> DataFrame:
     """Add `weight_before`, the sum of `weight` over the earlier rows of the same group.
 
-    The rows are range-partitioned into slices, so a large group spans many of them. A window runs
+    The rows are sorted and cut into slices, so a large group spans many of them. A window runs
     within each slice, and the sums of the earlier slices are added to it. `totals` names further
     expressions whose sum over the whole group is added to every row. `by` must not be null.
     """
     totals = totals or {}
-    sliced = df.repartitionByRange(by, *order_by).withColumn("_slice", F.spark_partition_id())
+    ordered = df.repartitionByRange(by, *order_by).sortWithinPartitions(by, *order_by)
     # Range bounds come from a sample, so both readers below must see the same stored slices.
-    slices = materialize(sliced, "slices")
+    slices = materialize(ordered.withColumn("_slice", _slice_number()), "slices")
 
     group = Window.partitionBy(by)
     offsets = (
@@ -83,5 +83,16 @@ def cap_rows(df: DataFrame, n: int, key: str, then_by: Ordering = ()) -> DataFra
     return df.where(F.col(key) < last[key]).unionByName(tail)
 
 
+def _slice_number() -> Column:
+    """A number that rises along sorted rows, and changes several times within each partition.
+
+    Whole partitions would be too few to hash evenly. The square root gives a partition of ten
+    thousand rows a dozen slices and one of ten million rows four hundred.
+    """
+    row_in_partition = F.monotonically_increasing_id() % 2**33
+    piece = F.floor(F.sqrt(row_in_partition) / 8)
+    return F.shiftleft(F.spark_partition_id().cast("bigint"), 16) + piece
+
+
 def _sum_before(value: Column, ordered: Window) -> Column:
     return F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - value

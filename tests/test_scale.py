@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayframe.operators.graphs import attach_graphs
+from assayframe.operators.ordering import rank_rows
 from assayframe.operators.partitioning import lookup_join
 from assayframe.queries import cleaning, inputs, replicates, replicates_sql
 from tests.compare import assert_same_table, run_sql
@@ -46,6 +47,12 @@ def test_rows_of_a_common_structure_are_spread(at_scale, facts):
     assert largest_share(with_graphs) < 0.25 and with_graphs.count() == facts.count()
 
 
+def test_one_group_is_ranked_by_many_tasks(at_scale, facts):
+    ranked = rank_rows(facts.withColumn("group", F.lit("all")), "group", ["activity_id"], "rank")
+    assert largest_share(ranked) < 0.25
+    assert ranked.where("rank <> activity_id + 1").isEmpty()
+
+
 def test_dimensions_are_broadcast_only_within_the_threshold(spark, sample_dir, configure, plan_of):
     assert "SortMergeJoin" not in plan_of(inputs.view(spark, sample_dir))
     configure("spark.sql.autoBroadcastJoinThreshold", 100)
