@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from assayframe.defaults import UNKNOWN
 from assayframe.functions.quality import passes
-from assayframe.operators.partitioning import lookup_join
+from assayframe.operators.partitioning import HotKeys, lookup_join
 from assayframe.operators.projection import with_every
 from assayframe.operators.scopes import EVERYTHING, Scope, tag_scopes
 from assayframe.sources.schemas import STRICT_DUMP_COLUMNS, VIEW_COLUMNS
@@ -30,10 +30,10 @@ JOIN_OUTCOMES = (
 
 
 def join_assays(
-    activities: DataFrame, assays: DataFrame, key_source: DataFrame | None = None
+    activities: DataFrame, assays: DataFrame, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """Add each measurement's assay, dropping the measurements without one."""
-    return lookup_join(activities, assays, "assay_id", key_source=key_source)
+    return lookup_join(activities, assays, "assay_id", hot_keys=hot_keys)
 
 
 def join_targets(df: DataFrame, targets: DataFrame) -> DataFrame:
@@ -65,11 +65,11 @@ def mark_repeated_components(tables: SourceTables) -> SourceTables:
 
 
 def join_molecules(
-    df: DataFrame, molecules: DataFrame, structures: DataFrame, key_source: DataFrame | None = None
+    df: DataFrame, molecules: DataFrame, structures: DataFrame, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """Add each row's molecule and structure, dropping the rows that lack either."""
     described = structures.join(molecules, "molregno")
-    return lookup_join(df, described, "molregno", key_source=key_source)
+    return lookup_join(df, described, "molregno", hot_keys=hot_keys)
 
 
 def join_properties(structures: DataFrame, properties: DataFrame) -> DataFrame:
@@ -92,10 +92,11 @@ def join_dimensions(
     if EVERYTHING not in scopes:
         assays = lookup_join(assays, targets.select("tid"), "tid", "left_semi", ["assay_id"])
     structures = join_properties(tables.compound_structures, tables.compound_properties)
+    hot_keys = _hot_keys(tables)
     return (
         (tables.activities if stream is None else stream)
-        .transform(join_assays, assays, tables.activities)
-        .transform(join_molecules, tables.molecule_dictionary, structures, tables.activities)
+        .transform(join_assays, assays, hot_keys)
+        .transform(join_molecules, tables.molecule_dictionary, structures, hot_keys)
         .transform(join_targets, targets)
     )
 
@@ -125,7 +126,7 @@ def activity_view_strict(tables: SourceTables) -> DataFrame:
     molecules = tables.molecule_dictionary, tables.compound_structures
     return (
         join_assays(tables.activities, tables.assays)
-        .transform(join_molecules, *molecules, tables.activities)
+        .transform(join_molecules, *molecules, _hot_keys(tables))
         .transform(join_targets, tables.target_dictionary)
         .transform(join_components, tables.target_components, tables.component_sequences, "inner")
         .select(*STRICT_DUMP_COLUMNS)
@@ -145,7 +146,7 @@ def join_losses(tables: SourceTables) -> DataFrame:
         .join(_presence(tables.compound_properties, "has_properties"), "molregno", "full")
     )
     matched = lookup_join(tables.activities, assays, "assay_id", "left").transform(
-        lookup_join, molecules, "molregno", "left", key_source=tables.activities
+        lookup_join, molecules, "molregno", "left", hot_keys=_hot_keys(tables)
     )
     loss = (
         F.when(F.isnull("has_assay"), "no_assay")
@@ -166,5 +167,9 @@ def join_losses(tables: SourceTables) -> DataFrame:
     return with_every(counts, "outcome", JOIN_OUTCOMES, zeros=counts.columns[1:])
 
 
+def _hot_keys(tables: SourceTables) -> HotKeys:
+    return HotKeys(tables.activities, "assay_id", "molregno")
+
+
 def _presence(table: DataFrame, flag: str) -> DataFrame:
     return table.select("molregno", F.lit(True).alias(flag))

@@ -145,7 +145,8 @@ def attach_graphs(
     `df` is scanned more than once and should be stored.
     """
     graphs = graph_table(df, smiles) if graphs is None else graphs
-    return salted_join(df, graphs.select(smiles, "graph_data"), smiles, spread_by=spread_by)
+    documents = graphs.select(smiles, "graph_data").hint("merge")
+    return salted_join(df, documents, smiles, spread_by=spread_by)
 
 
 def graph_content_profile(dataset: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Size checks, and joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayframe.functions.columns import lookup
@@ -15,7 +15,7 @@ _HEAVY_SPLIT_BYTES = 1024 * 1024
 # A hot key is cut into shares of an eighth of an average shuffle partition, but no smaller than
 # is worth a copy of the key's dimension rows.
 _SHARES_PER_PARTITION = 8
-_SMALLEST_SHARE_ROWS = 1000
+_SMALLEST_SHARE_ROWS = 100
 _BUCKETS_PER_PARTITION = 256
 
 
@@ -45,26 +45,64 @@ def spread_heavy(df: DataFrame, key: Column | str) -> DataFrame:
     The count is explicit, because adaptive execution would merge such partitions by their size.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    by_size = min(input_bytes(df) // _HEAVY_SPLIT_BYTES, _shuffle_partitions(df))
+    by_size = min(input_bytes(df) // _HEAVY_SPLIT_BYTES, shuffle_partitions(df))
     return df.repartition(max(by_size, cores), key)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+class HotKeys:
+    """Finds the hot values of some key columns, all in one scan and only once they are asked for.
+
+    Rows are counted per hash bucket of a key, so both the shuffle and the collected result are
+    bounded by the number of shuffle partitions, however many values there are.
+    """
+
+    def __init__(self, df: DataFrame, *keys: str):
+        self._df, self._keys, self._partitions = df, keys, shuffle_partitions(df)
+
+    def salts(self, key: str) -> Column | None:
+        """The number of salts that a row's value needs, or None if no value of the key is hot."""
+        hot = self._hot_buckets[key]
+        return F.coalesce(lookup(hot, self._bucket(key)), F.lit(1)) if hot else None
+
+    def _bucket(self, key: str) -> Column:
+        # Equal numbers of different types hash differently, and both sides must find one bucket.
+        digest = F.xxhash64(F.col(key).try_cast(self._df.schema[key].dataType))
+        return F.pmod(digest, F.lit(self._partitions * _BUCKETS_PER_PARTITION)).cast("int")
+
+    @cached_property
+    def _hot_buckets(self) -> dict[str, dict[int, int]]:
+        buckets = F.posexplode(F.array(*map(self._bucket, self._keys))).alias("key", "bucket")
+        total = F.sum("count").over(Window.partitionBy("key"))
+        even_share = total / (self._partitions * _SHARES_PER_PARTITION)
+        salts = F.ceil(F.col("count") / F.greatest(even_share, F.lit(_SMALLEST_SHARE_ROWS)))
+        counts = self._df.select(buckets).groupBy("key", "bucket").count()
+        hot = {key: {} for key in self._keys}
+        for row in counts.withColumn("salts", salts).where("salts > 2").collect():
+            hot[self._keys[row.key]][row.bucket] = row.salts
+        return hot
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
     how: str = "inner",
     spread_by: Sequence[str] = ("activity_id",),
-    key_source: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension: by broadcast if its size allows, else by `salted_join`.
+    """An inner, left or semi join: by broadcast if the dimension's size allows, else salted.
 
     The dimension must be a selection from its tables, or a join of them along their keys, so
-    that their size bounds its own.
+    that their size bounds its own. A stream of facts needs `hot_keys` from a stored table.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    return salted_join(facts, dimension, key, how, spread_by, key_source)
+    return salted_join(facts, dimension, key, how, spread_by, hot_keys)
 
 
 def salted_join(
@@ -73,43 +111,18 @@ def salted_join(
     key: str,
     how: str = "inner",
     spread_by: Sequence[str] = ("activity_id",),
-    key_source: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner, left or semi sort-merge join that spreads the facts of hot keys over many tasks.
+    """An inner, left or semi join that spreads the facts of hot keys over many tasks.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle,
     which a dimension that is itself a join does not. Here a fact's salt is a hash of its
     `spread_by` columns, so a retried task repeats it, and the dimension rows of hot keys are
-    copied once per salt. Keys are counted in `key_source` if that is cheaper to scan.
+    copied once per salt. Spark may still broadcast a side that turns out to be small.
     """
-    salts = _salt_counts(facts if key_source is None else key_source, key)
+    salts = (hot_keys or HotKeys(facts, key)).salts(key)
     if salts is None:
-        return facts.join(dimension.hint("merge"), key, how)
+        return facts.join(dimension, key, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
-
-
-def _salt_counts(df: DataFrame, key: str) -> Column | None:
-    """The number of salts that a row's key needs, or None if no key is hot.
-
-    Rows are counted per hash bucket of the key, so both the shuffle and the collected result are
-    bounded by the number of shuffle partitions, however many keys there are.
-    """
-    if df.isStreaming:
-        return None
-    partitions = _shuffle_partitions(df)
-    # Equal numbers of different types hash differently, and both sides must find the same bucket.
-    digest = F.xxhash64(F.col(key).try_cast(df.schema[key].dataType))
-    bucket = F.pmod(digest, F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
-    shares = partitions * _SHARES_PER_PARTITION
-    counts = df.groupBy(bucket.alias("bucket")).count()
-    with_total = counts.rollup("bucket").agg(F.sum("count").alias("rows"))
-    largest = dict(with_total.orderBy(F.desc("rows")).take(shares + 1))
-    share_rows = max(largest.pop(None, 0) / shares, _SMALLEST_SHARE_ROWS)
-    hot = {b: math.ceil(rows / share_rows) for b, rows in largest.items() if rows > 2 * share_rows}
-    return F.coalesce(lookup(hot, bucket), F.lit(1)) if hot else None
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

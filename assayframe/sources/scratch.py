@@ -6,7 +6,8 @@ loss of executors, and unlike an RDD checkpoint it keeps column pruning and true
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from assayframe.sources import storage
 from assayframe.sources.parquet import parquet_sink
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -40,7 +43,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into a new scratch table that lasts until the application ends."""
     path = scratch_path(df.sparkSession, purpose)
-    stored = parquet_sink(df, path, partition_by, replace=False)
+    with _shuffles_released(df.sparkSession):
+        stored = parquet_sink(df, path, partition_by, replace=False)
     storage.delete_on_exit(df.sparkSession, path)
     return stored
 
@@ -50,3 +54,19 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files as it ends, not at some later garbage collection.
+
+    Only the caller that switched the setting on switches it off, so threads leave it as it was.
+    """
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, False)

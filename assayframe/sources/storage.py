@@ -1,5 +1,7 @@
 """File metadata through Hadoop, so that local, HDFS and object-store paths behave alike."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. It is an error if the path is taken."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application wrote for itself removed when the application ends."""
     file_system, location = _locate(spark, path)
