@@ -31,9 +31,9 @@ _STEM_BYTES = 6
 # The prior adds so many documents to each term, divided between the classes as the real ones are.
 _PRIOR_DOCUMENTS = 4.0
 # A term counts if its uneven spread has at least this log-likelihood ratio against an even one.
-_LEAST_SUPPORT = 10.0
+_LEAST_SUPPORT = 8.0
 # What every other term takes from a segment's score. It sets the gap that ends a passage.
-_NEUTRAL_SCORE = -0.05
+_NEUTRAL_SCORE = -0.02
 _SIGNIFICANCE = 0.05
 
 _SCORES = (
@@ -230,15 +230,18 @@ def _shares(class_sizes: tuple[int, int]) -> np.ndarray:
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    """One `doc_id` per label and min-hash, or a much-copied text would make all its words toxic."""
+    """One `doc_id` per label and min-hash, with its `size` in distinct terms.
+
+    A much-copied toxic text would otherwise make all its words look toxic.
+    """
 
     def sign(chunk: pa.RecordBatch) -> Columns:
         words = split_terms(chunk["text"])
         tokens, text = words.fingerprints(), arrays.owners(words.counts)
         first = np.arange(len(tokens))
         length = (words.bounds[text + 1] - first).clip(max=5)
-        least = np.zeros(len(chunk), np.uint64)
-        np.maximum.at(least, text, Sequences(tokens).fingerprints(first, length))
+        least = np.full(len(chunk), 2**64 - 1, np.uint64)
+        np.minimum.at(least, text, Sequences(tokens).fingerprints(first, length))
         return {
             "doc_id": chunk["doc_id"],
             "label": chunk["label"],
