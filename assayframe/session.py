@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run compiles a few hundred small stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
@@ -36,11 +38,11 @@ def run_concurrently(
     """Submit independent Spark actions together and return their results under the same keys.
 
     One action's tasks fill the cores that another's last stage leaves idle. The threads inherit
-    the caller's job group, so cancelling the caller cancels them too.
+    the caller's context variables and job group, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(max_threads) as pool:
         futures = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for key, action in actions.items()
         }
         return {key: future.result() for key, future in futures.items()}

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from assayframe.sources import storage
 from assayframe.sources.parquet import parquet_sink
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TEMPORARY_TABLES: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,14 +43,33 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once, into a new scratch table that lasts until the application ends."""
-    path = scratch_path(df.sparkSession, purpose)
+    """Compute the rows once, into a new scratch table.
+
+    It lasts until the enclosing `temporary_scratch` ends, or else until the application does.
+    """
+    path, temporary = scratch_path(df.sparkSession, purpose), _TEMPORARY_TABLES.get()
+    if temporary is not None:
+        temporary.append(path)
     with _shuffles_released(df.sparkSession):
         stored = parquet_sink(df, path, partition_by, replace=False)
-    storage.delete_on_exit(df.sparkSession, path)
+    if temporary is None:
+        storage.delete_on_exit(df.sparkSession, path)
     return stored
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch tables that were made inside. Nothing may read them later."""
+    made: list[str] = []
+    token = _TEMPORARY_TABLES.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY_TABLES.reset(token)
+        for path in made:
+            storage.delete(spark, path)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of known rows. Passing it as Arrow spares the start of Python workers."""
     fields = StructType.fromDDL(schema)

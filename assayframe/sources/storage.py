@@ -44,6 +44,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application wrote for itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application wrote for itself removed when the application ends."""
     file_system, location = _locate(spark, path)
