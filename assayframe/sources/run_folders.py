@@ -29,7 +29,11 @@ class Announcement(NamedTuple):
 
 
 class Manifest:
-    """The announcements of one run, at most one for each variant."""
+    """The announcements of one run, at most one for each variant.
+
+    Every change is written as a new version, and readers take the latest complete one. A stop in
+    the middle of a write therefore loses nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -37,9 +41,10 @@ class Manifest:
 
     def read(self) -> list[Announcement]:
         """The announcements; none if the run has not been published."""
-        if not storage.is_committed(self.spark, self.path):
+        latest = max(storage.committed_folders(self.spark, self.path), default=None)
+        if latest is None:
             return []
-        stored = parquet_scan(self.spark, self.path, _MANIFEST_SCHEMA)
+        stored = parquet_scan(self.spark, f"{self.path}/{latest}", _MANIFEST_SCHEMA)
         return [Announcement(*row) for row in stored.collect()]
 
     def announce(self, announcements: Sequence[Announcement]) -> DataFrame:
@@ -53,7 +58,10 @@ class Manifest:
             self._write([entry for entry in announced if entry.variant not in variants])
 
     def _write(self, announcements: Collection[Announcement]) -> DataFrame:
-        return parquet_sink(literal_table(self.spark, announcements, _MANIFEST_SCHEMA), self.path)
+        begun = filter(str.isdigit, storage.list_names(self.spark, self.path))
+        version = max(map(int, begun), default=0) + 1
+        rows = literal_table(self.spark, announcements, _MANIFEST_SCHEMA)
+        return parquet_sink(rows, f"{self.path}/{version:08d}", replace=False)
 
 
 def run_folder(run_time: datetime) -> str:
