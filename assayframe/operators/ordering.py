@@ -68,14 +68,15 @@ def rank_rows(df: DataFrame, by: str, order_by: Ordering, name: str) -> DataFram
 def cap_rows(df: DataFrame, n: int, key: str, then_by: Ordering = ()) -> DataFrame:
     """The first `n` rows in ascending order of a non-null `key`, and then of `then_by`.
 
-    `orderBy().limit(n)` would send `n` whole rows from every task to a single one. Here only the
-    keys are ranked. The key at which the cap falls then becomes a filter that reaches the scan.
+    `orderBy().limit(n)` would send `n` whole rows from every task to a single one. Here the rows
+    are stored once, and only their keys are ranked. The key at the cap then becomes a filter.
     """
     if n <= 0:
         return df.limit(0)
-    sizes = materialize(df.groupBy(key).agg(F.count("*").alias("rows")), "key-sizes")
-    if (sizes.agg(F.sum("rows")).first()[0] or 0) <= n:
+    df = materialize(df, "uncapped")
+    if df.count() <= n:
         return df
+    sizes = df.groupBy(key).agg(F.count("*").alias("rows"))
     ranked = running_total(sizes.withColumn("table", F.lit(0)), "table", [key], F.col("rows"))
     before = F.col("weight_before")
     last = ranked.where((before < n) & (before + F.col("rows") >= n)).first()

@@ -1,8 +1,11 @@
-"""Profiles from fixed-size sketches: one scan, and no shuffle of the values themselves."""
+"""Profiles from fixed-size sketches: one scan, and no shuffle of the values themselves.
+
+The tasks' sketches are merged in two steps, so that no task has to read them all.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -18,8 +21,7 @@ _MERGE_GROUPS = 256
 def approx_describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact count, mean and range of each numeric column, with estimated quartiles.
 
-    Each estimate is one of the column's values. The tasks' sketches are merged in two steps, so
-    that no task has to read them all.
+    Each estimate is one of the column's values.
     """
     columns = columns or select_numeric(df).columns
 
@@ -35,8 +37,7 @@ def approx_describe_numeric(df: DataFrame, columns: Sequence[str] | None = None)
         )
 
     summaries = (
-        df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("_group")
+        _by_merge_group(df)
         .agg(F.array(*map(summary, columns)).alias("summaries"))
         .select(F.inline("summaries"))
         .where(F.col("n") > 0)
@@ -59,11 +60,12 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None)
     # The sketch would ignore empty text, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("value"), 15)
     counted = (
-        melt(df, columns, "string")
+        _by_merge_group(melt(df, columns, "string"), "column_name")
+        .agg(F.count("*").alias("values"), sketch.alias("sketch"))
         .groupBy("column_name")
         .agg(
-            F.count("*").alias("value_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.sum("values").alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )
     return with_every(counted, "column_name", columns, zeros=counted.columns[1:])
@@ -81,12 +83,15 @@ def approx_frequent_values(
     error = share / 20
     # A frequent-items sketch of m counters is off by at most 3.5 / m of its input.
     most, counters = int(1 / (share - 2 * error)) + 1, int(3.5 / error)
+    sketch = F.expr(f"approx_top_k_accumulate(value, {counters})")
+    merged = f"approx_top_k_combine(sketch, {counters})"
     return (
-        melt(df, columns, "string")
+        _by_merge_group(melt(df, columns, "string"), "column_name")
+        .agg(F.count("*").alias("values"), sketch.alias("sketch"))
         .groupBy("column_name")
         .agg(
-            F.count("*").alias("value_count"),
-            F.expr(f"approx_top_k(value, {most}, {counters})").alias("candidates"),
+            F.sum("values").alias("value_count"),
+            F.expr(f"approx_top_k_estimate({merged}, {most})").alias("candidates"),
         )
         .select(
             "column_name",
@@ -95,3 +100,7 @@ def approx_frequent_values(
         )
         .where(F.col("count_estimate") >= F.col("value_count") * (share - error))
     )
+
+
+def _by_merge_group(df: DataFrame, *keys: str) -> GroupedData:
+    return df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group", *keys)
