@@ -7,25 +7,24 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from assayframe.operators.chemistry import checked_graph_table
-from assayframe.operators.graphs import graph_table
+from assayframe.operators.chemistry import checked_documents
+from assayframe.operators.encoding import MAX_INDICATORS
+from assayframe.operators.graphs import written_documents
 from assayframe.operators.scopes import ORGANISM_SCOPES, TARGETS
-from assayframe.plans.audit import audit_datasets, inspect_datasets
-from assayframe.plans.dataset import FEATURE_MODES, build_dataset
-from assayframe.plans.exploration import profile_dataset
+from assayframe.plans.dataset import FEATURE_MODES, build_dataset, build_dataset_from_database
+from assayframe.plans.exploration import profile_files
+from assayframe.plans.inspection import StoredDatasets
 from assayframe.plans.runs import publish_run
 from assayframe.queries.catalog import all_queries
+from assayframe.queries.extraction import dump_file_records
 from assayframe.session import build_session
-from assayframe.sources.csv import csv_scan
-from assayframe.sources.jdbc import EXACT_CONCENTRATIONS, Database, read_database_tables
+from assayframe.sources.jdbc import Database, read_database_tables
 from assayframe.sources.parquet import parquet_sink
-from assayframe.sources.schemas import DUMP_COLUMNS, flat_schema
-from assayframe.sources.scratch import materialize
-from assayframe.sources.tables import SourceTables, read_source_tables
+from assayframe.sources.tables import read_source_tables
 
 _SHOWN_ROWS = 60
 
@@ -43,39 +42,43 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build one dataset."""
-    build_dataset(
-        _source_tables(spark, options),
-        options.output_path,
-        options.target,
-        options.organism_scope,
-        options.feature_mode,
-        options.row_cap,
-        graphs=checked_graph_table if options.check_chemistry else graph_table,
-    )
+    wanted = options.output_path, options.target, options.organism_scope
+    choices = {"feature_mode": options.feature_mode, **_dataset_choices(options)}
+    if options.data_dir:
+        build_dataset(read_source_tables(spark, options.data_dir), *wanted, **choices)
+    else:
+        build_dataset_from_database(spark, _database(options), *wanted, **choices)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build all eight variants in a dated folder and announce them."""
-    tables = _source_tables(spark, options)
+    if options.data_dir:
+        tables = read_source_tables(spark, options.data_dir)
+    else:
+        tables = read_database_tables(spark, _database(options))
     run_time = options.run_time or datetime.now(timezone.utc)
-    publish_run(tables, options.output_root, run_time, resume=options.resume).show(truncate=False)
+    choices = {"resume": options.resume, **_dataset_choices(options)}
+    publish_run(tables, options.output_root, run_time, **choices).show(truncate=False)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a CSV export into a typed table, setting broken records aside."""
+    records = dump_file_records(spark, options.csv, options.output_path, options.crlf)
+    records.groupBy("status").count().show()
 
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the exploratory reports on a CSV export."""
-    line_end = "\r\n" if options.crlf else "\n"
-    rows = csv_scan(spark, options.csv, flat_schema(DUMP_COLUMNS), line_end=line_end)
-    numbered = rows.withColumn("record_id", F.monotonically_increasing_id())
-    measurements = materialize(numbered.where(F.isnotnull("activity_id")), "dump")
-    profile_dataset(measurements, options.output_path).show(truncate=False)
+    """Load a CSV export and write the exploratory reports on it."""
+    profile_files(spark, options.csv, options.output_path, options.crlf).show(truncate=False)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Inspect stored datasets."""
+    stored = StoredDatasets(spark, options.paths)
     if options.reports:
-        summary = inspect_datasets(spark, options.paths, options.reports)["summary"]
+        summary = stored.write_reports(options.reports)["summary"]
     else:
-        summary = audit_datasets(spark, options.paths)
+        summary = stored.summary()
     summary.show(len(options.paths), truncate=False)
 
 
@@ -91,21 +94,26 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result.show(_SHOWN_ROWS, truncate=60)
 
 
-def _source_tables(spark: SparkSession, options: argparse.Namespace) -> SourceTables:
-    if options.data_dir:
-        return read_source_tables(spark, options.data_dir)
+def _dataset_choices(options: argparse.Namespace) -> dict[str, Any]:
+    graphs = checked_documents if options.check_chemistry else written_documents
+    return {"graphs": graphs, "max_indicators": options.max_indicators}
+
+
+def _database(options: argparse.Namespace) -> Database:
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    database = Database(options.jdbc_url, properties, dict(options.jdbc_column))
-    return read_database_tables(spark, database, EXACT_CONCENTRATIONS)
+    names = dict(options.jdbc_column)
+    return Database(options.jdbc_url, properties, names, options.jdbc_connections)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("assayframe", description="Curate bioactivity measurements.")
     commands = parser.add_subparsers(dest="command", required=True)
-    handlers = dict(build=_build, run=_run, explore=_explore, audit=_audit, query=_query)
+    handlers = dict(
+        build=_build, run=_run, load=_load, explore=_explore, audit=_audit, query=_query
+    )
     for name, handler in handlers.items():
         commands.add_parser(name, help=handler.__doc__).set_defaults(run=handler)
-    build, run, explore, audit, query = commands.choices.values()
+    build, run, load, explore, audit, query = commands.choices.values()
 
     for command in build, run:
         source = command.add_mutually_exclusive_group(required=True)
@@ -120,24 +128,31 @@ def _parser() -> argparse.ArgumentParser:
             metavar=("NAME", "STORED_NAME"),
             help="a column that the database calls differently",
         )
+        command.add_argument("--jdbc-connections", type=int, default=8, help="reads per table")
+        command.add_argument("--check-chemistry", action="store_true", help="check valences, rings")
+        command.add_argument(
+            "--max-indicators",
+            type=int,
+            default=MAX_INDICATORS,
+            help="fail rather than write more indicator columns than this",
+        )
 
     build.add_argument("--output-path", required=True)
     build.add_argument("--target", choices=TARGETS, default="ALL")
     build.add_argument("--organism-scope", choices=ORGANISM_SCOPES, default="HUMAN")
     build.add_argument("--feature-mode", choices=FEATURE_MODES, default="WITH_METADATA")
-    build.add_argument("--row-cap", type=int, help="extract at most this many joined rows")
-    build.add_argument("--check-chemistry", action="store_true", help="check valences and rings")
 
     run.add_argument("--output-root", required=True)
     run.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; by default now")
     run.add_argument("--resume", action="store_true", help="keep this run's complete datasets")
 
-    explore.add_argument("--csv", required=True, help="file or folder in the 27-column layout")
-    explore.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
-    explore.add_argument("--output-path", required=True)
+    for command in load, explore:
+        command.add_argument("--csv", required=True, help="file or folder in the 27-column layout")
+        command.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
+        command.add_argument("--output-path", required=True)
 
     audit.add_argument("paths", nargs="+")
-    audit.add_argument("--reports", help="folder for statistics, histograms and organisms")
+    audit.add_argument("--reports", help="folder for types, previews, statistics and organisms")
 
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data-dir", required=True)

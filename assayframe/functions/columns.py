@@ -1,6 +1,7 @@
 """Helpers for naming columns, building structs and looking up constants."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +26,15 @@ def lookup(table: Mapping, key: Column) -> Column:
     """The constant that a small table holds for the key; null if it holds none."""
     entries = [F.lit(item) for entry in table.items() for item in entry]
     return F.try_element_at(F.create_map(*entries), key)
+
+
+def constant_map(table: Mapping[str, object] | Mapping[int, object], value_type: str) -> Column:
+    """Spark folds this into a literal, which is far quicker than building hundreds of them."""
+    key_type = "int" if all(isinstance(key, int) for key in table) else "string"
+    parsed = F.from_json(F.lit(json.dumps(table)), f"map<string, {value_type}>")
+    return parsed.cast(f"map<{key_type}, {value_type}>")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it, even inside a loop over an array."""
+    return F.transform(F.array(value), body)[0]

@@ -17,24 +17,25 @@ _FIELDS = ("first_atom", "atom_count", "bond_count")
 _PIECES_TYPE = "array<struct<first_atom:int,atom_count:int,bond_count:int>>"
 
 
-def fragments(smiles: Column) -> Column:
-    """The structure's pieces in order of their first atom; null for unreadable text."""
-    return F.arrow_udf(_find_pieces, _PIECES_TYPE).asNondeterministic()(outline(smiles))
+def fragments(smiles: Column, atoms: Column, bonds: Column) -> Column:
+    """A readable structure's pieces, in order of their first atom.
+
+    A text without a dot is one piece. Only the others are searched, as a ring label may bond
+    across the dot.
+    """
+    search = F.arrow_udf(_find_pieces, _PIECES_TYPE).asNondeterministic()
+    whole = F.array(F.struct(F.lit(0), F.size(atoms), F.size(bonds["source"]))).cast(_PIECES_TYPE)
+    return F.coalesce(search(F.when(smiles.contains("."), outline(smiles))), whole)
 
 
 def _find_pieces(outlines: pa.Array) -> pa.Array:
-    """A text without a dot is one piece. In the others, a ring label may bond across the dot."""
-    found = []
-    for text, bonds in zip(outlines.to_pylist(), find_bonds(outlines)):
-        if not bonds.is_valid:
-            found.append(None)
-            continue
-        atom_count, sources = sum(map(str.isalpha, text)), bonds["source"]
-        if "." in text:
-            found.append(_pieces(atom_count, sources.as_py(), bonds["target"].as_py()))
-        else:
-            found.append([(0, atom_count, len(sources))])
-    return pa.array(found, pa.list_(pa.struct([(name, pa.int32()) for name in _FIELDS])))
+    dotted, is_dotted = outlines.drop_null(), outlines.is_valid().to_numpy(zero_copy_only=False)
+    found = [
+        _pieces(sum(map(str.isalpha, text)), bonds["source"], bonds["target"])
+        for text, bonds in zip(dotted.to_pylist(), find_bonds(dotted).to_pylist())
+    ]
+    pieces = pa.array(found, pa.list_(pa.struct([(name, pa.int32()) for name in _FIELDS])))
+    return pieces.take(pa.array(is_dotted.cumsum() - 1, mask=~is_dotted))
 
 
 def _pieces(atom_count: int, sources: list[int], targets: list[int]) -> list[tuple[int, int, int]]:

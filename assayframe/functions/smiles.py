@@ -4,13 +4,10 @@ A structure is read as written. Implied hydrogens are not atoms, and an atom is
 written in lower case. `assayframe.operators.chemistry` applies chemical rules on top of this.
 """
 
-import json
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assayframe.functions.columns import record
+from assayframe.functions.columns import constant_map, record
 
 # The element symbols in order of atomic number, one period per line.
 ELEMENTS = """
@@ -77,7 +74,7 @@ def atom_features(token: Column) -> Column:
         for symbol in BARE_SYMBOLS
     }
     layout = ", ".join(f"{name}: {data_type}" for name, data_type in ATOM_FEATURES.items())
-    return F.coalesce(_constant_map(bare, f"struct<{layout}>")[token], _bracket_features(token))
+    return F.coalesce(constant_map(bare, f"struct<{layout}>")[token], _bracket_features(token))
 
 
 def atomic_number(token: Column) -> Column:
@@ -93,7 +90,7 @@ def element_symbol(number: Column) -> Column:
 def _bracket_features(token: Column) -> Column:
     symbol, hydrogens, charge = (F.regexp_extract(token, _BRACKET_PARTS, n) for n in (1, 2, 3))
     numbers = {written: _number(written) for written in [*AROMATIC_SYMBOLS, *ELEMENTS]}
-    number = _constant_map(numbers, "int")[symbol]
+    number = constant_map(numbers, "int")[symbol]
     return record(
         atomic_num=number,
         symbol=element_symbol(number),
@@ -110,8 +107,3 @@ def _count(signed: Column) -> Column:
 
 def _number(symbol: str) -> int:
     return ELEMENTS.index(symbol.title()) + 1
-
-
-def _constant_map(table: Mapping[str, object], value_type: str) -> Column:
-    """Spark folds this into a literal, which is far quicker than building hundreds of them."""
-    return F.from_json(F.lit(json.dumps(table)), f"map<string, {value_type}>")

@@ -1,207 +1,215 @@
-"""Graphs under chemical rules, as joins and aggregates over one row per atom.
-
-- A plain hydrogen atom on a heavier atom is folded into that atom's `num_explicit_hs`. Isotopes
-  such as `[2H]` stay atoms, since a count could not tell them from ordinary hydrogen.
-- An atom may not have more bonds than its element allows. An ion follows the element that has as
-  many electrons. Metals are not restricted.
-- A ring is aromatic if all its atoms are conjugated and share 4n + 2 electrons (Hückel's rule).
-  The rim of fused rings counts as a ring, and the case in which atoms are written does not matter.
-
-Every group here is an atom, a ring or a molecule, so no group outgrows one structure text, and one
-shuffle by molecule serves all the groupings that follow it.
+"""Graphs under chemical rules.
+
+1. No atom may exceed the valences of its element.
+2. Atoms written as aromatic must lie on rings, and those with room for a double bond must pair up
+   along aromatic ring bonds. That gives the structure's alternating form.
+3. A ring, or the outline of two rings that share one bond, is aromatic if all its atoms are
+   conjugated and hold 4n + 2 electrons (Hückel's rule). Neither its size nor how it is written
+   matters. All other bonds keep their alternating form.
+4. A plain hydrogen atom on a heavier atom is folded into that atom's `num_explicit_hs`. Isotopes
+   such as `[2H]` stay atoms, since a count could not tell them from ordinary hydrogen.
+
+A molecule stays in one row throughout, as arrays of atoms and bonds, so nothing is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.defaults import SMILES
 from assayframe.functions.bonds import AROMATIC, DOUBLE, SINGLE, bond_type
-from assayframe.functions.columns import lookup, record
-from assayframe.functions.rings import ring_members, rings
-from assayframe.functions.smiles import atom_features, atomic_number, element_symbol, why_unreadable
-from assayframe.operators.graphs import distinct_structures, readable_structures
-from assayframe.operators.partitioning import spread_heavy
-from assayframe.sources.scratch import materialize
-
-# The valences of the non-metals, the usual one first.
-VALENCES = {
-    "H": [1],
-    "He": [0],
-    "B": [3],
-    "C": [4],
-    "N": [3],
-    "O": [2],
-    "F": [1],
-    "Ne": [0],
-    "Si": [4],
-    "P": [3, 5],
-    "S": [2, 4, 6],
-    "Cl": [1],
-    "Ar": [0],
-    "Ge": [4],
-    "As": [3, 5],
-    "Se": [2, 4, 6],
-    "Br": [1],
-    "Kr": [0],
-    "Te": [2, 4, 6],
-    "I": [1, 3, 5],
-}
-
-# Electrons that an atom without a double bond gives to a ring: a lone pair, or an empty orbital.
-UNSHARED_ELECTRONS = {"B": 0, "N": 2, "O": 2, "P": 2, "S": 2, "As": 2, "Se": 2, "Te": 2}
-
-# The rim of a porphyrin is the largest ring that counts as aromatic.
-LARGEST_AROMATIC_RING = 18
-
-_CARBON = 6
-
-
-def checked_graphs(structures: DataFrame, key: str = "molregno", smiles: str = SMILES) -> DataFrame:
-    """One row per structure, with its `status` and, if that is `valid`, its graph.
+from assayframe.functions.columns import record
+from assayframe.functions.matching import maximum_matching
+from assayframe.functions.rings import find_ring_systems
+from assayframe.functions.smiles import why_unreadable
+from assayframe.operators.graphs import parse_structures
+from assayframe.operators.projection import computed_once
+from assayframe.operators.valences import with_valences
+
+# The elements whose atoms can be part of an aromatic ring.
+CONJUGATING_ELEMENTS = ("B", "C", "N", "O", "P", "S", "Se", "Te")
+
+
+def checked_documents(structures: DataFrame, smiles: str = SMILES) -> DataFrame:
+    """Add each structure's `status` and, if that is `valid`, its checked `graph_data`.
 
     The other statuses are `missing`, `invalid` for unreadable text, `bad_valence`, and
-    `not_aromatic` where an atom is written in lower case but lies on no aromatic ring.
+    `not_aromatic` where no alternating form fits the atoms that are written as aromatic. Valid
+    structures also get their numbers of `folded_hydrogens` and `aromatic_atoms`.
     """
-    atoms = materialize(_judge_atoms(_bonded_atoms(structures, key, smiles), key), "atoms")
-    perceived = atoms.join(_aromatic_bonds(atoms, key).hint("merge"), [key, "idx"], "left")
-    return (
-        structures.select(key, smiles)
-        .join(_assemble(perceived, key).hint("merge"), key, "left")
-        .withColumn("status", F.coalesce("status", why_unreadable(F.col(smiles))))
+    molecules = computed_once(
+        _perceive(structures, smiles),
+        aromatic=F.flatten("systems.aromatic"),
+        folded=F.filter(_places("atoms"), lambda atom: _is_foldable(_atom(atom))),
     )
+    figures = {
+        "folded_hydrogens": F.size("folded"),
+        "aromatic_atoms": F.size(_atoms_of(F.col("aromatic"))),
+        "graph_data": _document(),
+    }
+    is_valid = F.col("status") == "valid"
+    described = [F.when(is_valid, figure).alias(name) for name, figure in figures.items()]
+    return molecules.select(*structures.columns, "status", *described)
 
 
-def checked_graph_table(df: DataFrame, smiles: str = SMILES) -> DataFrame:
-    """One checked document per distinct structure that passes, for `attach_graphs`."""
-    keyed = distinct_structures(df, smiles).withColumn("digest", F.unhex(F.sha2(smiles, 256)))
-    return checked_graphs(keyed, "digest", smiles).where(F.col("status") == "valid")
+def ring_systems(structures: DataFrame, keys: list[str], smiles: str = SMILES) -> DataFrame:
+    """One row per set of atoms that ring bonds link, in each structure that passes the checks."""
+
+    def describe(system: Column) -> Column:
+        return record(
+            first_atom=F.array_min(_atoms_of(system.bonds)),
+            atom_count=F.size(_atoms_of(system.bonds)),
+            largest_ring=system.largest_ring,
+            aromatic_bond_count=F.size(system.aromatic),
+        )
+
+    valid = _perceive(structures, smiles).where(F.col("status") == "valid")
+    return valid.select(*keys, F.inline(F.transform("systems", describe)))
 
 
-def _bonded_atoms(structures: DataFrame, key: str, smiles: str) -> DataFrame:
-    """One row per written atom, with a summary and a list of its bonds."""
-    # Each bond is seen from both ends. Zipping pads with nulls, which gives lone atoms a row.
-    ends = F.arrays_zip(
-        F.concat("bonds.source", "bonds.target", F.sequence(F.lit(0), F.size("atoms") - 1)),
-        F.concat("bonds.target", "bonds.source"),
-        F.concat("bonds.kind", "bonds.kind"),
+def _perceive(structures: DataFrame, smiles: str) -> DataFrame:
+    """Add `atoms`, `bonds`, which of those are `paired`, the ring `systems` and the `status`."""
+    no_bonds = F.expr("named_struct('source', array(), 'target', array(), 'kind', array())")
+    parsed = parse_structures(structures, smiles).withColumns(
+        {"atoms": F.coalesce("atoms", F.array()), "bonds": F.coalesce("bonds", no_bonds)}
     )
-    molecules = readable_structures(structures, smiles).select(key, "atoms", "bonds")
-    arcs = (
-        spread_heavy(molecules, key)
-        .select(key, "atoms", F.inline(ends).alias("idx", "other", "kind"))
-        .withColumns({"token": F.get("atoms", "idx"), "partner": F.get("atoms", "other")})
+    judged = with_valences(parsed)
+    systems = find_ring_systems(F.col("bonds"), F.transform("atoms", _may_conjugate))
+    ringed = computed_once(judged.withColumn("systems", systems), cyclic=F.flatten("systems.bonds"))
+
+    def may_be_double(kind: Column, bond: Column) -> Column:
+        source, target = _ends(bond)
+        return (kind == AROMATIC) & source.needs_double & target.needs_double & _is_cyclic(bond)
+
+    paired = maximum_matching(F.col("bonds"), F.transform("bonds.kind", may_be_double))
+    return computed_once(
+        ringed.withColumn("paired", paired),
+        status=_status(F.col(smiles)),
+        electrons=F.transform("atoms", _electrons),
+        systems=F.transform("systems", lambda s: s.withField("aromatic", _aromatic_bonds(s.rings))),
     )
 
-    kind, token, partner = F.col("kind"), F.col("token"), F.col("partner")
-    is_polar = (kind == DOUBLE) & (atomic_number(partner) > _CARBON)
-    roles = {
-        "absorbs": (partner == "[H]") & (kind == SINGLE) & (atomic_number(token) > 1),
-        "is_absorbed": (token == "[H]") & (kind == SINGLE) & (atomic_number(partner) > 1),
-        "polar_partner": F.when(is_polar, F.col("other")),
-    }
-    link = F.when(kind.isNotNull() & ~F.col("absorbs"), F.struct("other", "kind"))
+
+def _status(smiles: Column) -> Column:
+    unpaired = F.size(F.filter("atoms", lambda atom: atom.needs_double)) - 2 * F.size(
+        F.array_remove("paired", False)
+    )
+    is_off_ring = F.exists("atoms", lambda a: a.is_aromatic & ~F.exists(a.bonds, _is_cyclic))
     return (
-        arcs.withColumns(roles)
-        .groupBy(key, "idx", "token")
-        .agg(
-            F.count("other").alias("degree"),
-            F.zeroifnull(F.sum(F.when(kind != AROMATIC, kind - SINGLE))).alias("pi_bonds"),
-            F.max("polar_partner").alias("polar_partner"),
-            F.count_if("absorbs").cast("int").alias("absorbed"),
-            (F.count_if("is_absorbed") > 0).alias("is_folded"),
-            F.collect_list(link).alias("links"),
-        )
+        F.when(F.size("atoms") == 0, why_unreadable(smiles))
+        .when(F.exists("atoms", lambda atom: atom.spare.isNull()), "bad_valence")
+        .when((unpaired > 0) | is_off_ring, "not_aromatic")
+        .otherwise("valid")
     )
 
 
-def _judge_atoms(bonded: DataFrame, key: str) -> DataFrame:
-    """Check each atom's valence, and count the `electrons` that it would give to a ring."""
-    atom = F.col("atom")
-    isoelectronic = element_symbol(atom.atomic_num - atom.formal_charge)
-    usual = lookup({symbol: allowed[0] for symbol, allowed in VALENCES.items()}, isoelectronic)
-    highest = lookup({symbol: allowed[-1] for symbol, allowed in VALENCES.items()}, isoelectronic)
-    neighbours, pi_bonds = F.col("degree") + atom.num_explicit_hs, F.col("pi_bonds")
-    valence = neighbours + pi_bonds
-    electrons = (
-        F.when((neighbours > 3) | (pi_bonds > 1) | (valence > F.zeroifnull(usual)), None)
-        .when((pi_bonds == 1) | (atom.is_aromatic & (valence < usual)), 1)
-        .otherwise(lookup(UNSHARED_ELECTRONS, isoelectronic))
-    )
-    return bonded.withColumn("atom", atom_features(F.col("token"))).select(
-        key,
-        "idx",
-        atom.withField("num_explicit_hs", atom.num_explicit_hs + F.col("absorbed")).alias("atom"),
-        "links",
-        "is_folded",
-        "polar_partner",
-        (valence > highest).alias("is_overbonded"),
-        electrons.alias("electrons"),
-    )
+def _may_conjugate(atom: Column) -> Column:
+    neighbours = F.size(atom.bonds) + atom.num_explicit_hs + atom.implied_hs
+    doubles = atom.doubles + atom.needs_double.cast("int")
+    is_flat = (neighbours <= 3) & (doubles <= 1) & (atom.triples == 0)
+    return atom.symbol.isin(*CONJUGATING_ELEMENTS) & is_flat
 
 
-def _aromatic_bonds(atoms: DataFrame, key: str) -> DataFrame:
-    """For each atom on an aromatic ring, its `aromatic_neighbours` along such rings."""
-    conjugated = atoms.where(F.isnotnull("electrons"))
-    adjacent = F.when(F.isnotnull("electrons"), F.col("links.other")).otherwise(F.array())
-    listed = F.sort_array(F.collect_list(record(idx=F.col("idx"), adjacent=adjacent)))
-    members = (
-        spread_heavy(atoms, key)
-        .groupBy(key)
-        .agg(listed["adjacent"].alias("neighbours"))
-        .select(key, F.posexplode(rings(F.col("neighbours"), LARGEST_AROMATIC_RING)))
-        .select(key, F.col("pos").alias("ring"), F.inline(ring_members(F.col("col"))))
-        .join(conjugated.hint("merge"), [key, "idx"])
-    )
-    # A double bond to a heteroatom that lies on no ring, as in C=O, draws its electrons away.
-    is_shared = F.bool_or(F.array_contains("beside", F.col("polar_partner")))
-    is_drawn_away = ~is_shared.over(Window.partitionBy(key, "idx"))
-    given = F.when(is_drawn_away, 0).otherwise(F.col("electrons"))
-    ring = Window.partitionBy(key, "ring")
-    obeys_rule = F.sum("given").over(ring) % 4 == 2
-    has_only_lone_pairs = F.min("given").over(ring) == 2
+def _electrons(atom: Column) -> Column:
+    """What an atom that may conjugate gives to a ring; null if it cannot take part after all.
+
+    A double bond that leaves the rings for a heteroatom, as in C=O, draws its electrons away.
+    """
+
+    def shares(bond: Column) -> Column:
+        source, target = _ends(bond)
+        leads_to_carbon = source.atomic_num + target.atomic_num - atom.atomic_num == 6
+        return (F.col("bonds.kind")[bond] == DOUBLE) & (leads_to_carbon | _is_cyclic(bond))
+
+    is_carbon = atom.symbol == "C"
     return (
-        spread_heavy(members, key)
-        .withColumn("given", given)
-        .withColumn("is_aromatic", obeys_rule & ~has_only_lone_pairs)
-        .where("is_aromatic")
-        .groupBy(key, "idx")
-        .agg(F.flatten(F.collect_list("beside")).alias("aromatic_neighbours"))
+        F.when(atom.needs_double | F.exists(atom.bonds, shares), 1)
+        .when(atom.doubles > 0, F.when(is_carbon, 0))
+        .when((atom.symbol == "B") | (is_carbon & (atom.formal_charge > 0)), 0)
+        .when(~is_carbon | (atom.formal_charge < 0), 2)
     )
 
 
-def _assemble(perceived: DataFrame, key: str) -> DataFrame:
-    """One row per molecule: its verdict, and its document with the remaining atoms renumbered."""
-    is_kept, is_aromatic = ~F.col("is_folded"), F.isnotnull("aromatic_neighbours")
-    place = F.count_if(is_kept).over(Window.partitionBy(key).orderBy("idx")).cast("int") - 1
+def _aromatic_bonds(rings: Column) -> Column:
+    """The bonds of the rings, and of the outlines of fused pairs, that obey Hückel's rule."""
 
-    def bond(link: Column) -> Column:
-        kind = (
-            F.when(F.array_contains("aromatic_neighbours", link.other), AROMATIC)
-            .when(link.kind == AROMATIC, SINGLE)
-            .otherwise(link.kind)
+    def outlines(ring: Column, place: Column) -> Column:
+        earlier = F.slice(rings, 1, place)
+        fused = F.filter(earlier, lambda other: F.size(F.array_intersect(ring, other)) == 1)
+        return F.transform(
+            fused, lambda other: F.concat(F.array_except(ring, other), F.array_except(other, ring))
         )
-        return record(source=F.col("place"), target=link.other, bond_type=bond_type(kind))
 
-    atom = F.struct(F.col("place").alias("idx"), "atom.*").withField("is_aromatic", is_aromatic)
-    onward = F.transform(F.filter("links", lambda link: link.other > F.col("idx")), bond)
-    status = (
-        F.when(F.bool_or("is_overbonded"), "bad_valence")
-        .when(F.bool_or(F.col("atom.is_aromatic") & ~is_aromatic), "not_aromatic")
-        .otherwise("valid")
-    )
-    molecules = (
-        perceived.withColumn("place", place)
-        .groupBy(key)
-        .agg(
-            status.alias("status"),
-            F.count_if("is_folded").cast("int").alias("folded_hydrogens"),
-            F.count_if(is_aromatic).cast("int").alias("aromatic_atoms"),
-            F.sort_array(F.collect_list("place")).alias("places"),
-            F.sort_array(F.collect_list(F.when(is_kept, atom))).alias("atoms"),
-            F.sort_array(F.flatten(F.collect_list(F.when(is_kept, onward)))).alias("bonds"),
+    def obeys_rule(cycle: Column) -> Column:
+        given = F.aggregate(_atoms_of(cycle), F.lit(0), lambda n, a: n + F.col("electrons")[a])
+        return given % 4 == 2
+
+    cycles = F.concat(rings, F.flatten(F.transform(rings, outlines)))
+    return F.array_distinct(F.flatten(F.filter(cycles, obeys_rule)))
+
+
+def _is_foldable(atom: Column) -> Column:
+    def holds(bond: Column) -> Column:
+        source, target = _ends(bond)
+        return (F.col("bonds.kind")[bond] == SINGLE) & (source.atomic_num + target.atomic_num > 2)
+
+    return (atom.token == "[H]") & F.exists(atom.bonds, holds)
+
+
+def _document() -> Column:
+    """The graph without its `folded` atoms, with the others renumbered."""
+
+    def is_kept(atom: Column) -> Column:
+        return ~F.array_contains("folded", atom)
+
+    def is_lost(bond: Column) -> Column:
+        return ~is_kept(F.col("bonds.source")[bond]) | ~is_kept(F.col("bonds.target")[bond])
+
+    def renumbered(atom: Column) -> Column:
+        return atom - F.size(F.filter("folded", lambda folded: folded < atom))
+
+    def atom_entry(place: Column, idx: Column) -> Column:
+        atom = _atom(place)
+        return record(
+            idx=idx,
+            atomic_num=atom.atomic_num,
+            symbol=atom.symbol,
+            formal_charge=atom.formal_charge,
+            num_explicit_hs=atom.num_explicit_hs + F.size(F.filter(atom.bonds, is_lost)),
+            is_aromatic=F.exists(atom.bonds, lambda bond: F.array_contains("aromatic", bond)),
         )
-    )
-    bonds = F.transform("bonds", lambda b: b.withField("target", F.get("places", b.target)))
-    document = F.to_json(record(atoms=F.col("atoms"), bonds=bonds))
-    checked = molecules.withColumn("graph_data", F.when(F.col("status") == "valid", document))
-    return checked.drop("places", "atoms", "bonds")
+
+    def bond_entry(bond: Column) -> Column:
+        written = F.col("bonds.kind")[bond]
+        kind = (
+            F.when(F.array_contains("aromatic", bond), AROMATIC)
+            .when(F.col("paired")[bond], DOUBLE)
+            .when(written == AROMATIC, SINGLE)
+            .otherwise(written)
+        )
+        source, target = (renumbered(F.col(f"bonds.{end}")[bond]) for end in ("source", "target"))
+        return record(source=source, target=target, bond_type=bond_type(kind))
+
+    atoms = F.transform(F.filter(_places("atoms"), is_kept), atom_entry)
+    bonds = F.transform(F.filter(_places("bonds.kind"), lambda bond: ~is_lost(bond)), bond_entry)
+    return F.to_json(record(atoms=atoms, bonds=bonds))
+
+
+def _places(array: str) -> Column:
+    return F.transform(array, lambda _, place: place)
+
+
+def _atom(place: Column) -> Column:
+    return F.col("atoms")[place]
+
+
+def _ends(bond: Column) -> tuple[Column, Column]:
+    return _atom(F.col("bonds.source")[bond]), _atom(F.col("bonds.target")[bond])
+
+
+def _atoms_of(bonds: Column) -> Column:
+    sources = F.transform(bonds, lambda bond: F.col("bonds.source")[bond])
+    return F.array_union(sources, F.transform(bonds, lambda bond: F.col("bonds.target")[bond]))
+
+
+def _is_cyclic(bond: Column) -> Column:
+    return F.array_contains("cyclic", bond)

@@ -15,6 +15,7 @@ from assayframe.functions.numeric import percent
 from assayframe.operators.profile import distinct_values
 from assayframe.operators.projection import melt
 
+# The default budget of indicator columns. A column of free text would otherwise exhaust the memory.
 MAX_INDICATORS = 10_000
 
 
@@ -31,7 +32,10 @@ def fit_vocabularies(
     values = distinct_values(melt(df, columns, "string"), "column_name", "value")
     found = values.orderBy("value").take(max_indicators + 1)
     if len(found) > max_indicators:
-        raise ValueError(f"{list(columns)} would need more than {max_indicators} indicator columns")
+        raise ValueError(
+            f"{list(columns)} need more than {max_indicators} indicator columns; "
+            "raise max_indicators if that is intended"
+        )
     return {name: [row.value for row in found if row.column_name == name] for name in columns}
 
 
@@ -97,6 +101,22 @@ def hot_indicators(
     return [decode(families.get(prefix, {})).alias(f"{prefix}_column") for prefix in prefixes]
 
 
+def indicated_value(encoded: DataFrame, prefix: str) -> Column | None:
+    """The value whose `<prefix>_` column holds 1, found by name; None without such columns.
+
+    Underscores that `one_hot` must have appended to keep two names apart are no part of a value.
+    """
+    cases, taken = [], set()
+    for stored in encoded.columns:
+        name = stored
+        while name.endswith("_") and name[:-1].lower() in taken:
+            name = name[:-1]
+        taken.add(stored.lower())
+        if name.startswith(f"{prefix}_"):
+            cases.append(F.when(column(stored).try_cast("double") == 1, name[len(prefix) + 1 :]))
+    return F.coalesce(*cases) if cases else None
+
+
 def indicator_shares(encoded: DataFrame, prefix: str) -> DataFrame:
     """The `value`, `row_count` and `share_percent` of each indicator of a family."""
     family = indicator_families(encoded).get(prefix, {})

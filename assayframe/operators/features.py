@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayframe.defaults import DESCRIPTORS, OTHER, PRUNING_CANDIDATES, TOP_ORGANISMS
 from assayframe.operators.correlation import Redundancy, find_redundant
-from assayframe.operators.encoding import bucket_top_n, fit_vocabularies, indicator_columns, one_hot
+from assayframe.operators.encoding import (
+    MAX_INDICATORS,
+    bucket_top_n,
+    fit_vocabularies,
+    indicator_columns,
+    one_hot,
+)
 from assayframe.operators.profile import top_categories
 from assayframe.operators.scaling import Scale, apply_scales, fit_scales
 from assayframe.session import run_concurrently
@@ -59,12 +65,15 @@ class FeatureModel:
         )
 
 
-def fit_encoding(curated: DataFrame, top_organisms: int = TOP_ORGANISMS) -> Encoding:
+def fit_encoding(
+    curated: DataFrame, top_organisms: int = TOP_ORGANISMS, max_indicators: int = MAX_INDICATORS
+) -> Encoding:
     """Find the most frequent organisms, and the values of the three encoded columns."""
+    columns = ["standard_type", "bao_format"]
     fits = {
         # One organism more than is kept tells whether any will be folded.
         "organisms": top_categories(curated, "organism", top_organisms + 1).collect,
-        "vocabularies": lambda: fit_vocabularies(curated, ["standard_type", "bao_format"]),
+        "vocabularies": lambda: fit_vocabularies(curated, columns, max_indicators),
     }
     fitted = run_concurrently(curated.sparkSession, fits)
     organisms = [row.organism for row in fitted["organisms"]]
@@ -74,7 +83,10 @@ def fit_encoding(curated: DataFrame, top_organisms: int = TOP_ORGANISMS) -> Enco
 
 
 def fit_features(
-    curated: DataFrame, candidates: Sequence[str] = PRUNING_CANDIDATES, population: bool = False
+    curated: DataFrame,
+    candidates: Sequence[str] = PRUNING_CANDIDATES,
+    population: bool = False,
+    max_indicators: int = MAX_INDICATORS,
 ) -> FeatureModel:
     """Fit on a stored curated table, which several narrow aggregates scan.
 
@@ -83,7 +95,7 @@ def fit_features(
     fits = {
         "pruned": lambda: find_redundant(curated, candidates) if candidates else {},
         "scales": lambda: fit_scales(curated, population=population),
-        "encoding": lambda: fit_encoding(curated),
+        "encoding": lambda: fit_encoding(curated, max_indicators=max_indicators),
     }
     return FeatureModel(**run_concurrently(curated.sparkSession, fits), population=population)
 

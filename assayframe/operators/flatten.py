@@ -1,21 +1,26 @@
 """Flattening the source tables into one row per measurement and target component.
 
-The measurements are shuffled at most twice, by assay and by molecule. Targets are joined last,
-so that neither their names nor the copies for their components and scopes pass through a shuffle.
+The measurements are shuffled at most twice, by assay and by molecule, and one narrow scan finds
+the hot values of both keys. Targets that can be broadcast are joined last, so that neither their
+names nor the copies for components and scopes pass through a shuffle. Larger target tables are
+joined to the assays first.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayframe.defaults import UNKNOWN
 from assayframe.functions.quality import passes
-from assayframe.operators.partitioning import HotKeys, lookup_join
+from assayframe.operators.partitioning import HotKeys, fits_broadcast, lookup_join
 from assayframe.operators.projection import with_every
 from assayframe.operators.scopes import EVERYTHING, Scope, tag_scopes
+from assayframe.session import run_concurrently
 from assayframe.sources.schemas import STRICT_DUMP_COLUMNS, VIEW_COLUMNS
+from assayframe.sources.scratch import materialize
 from assayframe.sources.tables import SourceTables
 
 JOIN_OUTCOMES = (
@@ -37,17 +42,16 @@ def join_assays(
 
 
 def join_targets(df: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add each row's `target_name` and `target_organism`, dropping the rows without a target."""
-    named = targets.withColumnsRenamed({"pref_name": "target_name", "organism": "target_organism"})
-    return lookup_join(df, named, "tid")
+    """Add the target to assays or measurements, dropping those without one."""
+    return lookup_join(df, targets, "tid", spread_by=["assay_id"])
 
 
 def join_components(
-    df: DataFrame, bridge: DataFrame, sequences: DataFrame, how: str = "left"
+    targets: DataFrame, bridge: DataFrame, sequences: DataFrame, how: str = "left"
 ) -> DataFrame:
-    """Repeat each row for every component of its target, with the component's `organism`."""
+    """Repeat each target for every one of its components, with the component's `organism`."""
     components = lookup_join(bridge, sequences, "component_id", how, spread_by=["tid"])
-    return lookup_join(df, components, "tid", how)
+    return lookup_join(targets, components, "tid", how, spread_by=["tid"])
 
 
 def mark_repeated_components(tables: SourceTables) -> SourceTables:
@@ -64,12 +68,9 @@ def mark_repeated_components(tables: SourceTables) -> SourceTables:
     return replace(tables, target_components=marked)
 
 
-def join_molecules(
-    df: DataFrame, molecules: DataFrame, structures: DataFrame, hot_keys: HotKeys | None = None
-) -> DataFrame:
-    """Add each row's molecule and structure, dropping the rows that lack either."""
-    described = structures.join(molecules, "molregno")
-    return lookup_join(df, described, "molregno", hot_keys=hot_keys)
+def join_molecules(df: DataFrame, molecules: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """Add each measurement's molecule and structure, dropping the measurements without."""
+    return lookup_join(df, molecules, "molregno", hot_keys=hot_keys)
 
 
 def join_properties(structures: DataFrame, properties: DataFrame) -> DataFrame:
@@ -77,38 +78,56 @@ def join_properties(structures: DataFrame, properties: DataFrame) -> DataFrame:
     return structures.join(properties, "molregno", "left")
 
 
-def join_dimensions(
-    tables: SourceTables,
-    scopes: Sequence[Scope] = (EVERYTHING,),
-    stream: DataFrame | None = None,
-) -> DataFrame:
-    """One row per measurement and `scope`, with its assay, molecule and target.
-
-    A `stream` of measurements is joined in place of the stored ones, which then only tell which
-    keys are hot.
-    """
-    assays = tables.assays
-    targets = tag_scopes(tables.target_dictionary, scopes)
-    if EVERYTHING not in scopes:
-        assays = lookup_join(assays, targets.select("tid"), "tid", "left_semi", ["assay_id"])
-    structures = join_properties(tables.compound_structures, tables.compound_properties)
-    hot_keys = _hot_keys(tables)
-    return (
-        (tables.activities if stream is None else stream)
-        .transform(join_assays, assays, hot_keys)
-        .transform(join_molecules, tables.molecule_dictionary, structures, hot_keys)
-        .transform(join_targets, targets)
-    )
+@dataclass(frozen=True)
+class Dimensions:
+    """All that measurements are joined with. `targets` is None once they are part of `assays`."""
+
+    assays: DataFrame
+    molecules: DataFrame
+    targets: DataFrame | None
+    hot_keys: HotKeys
+
+    @classmethod
+    def of(
+        cls,
+        tables: SourceTables,
+        scopes: Sequence[Scope] = (EVERYTHING,),
+        components: str | None = "left",
+    ) -> "Dimensions":
+        """Join the seven tables among themselves. `components` is how those join, if at all."""
+        names = {"pref_name": "target_name", "organism": "target_organism"}
+        in_scope = tag_scopes(tables.target_dictionary, scopes).withColumnsRenamed(names)
+        assays, targets = tables.assays, in_scope
+        if components:
+            parts = tables.target_components, tables.component_sequences
+            targets = join_components(in_scope, *parts, components)
+        if not fits_broadcast(targets):
+            assays, targets = join_targets(assays, targets), None
+        elif EVERYTHING not in scopes:
+            assays = assays.join(F.broadcast(in_scope), "tid", "left_semi")
+        return cls(assays, _molecules(tables), targets, _hot_keys(tables.activities))
+
+    def stored(self) -> "Dimensions":
+        """The same with their joins done once, for a job that meets many batches."""
+        parts = {name: rows for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
+        writes = {name: partial(materialize, rows, name) for name, rows in parts.items()}
+        return replace(self, **run_concurrently(self.assays.sparkSession, writes))
+
+    def join(self, activities: DataFrame) -> DataFrame:
+        """Flatten measurements. They may be a stream, whose hot keys the stored ones foretell."""
+        with_assays = join_assays(activities, self.assays, self.hot_keys)
+        flat = join_molecules(with_assays, self.molecules, self.hot_keys)
+        return flat if self.targets is None else flat.join(F.broadcast(self.targets), "tid")
 
 
 def flatten(
-    tables: SourceTables,
-    scopes: Sequence[Scope] = (EVERYTHING,),
-    stream: DataFrame | None = None,
+    tables: SourceTables, scopes: Sequence[Scope] = (EVERYTHING,), components: str | None = "left"
 ) -> DataFrame:
     """One row per measurement, `scope` and target component, with every column of the sources."""
-    measurements = join_dimensions(tables, scopes, stream)
-    return join_components(measurements, tables.target_components, tables.component_sequences)
+    dimensions = Dimensions.of(tables, scopes, components)
+    if EVERYTHING not in scopes:
+        dimensions = _narrowed(dimensions, tables)
+    return dimensions.join(tables.activities)
 
 
 def activity_view(tables: SourceTables, scope: Scope = EVERYTHING) -> DataFrame:
@@ -123,14 +142,8 @@ def exact_concentrations(view: DataFrame) -> DataFrame:
 
 def activity_view_strict(tables: SourceTables) -> DataFrame:
     """The measurements on targets with known components, with depositor and no descriptors."""
-    molecules = tables.molecule_dictionary, tables.compound_structures
-    return (
-        join_assays(tables.activities, tables.assays)
-        .transform(join_molecules, *molecules, _hot_keys(tables))
-        .transform(join_targets, tables.target_dictionary)
-        .transform(join_components, tables.target_components, tables.component_sequences, "inner")
-        .select(*STRICT_DUMP_COLUMNS)
-    )
+    undescribed = replace(tables, compound_properties=tables.compound_properties.limit(0))
+    return flatten(undescribed, components="inner").select(*STRICT_DUMP_COLUMNS)
 
 
 def join_losses(tables: SourceTables) -> DataFrame:
@@ -145,9 +158,9 @@ def join_losses(tables: SourceTables) -> DataFrame:
         .join(_presence(tables.compound_structures, "has_structure"), "molregno", "left")
         .join(_presence(tables.compound_properties, "has_properties"), "molregno", "full")
     )
-    matched = lookup_join(tables.activities, assays, "assay_id", "left").transform(
-        lookup_join, molecules, "molregno", "left", hot_keys=_hot_keys(tables)
-    )
+    hot_keys = _hot_keys(tables.activities)
+    matched = lookup_join(tables.activities, assays, "assay_id", "left", hot_keys=hot_keys)
+    matched = lookup_join(matched, molecules, "molregno", "left", hot_keys=hot_keys)
     loss = (
         F.when(F.isnull("has_assay"), "no_assay")
         .when(F.isnull("components"), "no_target")
@@ -167,8 +180,37 @@ def join_losses(tables: SourceTables) -> DataFrame:
     return with_every(counts, "outcome", JOIN_OUTCOMES, zeros=counts.columns[1:])
 
 
-def _hot_keys(tables: SourceTables) -> HotKeys:
-    return HotKeys(tables.activities, "assay_id", "molregno")
+def _hot_keys(activities: DataFrame) -> HotKeys:
+    return HotKeys(activities, "assay_id", "molregno")
+
+
+def _molecules(tables: SourceTables, only: DataFrame | None = None) -> DataFrame:
+    """The molecules with a structure, or `only` some that are few enough to broadcast."""
+    structures, properties, dictionary = (
+        table if only is None else table.join(F.broadcast(only), "molregno", "left_semi")
+        for table in (
+            tables.compound_structures,
+            tables.compound_properties,
+            tables.molecule_dictionary,
+        )
+    )
+    return join_properties(structures, properties).join(dictionary, "molregno")
+
+
+def _narrowed(dimensions: Dimensions, tables: SourceTables) -> Dimensions:
+    """Measure what a scope leaves of large dimensions, which may be little enough to broadcast.
+
+    If its assays are, and so are the ids of the molecules measured in them, then neither the
+    measurements of other targets nor the rest of the catalogue are shuffled.
+    """
+    if not fits_broadcast(dimensions.assays):
+        dimensions = replace(dimensions, assays=materialize(dimensions.assays, "assays"))
+    if fits_broadcast(dimensions.molecules) or not fits_broadcast(dimensions.assays):
+        return dimensions
+    measured = tables.activities.join(F.broadcast(dimensions.assays), "assay_id", "left_semi")
+    ids = materialize(measured.select("molregno").distinct(), "measured-molecules")
+    molecules = _molecules(tables, only=ids if fits_broadcast(ids) else None)
+    return replace(dimensions, molecules=molecules, hot_keys=_hot_keys(measured))
 
 
 def _presence(table: DataFrame, flag: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Molecular graphs: atom and bond tables, JSON documents and flat arrays."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assayframe.defaults import READABLE, SMILES
 from assayframe.functions.bonds import bond_arrays, bond_type
-from assayframe.functions.columns import record
+from assayframe.functions.columns import column, record
 from assayframe.functions.fragments import fragments
 from assayframe.functions.smiles import (
     ATOM_FEATURES,
@@ -17,10 +17,16 @@ from assayframe.functions.smiles import (
     atomic_number,
     why_unreadable,
 )
-from assayframe.operators.partitioning import salted_join, spread, spread_heavy
+from assayframe.operators.partitioning import HotKeys, spread, spread_heavy
 from assayframe.sources.schemas import GRAPH_DOCUMENT
 from assayframe.sources.tables import SourceTables
 
+# Adds `status` and `graph_data` to rows with the named structure column. The document is null
+# unless the status is `valid`.
+GraphBuilder = Callable[[DataFrame, str], DataFrame]
+
+_ROWS_PER_BUNDLE = 50_000
+
 # The parts of a graph document whose values are profiled.
 _PROFILED_FEATURES = {
     "symbol": "atoms",
@@ -96,7 +102,8 @@ def graph_fragments(
     """One row per connected piece of each readable structure. The first largest one is marked."""
     largest = F.array_position("pieces.atom_count", F.array_max("pieces.atom_count")) - 1
     return (
-        structures.select(key, fragments(F.col(smiles)).alias("pieces"))
+        readable_structures(structures, smiles)
+        .select(key, fragments(F.col(smiles), F.col("atoms"), F.col("bonds")).alias("pieces"))
         .select(key, largest.alias("largest"), F.posexplode("pieces"))
         .select(key, "col.*", (F.col("pos") == F.col("largest")).alias("is_largest"))
     )
@@ -119,51 +126,99 @@ def graph_json(parsed: DataFrame) -> DataFrame:
     return described.withColumns(rendered).drop("atoms", "bonds")
 
 
-def distinct_structures(df: DataFrame, smiles: str = SMILES, *aggregates: Column) -> DataFrame:
-    """Each structure text that is not missing, with its rows' `molecule_count` and `aggregates`."""
-    by_text = df.where(F.col(smiles) != "").groupBy(smiles)
-    texts = by_text.agg(F.count("*").alias("molecule_count"), *aggregates)
+def written_documents(structures: DataFrame, smiles: str = SMILES) -> DataFrame:
+    """Add each structure's `status` and, if it can be read, its `graph_data` as written."""
+    status = F.when(F.isnotnull("atom_count"), "valid").otherwise(why_unreadable(F.col(smiles)))
+    rendered = graph_json(parse_structures(structures, smiles))
+    return rendered.select(*structures.columns, status.alias("status"), "graph_data")
+
+
+def graph_table(df: DataFrame, smiles: str = SMILES) -> DataFrame:
+    """One document per distinct readable structure, with its rows' `molecule_count`."""
+    texts = df.where(F.col(smiles) != "").groupBy(smiles).agg(F.count("*").alias("molecule_count"))
     # Partitioning by the text itself would be folded into the aggregate's own shuffle.
-    return spread_heavy(texts, F.xxhash64(smiles))
+    return graph_json(readable_structures(spread_heavy(texts, F.xxhash64(smiles)), smiles))
+
+
+def bundle_by_structure(
+    df: DataFrame, smiles: str = SMILES, spread_by: Sequence[str] = ("activity_id",)
+) -> DataFrame:
+    """One row per structure text, with the other columns of its rows in the array `rows`.
+
+    A document is about a hundred times the size of its text. Rendered for such bundles, it is made
+    once and after the last shuffle. The rows of a very common structure are divided among tasks by
+    their `spread_by` columns, and among bundles of bounded size. `df` is scanned twice.
+    """
+    salts = HotKeys(df, smiles).salts(smiles)
+    salt = F.lit(0) if salts is None else F.pmod(F.hash(*spread_by), salts)
+    row = F.struct(*[column(name) for name in df.columns if name != smiles])
+    keyed = df.select(smiles, F.xxhash64(smiles, salt).alias("share"), row.alias("row"))
+    return (
+        spread_heavy(keyed, "share")
+        .sortWithinPartitions("share")
+        .withColumn("piece", F.floor(F.monotonically_increasing_id() / _ROWS_PER_BUNDLE))
+        .groupBy("share", "piece", smiles)
+        .agg(F.collect_list("row").alias("rows"))
+        .drop("share", "piece")
+    )
 
 
-def graph_table(df: DataFrame, smiles: str = SMILES, *aggregates: Column) -> DataFrame:
-    """One document per distinct readable structure."""
-    return graph_json(readable_structures(distinct_structures(df, smiles, *aggregates), smiles))
+def unbundle(bundles: DataFrame, smiles: str = SMILES) -> DataFrame:
+    """The rows of the bundles that have a document, each with its structure and `graph_data`."""
+    valid = bundles.where(F.col("status") == "valid").select(smiles, "graph_data", "rows")
+    return valid.select(smiles, "graph_data", F.inline("rows"))
 
 
 def attach_graphs(
     df: DataFrame,
-    graphs: DataFrame | None = None,
+    graphs: GraphBuilder = written_documents,
     smiles: str = SMILES,
     spread_by: Sequence[str] = ("activity_id",),
 ) -> DataFrame:
-    """Add `graph_data` from a graph table, by default the rows' own, and drop the rows without.
-
-    A document is about a hundred times the size of its text, so documents are never broadcast.
-    The rows of a very common structure are divided among tasks by their `spread_by` columns.
-    `df` is scanned more than once and should be stored.
-    """
-    graphs = graph_table(df, smiles) if graphs is None else graphs
-    documents = graphs.select(smiles, "graph_data").hint("merge")
-    return salted_join(df, documents, smiles, spread_by=spread_by)
+    """Add `graph_data`, and drop the rows that get none. No document is shuffled or broadcast."""
+    return unbundle(graphs(bundle_by_structure(df, smiles, spread_by), smiles), smiles)
 
 
 def graph_content_profile(dataset: DataFrame) -> DataFrame:
     """Count the atoms and bonds of the stored documents by feature value, and the rows with any.
 
-    Equal documents are counted first, so that each is parsed once.
+    Each task reduces its documents to counts, and only those are shuffled.
     """
-    documents = dataset.groupBy("graph_data").agg(F.count("*").alias("rows"))
-    graphs = documents.select("rows", F.from_json("graph_data", GRAPH_DOCUMENT).alias("graph"))
+    graphs = dataset.select(F.from_json("graph_data", GRAPH_DOCUMENT).alias("graph"))
     features = [
         record(feature=F.lit(name), found=F.col(f"graph.{part}.{name}").cast("array<string>"))
         for name, part in _PROFILED_FEATURES.items()
     ]
     times = F.size("found") - F.size(F.array_remove("found", F.col("feature_value")))
     return (
-        graphs.select("rows", F.inline(F.array(*features)))
+        graphs.select(F.inline(F.array(*features)))
         .withColumn("feature_value", F.explode(F.array_distinct("found")))
         .groupBy("feature", "feature_value")
-        .agg(F.sum(F.col("rows") * times).alias("occurrences"), F.sum("rows").alias("row_count"))
+        .agg(F.sum(times).alias("occurrences"), F.count("*").alias("row_count"))
     )
+
+
+def documented_atoms(document: Column) -> Column:
+    """The number of atoms in one of our documents, read from its last `idx` without parsing."""
+    last_atom = F.substring_index(document, '{"idx":', -1)
+    return F.substring_index(last_atom, ",", 1).try_cast("int") + 1
+
+
+def graph_totals(dataset: DataFrame) -> DataFrame:
+    """Replace each document by its counts of atoms, aromatic atoms, hydrogens and double bonds."""
+    graph = F.col("graph")
+    counts = {
+        "atom_count": F.size(graph.atoms),
+        "aromatic_atoms": F.size(F.array_remove(graph.atoms.is_aromatic, False)),
+        "explicit_hs": F.aggregate(graph.atoms.num_explicit_hs, F.lit(0), lambda a, b: a + b),
+        "double_bonds": F.size(F.filter(graph.bonds.bond_type, lambda kind: kind == "DOUBLE")),
+    }
+    parsed = dataset.withColumn("graph", F.from_json("graph_data", GRAPH_DOCUMENT))
+    return parsed.withColumns(counts).drop("graph", "graph_data")
+
+
+def with_deposited_structures(tables: SourceTables, deposited: DataFrame) -> SourceTables:
+    """Use each molecule's structure as its depositor drew it, where `deposited` has `smiles`."""
+    drawn = tables.compound_structures.join(deposited, "molregno", "left")
+    structures = drawn.withColumn(SMILES, F.coalesce("smiles", SMILES)).drop("smiles")
+    return replace(tables, compound_structures=structures)

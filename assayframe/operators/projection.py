@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, NumericType, StringType
 
@@ -33,6 +33,16 @@ def empty_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.nullif(quoted(c), F.lit("")) for c in texts})
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in turn, each behind a generator of one row.
+
+    Spark would otherwise copy their expressions into every filter and loop that refers to them.
+    """
+    for name, value in columns.items():
+        df = df.withColumn(name, F.explode(F.array(value)))
+    return df
+
+
 def select_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Keep the numeric columns that are not excluded, in schema order."""
     return df.select(*[quoted(c) for c in columns_of_type(df, NumericType) if c not in exclude])

@@ -1,17 +1,20 @@
 """Reports on what cleaning keeps: by category, by imputation stage, by target and by organism."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayframe.defaults import IMPUTATION_BINS, LABEL, OTHER, TOP_ORGANISMS
+from assayframe.defaults import IMPUTATION_BINS, LABEL, OTHER, REPLICATE_KEYS, TOP_ORGANISMS
 from assayframe.functions.columns import record
-from assayframe.functions.quality import is_measure_type, passes, rules_before
+from assayframe.functions.quality import ACCEPTED, is_measure_type, outcome, passes, rules_before
 from assayframe.operators.cleaning import clean_measurements, with_labels
 from assayframe.operators.distributions import histogram
-from assayframe.operators.flatten import join_assays, join_dimensions
+from assayframe.operators.flatten import flatten, join_assays
 from assayframe.operators.ordering import rank_rows
 from assayframe.operators.profile import frequent_values, value_counts
 from assayframe.operators.projection import with_every
+from assayframe.operators.replicates import reconcile_replicates
 from assayframe.operators.statistics import SUMMARY, describe_groups
 from assayframe.sources.scratch import materialize
 from assayframe.sources.tables import SourceTables
@@ -28,19 +31,28 @@ _DECISIVE_COLUMNS = {
 IMPUTATION_STAGES = ("raw", "converted", "imputed")
 
 
-def category_counts(view: DataFrame, curated: DataFrame) -> DataFrame:
+def category_counts(view: DataFrame, order_by: Sequence[str] = ("activity_id",)) -> DataFrame:
     """Count and rank the values that each rule meets, and the curated rows' confidence scores.
 
-    Null is a category only among the validity comments, where it means "no objection".
+    Null is a category only among the validity comments, where it means "no objection". The view is
+    computed once, and of each row only what one of the two counts needs is stored.
     """
 
     def cell(name: str) -> Column:
         return record(column_name=F.lit(name), category=F.col(name).cast("string"))
 
-    met = [F.when(passes(*rules_before(rule)), cell(c)) for rule, c in _DECISIVE_COLUMNS.items()]
+    grouped = *REPLICATE_KEYS, LABEL, "confidence_score", *order_by
+    judged = with_labels(view).withColumn("outcome", outcome())
+    needed = dict.fromkeys(["outcome", *_DECISIVE_COLUMNS.values(), *grouped])
+    judged = materialize(judged.select(*needed), "judged")
+    clean = judged.where(F.col("outcome") == ACCEPTED).select(*grouped)
+    curated = reconcile_replicates(clean, order_by=order_by)
+    met = [
+        F.when(~F.col("outcome").isin(*rules_before(rule)), cell(name))
+        for rule, name in _DECISIVE_COLUMNS.items()
+    ]
     cells = (
-        with_labels(view)
-        .select(F.inline(F.array(*met)))
+        judged.select(F.inline(F.array(*met)))
         .union(curated.select(F.inline(F.array(cell("confidence_score")))))
         .where(F.isnotnull("category") | (F.col("column_name") == _DECISIVE_COLUMNS["validity"]))
     )
@@ -98,7 +110,7 @@ def imputation_histograms(view: DataFrame, bins: int = IMPUTATION_BINS) -> DataF
 
 def target_yield(tables: SourceTables) -> DataFrame:
     """Per target: its measurements, and the number, molecules and labels of the clean ones."""
-    clean = clean_measurements(join_dimensions(tables)).select("tid", "molregno", LABEL)
+    clean = clean_measurements(flatten(tables, components=None)).select("tid", "molregno", LABEL)
     clean = materialize(clean, "clean")
     measured = join_assays(tables.activities, tables.assays).groupBy("tid").count()
     molecules = clean.groupBy("tid").agg(F.count_distinct("molregno").alias("molecule_count"))

@@ -1,83 +1,35 @@
-"""Inspection of stored datasets, whichever release wrote them."""
+"""Reports that describe several named datasets side by side."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from assayframe.defaults import DESCRIPTORS, LABEL_BINS, LABEL_NAMES, SMILES, STRUCTURE_NAMES
-from assayframe.functions.bonds import bond_arrays
-from assayframe.functions.columns import column, quoted
+from assayframe.defaults import DESCRIPTORS, LABEL_BINS, LABEL_NAMES, SMILES
+from assayframe.functions.columns import column
 from assayframe.functions.numeric import finite
-from assayframe.functions.smiles import atom_tokens
 from assayframe.operators.distributions import density_curve, histogram
 from assayframe.operators.encoding import indicator_names, indicator_shares
-from assayframe.operators.profile import null_counts
-from assayframe.operators.projection import (
-    columns_of_type,
-    find_column,
-    melt,
-    nan_to_null,
-    select_numeric,
-)
+from assayframe.operators.graphs import documented_atoms
+from assayframe.operators.projection import find_column, melt, nan_to_null, select_numeric
 from assayframe.operators.statistics import SUMMARY, describe_groups
-from assayframe.plans.reports import write_reports
-from assayframe.session import run_concurrently
-from assayframe.sources import storage
-from assayframe.sources.parquet import parquet_scan
 from assayframe.sources.scratch import literal_table
 
-logger = logging.getLogger(__name__)
-
 Datasets = Mapping[str, DataFrame]
 
-_AUDIT_SCHEMA = """
-    dataset_name string, status string, row_count bigint, column_count int, smiles_column string,
-    label_column string, null_cells bigint, invalid_structures bigint,
-    min_label double, mean_label double, max_label double
-"""
-
-
-def audit_datasets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per path: the dataset's shape, null cells, unreadable structures and label range.
-
-    A path that is `missing` or `unreadable` is reported as such. Each dataset is scanned by a job
-    of its own, so that a damaged file, which only a full scan reveals, spoils no other row.
-    """
-    return literal_table(spark, _audit_all(spark, paths).values(), _AUDIT_SCHEMA)
-
-
-def inspect_datasets(
-    spark: SparkSession, paths: Sequence[str], folder: str
-) -> dict[str, DataFrame]:
-    """Store the audit as `summary`, and beside it the detailed reports on the readable datasets."""
-    audits = _audit_all(spark, paths)
-    reports = {"summary": lambda: literal_table(spark, audits.values(), _AUDIT_SCHEMA)}
-    datasets = {
-        name: parquet_scan(spark, path)
-        for path, (name, status, *_) in audits.items()
-        if status == "ok"
-    }
-    if datasets:
-        details = column_statistics, column_nulls, label_histograms, label_densities, organisms_held
-        reports.update({report.__name__: partial(report, datasets) for report in details})
-    return write_reports(spark, reports, folder)
-
 
 def summarize_datasets(spark: SparkSession, datasets: Datasets) -> DataFrame:
     """One row per named dataset: its shape, structures, atoms and label range."""
-    labelled = stack(datasets, lambda rows: rows.select(SMILES, "target"))
-    structures = _per_structure(labelled, ["dataset_name", SMILES], "target")
+    atoms = documented_atoms(F.col("graph_data")).alias("atoms")
+    labelled = stack(datasets, lambda rows: rows.select(SMILES, "target", atoms))
+    keys = ["dataset_name", SMILES]
+    structures = per_structure(labelled, keys, "target", F.sum("atoms").alias("atoms"))
     totals = structures.groupBy(F.col("dataset_name").alias("variant")).agg(
         F.sum("rows").alias("row_count"),
         F.count("*").alias("structure_count"),
-        F.sum(F.col("rows") * F.size(atom_tokens(F.col(SMILES)))).alias("atom_count"),
-        *_label_range("target"),
+        F.sum("atoms").alias("atom_count"),
+        *label_range("target"),
     )
     layouts = literal_table(
         spark,
@@ -105,11 +57,6 @@ def column_statistics(datasets: Datasets) -> DataFrame:
     return describe_groups(named, "name", "value").select("name.*", "value_count", *SUMMARY)
 
 
-def column_nulls(datasets: Datasets) -> DataFrame:
-    """The columns of each dataset that have nulls, and how many."""
-    return stack(datasets, partial(null_counts, only_nonzero=True))
-
-
 def label_histograms(datasets: Datasets) -> DataFrame:
     """A histogram of each dataset's labels."""
     return histogram(stack(datasets, _labels), "label", LABEL_BINS, by="dataset_name")
@@ -137,55 +84,16 @@ def stack(datasets: Datasets, report: Callable[[DataFrame], DataFrame]) -> DataF
 
 
 def _labels(dataset: DataFrame) -> DataFrame:
-    return dataset.select(_label_of(dataset))
+    return dataset.select(label_of(dataset))
 
 
-def _label_of(dataset: DataFrame) -> Column:
+def label_of(dataset: DataFrame) -> Column:
+    """A dataset's finite labels, whatever it calls them; null if it has none."""
     name = find_column(dataset, LABEL_NAMES)
     return finite((column(name) if name else F.lit(None)).try_cast("double")).alias("label")
 
 
-def _audit_all(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple]:
-    return run_concurrently(spark, {path: partial(_audit, spark, path) for path in paths})
-
-
-def _audit(spark: SparkSession, path: str) -> tuple:
-    name = path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
-    try:
-        if not storage.exists(spark, path):
-            return name, "missing"
-        return name, "ok", *_measure(parquet_scan(spark, path))
-    except (PySparkException, Py4JJavaError) as error:
-        cause = str(getattr(error, "java_exception", error))
-        logger.warning("cannot read %s: %s", path, cause.partition("\n")[0])
-        return name, "unreadable"
-
-
-def _measure(dataset: DataFrame) -> tuple:
-    smiles, label = find_column(dataset, STRUCTURE_NAMES), find_column(dataset, LABEL_NAMES)
-    gaps = [f"int(isnull({quoted(name)}))" for name in dataset.columns]
-    gaps += [f"int(isnan({quoted(c)}))" for c in columns_of_type(dataset, DoubleType, FloatType)]
-    narrow = dataset.select(
-        F.expr(f"array_size(array_remove(array({', '.join(gaps)}), 0))").alias("gaps"),
-        (column(smiles) if smiles else F.lit(None)).cast("string").alias("smiles"),
-        _label_of(dataset),
-    )
-    rows, is_invalid = F.col("rows"), bond_arrays(F.col("smiles")).isNull()
-    row_count, *figures = (
-        _per_structure(narrow, ["smiles"], "label", F.sum("gaps").alias("gaps"))
-        .withColumn("invalid_rows", F.when(is_invalid, rows))
-        .agg(
-            F.zeroifnull(F.sum(rows)),
-            F.zeroifnull(F.sum("gaps")),
-            F.zeroifnull(F.sum("invalid_rows")) if smiles else F.lit(None),
-            *_label_range("label"),
-        )
-        .first()
-    )
-    return row_count, len(dataset.columns), smiles, label, *figures
-
-
-def _per_structure(df: DataFrame, keys: Sequence[str], label: str, *more: Column) -> DataFrame:
+def per_structure(df: DataFrame, keys: Sequence[str], label: str, *more: Column) -> DataFrame:
     """Pool the rows of each structure, so that its text is examined only once."""
     return df.groupBy(*keys).agg(
         F.count("*").alias("rows"),
@@ -197,7 +105,8 @@ def _per_structure(df: DataFrame, keys: Sequence[str], label: str, *more: Column
     )
 
 
-def _label_range(name: str) -> list[Column]:
+def label_range(name: str) -> list[Column]:
+    """Aggregates over the rows of `per_structure`: the least, mean and greatest label."""
     return [
         F.min("low").alias(f"min_{name}"),
         F.try_divide(F.sum("total"), F.sum("labels")).alias(f"mean_{name}"),

@@ -1,29 +1,35 @@
 """The dataset job: from the source tables to one Parquet dataset that is ready for training."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.defaults import LABEL, PRUNING_CANDIDATES, REPLICATE_KEYS, SMILES
+from assayframe.defaults import (
+    CATEGORIES,
+    DESCRIPTORS,
+    LABEL,
+    PRUNING_CANDIDATES,
+    REPLICATE_KEYS,
+    SMILES,
+)
+from assayframe.operators.encoding import MAX_INDICATORS
 from assayframe.operators.features import FeatureModel, feature_columns, fit_features
 from assayframe.operators.flatten import exact_concentrations, flatten
-from assayframe.operators.graphs import attach_graphs, graph_table
+from assayframe.operators.graphs import GraphBuilder, attach_graphs, written_documents
 from assayframe.operators.ordering import cap_rows
 from assayframe.operators.replicates import top_conflicts
 from assayframe.operators.scopes import SCOPES, Scope
 from assayframe.plans.curation import Curation, curate
 from assayframe.session import run_concurrently
+from assayframe.sources.jdbc import Database, read_database_tables
 from assayframe.sources.parquet import parquet_sink
 from assayframe.sources.tables import SourceTables
 
 logger = logging.getLogger(__name__)
 
-GraphBuilder = Callable[[DataFrame], DataFrame]
-
 FEATURE_MODES = ("WITH_METADATA", "GRAPH_ONLY")
 GRAPH_ONLY_COLUMNS = (SMILES, "target", "graph_data")
 
@@ -56,6 +62,12 @@ class Variant:
         """The columns that reconciliation must keep for this dataset."""
         return (SMILES, "registry_id", *PRUNING_CANDIDATES) if self.has_metadata else (SMILES,)
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns of the curated table from which the dataset's own are made."""
+        metadata = ("registry_id", *DESCRIPTORS, *CATEGORIES) if self.has_metadata else ()
+        return SMILES, LABEL, *metadata
+
 
 VARIANTS = tuple(Variant(scope, mode) for scope in SCOPES for mode in FEATURE_MODES)
 
@@ -89,27 +101,25 @@ def build_dataset(
     target: str = "ALL",
     organism_scope: str = "HUMAN",
     feature_mode: str = "WITH_METADATA",
-    row_cap: int | None = None,
-    graphs: GraphBuilder = graph_table,
+    graphs: GraphBuilder = written_documents,
+    max_indicators: int = MAX_INDICATORS,
 ) -> BuiltDataset:
     """Curate one scope and write it to `output_path`, replacing what is there.
 
     Features are fitted on all curated rows, and only then are the rows dropped for which `graphs`
-    gives no document. `row_cap` is an optional budget on the rows that are extracted.
+    gives no document. More than `max_indicators` indicator columns are refused, never left out.
     """
     if not output_path:
         raise ValueError("an output path is required")
     variant = Variant(Scope(target, organism_scope), feature_mode)
 
     view = flatten(tables, [variant.scope])
-    curation = curate(view if row_cap is None else capped_extract(view, row_cap), variant.carried)
-    results = run_concurrently(
-        view.sparkSession,
-        {
-            "written": lambda: _write(curation.consensus, variant, graphs, output_path),
-            "report": lambda: _curation_report(curation, variant.scope),
-        },
-    )
+    curation = curate(view, variant.carried)
+    steps = {
+        "written": lambda: _write(curation.consensus, variant, graphs, max_indicators, output_path),
+        "report": lambda: _curation_report(curation, variant.scope),
+    }
+    results = run_concurrently(view.sparkSession, steps)
     (stored, model), report = results["written"], results["report"]
     report["rows_left"]["graph"] = stored.count()
     if model is not None:
@@ -120,13 +130,33 @@ def build_dataset(
     return BuiltDataset(stored, report)
 
 
+def build_dataset_from_database(
+    spark: SparkSession,
+    database: Database,
+    output_path: str,
+    target: str = "ALL",
+    organism_scope: str = "HUMAN",
+    **choices: Any,
+) -> BuiltDataset:
+    """Run `build_dataset` on a database, fetching only what the scope can use."""
+    tables = read_database_tables(spark, database, Scope(target, organism_scope))
+    fetched = run_concurrently(spark, {name: rows.count for name, rows in vars(tables).items()})
+    logger.info("rows fetched %s", fetched)
+    built = build_dataset(tables, output_path, target, organism_scope, **choices)
+    return BuiltDataset(built.rows, {"rows_fetched": fetched, **built.report})
+
+
 def _write(
-    curated: DataFrame, variant: Variant, graphs: GraphBuilder, path: str
+    curated: DataFrame, variant: Variant, graphs: GraphBuilder, max_indicators: int, path: str
 ) -> tuple[DataFrame, FeatureModel | None]:
-    steps = {
-        "rows": lambda: attach_graphs(curated, graphs(curated), spread_by=REPLICATE_KEYS),
-        "model": lambda: fit_features(curated) if variant.has_metadata else None,
-    }
+    def fit() -> FeatureModel | None:
+        if not variant.has_metadata:
+            return None
+        return fit_features(curated, max_indicators=max_indicators)
+
+    group = F.hash(*REPLICATE_KEYS).alias("group")
+    rows = curated.select(group, *variant.inputs)
+    steps = {"rows": lambda: attach_graphs(rows, graphs, spread_by=["group"]), "model": fit}
     prepared = run_concurrently(curated.sparkSession, steps)
     return parquet_sink(select_features(**prepared), path), prepared["model"]
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayframe.defaults import (
@@ -26,7 +26,9 @@ from assayframe.operators.statistics import describe_numeric, describe_text, lab
 from assayframe.plans.curation import Curation, curate
 from assayframe.plans.reports import Reports, write_reports
 from assayframe.session import run_concurrently
+from assayframe.sources.dump import load_dump_files
 from assayframe.sources.parquet import parquet_sink
+from assayframe.sources.schemas import DUMP_COLUMNS
 from assayframe.sources.scratch import literal_table
 
 # An export may repeat a measurement id, so a record's position settles which comes first.
@@ -69,7 +71,7 @@ class Exploration:
         return {
             "feature_importance": lambda: fit_potency_model(model_inputs(curated)).ranking(spark),
             "stage_counts": self.stage_counts,
-            "category_counts": lambda: yields.category_counts(rows, curated),
+            "category_counts": lambda: yields.category_counts(self.measurements, DUMP_ORDER),
             "frequent_measure_types": lambda: yields.frequent_measure_types(rows),
             "describe_numeric": lambda: describe_numeric(trusted),
             "describe_text": lambda: describe_text(trusted),
@@ -129,6 +131,13 @@ def profile_dataset(measurements: DataFrame, folder: str) -> DataFrame:
     return parquet_sink(headline, f"{folder}/headline")
 
 
+def profile_files(spark: SparkSession, path: str, folder: str, crlf: bool = False) -> DataFrame:
+    """Load CSV files strictly into `measurements` and `quarantine`, and profile the former."""
+    loaded = load_dump_files(spark, path, folder, crlf).measurements
+    position = F.struct("file", "first_line").alias("record_id")
+    return profile_dataset(loaded.select(position, *DUMP_COLUMNS), folder)
+
+
 def _unreported_figures(exploration: Exploration) -> dict[str, float | None]:
     curated = exploration.curation.consensus
     is_ic50 = passes(*rules_before("type")) & (F.col("standard_type") == "IC50")

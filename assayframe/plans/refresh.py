@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from assayframe.defaults import CURATED_COLUMNS, LABEL, REPLICATE_KEYS
 from assayframe.operators.cleaning import clean_measurements
-from assayframe.operators.flatten import activity_view
+from assayframe.operators.flatten import Dimensions
 from assayframe.operators.partitioning import lookup_join
 from assayframe.operators.replicates import fill_keys, reconcile_replicates
 from assayframe.operators.revisions import consensus_changes, newer_revisions
 from assayframe.sources.keyed_table import DELETED, KeyedTable
 from assayframe.sources.schemas import ACTIVITY_COLUMNS
-from assayframe.sources.scratch import materialize
+from assayframe.sources.scratch import materialize, temporary_scratch
 from assayframe.sources.tables import SourceTables
 
 
@@ -61,6 +61,7 @@ class ConsensusStore:
     ) -> None:
         spark = tables.activities.sparkSession
         self.sources = tables
+        self.dimensions = Dimensions.of(tables).stored()
         self.columns = columns
         self.activities = ActivityStore(spark, f"{folder}/activities")
         self.table = KeyedTable(spark, f"{folder}/consensus", REPLICATE_KEYS)
@@ -80,14 +81,15 @@ class ConsensusStore:
         done, due = self.table.version(), self.activities.table.version()
         if done == due:
             return
-        current = replace(self.sources, activities=self.activities.read(due))
+        current = self.activities.read(due)
         if done is None:
-            self.table.commit(self._reconcile(current), due)
+            self.table.commit(self._reconcile(self.dimensions.join(current)), due)
             return
-        touched = self._touched_groups(done, due)
-        rebuilt = self._reconcile(_narrow_to(current, touched))
-        changes = touched.join(rebuilt, list(REPLICATE_KEYS), "left")
-        self.table.commit(changes.withColumn(DELETED, F.isnull(LABEL)), due)
+        with temporary_scratch(current.sparkSession):
+            touched = self._touched_groups(done, due)
+            rebuilt = self._reconcile(self._possible_members(touched, current))
+            changes = touched.join(rebuilt, list(REPLICATE_KEYS), "left")
+            self.table.commit(changes.withColumn(DELETED, F.isnull(LABEL)), due)
 
     def changes_since(self, version: int) -> DataFrame:
         """The labels that have appeared, vanished or moved since a version of the consensus."""
@@ -98,24 +100,31 @@ class ConsensusStore:
         replaced = old.join(changes, list(REPLICATE_KEYS), "left_semi")
         return consensus_changes(replaced, changes.where(~F.col(DELETED)))
 
-    def _reconcile(self, tables: SourceTables) -> DataFrame:
-        return reconcile_replicates(clean_measurements(activity_view(tables))).select(*self.columns)
+    def _reconcile(self, flat: DataFrame) -> DataFrame:
+        return reconcile_replicates(clean_measurements(flat)).select(*self.columns)
 
     def _touched_groups(self, done: int, due: int) -> DataFrame:
         revised = self.activities.table.changes(done, due)
         before = self.activities.read(done).join(revised, "activity_id", "left_semi")
         after = revised.where(~F.col("withdrawn")).select(*before.columns)
         rows = materialize(before.union(after), "revised")
-        clean = clean_measurements(activity_view(replace(self.sources, activities=rows)))
+        clean = clean_measurements(self._flatten_few(rows))
         groups = fill_keys(clean, REPLICATE_KEYS).select(*REPLICATE_KEYS).distinct()
         return materialize(groups, "touched-groups")
 
+    def _flatten_few(self, rows: DataFrame) -> DataFrame:
+        """Cut the catalogue down to the rows' molecules first, so that it is not shuffled."""
+        wanted = _among(self.dimensions.molecules, rows, "molregno", "molregno")
+        return replace(self.dimensions, molecules=wanted).join(rows)
 
-def _narrow_to(tables: SourceTables, groups: DataFrame) -> SourceTables:
-    """Keep the molecules that can belong to the groups, so only their measurements are joined."""
-    key = "standard_inchi_key"
-    structures = fill_keys(tables.compound_structures, [key])
-    wanted = lookup_join(structures, groups.select(key).distinct(), key, "left_semi", ["molregno"])
-    wanted = materialize(wanted, "touched-structures")
-    members = lookup_join(tables.activities, wanted.select("molregno"), "molregno", "left_semi")
-    return replace(tables, activities=members, compound_structures=wanted)
+    def _possible_members(self, groups: DataFrame, activities: DataFrame) -> DataFrame:
+        """Flatten only the measurements of the molecules that can belong to the groups."""
+        key = "standard_inchi_key"
+        wanted = _among(fill_keys(self.dimensions.molecules, [key]), groups, key, "molregno")
+        wanted = materialize(wanted, "touched-molecules")
+        members = _among(activities, wanted, "molregno", "activity_id")
+        return replace(self.dimensions, molecules=wanted).join(members)
+
+
+def _among(rows: DataFrame, others: DataFrame, key: str, row_id: str) -> DataFrame:
+    return lookup_join(rows, others.select(key).distinct(), key, "left_semi", [row_id])

@@ -5,24 +5,27 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayframe.defaults import CATEGORIES, LABEL, REPLICATE_KEYS, SMILES
 from assayframe.operators.cleaning import clean_measurements
+from assayframe.operators.encoding import MAX_INDICATORS
 from assayframe.operators.features import fit_features
 from assayframe.operators.flatten import flatten
-from assayframe.operators.graphs import attach_graphs, graph_table
-from assayframe.operators.replicates import reconcile_replicates
-from assayframe.plans.dataset import (
-    FEATURE_MODES,
-    GRAPH_ONLY_COLUMNS,
-    VARIANTS,
-    Variant,
-    select_features,
+from assayframe.operators.graphs import (
+    GraphBuilder,
+    bundle_by_structure,
+    graph_totals,
+    unbundle,
+    written_documents,
 )
+from assayframe.operators.projection import with_every
+from assayframe.operators.replicates import reconcile_replicates
+from assayframe.plans.audit import stack
+from assayframe.plans.dataset import VARIANTS, Variant, select_features
 from assayframe.session import run_concurrently
 from assayframe.sources import storage
 from assayframe.sources.parquet import parquet_scan, parquet_sink
@@ -38,11 +41,15 @@ Sink = Callable[[DataFrame, str], DataFrame]
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of a variant: `built` or `kept` with its stored rows, or `failed`."""
+    """What became of a variant: `built` or `kept` with its stored rows, or `failed`.
+
+    If it was built, `rejects` are the curated rows that got no graph, with the `status` to blame.
+    """
 
     variant: Variant
     action: str
     rows: DataFrame | None = None
+    rejects: DataFrame | None = None
     error: Exception | None = None
 
 
@@ -66,6 +73,8 @@ def build_variants(
     variants: Sequence[Variant] = VARIANTS,
     resume: bool = False,
     sink: Sink = parquet_sink,
+    graphs: GraphBuilder = written_documents,
+    max_indicators: int = MAX_INDICATORS,
 ) -> list[Outcome]:
     """Write the variants into the run's folder, replacing them unless `resume` finds them complete.
 
@@ -78,28 +87,27 @@ def build_variants(
     pending = [v for v in variants if not (resume and storage.is_committed(spark, paths[v]))]
     if pending:
         Manifest(spark, f"{root}/{run_folder(run_time)}").withdraw([v.name for v in pending])
-        assemble = _try_twice("curation", partial(_prepare, tables, pending))
-
-    def finish(variant: Variant, fuller: DataFrame | None) -> Outcome:
-        def write() -> DataFrame:
-            rows = assemble(variant) if fuller is None else fuller.select(*GRAPH_ONLY_COLUMNS)
-            return sink(rows, paths[variant])
-
+        curated, bundles = _try_twice("curation", partial(_prepare, tables, pending, graphs))
+
+    def build(variant: Variant) -> Outcome:
+        in_scope, model = F.col("scope") == variant.scope.name, None
+        if variant.has_metadata:
+            model = fit_features(curated.where(in_scope), max_indicators=max_indicators)
+        own = bundles.where(F.array_contains("rows.scope", variant.scope.name))
+        stored = sink(select_features(unbundle(own).where(in_scope), model), paths[variant])
+        rejects = own.where(F.col("status") != "valid").select(SMILES, "status", F.inline("rows"))
+        return Outcome(variant, "built", stored, rejects.where(in_scope))
+
+    def finish(variant: Variant) -> Outcome:
         try:
             if variant in pending:
-                return Outcome(variant, "built", _try_twice(variant.name, write))
+                return _try_twice(variant.name, partial(build, variant))
             return Outcome(variant, "kept", parquet_scan(spark, paths[variant]))
         except Exception as error:
             logger.exception("giving up on %s", variant.name)
             return Outcome(variant, "failed", error=error)
 
-    # A graph-only dataset is cut from the stored one with metadata, if its scope has that.
-    done: dict[Variant, Outcome] = {}
-    for mode in FEATURE_MODES:
-        fuller = {variant.scope: outcome.rows for variant, outcome in done.items()}
-        wave = [variant for variant in variants if variant.feature_mode == mode]
-        done |= run_concurrently(spark, {v: partial(finish, v, fuller.get(v.scope)) for v in wave})
-
+    done = run_concurrently(spark, {variant: partial(finish, variant) for variant in variants})
     outcomes = [done[variant] for variant in variants]
     if errors := [outcome.error for outcome in outcomes if outcome.error]:
         raise RunFailed(outcomes) from errors[0]
@@ -111,37 +119,52 @@ def publish_run(
     root: str,
     run_time: datetime,
     variants: Sequence[Variant] = VARIANTS,
-    resume: bool = False,
-    sink: Sink = parquet_sink,
+    **choices: Any,
 ) -> DataFrame:
-    """Build the variants, announce the complete ones in the run's manifest and return that."""
+    """Run `build_variants`, announce the complete ones in the run's manifest and return that."""
     spark = tables.activities.sparkSession
     try:
-        outcomes = build_variants(tables, root, run_time, variants, resume, sink)
+        outcomes = build_variants(tables, root, run_time, variants, **choices)
     except RunFailed as failure:
         _announce(spark, root, run_time, failure.outcomes)
         raise
     return _announce(spark, root, run_time, outcomes)
 
 
-def _prepare(tables: SourceTables, variants: Sequence[Variant]) -> Callable[[Variant], DataFrame]:
-    """Do the work that the variants share, and return a function that lays out any one of them."""
+def graph_account(built: Sequence[Outcome]) -> DataFrame:
+    """Per variant: its rows, the rows that got no graph by cause, and what its graphs hold."""
+    written = stack({o.variant.name: o.rows for o in built}, lambda df: df["target", "graph_data"])
+    removed = stack({o.variant.name: o.rejects for o in built}, lambda df: df.select("status"))
+    totals, status = graph_totals(written), F.col("status")
+    account = (
+        totals.unionByName(removed, allowMissingColumns=True)
+        .groupBy(F.col("dataset_name").alias("variant"))
+        .agg(
+            F.count("target").alias("row_count"),
+            F.avg("target").alias("mean_target"),
+            F.count_if(status.isin("missing", "invalid")).alias("unreadable_rows"),
+            F.count_if(status == "bad_valence").alias("bad_valence_rows"),
+            F.count_if(status == "not_aromatic").alias("not_aromatic_rows"),
+            *[F.sum(name).alias(name) for name in totals.columns if name not in written.columns],
+        )
+    )
+    counts = [name for name, data_type in account.dtypes if data_type == "bigint"]
+    return with_every(account, "variant", [o.variant.name for o in built], zeros=counts)
+
+
+def _prepare(
+    tables: SourceTables, variants: Sequence[Variant], graphs: GraphBuilder
+) -> tuple[DataFrame, DataFrame]:
+    """Store what the variants share: all scopes' curated rows, and the same bundled with graphs."""
     scopes = list(dict.fromkeys(variant.scope for variant in variants))
-    carried = max((variant.carried for variant in variants), key=len)
+    fullest = max(variants, key=lambda variant: variant.has_metadata)
     clean = clean_measurements(flatten(tables, scopes))
     consensus = reconcile_replicates(clean, [*REPLICATE_KEYS, "scope"])
-    needed = consensus.select("scope", "activity_id", LABEL, *CATEGORIES, *carried)
+    needed = consensus.select("scope", "activity_id", LABEL, *CATEGORIES, *fullest.carried)
     curated = materialize(needed, "curated", partition_by=["scope"])
-    documents = graph_table(curated, SMILES, F.collect_set("scope").alias("scopes"))
-    graphs = materialize(documents.select(SMILES, "scopes", "graph_data"), "graphs")
-
-    def assemble(variant: Variant) -> DataFrame:
-        rows = curated.where(F.col("scope") == variant.scope.name)
-        own_graphs = graphs.where(F.array_contains("scopes", variant.scope.name))
-        model = fit_features(rows) if variant.has_metadata else None
-        return select_features(attach_graphs(rows, own_graphs), model)
-
-    return assemble
+    bundles = bundle_by_structure(curated.select("scope", "activity_id", *fullest.inputs))
+    documents = graphs(bundles, SMILES).select(SMILES, "status", "graph_data", "rows")
+    return curated, materialize(documents, "graphs")
 
 
 def _try_twice(subject: str, action: Callable[[], T]) -> T:

@@ -19,7 +19,7 @@ from assayframe.defaults import (
 )
 from assayframe.functions.numeric import snap_to_zero
 from assayframe.operators import graphs
-from assayframe.operators.chemistry import checked_graph_table
+from assayframe.operators.chemistry import checked_documents
 from assayframe.operators.distributions import histogram
 from assayframe.operators.encoding import hot_indicators
 from assayframe.operators.features import feature_columns, fit_encoding, fit_features
@@ -29,7 +29,7 @@ from assayframe.plans import audit, exploration, runs
 from assayframe.plans.dataset import build_dataset
 from assayframe.queries import inputs
 from assayframe.sources.scratch import materialize, scratch_path
-from assayframe.sources.tables import read_source_tables
+from assayframe.sources.tables import read_source_tables, read_table
 
 DEFAULT_RUN_TIME = datetime(2025, 4, 1, 6, 30, tzinfo=timezone.utc)
 
@@ -38,14 +38,12 @@ def build_dataset_with_metadata(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the dataset of human targets with graphs, descriptors and indicators."""
-    rows = _build(spark, data_dir, output)
-    return rows.select(SMILES, "target", "graph_data", "registry_id", *_fixed_features(rows))
+    return in_fixed_schema(_build(spark, data_dir, output))
 
 
 def build_egfr_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the dataset of human EGFR with graphs, descriptors and indicators."""
-    rows = _build(spark, data_dir, output, target="EGFR")
-    return rows.select(SMILES, "target", "graph_data", "registry_id", *_fixed_features(rows))
+    return in_fixed_schema(_build(spark, data_dir, output, target="EGFR"))
 
 
 def build_dataset_graph_only(
@@ -59,7 +57,7 @@ def build_checked_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the graph-only dataset of all targets from graphs that pass the chemical checks."""
-    choices = {"organism_scope": "ALL", "feature_mode": "GRAPH_ONLY", "graphs": checked_graph_table}
+    choices = {"organism_scope": "ALL", "feature_mode": "GRAPH_ONLY", "graphs": checked_documents}
     return _build(spark, data_dir, output, **choices)
 
 
@@ -80,6 +78,19 @@ def build_all_variants(
     return audit.summarize_datasets(spark, {o.variant.name: o.rows for o in outcomes})
 
 
+def build_checked_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Write all variants from checked graphs of the deposited structures, and count the losses."""
+    deposited = read_table(spark, data_dir, "deposited_structures")
+    tables = graphs.with_deposited_structures(read_source_tables(spark, data_dir), deposited)
+    root = output or scratch_path(spark, "datasets")
+    return runs.graph_account(runs.build_variants(tables, root, run_time, graphs=checked_documents))
+
+
 def publish_run(
     spark: SparkSession,
     data_dir: str,
@@ -134,6 +145,11 @@ def exploration_report(spark: SparkSession, data_dir: str, output: str | None =
     return exploration.profile_dataset(measurements, output or scratch_path(spark, "exploration"))
 
 
+def in_fixed_schema(rows: DataFrame) -> DataFrame:
+    """A dataset with metadata in columns that are the same whatever was pruned and encoded."""
+    return rows.select(SMILES, "target", "graph_data", "registry_id", *_fixed_features(rows))
+
+
 def _build(spark: SparkSession, data_dir: str, output: str | None, **choices: Any) -> DataFrame:
     path = output or scratch_path(spark, "dataset")
     return build_dataset(read_source_tables(spark, data_dir), path, **choices).rows

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from assayframe.defaults import LABEL, READABLE, SMILES
 from assayframe.functions.smiles import why_unreadable
-from assayframe.operators import chemistry, graphs
+from assayframe.operators import chemistry, graphs, valences
+from assayframe.operators.partitioning import spread_heavy
 from assayframe.queries import inputs
 from assayframe.queries.inputs import ROW_ID
 from assayframe.sources.tables import read_table
@@ -44,7 +45,24 @@ def graph_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chemically_checked_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each molecule's graph with valences checked, aromatic rings found and hydrogens folded."""
-    return chemistry.checked_graphs(inputs.structures(spark, data_dir))
+    structures = inputs.structures(spark, data_dir).select("molregno", SMILES)
+    return chemistry.checked_documents(structures)
+
+
+def atom_valences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each atom's valence and unwritten hydrogens, to show what makes a structure impossible."""
+    return valences.atom_valences(inputs.all_drawings(spark, data_dir), ["origin", "molregno"])
+
+
+def ring_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each possible molecule's ring systems, with their largest ring and their aromatic bonds."""
+    return chemistry.ring_systems(inputs.all_drawings(spark, data_dir), ["origin", "molregno"])
+
+
+def deposition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each structure, as its depositor drew it, passes the chemical checks."""
+    drawn = spread_heavy(read_table(spark, data_dir, "deposited_structures"), "molregno")
+    return chemistry.checked_documents(drawn, "smiles").drop("graph_data")
 
 
 def graph_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

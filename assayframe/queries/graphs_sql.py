@@ -133,3 +133,35 @@ WITH {CURATION}, {GRAPHS}
 SELECT activity_id, organism, target_name, registry_id, canonical_smiles, label,
     if(canonical_smiles <> '', 'invalid', 'missing') AS status
 FROM curated ANTI JOIN readable ON smiles = canonical_smiles"""
+
+_DRAWINGS = """
+    SELECT 'compound_structures' AS origin, molregno, canonical_smiles AS smiles
+    FROM compound_structures
+    UNION ALL SELECT 'deposited_structures', molregno, smiles FROM deposited_structures"""
+
+ATOM_VALENCES = f"""
+WITH {graphs_of(_DRAWINGS)},
+allowed AS (
+    SELECT list_position({ELEMENTS}, unnest(symbols)) AS element, valences
+    FROM (VALUES (['H', 'F', 'Cl', 'Br'], [1]), (['O'], [2]), (['B', 'N', 'Al'], [3]),
+                 (['C', 'Si', 'Ge'], [4]), (['P', 'As', 'Sb'], [3, 5]),
+                 (['S', 'Se', 'Te'], [2, 4, 6]), (['I'], [1, 3, 5])) listed(symbols, valences)),
+bonded AS (
+    SELECT smiles, idx, bool_or(bond_type = 'AROMATIC') AS has_aromatic_bond,
+        sum(CASE bond_type WHEN 'DOUBLE' THEN 2 WHEN 'TRIPLE' THEN 3 ELSE 1 END) AS orders
+    FROM (SELECT smiles, unnest([source, target]) AS idx, bond_type FROM bonds) GROUP BY ALL),
+judged AS (
+    SELECT smiles, idx, token, (num_explicit_hs + coalesce(orders, 0))::INT AS valence,
+        if(own.element IS NULL, [valence], coalesce(ion.valences, [0])) AS choices,
+        is_aromatic OR coalesce(has_aromatic_bond, false) AS written_aromatic
+    FROM atoms
+    JOIN (SELECT smiles, idx, token FROM placed WHERE kind = 'atom') USING (smiles, idx)
+    LEFT JOIN bonded USING (smiles, idx)
+    LEFT JOIN allowed own ON own.element = atomic_num
+    LEFT JOIN allowed ion ON ion.element = atomic_num - formal_charge)
+SELECT origin, molregno, idx, valence, spare,
+    coalesce(spare, 0) > 0 AND written_aromatic AS needs_double,
+    if(token LIKE '[%', 0, coalesce(spare, 0) - needs_double::INT) AS implied_hs
+FROM ({_DRAWINGS})
+JOIN (SELECT *, list_min([v FOR v IN choices IF v >= valence]) - valence AS spare FROM judged)
+USING (smiles)"""

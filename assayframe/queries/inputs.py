@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assayframe.defaults import READABLE, REPLICATE_KEYS
+from assayframe.defaults import READABLE, REPLICATE_KEYS, SMILES
 from assayframe.operators.cleaning import clean_measurements, filter_validity
 from assayframe.operators.flatten import activity_view, flatten
 from assayframe.operators.graphs import with_readability
@@ -59,6 +60,15 @@ def structures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "compound_structures"), "molregno")
 
 
+def all_drawings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's structures and the deposited ones, each with its table's name as `origin`."""
+    catalogued, deposited = (
+        read_table(spark, data_dir, table).select(F.lit(table), "molregno", smiles)
+        for table, smiles in (("compound_structures", SMILES), ("deposited_structures", "smiles"))
+    )
+    return spread(catalogued.union(deposited).toDF("origin", "molregno", SMILES), "molregno")
+
+
 def dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the raw CSV export."""
     return dump_measurements(read_table(spark, data_dir, "dump_records"))

@@ -13,7 +13,7 @@ from assayframe.sources.tables import read_table
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values on which each cleaning decision rests, counted where it is taken."""
-    return yields.category_counts(inputs.view(spark, data_dir), inputs.curated(spark, data_dir))
+    return yields.category_counts(inputs.view(spark, data_dir))
 
 
 def frequent_measure_types(spark: SparkSession, data_dir: str) -> DataFrame:

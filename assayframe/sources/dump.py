@@ -1,27 +1,38 @@
-"""Raw CSV exports from other databases, held as one record per row."""
+"""Raw CSV exports from other databases, as files or as a table of one record per row."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayframe.functions.csv_fields import parse_field, split_record, unquote
 from assayframe.operators.partitioning import spread
+from assayframe.operators.projection import computed_once
 from assayframe.session import run_concurrently
+from assayframe.sources.csv_records import read_records
 from assayframe.sources.parquet import parquet_sink
 from assayframe.sources.schemas import DUMP_COLUMNS, flat_schema
+from assayframe.sources.scratch import materialize, temporary_scratch
 
 HEADER = ",".join(DUMP_COLUMNS)
 
 
-def parse_dump(records: DataFrame) -> DataFrame:
+class LoadedDump(NamedTuple):
+    """The stored typed rows of an export, and its broken records with their `reason`."""
+
+    measurements: DataFrame
+    quarantine: DataFrame
+
+
+def parse_dump(records: DataFrame, key: str = "record_id") -> DataFrame:
     """Add the 27 typed fields of each `csv_text`, and the `reason` why it is no measurement.
 
     `reason` is null for a measurement. Otherwise it is `header`, `null_record`, `bad_quoting`,
     `wrong_field_count` or `no_activity_id`.
     """
     text, fields = F.col("csv_text"), F.col("fields")
-    # Behind a generator, Spark cannot repeat the split for each filter on one of the fields.
-    once = F.explode(F.array(F.transform(split_record(text), unquote)))
     typed = {
         field.name: parse_field(F.get(fields, position), field.dataType)
         for position, field in enumerate(StructType.fromDDL(flat_schema(DUMP_COLUMNS)))
@@ -33,7 +44,7 @@ def parse_dump(records: DataFrame) -> DataFrame:
         .when(F.size(fields) != len(DUMP_COLUMNS), "wrong_field_count")
         .when(F.isnull("activity_id"), "no_activity_id")
     )
-    split = spread(records, "record_id").withColumn("fields", once)
+    split = computed_once(spread(records, key), fields=F.transform(split_record(text), unquote))
     return split.withColumns(typed).withColumn("reason", reason).drop("fields")
 
 
@@ -47,10 +58,28 @@ def load_dump(records: DataFrame, folder: str) -> DataFrame:
 
     Returns the stored measurements.
     """
-    broken = parse_dump(records).where(F.col("reason") != "header")
-    quarantine = broken.select("record_id", "csv_text", "reason")
-    writes = {
-        "measurements": lambda: parquet_sink(dump_measurements(records), f"{folder}/measurements"),
-        "quarantine": lambda: parquet_sink(quarantine, f"{folder}/quarantine"),
-    }
-    return run_concurrently(records.sparkSession, writes)["measurements"]
+    return _store(parse_dump(records), ["record_id"], folder).measurements
+
+
+def load_dump_files(spark: SparkSession, path: str, folder: str, crlf: bool = False) -> LoadedDump:
+    """Like `load_dump`, for a CSV file or a folder of them, which many tasks read at once.
+
+    Both tables tell each record's `file`, `first_line` and `line_count`.
+    """
+    with temporary_scratch(spark):
+        parsed = parse_dump(read_records(spark, path, len(DUMP_COLUMNS), crlf), "first_line")
+        return _store(parsed, ["file", "first_line", "line_count"], folder)
+
+
+def _store(parsed: DataFrame, keys: list[str], folder: str) -> LoadedDump:
+    """Parse once, keeping the raw text only of the records that are no measurements."""
+    reason = F.col("reason")
+    with temporary_scratch(parsed.sparkSession):
+        raw_text = F.when(reason.isNotNull(), F.col("csv_text"))
+        stored = materialize(parsed.withColumn("csv_text", raw_text), "parsed")
+        tables = {
+            "measurements": stored.where(reason.isNull()).select(*keys, *DUMP_COLUMNS),
+            "quarantine": stored.where(reason != "header").select(*keys, "csv_text", "reason"),
+        }
+        writes = {name: partial(parquet_sink, tables[name], f"{folder}/{name}") for name in tables}
+        return LoadedDump(**run_concurrently(parsed.sparkSession, writes))

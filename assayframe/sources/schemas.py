@@ -64,6 +64,7 @@ TABLES: Mapping[str, Mapping[str, str]] = {
         "target_pic50": "double",
         "meta_organism": "string",
     },
+    "deposited_structures": {"molregno": "bigint", "smiles": "string"},
 }
 
 ACTIVITY_COLUMNS = tuple(_ACTIVITIES)

@@ -1,6 +1,7 @@
 """The streaming jobs. Each applies the batch operators to a stream, so both give equal results.
 
-None has a watermark: a measurement or a correction counts however late it arrives.
+None has a watermark: a measurement or a correction counts however late it arrives. The static
+tables are joined among themselves once, when a job is set up.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from assayframe.defaults import LABEL, REPLICATE_KEYS, SMILES
 from assayframe.functions.quality import outcome
 from assayframe.operators.cleaning import clean_measurements, with_labels
-from assayframe.operators.flatten import flatten
+from assayframe.operators.flatten import Dimensions
 from assayframe.operators.graphs import graph_json, parse_structures
 from assayframe.operators.replicates import replicate_stats
 from assayframe.operators.revisions import daily_quality, latest_revisions
@@ -34,13 +35,13 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 def clean_measurements_job(activities: DataFrame, tables: SourceTables, folder: str) -> StreamJob:
     """Clean arriving measurements against the static tables, and append them."""
-    clean = clean_measurements(flatten(tables, stream=activities))
+    clean = clean_measurements(Dimensions.of(tables).stored().join(activities))
     return append_to(clean.select(*_CLEAN_COLUMNS.split()), folder)
 
 
 def replicate_stats_job(activities: DataFrame, tables: SourceTables, folder: str) -> StreamJob:
     """Keep each replicate group's statistics current. Its state is a few moments, not its rows."""
-    clean = clean_measurements(flatten(tables, stream=activities))
+    clean = clean_measurements(Dimensions.of(tables).stored().join(activities))
     return upsert_into(replicate_stats(clean), folder, REPLICATE_KEYS)
 
 

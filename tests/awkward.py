@@ -35,6 +35,7 @@ STRUCTURES = r"""
     [Xq] [C [c+] [te] [CH22] [C++] [C@@@] [] H Na xyz C%1CC%1 C.1C1 C(C1)1 C)(C Unknown C١CC١
 """.split()
 STRUCTURES += [None, "", " C", "C\n", "C C", "C" + "(C" * 300 + ")" * 300, "N" + "C(=O)N" * 400]
+DRAWINGS = [None, "", *"C( [H]C1:C:C:[N-]:C:1 CO(C)C C[C+6]C F[P-](F)(F)F [Al]([H+])I".split()]
 
 NUMBER_TEXTS = ["http://x", "NaN", "Infinity", "1e999", " 7 ", "\t7", "+3", "1.", ".5", "1e1"]
 NUMBER_TEXTS += ["0x1", "1d", "1_0", "3000000000", "9" * 20, "-0", "007", "٣", "", '""', '"4"']
@@ -91,6 +92,7 @@ class AwkwardTables:
             "activity_revisions": revisions + self.random.sample(revisions, len(revisions) // 10),
             "dump_records": [{"record_id": n, "csv_text": self.record()} for n in range(size // 2)],
             "archived_datasets": [self.archived(number) for number in range(size // 3)],
+            "deposited_structures": [{"molregno": n, "smiles": s} for n, s in enumerate(DRAWINGS)],
         }
 
     def usually(self, usual: object, others: list, share: float = 0.92) -> object:

@@ -1,13 +1,22 @@
 """Chemical checks, against textbook molecules."""
 
 import json
+import random
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
-from assayframe.operators.chemistry import checked_graphs
+from assayframe import cli
+from assayframe.functions import matching, rings
+from assayframe.operators.chemistry import checked_documents, ring_systems
 from assayframe.operators.graphs import graph_table
+from assayframe.operators.valences import atom_valences
 from assayframe.queries import datasets, graphs, graphs_sql
+from assayframe.sources.run_folders import resolve_dataset
+from tests.awkward import write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.test_worked_example import TABLES, measurement
 
 # Molecules with alternating bonds, and the same ones as they are written in lower case.
 AROMATIC = {
@@ -23,8 +32,13 @@ AROMATIC = {
     "CN1C(=O)C2=C(N=CN2C)N(C)C1=O": "Cn1c(=O)c2c(ncn2C)n(C)c1=O",
     "[CH-]1C=CC=C1": "[cH-]1cccc1",
     "[CH+]1C=CC=CC=C1": "[cH+]1cccccc1",
+    "C1:C:C:C:C:C:1": "c1ccccc1",
+    "C1=C" + "C=C" * 10 + "1": "c1" + "c" * 21 + "1",
+    "C1=C" + "C=C" * 100 + "1": "c1" + "c" * 201 + "1",
 }
-NOT_AROMATIC = ["C1=CC=C1", "C1=CCC=C1", "O=C1C=CC(=O)C=C1", "C1=CC=CC=CC=C1", "C1CCCCC1", "N1NN1"]
+NOT_AROMATIC = ["C1=CC=C1", "C1=CCC=C1", "O=C1C=CC(=O)C=C1", "C1=CC=CC=CC=C1", "C1CCCCC1"]
+PORPHINE = "c1cc2cc3ccc(cc4ccc(cc5ccc(cc1n2)[nH]5)n4)[nH]3"
+QUINONE = "O=c1ccc(=O)cc1"
 STATUSES = {
     "C(C)(C)(C)(C)C": "bad_valence",
     "CO(C)C": "bad_valence",
@@ -38,6 +52,13 @@ STATUSES = {
     "C[N+](=O)[O-]": "valid",
     "N[Pt](N)(Cl)Cl": "valid",
     "[H+].[Cl-]": "valid",
+    "C[C+6](C)(C)(C)(C)C": "bad_valence",
+    "C[O-3](C)(C)(C)(C)C": "bad_valence",
+    PORPHINE: "valid",
+    QUINONE: "valid",
+    "C=c1ccccc1": "not_aromatic",
+    "c1cc2cccc3cccc(c1)c23": "not_aromatic",
+    "CoC": "not_aromatic",
     "cc": "not_aromatic",
     "c1ccnc1": "not_aromatic",
     "C1CC": "invalid",
@@ -55,7 +76,7 @@ def molecules(table):
 
 @pytest.fixture(scope="module")
 def checked(molecules):
-    return {row.canonical_smiles: row for row in checked_graphs(molecules).collect()}
+    return {row.canonical_smiles: row for row in checked_documents(molecules).collect()}
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +101,98 @@ def test_only_possible_molecules_get_a_graph(checked, smiles, status):
     assert (checked[smiles].graph_data is not None) == (status == "valid")
 
 
+def test_a_ring_that_is_only_written_as_aromatic_gets_alternating_bonds(checked, as_written):
+    assert checked[QUINONE].graph_data == as_written["O=C1C=CC(=O)C=C1"]
+
+
+def test_valences_show_which_atom_is_impossible(table):
+    structure = table("canonical_smiles string", ["O=c1cc[nH]c1.CO(C)[S-].[Na+]"])
+    assert [tuple(row)[1:] for row in sorted(atom_valences(structure, []).collect())] == [
+        (2, 0, False, 0),
+        (4, 0, False, 0),
+        (2, 2, True, 1),
+        (2, 2, True, 1),
+        (3, 0, False, 0),
+        (2, 2, True, 1),
+        (1, 3, False, 3),
+        (3, None, False, 0),
+        (1, 3, False, 3),
+        (1, 0, False, 0),
+        (0, 0, False, 0),
+    ]
+
+
+def sheet(rows, width):
+    """Fused benzene rings, written as zigzag chains that ring labels join to the next chain."""
+
+    def atom(row, place):
+        rung = row - (place % 2 == 0)
+        return f"c%{10 + rung % 2 * 40 + place // 2}" if 0 <= rung < rows else "c"
+
+    spans = [range(row == 0, 2 * width + 2 - (row == rows)) for row in range(rows + 1)]
+    return ".".join("".join(atom(row, place) for place in span) for row, span in enumerate(spans))
+
+
+def test_ring_systems_of_any_size(table):
+    expected = {
+        "CCO": [],
+        "c1ccnc1": [],
+        "Cc1ccccc1C1CC1": [(1, 6, 6, 6), (7, 3, 3, 0)],
+        "C1CC12CCC2": [(0, 6, 4, 0)],
+        "C1CC2CCC1CC2": [(0, 8, 6, 0)],
+        "C1=CC2=CC=CC=CC2=C1": [(0, 10, 7, 10)],
+        "O=S1C=CC=C1": [(1, 5, 5, 0)],
+        "N1NN1": [(0, 3, 3, 3)],
+        "C1=C" + "C=C" * 21 + "1": [(0, 44, 44, 0)],
+        sheet(12, 12): [(0, 336, 6, 479)],
+    }
+    structures = table("canonical_smiles string", *zip(expected))
+    found = ring_systems(structures, ["canonical_smiles"]).collect()
+    assert sorted(found) == sorted((text, *one) for text in expected for one in expected[text])
+
+
+def random_graphs():
+    draw = random.Random(1)
+    for _ in range(1500):
+        size = draw.randint(2, 11)
+        pairs = list(combinations(range(size), 2))
+        yield size, draw.sample(pairs, min(len(pairs), draw.randint(size - 1, size + 5))), draw
+
+
+def test_matchings_are_as_large_as_any():
+    def largest(ends):
+        if not ends:
+            return 0
+        return max(largest(ends[1:]), 1 + largest([e for e in ends if not {*e} & {*ends[0]}]))
+
+    for _, ends, _ in random_graphs():
+        matched = np.array(ends)[matching._match(*np.array(ends).T, np.ones(len(ends), bool))]
+        assert matched.size == len(set(matched.flat)) == 2 * largest(ends)
+
+
+def test_rings_are_the_shortest_cycles_through_each_bond():
+    def paths(ends, path, goal):
+        if path[-1] == goal:
+            yield path
+            return
+        for other in {sum(bond) - path[-1] for bond in ends if path[-1] in bond} - {*path}:
+            yield from paths(ends, [*path, other], goal)
+
+    for size, ends, draw in random_graphs():
+        wanted, shortest = [draw.random() < 0.9 for _ in range(size)], set()
+        for start, goal in ends:
+            cycles = [[*path, start] for path in paths(ends, [start], goal) if len(path) > 2]
+            for cycle in (cycle for cycle in cycles if len(cycle) == min(map(len, cycles))):
+                shortest.add(frozenset(ends.index((min(e), max(e))) for e in pairwise(cycle)))
+
+        bonds, largest, listed = zip(([], 0, []), *rings._systems(ends, wanted))
+        atoms = [atom for system in bonds for atom in {a for bond in system for a in ends[bond]}]
+        assert len(atoms) == len(set(atoms)) and set().union(*bonds) == set().union(*shortest)
+        assert max(largest) == max(map(len, shortest), default=0)
+        usable = [ring for ring in shortest if all(wanted[a] for bond in ring for a in ends[bond])]
+        assert sorted(ring for system in listed for ring in system) == sorted(map(sorted, usable))
+
+
 def test_plain_hydrogens_are_folded_and_atoms_renumbered(checked):
     graph = json.loads(checked["[H]OC([H])([2H])C"].graph_data)
     atoms = [(atom["idx"], atom["symbol"], atom["num_explicit_hs"]) for atom in graph["atoms"]]
@@ -101,3 +214,49 @@ def test_canonical_structures_give_the_same_dataset_with_checks(spark, sample_di
         datasets.build_checked_dataset(spark, sample_dir).collect(),
         datasets.build_dataset_graph_only(spark, sample_dir).collect(),
     )
+
+
+@pytest.fixture(scope="module")
+def doubtful_dir(tmp_path_factory):
+    """Tables with one human measurement for each of five molecules, two of them deposited anew."""
+    texts = ["[H]OC1=CC=CC=C1", "CO(C)C", "c1ccnc1", "C1CC", "CC"]
+    descriptors = TABLES["compound_properties"][0]
+    tables = {
+        "activities": [measurement(n, assay=3, molecule=n, value=10.0**n) for n in range(5)],
+        "molecule_dictionary": [{"molregno": n} for n in range(5)],
+        "compound_properties": [descriptors | {"molregno": n} for n in range(5)],
+        "compound_structures": [
+            {"molregno": n, "standard_inchi_key": text, "canonical_smiles": text}
+            for n, text in enumerate(texts)
+        ],
+        "deposited_structures": [
+            {"molregno": n, "smiles": text} for n, text in {0: None, 3: QUINONE, 4: ""}.items()
+        ],
+    }
+    return write_tables(tmp_path_factory.mktemp("doubtful"), TABLES | tables)
+
+
+def test_checks_change_the_dataset_where_structures_need_them(spark, doubtful_dir, tmp_path):
+    assert datasets.build_dataset_graph_only(spark, doubtful_dir).count() == 4
+    ethane, phenol = sorted(datasets.build_checked_dataset(spark, doubtful_dir).collect())
+    atoms = json.loads(phenol.graph_data)["atoms"]
+    assert [atom["is_aromatic"] for atom in atoms] == [False, *[True] * 6]
+
+    cli.main(f"run --data-dir {doubtful_dir} --output-root {tmp_path} --check-chemistry".split())
+    published = resolve_dataset(spark, str(tmp_path), "dataset://human_graph")
+    assert sorted(spark.read.parquet(published).collect()) == [ethane, phenol]
+
+
+def test_a_checked_run_accounts_for_every_curated_row(spark, doubtful_dir):
+    for name, *figures in datasets.build_checked_run(spark, doubtful_dir).collect():
+        expected = [0, None, *[0] * 7] if "egfr" in name else [2, 7.5, 1, 1, 1, 15, 6, 1, 4]
+        assert figures == expected
+    verdicts = graphs.deposition_verdicts(spark, doubtful_dir)
+    assert [row.status for row in sorted(verdicts.collect())] == ["missing", "valid", "missing"]
+
+
+def test_any_one_column_of_the_checks_can_be_selected(molecules):
+    structure = molecules.where("molregno = 0")
+    tables = checked_documents(structure), ring_systems(structure, []), atom_valences(structure, [])
+    for result in tables:
+        assert {len(result.select(c).collect()) for c in result.columns[-4:]} == {result.count()}

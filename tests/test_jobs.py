@@ -2,18 +2,22 @@
 
 from collections import Counter
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayframe import cli
-from assayframe.plans import audit, runs
+from assayframe.plans import runs
 from assayframe.plans.dataset import VARIANTS, build_dataset
 from assayframe.queries import archive, cleaning_sql, datasets, updates
+from assayframe.session import run_concurrently
+from assayframe.sources import run_folders
 from assayframe.sources.parquet import parquet_sink
-from assayframe.sources.run_folders import resolve_dataset, run_folder
+from assayframe.sources.run_folders import Announcement, Manifest, resolve_dataset, run_folder
 from assayframe.sources.tables import read_source_tables
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 
 RUN_TIME = datetime(2025, 4, 1, 6, 30)
 GRAPH_VARIANTS = [variant for variant in VARIANTS if not variant.has_metadata]
@@ -44,9 +48,23 @@ def test_dataset_layout_report_and_rerun(spark, sample_dir, tables, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)).collect(), with_metadata)
 
 
-def test_row_cap_limits_what_is_extracted(tables, tmp_path):
-    built = build_dataset(tables, str(tmp_path), feature_mode="GRAPH_ONLY", row_cap=100)
-    assert built.report["rows_left"]["joined"] == 100
+def test_the_caller_sets_the_budget_of_indicators(tables, tmp_path):
+    with pytest.raises(ValueError, match="max_indicators"):
+        build_dataset(tables, str(tmp_path), max_indicators=3)
+
+
+def test_each_variant_of_a_run_equals_its_single_build(spark, awkward_dir, tmp_path):
+    tables = read_source_tables(spark, awkward_dir)
+
+    def compare(outcome):
+        scope, mode = outcome.variant.scope, outcome.variant.feature_mode
+        path = str(tmp_path / outcome.variant.name)
+        single = build_dataset(tables, path, scope.target, scope.organism_scope, mode).rows
+        assert not single.isEmpty()
+        assert_same_table(outcome.rows.toArrow(), single.toArrow())
+
+    outcomes = runs.build_variants(tables, str(tmp_path), RUN_TIME)
+    run_concurrently(spark, {outcome.variant: partial(compare, outcome) for outcome in outcomes})
 
 
 @pytest.mark.parametrize(
@@ -109,32 +127,20 @@ def test_publishing_part_of_a_run_again_keeps_the_other_announcements(tables, tm
     assert sorted(second) == sorted(first)
 
 
-def test_audit_reads_any_schema_and_goes_on_past_bad_paths(spark, table, tmp_path):
-    old = table(
-        "input_smiles string, target_pIC50 double, `org_B. sp.` int",
-        ("CCO", 5.0, 1),
-        ("C1CC", float("nan"), None),
-        (None, float("inf"), 0),
-        ("CCO", 7.0, 0),
-    )
-    for name, rows in {"old": old, "damaged": old, "other": table("note string", ["x"])}.items():
-        parquet_sink(rows, str(tmp_path / name))
-    # Made-up bytes in place of a dataset's last file, which reading the schema does not touch.
-    (tmp_path / "damaged" / "part-99999.parquet").write_bytes(b"not a Parquet file")
-
-    paths = [str(tmp_path / name) for name in ("absent", "damaged", "old", "other")]
-    reports = audit.inspect_datasets(spark, paths, str(tmp_path / "reports"))
-    assert sorted(reports["summary"].collect()) == [
-        ("absent", "missing", *[None] * 9),
-        ("damaged", "unreadable", *[None] * 9),
-        ("old", "ok", 4, 3, "input_smiles", "target_pIC50", 3, 2, 5.0, 6.0, 7.0),
-        ("other", "ok", 1, 1, None, None, 0, None, None, None, None),
-    ]
-    medians = reports["column_statistics"].select("column_name", "median")
-    assert dict(medians.collect()) == {"target_pIC50": 6.0, "org_B. sp.": 0.0}
-    assert reports["label_histograms"].count() == 30
-    assert reports["label_densities"].count() == 200
-    assert reports["column_nulls"].count() == 2
+def test_a_stop_while_the_manifest_is_written_loses_nothing(spark, tmp_path, monkeypatch):
+    def stopping(rows, path, **options):
+        parquet_sink(rows.where(F.raise_error("stop").isNull()), path, **options)
+
+    entries = [Announcement(name, "ALL", "ALL", "GRAPH_ONLY", name, name, 1) for name in "ab"]
+    manifest = Manifest(spark, str(tmp_path))
+    manifest.announce(entries)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stop"):
+        patch.setattr(run_folders, "parquet_sink", stopping)
+        manifest.withdraw(["a"])
+    (tmp_path / "manifest" / "00000002").mkdir(exist_ok=True)
+    assert sorted(manifest.read()) == entries
+    manifest.withdraw(["a"])
+    assert manifest.read() == entries[1:]
 
 
 def test_upgrade_writes_a_folder_per_dataset_and_reports_losses(spark, sample_dir, tmp_path):

@@ -54,4 +54,7 @@ def test_only_estimates_models_and_chemistry_lack_sql():
         "potency_model_fit",
         "chemically_checked_graphs",
         "build_checked_dataset",
+        "build_checked_run",
+        "deposition_verdicts",
+        "ring_systems",
     }

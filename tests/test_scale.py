@@ -1,15 +1,24 @@
 """The plans keep the shape that large inputs need, and hot keys are spread."""
 
 import re
+from functools import cached_property
 
 import pytest
 from pyspark.sql import functions as F
 
+from assayframe.operators import graphs
+from assayframe.operators.flatten import Dimensions, activity_view
 from assayframe.operators.graphs import attach_graphs
 from assayframe.operators.ordering import rank_rows
-from assayframe.operators.partitioning import lookup_join
-from assayframe.queries import cleaning, inputs, replicates, replicates_sql
-from tests.compare import assert_same_table, run_sql
+from assayframe.operators.partitioning import HotKeys, lookup_join
+from assayframe.operators.scopes import Scope
+from assayframe.plans.runs import build_variants
+from assayframe.queries import cleaning, datasets, inputs, replicates, replicates_sql
+from assayframe.sources.parquet import parquet_sink
+from assayframe.sources.tables import read_source_tables
+from assayframe.streaming.files import append_to, read_stream
+from tests.awkward import write_tables
+from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 
 @pytest.fixture
@@ -28,6 +37,11 @@ def facts(spark):
     return spark.range(120_000).select(F.col("id").alias("activity_id"), key.alias("key"))
 
 
+def shuffles(plan):
+    """The input columns and the arguments of each exchange and sort of a formatted plan."""
+    return re.findall(r"\) (?:Exchange|Sort)\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
+
+
 def largest_share(df):
     sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -65,6 +79,71 @@ def test_graph_documents_are_never_broadcast_and_parsed_once(spark, sample_dir,
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
 
 
+def test_graph_documents_are_never_shuffled_or_sorted(spark, sample_dir, plan_of, tmp_path):
+    written = [attach_graphs(inputs.structures(spark, sample_dir), spread_by=["molregno"])]
+
+    def watched(rows, path):
+        written.append(rows)
+        return parquet_sink(rows, path)
+
+    tables = read_source_tables(spark, sample_dir)
+    built = build_variants(tables, str(tmp_path), datasets.DEFAULT_RUN_TIME, sink=watched)
+    moved = shuffles("".join(map(plan_of, [*written, graphs.graph_content_profile(built[0].rows)])))
+    assert moved and not any("graph" in columns for columns, _ in moved)
+
+
+def test_bundles_of_one_structure_are_bounded(facts, monkeypatch):
+    monkeypatch.setattr(graphs, "_ROWS_PER_BUNDLE", 100)
+    bundles = graphs.bundle_by_structure(facts.withColumn("canonical_smiles", F.lit("C")))
+    assert bundles.selectExpr("max(size(rows))", "sum(size(rows))").first() == (100, facts.count())
+
+
+def test_measurements_are_counted_once_and_shuffled_twice(
+    spark, sample_dir, at_scale, plan_of, monkeypatch
+):
+    scanned, count = [], HotKeys._hot_buckets.func
+    watched = cached_property(lambda keys: scanned.append(keys._df.columns) or count(keys))
+    watched.__set_name__(HotKeys, "_hot_buckets")
+    monkeypatch.setattr(HotKeys, "_hot_buckets", watched)
+
+    moved = shuffles(plan_of(inputs.view(spark, sample_dir)))
+    assert sum("activity_id" in columns and "ENSURE_REQ" in how for columns, how in moved) == 2
+    assert sum("activity_id" in columns for columns in scanned) == 1
+
+
+def test_a_narrow_scope_broadcasts_its_assays_and_cuts_the_catalogue(
+    spark, larger_dir, configure, plan_of
+):
+    tables, scope = read_source_tables(spark, larger_dir), Scope("EGFR", "HUMAN")
+    expected = activity_view(tables, scope).collect()
+    configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    view = activity_view(tables, scope)
+    plan = plan_of(view)
+    assert not any("activity_id" in rows and "assay_id" in keys for rows, keys in shuffles(plan))
+    assert plan.count("BroadcastHashJoin LeftSemi") == 3
+    assert_same_rows(view.collect(), expected)
+
+
+def test_a_hot_target_is_spread_in_a_stream(spark, at_scale, tmp_path):
+    molecules = [{"molregno": n} for n in range(500)]
+    tables = {
+        "activities": [
+            {"activity_id": n, "assay_id": n % 900, "molregno": n % 500} for n in range(9000)
+        ],
+        "assays": [{"assay_id": n, "tid": n % 2 * n} for n in range(900)],
+        "target_dictionary": [{"tid": n} for n in range(900)],
+        "molecule_dictionary": molecules,
+        "compound_structures": molecules,
+    }
+    data_dir = write_tables(tmp_path, tables)
+    dimensions = Dimensions.of(read_source_tables(spark, data_dir)).stored()
+    flat = dimensions.join(read_stream(spark, data_dir, "activities"))
+    placed = flat.select(F.spark_partition_id().alias("task"))
+    tasks = append_to(placed, f"{tmp_path}/out").catch_up()
+    sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 9000 / 4
+
+
 def test_filters_and_column_choice_reach_the_scans(spark, sample_dir, plan_of):
     plan = plan_of(cleaning.clean_measurements(spark, sample_dir))
     pushed, read = ("".join(re.findall(f"{part}: .*", plan)) for part in ("Filters", "ReadSchema"))

@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +15,7 @@ from assayframe.operators.scopes import Scope
 from assayframe.queries.extraction import database_extract
 from assayframe.sources.csv import csv_export, csv_scan
 from assayframe.sources.dump import HEADER, load_dump
-from assayframe.sources.jdbc import Database, jdbc_scan
+from assayframe.sources.jdbc import Database, jdbc_scan, read_database_tables
 from assayframe.sources.keyed_table import KeyedTable
 from assayframe.sources.scratch import checkpoint_root, materialize
 from assayframe.sources.tables import read_source_tables
@@ -101,6 +102,12 @@ def test_database_with_other_column_names_gives_the_same_extract(spark, awkward_
     assert expected
     assert_same_rows(database_extract(spark, database, "EGFR", "ALL").collect(), expected)
 
+    scope = Scope("EGFR", "HUMAN")
+    fetched = read_database_tables(spark, database, scope).activities
+    targets = fetched.join(tables.assays.join(tables.target_dictionary, "tid"), "assay_id", "left")
+    assert {row.organism for row in targets.collect()} == {"Homo sapiens"}
+    assert all(re.search("egfr|growth factor", row.pref_name.lower()) for row in targets.collect())
+
 
 def test_credentials_are_not_shown():
     # The address and password are made up.

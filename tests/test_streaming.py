@@ -2,14 +2,18 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from assayframe.plans.refresh import ConsensusStore
 from assayframe.queries import updates, updates_sql
 from assayframe.session import run_concurrently
+from assayframe.sources.scratch import checkpoint_root
 from assayframe.sources.tables import read_source_tables, read_table
-from tests.awkward import write_table
+from assayframe.streaming.files import read_stream
+from assayframe.streaming.jobs import consensus_job
+from tests.awkward import write_table, write_tables
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 STREAMED_TABLES = {
@@ -65,3 +69,22 @@ def test_refresh_catches_up_on_missed_merges_and_equals_a_rebuild(spark, awkward
     rebuilt.refresh()
     assert_same_rows(store.table.read().collect(), rebuilt.table.read().collect())
     assert updates.refresh_consensus(spark, awkward_dir, str(tmp_path / "refreshed")).isEmpty()
+
+
+def test_a_standing_stream_leaves_no_scratch_and_never_rereads_its_sources(
+    spark, awkward_tables, awkward_dir, tmp_path
+):
+    revisions, table = awkward_tables["activity_revisions"], "activity_revisions"
+    for part in range(5):
+        write_table(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, revisions[part::5])
+    tables = read_source_tables(spark, write_tables(tmp_path / "sources", awkward_tables))
+    stream = read_stream(spark, str(tmp_path), table, batch_bytes=1)
+    job = consensus_job(stream, tables, str(tmp_path / "out"))
+    write_tables(tmp_path / "sources", {})
+
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    result = job.catch_up().toArrow()
+    assert set(scratch.iterdir()) <= before
+    assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]"))) == 5
+    assert_same_table(result, run_sql(awkward_dir, updates_sql.STREAM_CONSENSUS_REFRESH))
