@@ -22,7 +22,8 @@ from assayframe.sources.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic."""
-    model = fit_toxicity_model(read_corpus_table(spark, sf_dir), read_labels(spark, sf_dir, "toxic"))
+    labels = read_labels(spark, sf_dir, "toxic")
+    model = fit_toxicity_model(read_corpus_table(spark, sf_dir), labels)
     return drop_toxic(docs, model, DECISION_THRESHOLD)
 
 
