@@ -18,7 +18,7 @@ class Sigmoid:
         return (1 + np.tanh((self.slope * evidence + self.intercept) / 2)) / 2
 
     def refit(self, evidence: np.ndarray, labels: np.ndarray, stiffness: float = 0.05) -> "Sigmoid":
-        """The curve that suits held-out evidence best, drawn toward this one where there is little."""
+        """The curve that best suits held-out evidence, or this one where there is none."""
         design = np.column_stack([evidence, np.ones(len(evidence))])
         prior = fitted = np.array([self.slope, self.intercept], float)
 

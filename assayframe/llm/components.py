@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
+"""Connected components by large-star and small-star steps (Kiveris and others, 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,12 @@ from assayframe.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges `(node, root)` with `root < node`, the smallest id that each node can reach.
+    """From edges `(node, root)` with `root <= node`, the smallest id that each node can reach.
 
     The smallest node of a component has no row. The number of steps grows with the logarithm of
     the largest component. Neighbours are reduced map-side and joined with salts, never gathered.
     """
-    edges = materialize(edges.distinct(), "edges")
+    edges = materialize(edges.where("root < node").select("node", "root").distinct(), "edges")
     while not _is_forest_of_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.llm import arrays
-from assayframe.llm.documents import corpus_of, texts_of, unique_documents, without
+from assayframe.llm.documents import corpus_of, drop_documents
 from assayframe.llm.tasks import MEGABYTE, Chunks, Columns, map_chunks, map_stream
 from assayframe.sources.scratch import materialize
 
@@ -83,7 +83,7 @@ def flag_contaminated(
 ) -> DataFrame:
     """Every `doc_id`, whether it is `contaminated`, and by how many items (`n_items`)."""
     corpus = corpus_of(docs)
-    found = _matches(corpus, benchmark, tolerance, BLOCK_PASSAGES).groupBy("doc_id").count()
+    found = _matches(corpus, benchmark, tolerance).groupBy("doc_id").count()
     n_items = F.coalesce("count", F.lit(0))
     flagged = corpus.select("doc_id").join(found, "doc_id", "left")
     return flagged.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"))
@@ -93,12 +93,14 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
     """Keep, with all their columns, the documents that hold no benchmark passage."""
-    unique = unique_documents(docs)
-    return without(unique, _matches(texts_of(unique), benchmark, tolerance, BLOCK_PASSAGES))
+    return drop_documents(docs, lambda corpus: _matches(corpus, benchmark, tolerance))
 
 
 def _matches(
-    corpus: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_passages: int
+    corpus: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance,
+    block_passages: int = BLOCK_PASSAGES,
 ) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
     passages = map_chunks(items, partial(_passages, tolerance), "item_id bigint, chars binary")
@@ -156,7 +158,8 @@ def _passages(tolerance: Tolerance, items: pa.RecordBatch) -> Columns:
     stream = _Stream(items["text"], gap=1)
     start = stream.starts + (stream.chars[stream.starts] == _BLANK)
     end = stream.ends - (stream.chars[stream.ends - 1] == _BLANK)
-    length, stride = (end - start).clip(max=tolerance.passage_chars), -(-tolerance.passage_chars // 2)
+    length = (end - start).clip(max=tolerance.passage_chars)
+    stride = math.ceil(tolerance.passage_chars / 2)
     counts = np.where(length < tolerance.min_chars, 0, 1 - (start + length - end) // stride)
     item = arrays.owners(counts)
     first = start[item] + stride * arrays.ranges(np.zeros_like(counts), counts)
@@ -231,7 +234,8 @@ class _PassageIndex:
         """
         width, lengths = self.band_width, self._lengths[passage]
         lanes = np.arange(width, dtype=np.int32)[:, None]
-        region = sliding_window_view(chars, self._tolerance.passage_chars + width)[diagonal].T.copy()
+        reach = self._tolerance.passage_chars + width
+        region = sliding_window_view(chars, reach)[diagonal].T.copy()
         cells = np.repeat(lanes, len(passage), axis=1)
         for row, wanted in enumerate(self._chars[passage].T):
             reached = cells + (region[row : row + width] != wanted) * np.int32(width)

@@ -1,10 +1,13 @@
 """The documents and labels in the form in which the operators work on them."""
 
+from collections.abc import Callable
+from contextvars import copy_context
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayframe.operators.partitioning import spread
-from assayframe.sources.scratch import materialize
+from assayframe.sources.scratch import materialize, temporary_scratch
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
@@ -17,7 +20,8 @@ def unique_documents(docs: DataFrame) -> DataFrame:
         return identified
     versions = Window.partitionBy("row.doc_id").orderBy(F.desc("row.text"), F.to_json("row"))
     rows = identified.select(F.struct("*").alias("row"))
-    return rows.withColumn("place", F.row_number().over(versions)).where("place = 1").select("row.*")
+    ranked = rows.withColumn("place", F.row_number().over(versions))
+    return ranked.where("place = 1").select("row.*")
 
 
 def texts_of(unique: DataFrame, *others: Column) -> DataFrame:
@@ -32,13 +36,15 @@ def corpus_of(docs: DataFrame) -> DataFrame:
     return texts_of(unique_documents(docs.select("doc_id", "text")))
 
 
-def without(unique: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose id is not in `unwanted`.
+def drop_documents(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents, with all their columns, but for those whose ids `find` picks from the corpus.
 
-    The ids are stored first. Spark then knows their true size, and shuffles no text if they are
-    few enough to broadcast.
+    The ids are stored first, and what it took to find them is removed. Spark then knows their true
+    size, and shuffles no text if they are few enough to broadcast.
     """
-    ids = materialize(unwanted.select("doc_id"), "unwanted")
+    unique, outside = unique_documents(docs), copy_context()
+    with temporary_scratch(docs.sparkSession):
+        ids = outside.run(materialize, find(texts_of(unique)).select("doc_id"), "unwanted")
     return unique.join(ids, unique["doc_id"] == ids["doc_id"], "left_anti")
 
 
@@ -47,7 +53,8 @@ def labelled_sample(labels: DataFrame, max_rows: int) -> DataFrame:
 
     A label other than 0 or 1 counts as none, and 1 wins where an id has both.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("double").isin(0, 1))
+    is_label = F.col("label").try_cast("double").isin(0, 1)
+    usable = labels.where(F.col("doc_id").isNotNull() & is_label)
     by_id = usable.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
         F.max(F.col("label").cast("int")).alias("label")
     )

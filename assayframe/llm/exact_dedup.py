@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayframe.llm.documents import corpus_of, texts_of, unique_documents, without
+from assayframe.llm.documents import corpus_of, drop_documents
 from assayframe.operators.partitioning import HotKeys, lookup_join
 from assayframe.sources.scratch import materialize
 
@@ -41,8 +41,7 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
 
 def drop_exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Keep, with all its columns, the document of the smallest id in each group of equal texts."""
-    unique = unique_documents(docs)
-    return without(unique, _groups(texts_of(unique), block_chars).where(~F.col("kept")))
+    return drop_documents(docs, lambda corpus: _groups(corpus, block_chars).where("NOT kept"))
 
 
 def _groups(corpus: DataFrame, block_chars: int) -> DataFrame:
@@ -52,7 +51,8 @@ def _groups(corpus: DataFrame, block_chars: int) -> DataFrame:
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    joined = lookup_join(identities, materialize(repeated, "copies"), "identity", "left", ["doc_id"])
+    repeated = materialize(repeated, "copies")
+    joined = lookup_join(identities, repeated, "identity", "left", ["doc_id"])
     keep_id = F.coalesce("keep_id", "doc_id")
     return joined.select(
         "doc_id",
@@ -129,4 +129,5 @@ def _name(symbols: DataFrame, level: int, any_hot: bool) -> DataFrame:
     least = F.min("name").over(Window.partitionBy("hot_symbol"))
     synonyms = named.where("hot_symbol IS NOT NULL").select("name", least.alias("least"))
     merged = named.drop("hot_symbol").join(materialize(synonyms, "synonyms"), "name", "left")
-    return materialize(merged.withColumn("name", F.coalesce("least", "name")).drop("least"), "names")
+    renamed = merged.withColumn("name", F.coalesce("least", "name")).drop("least")
+    return materialize(renamed, "names")

@@ -71,7 +71,9 @@ class LanguageModel:
     vocabulary: Vocabulary
 
 
-def train_language_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, order: int = 2, bits_per_entry: int = 12
+) -> LanguageModel:
     """Count all n-grams up to `order` in all documents. A null text is just an end token.
 
     At 12 bits per entry, about one probe in 200 errs.
@@ -83,7 +85,8 @@ def train_language_model(docs: DataFrame, order: int = 2, bits_per_entry: int =
     corpus = corpus_of(docs).select("text")
     shards = shard_count(corpus)
     vocabulary = count_vocabulary(corpus, shards)
-    stored = materialize(count_ngrams(corpus, order, shards, build, "shard int, words binary"), "bloom")
+    built = count_ngrams(corpus, order, shards, build, "shard int, words binary")
+    stored = materialize(built, "bloom-filter")
     return LanguageModel(stored, shards, Smoothing(order, vocabulary.unigrams), vocabulary)
 
 
@@ -136,7 +139,7 @@ def _score_by_routing(corpus: DataFrame, model: LanguageModel) -> DataFrame:
         texts = batch["text"].combine_chunks()
         keys = distinct_keys(texts)
         levels, _ = arrays.from_binary(answers.sort_by("shard")["words"].combine_chunks(), np.uint8)
-        scores = smoothing.log10_probabilities(texts, lambda sought: levels[keys.searchsorted(sought)])
+        scores = smoothing.log10_probabilities(texts, lambda some: levels[keys.searchsorted(some)])
         return pa.table({"doc_id": batch["doc_id"], "score": scores})
 
     # A shard's own words sort before the questions to it.

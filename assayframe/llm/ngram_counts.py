@@ -54,7 +54,7 @@ def text_bytes(corpus: DataFrame) -> int:
 
 
 def shard_count(corpus: DataFrame) -> int:
-    """So many shards that the n-grams of one fit in a task's memory and the tasks get even shares."""
+    """So many shards that one's n-grams fit in a task's memory and the tasks get even shares."""
     by_size = text_bytes(corpus) // _TEXT_BYTES_PER_SHARD
     return max(by_size, _SHARDS_PER_PARTITION * shuffle_partitions(corpus))
 

@@ -61,7 +61,8 @@ def pack_documents(
     unique = unique_documents(docs.select("doc_id", "text", F.col("source").cast("string")))
     sources = sorted(mixture) if mixture else _largest_sources(unique, max_queues)
     numbers = {source: number for number, source in enumerate(sources)}
-    queue = F.coalesce(lookup(numbers, F.col("source")), F.lit(len(sources))) if sources else F.lit(0)
+    own_queue = lookup(numbers, F.col("source")) if sources else F.lit(None)
+    queue = F.coalesce(own_queue, F.lit(len(sources)))
 
     id_type = np.min_scalar_type(max(tokenizer.vocabulary_size - 1, end_id))
     encoded = _encode(texts_of(unique, F.col("source")), tokenizer, end_id, id_type)
@@ -73,7 +74,8 @@ def pack_documents(
     schedule = DeficitRoundRobin(totals, weights, window)
 
     def cut(chunk: pa.RecordBatch) -> Columns:
-        queue, before, size = (chunk[c].to_numpy() for c in ("queue", "weight_before", "doc_tokens"))
+        before, size = chunk["weight_before"].to_numpy(), chunk["doc_tokens"].to_numpy()
+        queue = chunk["queue"].to_numpy()
         doc, place, position, length = schedule.pieces(queue, before, before + size)
         ids, _ = arrays.from_binary(chunk["ids"], id_type)
         return {
@@ -149,7 +151,9 @@ class DeficitRoundRobin:
         whole, fraction = self._credits[:, phase, queue] + elapsed * self._quanta[:, phase, queue]
         return np.minimum(whole + fraction // _UNIT, self._totals[queue])
 
-    def pieces(self, queue: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    def pieces(
+        self, queue: np.ndarray, start: np.ndarray, end: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Cut stretches of queues where a turn or a window ends.
 
         Returns per piece its stretch, its place in the queue and in the stream, and its length.

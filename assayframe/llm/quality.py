@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from assayframe.llm import arrays
 from assayframe.llm.calibration import Sigmoid
 from assayframe.llm.documents import corpus_of, labelled_sample
-from assayframe.llm.tasks import MEGABYTE, Columns, map_chunks
+from assayframe.llm.tasks import Columns, map_chunks
 from assayframe.llm.words import Sequences, Words, split_words
 from assayframe.sources.scratch import materialize
 
@@ -114,7 +114,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def solve_dual(
     rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, cost: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise |w|²/2 + cost × hinge loss, for sparse (index, value) rows.
+    """The weights and bias that minimise |w|²/2 + cost × hinge loss on (index, value) rows.
 
     Each step sets one row's dual variable to its best value within [0, cost]. The bias is the
     weight of a further feature that is always 1.
@@ -168,7 +168,8 @@ def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sequences = Sequences(stream)
         for order in orders:
             first = words.windows(order)
-            found.append(text[first] | arrays.scale(sequences.fingerprints(first, order), _FEATURES))
+            features = arrays.scale(sequences.fingerprints(first, order), _FEATURES)
+            found.append(text[first] | features)
     distinct = arrays.sorted_distinct(np.concatenate(found))
     bounds = np.searchsorted(distinct, np.arange(len(texts) + 1) << _FEATURE_BITS)
     return (distinct & (_FEATURES - 1)).astype(np.int32), bounds

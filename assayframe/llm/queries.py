@@ -57,12 +57,14 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur twice."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir), window=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that share nine tenths of their three-word shingles."""
-    return jaccard_join(read_corpus_table(spark, data_dir), shingle_words=3, threshold=0.9)
+    docs = read_corpus_table(spark, data_dir)
+    return jaccard_join(docs, shingle_words=3, threshold=0.9, count_links=False)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def token_files(spark: SparkSession, data_dir: str, output: str | None = None) -
     def checksum(ids: pa.Array) -> pa.Array:
         flat = ids.flatten().to_numpy().astype("<u4")
         bounds = arrays.bounds_of(ids.value_lengths().to_numpy())
-        return pa.array([zlib.crc32(flat[start:end]) for start, end in pairwise(bounds)], pa.int64())
+        return pa.array([zlib.crc32(flat[a:b]) for a, b in pairwise(bounds)], pa.int64())
 
     path = output or scratch_path(spark, "token-store")
     write_tokens(read_corpus_table(spark, data_dir), Tokenizer.load(WORD_TOKENIZER), path, END_ID)
@@ -118,9 +120,8 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of any documents, each with its ids and their checksum."""
     pieces = pack_documents(docs, Tokenizer.load(BYTE_TOKENIZER), END_ID, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids"
-    )
+    extent, place = ("doc_id", "start", "length"), ("sequence_id", "offset")
+    return pieces.select(*extent, checksum, "doc_tokens", *place, "source", "ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

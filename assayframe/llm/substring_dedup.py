@@ -83,7 +83,8 @@ def _estimate_repeats(
         anchor = _anchors(words, sequences, window, commonness.value)[first]
         runs, _ = _runs(chunk, words, first, anchor, weight)
         sent = arrays.bounds_of(runs["count"] * (runs["weight"] > 0))
-        return runs | {"payload": arrays.to_binary(fingerprints[weight > 0].astype(np.uint32), sent)}
+        keys = fingerprints[weight > 0].astype(np.uint32)
+        return runs | {"payload": arrays.to_binary(keys, sent)}
 
     # A shard sees its runs twice, first to add them up and then to estimate them. Spark's sort
     # holds them in between, so the task's own memory is just one shard of counters.
@@ -157,7 +158,8 @@ def _anchors(words: Words, sequences: Sequences, window: int, commonness: Common
     """The anchor of the window at each word: a sliding minimum, found by doubling its reach."""
     length = min(_ANCHOR_WORDS, window)
     fingerprints = sequences.fingerprints(np.arange(len(words.starts) - length + 1), length)
-    least, reach, choices = commonness.rarest_first(fingerprints, fingerprints), 1, window - length + 1
+    least = commonness.rarest_first(fingerprints, fingerprints)
+    reach, choices = 1, window - length + 1
     while reach < choices:
         step = min(reach, choices - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
@@ -207,13 +209,14 @@ def _runs(
 
 
 def _spans(runs: pa.RecordBatch, repeats: np.ndarray) -> Columns:
-    """The spans of repeated windows, given a verdict on each window of the runs that have weight."""
+    """The spans of repeated windows, given a verdict on each window of the runs with weight."""
     doc_id, first, count = (runs[name].to_numpy() for name in ("doc_id", "first", "count"))
     repeated = np.repeat(runs["weight"].to_numpy() == 0, count)
     repeated[~repeated] = repeats
     run, word = arrays.owners(count)[repeated], arrays.ranges(first, count)[repeated]
     bounds = arrays.run_bounds(run, word - np.arange(len(word)))
-    return {"doc_id": doc_id[run[bounds[:-1]]], "first": word[bounds[:-1]], "count": np.diff(bounds)}
+    opens = bounds[:-1]
+    return {"doc_id": doc_id[run[opens]], "first": word[opens], "count": np.diff(bounds)}
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
@@ -226,7 +229,8 @@ def _covered(words: Words, spans: pa.Array, reach: int) -> np.ndarray:
     opens = np.repeat(words.bounds[:-1], sizes) + flat.field("first").to_numpy()
     closes = opens + flat.field("count").to_numpy() + reach
     size = len(words.starts) + 1
-    return np.cumsum(np.bincount(opens, minlength=size) - np.bincount(closes, minlength=size))[:-1] > 0
+    depth = np.cumsum(np.bincount(opens, minlength=size) - np.bincount(closes, minlength=size))
+    return depth[:-1] > 0
 
 
 def _cut(chunk: pa.RecordBatch, window: int) -> Columns:

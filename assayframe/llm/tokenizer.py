@@ -142,7 +142,7 @@ class _WordEncoder:
     def _cuts(self, data: np.ndarray, origins: np.ndarray) -> np.ndarray:
         """Cut between texts, and before each blank or line feed that an ordinary word follows.
 
-        The library splits there too. Before more white space, a special token or the end it may not.
+        The library splits there too, but not always before white space, a special token or the end.
         """
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from assayframe.llm import arrays
 from assayframe.llm.calibration import Sigmoid
-from assayframe.llm.documents import corpus_of, labelled_sample, texts_of, unique_documents, without
+from assayframe.llm.documents import corpus_of, drop_documents, labelled_sample
 from assayframe.llm.tasks import MEGABYTE, Columns, map_chunks
 from assayframe.llm.words import Sequences, Words, split_terms
 from assayframe.sources.scratch import materialize
@@ -51,7 +51,7 @@ class Lexicon:
     class_sizes: tuple[int, int]
 
     def scores(self, words: Words, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """Each word's log-odds, or its stem's. Texts with `own_labels` are taken out of the counts."""
+        """Each word's log-odds, or its stem's. A text given its own label is not counted itself."""
         tables = [self._log_odds(self.counts - own) for own in ([1, 0], [0, 1], [0, 0])]
         table = 2 if own_labels is None else np.repeat(own_labels, words.counts)
         known = np.append(self.terms, np.uint64(0))
@@ -105,7 +105,9 @@ class ToxicityModel:
     calibration: Sigmoid
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 200_000
+) -> ToxicityModel:
     """Fit the model to `labels` (`doc_id`, `label`), where 1 is toxic and 0 is clean.
 
     It learns from at most `max_rows` whole documents, chosen by a hash of the id, and keeps at most
@@ -145,8 +147,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """Keep, with all their columns, the documents that score under the threshold."""
-    unique = unique_documents(docs)
-    return without(unique, _score(texts_of(unique), model).where(F.col("score") >= threshold))
+    is_toxic = F.col("score") >= threshold
+    return drop_documents(docs, lambda corpus: _score(corpus, model).where(is_toxic))
 
 
 def maximal_segments(rises: Iterable[tuple[int, float, float]]) -> list[tuple[int, int, float]]:

@@ -17,6 +17,10 @@ from assayframe.sources.scratch import materialize
 
 Counts = TypeVar("Counts", np.ndarray, Column)
 
+_PARTIAL_SCORES = (
+    "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, others array<bigint>"
+)
+
 
 @dataclass(frozen=True)
 class Unigrams:
@@ -26,13 +30,13 @@ class Unigrams:
     distinct: int
 
     def probability(self, count: Counts) -> Counts:
-        """Half a count is added to each known token, and to one more that stands for the unknown."""
+        """Half a count is added to each known token, and to one that stands for all others."""
         return (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The stored `counts` (`token`, `count`), and how many tokens have counts of each bit length."""
+    """The stored `counts` (`token`, `count`), and the number of counts of each bit length."""
 
     counts: DataFrame
     unigrams: Unigrams
@@ -54,13 +58,16 @@ def count_vocabulary(corpus: DataFrame, shards: int) -> Vocabulary:
 
     counts = count_ngrams(corpus, 1, shards, rows, "token bigint, count bigint")
     counts = materialize(counts, "vocabulary")
-    by_magnitude = counts.groupBy(F.length(F.bin("count"))).agg(F.count("*"), F.sum("count")).collect()
+    bits = F.length(F.bin("count"))
+    by_magnitude = counts.groupBy(bits).agg(F.count("*"), F.sum("count")).collect()
     magnitudes = {bits: tokens for bits, tokens, _ in by_magnitude}
     total = sum(occurrences for _, _, occurrences in by_magnitude)
     return Vocabulary(counts, Unigrams(total, sum(magnitudes.values())), magnitudes)
 
 
-def score_unigrams(docs: DataFrame, vocabulary: Vocabulary, max_broadcast: int = 2**20) -> DataFrame:
+def score_unigrams(
+    docs: DataFrame, vocabulary: Vocabulary, max_broadcast: int = 2**20
+) -> DataFrame:
     """Each `doc_id` with `n_tokens`, the `n_known` of them, and their exact log10 `base_score`.
 
     At most `max_broadcast` of the most frequent tokens are broadcast. Only the occurrences of the
@@ -78,22 +85,23 @@ def score_unigrams(docs: DataFrame, vocabulary: Vocabulary, max_broadcast: int =
         codes, distinct = arrays.factorize(ngrams.keys[0].view(np.int64))
         place = np.searchsorted(tokens[:-1], distinct)
         count = np.where(tokens[place] == distinct, counts[place], 0)
-        is_known = (count > 0)[codes]
+        scores, is_known = np.log10(unigrams.probability(count)), (count > 0)[codes]
         n_known = ngrams.sum_by_text(is_known.astype(np.int64))
         bounds = arrays.bounds_of(ngrams.n_tokens - n_known).astype(np.int32)
         return {
             "doc_id": chunk["doc_id"],
             "n_tokens": ngrams.n_tokens,
             "n_known": n_known,
-            "base_score": ngrams.sum_by_text(np.log10(unigrams.probability(count))[codes] * is_known),
+            "base_score": ngrams.sum_by_text(scores[codes] * is_known),
             "others": pa.ListArray.from_arrays(bounds, distinct[codes[~is_known]]),
         }
 
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, others array<bigint>"
-    frequent = materialize(map_chunks(corpus_of(docs), score, schema, 2 * MEGABYTE), "unigram-scores")
+    frequent = map_chunks(corpus_of(docs), score, _PARTIAL_SCORES, 2 * MEGABYTE)
+    frequent = materialize(frequent, "unigram-scores")
     others = frequent.select("doc_id", F.explode("others").alias("token"))
     count = F.coalesce("count", F.lit(0))
-    rare = lookup_join(others, vocabulary.counts.where(~is_frequent), "token", "left", ["doc_id"]).select(
+    tail = vocabulary.counts.where(~is_frequent)
+    rare = lookup_join(others, tail, "token", "left", ["doc_id"]).select(
         "doc_id", F.lit(0), (count > 0).cast("bigint"), F.log10(unigrams.probability(count))
     )
     sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")]

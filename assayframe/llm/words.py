@@ -44,7 +44,8 @@ class Words:
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) >> 3
         word, skipped = np.repeat(long, further), ranges(np.ones_like(long), further) << 3
-        lane = lanes[self.starts[word] + skipped] & _LOW_BYTES[(lengths[word] - skipped).clip(max=8)]
+        left = (lengths[word] - skipped).clip(max=8)
+        lane = lanes[self.starts[word] + skipped] & _LOW_BYTES[left]
         np.add.at(hashes, word, mix(lane + skipped.view(np.uint64) * _STEP))
         return hashes
 
@@ -87,7 +88,8 @@ def split_terms(texts: pa.Array) -> Words:
     """Split at punctuation and symbols as well, and fold case. Every character keeps its place."""
     plain = pc.utf8_lower(pc.replace_substring_regex(texts, _NON_ASCII_SYMBOL, " "))
     data, origins = from_binary(plain, np.uint8)
-    return _split(np.frombuffer(data.tobytes().translate(_PUNCTUATION_TO_BLANKS), np.uint8), origins)
+    blanked = data.tobytes().translate(_PUNCTUATION_TO_BLANKS)
+    return _split(np.frombuffer(blanked, np.uint8), origins)
 
 
 def _split(data: np.ndarray, origins: np.ndarray) -> Words:

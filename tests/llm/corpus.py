@@ -10,7 +10,8 @@ import tokenizers
 DOCUMENTS = "doc_id bigint, text string"
 
 ODD_TEXTS = [None, "", " ", " \t\r\n\x0b\x0c", "one", "ONE", "one ", " one", "one\ttwo", "one  two"]
-ODD_TEXTS += ["one\xa0two", "one\x1ctwo", "nul\0", "nul", "Ärger ß İ", "ärger ß İ", "検査 😀", "x" * 9000]
+ODD_TEXTS += ["one\xa0two", "one\x1ctwo", "nul\0", "nul", "Ärger ß İ", "ärger ß İ", "検査 😀"]
+ODD_TEXTS += ["x" * 9000]
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -31,7 +32,9 @@ class Writer(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
         letters = string.ascii_lowercase + "äé"
-        self.vocabulary = ["".join(self.choices(letters, k=self.randint(2, 12))) for _ in range(2000)]
+        self.vocabulary = [
+            "".join(self.choices(letters, k=self.randint(2, 12))) for _ in range(2000)
+        ]
         self.weights = [1 / rank for rank in range(1, 2001)]
 
     def words(self, count: int) -> list[str]:

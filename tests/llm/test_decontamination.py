@@ -39,13 +39,15 @@ def leaks():
         for _ in range(writer.randrange(9)):
             place = writer.choice([1, 3, writer.randrange(len(chars))])
             chars[place : place + 1] = writer.choices("xy検", k=writer.randrange(3))
-        texts.append(writer.prose(writer.randrange(4)) + "".join(chars) + writer.choice(["", " end"]))
+        before, after = writer.prose(writer.randrange(4)), writer.choice(["", " end"])
+        texts.append(before + "".join(chars) + after)
 
     matches = {}
     for item_id, item in enumerate(normalized(item).strip() for item in items):
         starts = {*range(0, len(item) - 40, 20), max(len(item) - 40, 0)} if len(item) >= 20 else ()
         for doc_id, text in enumerate(texts):
-            edits = min((least_edits(item[i : i + 40], normalized(text)) for i in starts), default=99)
+            passages = [item[start : start + 40] for start in starts]
+            edits = min((least_edits(one, normalized(text)) for one in passages), default=99)
             if edits <= min(len(item), 40) * 15 // 100:
                 matches[doc_id, item_id] = edits
     assert 100 < len(matches) < 200

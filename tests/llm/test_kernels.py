@@ -65,10 +65,11 @@ def test_encoding_by_words_equals_the_library_even_as_words_are_forgotten(name,
 
 def test_tokenizers_that_look_across_words_get_whole_texts(tmp_path):
     content = Tokenizer.load(BYTE_TOKENIZER).content.decode()
-    (tmp_path / "padded.json").write_text(re.sub(r'(add_prefix_space":\s*)false', r"\1true", content))
+    path = tmp_path / "padded.json"
+    path.write_text(re.sub(r'(add_prefix_space":\s*)false', r"\1true", content))
     texts = ["one\ntwo  three", ""]
     padded = Tokenizer.load("padded.json", str(tmp_path))
-    assert rows(*padded.encode(pa.array(texts))) == library_ids(str(tmp_path / "padded.json"), texts)
+    assert rows(*padded.encode(pa.array(texts))) == library_ids(str(path), texts)
     assert rows(*padded.encode(pa.array(texts))) != library_ids(BYTE_TOKENIZER, texts)
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -150,7 +151,8 @@ def test_schedule_equals_deficit_round_robin_played_turn_by_turn():
 )
 def test_schedule_serves_every_token_once_whatever_the_weights(queues, window):
     totals, weights = zip((1, 1), *queues)
-    assert np.bincount(stream_of(totals, weights, window), minlength=len(totals)).tolist() == [*totals]
+    served = np.bincount(stream_of(totals, weights, window), minlength=len(totals))
+    assert tuple(served) == totals
 
 
 def test_schedule_is_exact_after_trillions_of_tokens():

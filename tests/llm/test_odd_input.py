@@ -29,7 +29,7 @@ TIDY = [
     (2, "twice over", None, "web", 10),
     (2**63 - 1, "twice  over", "en", "books", 11),
 ]
-UNTIDY = [*TIDY, TIDY[0], TIDY[3], (1, "a lesser text", "de", "web", 13), (None, "no id", "en", "web", 5)]
+UNTIDY = [*TIDY, TIDY[0], TIDY[3], (1, "a lesser text", "de", "web", 13), (None, "x", "en", "", 1)]
 CLASHING_NAMES = """
     row place count score label name symbol width position identity kept keep_id set_id digest key
     component_id spans shard queue ids start length offset item_id n_tokens _salt a.b

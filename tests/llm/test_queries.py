@@ -46,7 +46,8 @@ def docs(larger_dir):
         return " ".join(re.findall(r"[^\W_]+", text.casefold()))
 
     documents, labels, benchmark = (
-        pd.read_parquet(f"{larger_dir}/{name}.parquet") for name in ("documents", "labels", "benchmark")
+        pd.read_parquet(f"{larger_dir}/{name}.parquet")
+        for name in ("documents", "labels", "benchmark")
     )
     items = benchmark.text.map(plain)
     documents["leaks"] = [any(item in text for item in items) for text in documents.text.map(plain)]
@@ -84,7 +85,8 @@ def test_held_out_labels_are_predicted(results, docs, name, label, folds, fold,
     scores = results[name].to_pandas()
     assert scores.held_out.equals(remainders(docs, folds) == fold)
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.3)).all()
-    assert (scores.predicted == docs[label])[scores.held_out & docs[label].notna()].mean() > accuracy
+    is_right = scores.predicted == docs[label]
+    assert is_right[scores.held_out & docs[label].notna()].mean() > accuracy
 
 
 def test_the_language_model_beats_the_unigrams_on_held_out_texts(results, docs):
@@ -120,5 +122,6 @@ def test_every_stage_of_the_pipeline_takes_effect_and_clean_documents_stay(resul
     is_kept = docs.doc_id.isin(pieces.doc_id)
     assert is_kept[docs.toxic == 1].mean() < 0.4 and not is_kept[docs.leaks].any()
     assert groups.component_id[is_kept].is_unique
-    assert is_kept[(docs.toxic == 0) & ~docs.leaks & (groups.n_links == 0)].mean() > 0.95
+    is_alone = ~groups.component_id.duplicated(keep=False)
+    assert is_kept[(docs.toxic == 0) & ~docs.leaks & is_alone].mean() > 0.95
     assert set(pieces.groupby("sequence_id").length.sum()[:-1]) == {2048}

@@ -19,10 +19,13 @@ INSULTS = ["grobnik", "snarfle", "blörk", "wretchle"]
 
 
 def test_the_sample_is_bounded_repeatable_and_has_only_real_labels(table):
-    labels = table(LABELS, *[(n, n % 2) for n in range(500)], (0, 1), (600, None), (None, 1), (601, 7))
-    assert sorted(labelled_sample(labels, 1000).collect()) == [(n, n % 2 or n == 0) for n in range(500)]
+    odd = (0, 1), (600, None), (None, 1), (601, 7)
+    labels = table(LABELS, *[(n, n % 2) for n in range(500)], *odd)
+    expected = [(n, n % 2 or n == 0) for n in range(500)]
+    assert sorted(labelled_sample(labels, 1000).collect()) == expected
     sample = sorted(labelled_sample(labels, 50).collect())
-    assert len(sample) == 50 and sample == sorted(labelled_sample(labels.repartition(3), 50).collect())
+    assert len(sample) == 50
+    assert sample == sorted(labelled_sample(labels.repartition(3), 50).collect())
 
 
 @pytest.mark.parametrize("bounds", [{}, {"max_rows": 250, "max_indicators": 30_000}])
@@ -91,7 +94,7 @@ def language(documents):
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 50, 2**20])
-def test_unigram_scores_are_exact_however_few_counts_are_broadcast(documents, language, max_broadcast):
+def test_unigram_scores_are_exact_whatever_is_broadcast(documents, language, max_broadcast):
     texts, streams, counts, model = language
     unigrams = [count for ngram, count in counts.items() if len(ngram) == 1]
     whole = sum(unigrams) + 0.5 * (len(unigrams) + 1)
@@ -103,7 +106,7 @@ def test_unigram_scores_are_exact_however_few_counts_are_broadcast(documents, la
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 2**30])
-def test_a_roomy_filter_gives_the_scores_of_quantised_counts(documents, language, max_broadcast_bytes):
+def test_a_roomy_filter_scores_by_the_quantised_counts(documents, language, max_broadcast_bytes):
     texts, streams, counts, model = language
     smoothing = model.smoothing
 

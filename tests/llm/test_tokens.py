@@ -60,7 +60,8 @@ def test_files_are_ordered_encoded_and_indexed_as_asked(store):
     assert len(files) == 3 and all(file.num_row_groups > 1 for file in files)
     doc_id, ids = (files[0].metadata.row_group(0).column(number) for number in (0, 4))
     assert doc_id.has_column_index and ids.has_offset_index
-    assert {"dictionary": "RLE_DICTIONARY", "delta": "DELTA_BINARY_PACKED"}[store.name] in ids.encodings
+    assert ("RLE_DICTIONARY" in ids.encodings) == (store.name == "dictionary")
+    assert ("DELTA_BINARY_PACKED" in ids.encodings) == (store.name == "delta")
 
 
 def test_reads_are_selective(spark, store, ended, capsys):
@@ -81,11 +82,12 @@ def test_a_store_is_never_overwritten(documents, tokenizer, store):
 
 @pytest.fixture(scope="module")
 def sourced(table):
-    return table("doc_id bigint, text string, source string", *zip(range(len(TEXTS)), TEXTS, SOURCES))
+    rows = zip(range(len(TEXTS)), TEXTS, SOURCES)
+    return table("doc_id bigint, text string, source string", *rows)
 
 
 def windows_of(pieces, ended, window):
-    """Checks that the pieces tile the documents and the windows, and counts each window's sources."""
+    """Checks that the pieces tile documents and windows, and counts each window's sources."""
     texts, windows = defaultdict(list), defaultdict(Counter)
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         assert piece.start == len(texts[piece.doc_id]) and piece.length > 0
@@ -108,7 +110,8 @@ def test_every_window_mirrors_the_corpus(sourced, tokenizer, ended, max_queues):
 
 
 def test_a_mixture_holds_until_a_source_runs_dry_and_loses_nothing(sourced, tokenizer, ended):
-    pieces = pack_documents(sourced, tokenizer, 1, 500, {"web": 1, "books": 1, "code": 3, "gone": 5})
+    mixture = {"web": 1, "books": 1, "code": 3, "absent": 5}
+    pieces = pack_documents(sourced, tokenizer, 1, 500, mixture)
     windows = windows_of(pieces.collect(), ended, 500)
     assert windows[0] == windows[5] == {"web": 100, "books": 100, "code": 300}
     assert {"web": 250, "books": 250} in windows and set(windows[-1]) <= {"", None}
@@ -120,7 +123,9 @@ def test_packing_does_not_depend_on_partitions(sourced, tokenizer, at_scale, con
     assert sorted(pack_documents(sourced.repartition(5), tokenizer, 1).collect()) == sorted(first)
 
 
-@pytest.mark.parametrize(("words", "last"), [(10, [257, 257, 1, 0, 0, 0, 0, 0]), (11, [257] * 3 + [1])])
+@pytest.mark.parametrize(
+    ("words", "last"), [(10, [257, 257, 1, 0, 0, 0, 0, 0]), (11, [257, 257, 257, 1])]
+)
 def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(table, tokenizer, words, last):
     docs = table("doc_id bigint, text string, source string", (5, " a" * words, None))
     pieces = pack_documents(docs, tokenizer, 1, window=8)
