@@ -103,12 +103,15 @@ def score_texts(
 
 
 def _score_by_broadcast(corpus: DataFrame, model: LanguageModel) -> DataFrame:
-    smoothing, table = model.smoothing, model.filter.toArrow()
-    shards = [b""] * model.shards
-    for shard, words in zip(table["shard"].to_pylist(), table["words"]):
-        shards[shard] = words.as_buffer()
-    bounds = arrays.bounds_of([len(words) // 8 for words in shards])
-    shared = corpus.sparkSession.sparkContext.broadcast(b"".join(shards))
+    """The shards are copied into place one by one, so that the filter is held only once."""
+    smoothing, sizes = model.smoothing, np.zeros(model.shards, np.int64)
+    for shard, size in model.filter.select("shard", F.octet_length("words")).collect():
+        sizes[shard] = size // 8
+    bounds = arrays.bounds_of(sizes)
+    whole = bytearray(8 * bounds[-1])
+    for shard, words in model.filter.toLocalIterator():
+        whole[8 * bounds[shard] : 8 * bounds[shard + 1]] = words
+    shared = corpus.sparkSession.sparkContext.broadcast(whole)
 
     def score(chunk: pa.RecordBatch) -> Columns:
         counts = BloomCounts(np.frombuffer(shared.value, np.uint64), bounds)
