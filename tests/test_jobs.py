@@ -171,7 +171,7 @@ def test_command_line_builds_and_audits(spark, sample_dir, tmp_path, capsys):
     path = str(tmp_path / "egfr.parquet")
     cli.main(["build", "--data-dir", sample_dir, "--output-path", path, "--target", "EGFR"])
     cli.main(["audit", path])
-    assert "|egfr        |ok    |" in capsys.readouterr().out
+    assert f"|{path}|ok    |" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

@@ -93,9 +93,12 @@ def test_database_rows_are_read_once_and_compared_exactly(spark, table, database
 
 def test_database_with_other_column_names_gives_the_same_extract(spark, awkward_dir, database_url):
     tables = read_source_tables(spark, awkward_dir)
+    statement = spark._jvm.java.sql.DriverManager.getConnection(database_url).createStatement()
     for name, rows in vars(tables).items():
         renamed = rows.withColumnRenamed("potency_value", "p_activity")
         renamed.toDF(*map(str.upper, renamed.columns)).write.jdbc(database_url, name)
+        for key in {"tid", "assay_id", "molregno"}.intersection(rows.columns):
+            statement.execute(f"CREATE INDEX {name}_{key} ON {name} ({key})")
 
     database = Database(database_url, column_names={"potency_value": "p_activity"})
     expected = exact_concentrations(activity_view(tables, Scope("EGFR", "ALL"))).collect()
