@@ -134,13 +134,13 @@ SELECT activity_id, organism, target_name, registry_id, canonical_smiles, label,
     if(canonical_smiles <> '', 'invalid', 'missing') AS status
 FROM curated ANTI JOIN readable ON smiles = canonical_smiles"""
 
-_DRAWINGS = """
+DRAWINGS = """
     SELECT 'compound_structures' AS origin, molregno, canonical_smiles AS smiles
     FROM compound_structures
     UNION ALL SELECT 'deposited_structures', molregno, smiles FROM deposited_structures"""
 
 ATOM_VALENCES = f"""
-WITH {graphs_of(_DRAWINGS)},
+WITH {graphs_of(DRAWINGS)},
 allowed AS (
     SELECT list_position({ELEMENTS}, unnest(symbols)) AS element, valences
     FROM (VALUES (['H', 'F', 'Cl', 'Br'], [1]), (['O'], [2]), (['B', 'N', 'Al'], [3]),
@@ -162,6 +162,6 @@ judged AS (
 SELECT origin, molregno, idx, valence, spare,
     coalesce(spare, 0) > 0 AND written_aromatic AS needs_double,
     if(token LIKE '[%', 0, coalesce(spare, 0) - needs_double::INT) AS implied_hs
-FROM ({_DRAWINGS})
+FROM ({DRAWINGS})
 JOIN (SELECT *, list_min([v FOR v IN choices IF v >= valence]) - valence AS spare FROM judged)
 USING (smiles)"""

@@ -16,6 +16,7 @@ from assayframe.queries import datasets, graphs, graphs_sql
 from assayframe.sources.run_folders import resolve_dataset
 from tests.awkward import write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.plain_chemistry import expected_ring_systems
 from tests.test_worked_example import TABLES, measurement
 
 # Molecules with alternating bonds, and the same ones as they are written in lower case.
@@ -151,6 +152,13 @@ def test_ring_systems_of_any_size(table):
     assert sorted(found) == sorted((text, *one) for text in expected for one in expected[text])
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_ring_systems_are_those_of_an_exhaustive_search(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = graphs.ring_systems(spark, data_dir).collect()
+    assert sorted(found) == sorted(expected_ring_systems(data_dir))
+
+
 def random_graphs():
     draw = random.Random(1)
     for _ in range(1500):
