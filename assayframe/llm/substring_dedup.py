@@ -10,7 +10,7 @@ equal anchors, and neighbouring windows mostly share theirs, so they travel toge
 A chunk sends each distinct window once, which keeps a much-copied passage from making a hot key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -89,7 +89,7 @@ def _estimate_repeats(
     # A shard sees its runs twice, first to add them up and then to estimate them. Spark's sort
     # holds them in between, so the task's own memory is just one shard of counters.
     by_shard = (
-        map_chunks(corpus, sketch, _RUNS, 2 * MEGABYTE)
+        _map_to_runs(corpus, sketch)
         .withColumn("route", F.pmod("route", F.lit(shards)))
         .repartition("route")
         .withColumn("phase", F.explode(F.array(F.lit(_ADD), F.lit(_ESTIMATE))))
@@ -130,8 +130,7 @@ def _confirm_repeats(suspects: DataFrame, window: int, commonness: Broadcast) ->
         data = words.data.tobytes()
         return runs | {"payload": [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]}
 
-    quoted = map_chunks(suspects, quote, _RUNS, 2 * MEGABYTE)
-    by_anchor = quoted.repartition("route").sortWithinPartitions("route")
+    by_anchor = _map_to_runs(suspects, quote).repartition("route").sortWithinPartitions("route")
     return map_stream(by_anchor, partial(_group_exactly, window=window), _SPANS, weigh="payload")
 
 
@@ -149,6 +148,11 @@ def _group_exactly(chunks: Chunks, window: int) -> Iterator[Columns]:
         carried = [runs.take(arrays.sorted_distinct(run[model[route[run] == route[-1]]]))]
 
 
+def _map_to_runs(docs: DataFrame, function: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
+    """Weights and routes depend on the chunks, so a retried task must form the same ones."""
+    return map_chunks(docs.sortWithinPartitions("doc_id"), function, _RUNS, 2 * MEGABYTE)
+
+
 def _anchor_fingerprints(texts: pa.Array, window: int) -> np.ndarray:
     words, length = split_words(texts), min(_ANCHOR_WORDS, window)
     return Sequences(words.fingerprints()).fingerprints(words.windows(length), length)

@@ -11,7 +11,7 @@ DOCUMENTS = "doc_id bigint, text string"
 
 ODD_TEXTS = [None, "", " ", " \t\r\n\x0b\x0c", "one", "ONE", "one ", " one", "one\ttwo", "one  two"]
 ODD_TEXTS += ["one\xa0two", "one\x1ctwo", "nul\0", "nul", "Ärger ß İ", "ärger ß İ", "検査 😀"]
-ODD_TEXTS += ["x" * 9000]
+ODD_TEXTS += ["x" * 9000, "x😀" * 5000]
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
