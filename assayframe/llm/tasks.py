@@ -26,6 +26,7 @@ MEGABYTE = 1024 * 1024
 # What a row weighs besides its text, so that a chunk of empty texts is bounded as well.
 _ROW_BYTES = 64
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = "assayframe"
 _ARCHIVE = f"{_PACKAGE}-workers.zip"
 _SHIPPING = threading.Lock()
@@ -54,12 +55,14 @@ def map_stream(
     A chunk holds about `chunk_bytes` of the column `weigh`, or one row if that alone is larger.
     """
     _ship_package(df.sparkSession)
+    _prefer_small_batches(df.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def run(batches: Chunks) -> Chunks:
         for columns in function(_rechunk(batches, chunk_bytes, weigh)):
             yield pa.record_batch([_typed(columns[f.name], f.type) for f in layout], schema=layout)
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, fields)
 
@@ -93,6 +96,12 @@ def _typed(values: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A batch is held several times on its way to Python, so Spark's default of 64 MB is costly."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * MEGABYTE)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send this library to the executors once, so that they need not have it installed."""
     with _SHIPPING:
