@@ -75,10 +75,11 @@ def score_unigrams(
     """
     unigrams = vocabulary.unigrams
     is_frequent = F.col("count") >= vocabulary.least_count_of_top(max_broadcast)
-    head = vocabulary.counts.where(is_frequent).toArrow().sort_by("token")
+    head = vocabulary.counts.where(is_frequent)
     shared = docs.sparkSession.sparkContext.broadcast(
-        [np.append(head[name].to_numpy(), 0) for name in ("token", "count")]
+        [np.append(column.to_numpy(), 0) for column in head.toArrow().sort_by("token").columns]
     )
+    pa.default_memory_pool().release_unused()
 
     def score(chunk: pa.RecordBatch) -> Columns:
         ngrams, (tokens, counts) = NGrams(chunk["text"], 1), shared.value
