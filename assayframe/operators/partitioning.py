@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayframe.functions.columns import lookup
+from assayframe.sources.scratch import materialize_buckets
 
 # The smallest piece into which Spark splits a scan, and the input that keeps a heavy task busy.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -122,7 +123,14 @@ def salted_join(
     """
     salts = (hot_keys or HotKeys(facts, key)).salts(key)
     if salts is None:
-        return facts.join(dimension, key, how)
+        return _shuffle_join(facts, dimension, [key], how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return _shuffle_join(salted, copies, [key, "_salt"], how).drop("_salt")
+
+
+def _shuffle_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A stream would shuffle the dimension in every batch, so for one it is stored in buckets."""
+    if facts.isStreaming:
+        dimension = materialize_buckets(dimension, "dimension", shuffle_partitions(facts), *keys)
+    return facts.join(dimension, keys, how)

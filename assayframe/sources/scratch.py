@@ -47,14 +47,24 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
 
     It lasts until the enclosing `temporary_scratch` ends, or else until the application does.
     """
-    path, temporary = scratch_path(df.sparkSession, purpose), _TEMPORARY_TABLES.get()
-    if temporary is not None:
-        temporary.append(path)
-    with _shuffles_released(df.sparkSession):
-        stored = parquet_sink(df, path, partition_by, replace=False)
-    if temporary is None:
-        storage.delete_on_exit(df.sparkSession, path)
-    return stored
+    with _new_table(df.sparkSession, purpose) as path:
+        return parquet_sink(df, path, partition_by, replace=False)
+
+
+def materialize_buckets(df: DataFrame, purpose: str, buckets: int, *keys: str) -> DataFrame:
+    """A scratch table in hash buckets, which a join on these keys reads without shuffling it.
+
+    Spark learns of buckets only from its catalog, so the files are an external table there until
+    the returned DataFrame has been resolved.
+    """
+    spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    with _new_table(spark, purpose) as path:
+        writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        writer.saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
@@ -77,6 +87,18 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+@contextmanager
+def _new_table(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """The path to write a scratch table to. Its later removal is arranged."""
+    path, temporary = scratch_path(spark, purpose), _TEMPORARY_TABLES.get()
+    if temporary is not None:
+        temporary.append(path)
+    with _shuffles_released(spark):
+        yield path
+    if temporary is None:
+        storage.delete_on_exit(spark, path)
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a write's shuffle files as it ends, not at some later garbage collection.

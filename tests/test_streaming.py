@@ -12,7 +12,7 @@ from assayframe.session import run_concurrently
 from assayframe.sources.scratch import checkpoint_root
 from assayframe.sources.tables import read_source_tables, read_table
 from assayframe.streaming.files import read_stream
-from assayframe.streaming.jobs import consensus_job
+from assayframe.streaming.jobs import clean_measurements_job, consensus_job, replicate_stats_job
 from tests.awkward import write_table, write_tables
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 
@@ -55,6 +55,32 @@ def test_order_batches_and_restarts_do_not_change_the_result(interrupted, awkwar
     assert_same_table(interrupted[name], run_sql(awkward_dir, getattr(updates_sql, name.upper())))
 
 
+@pytest.mark.parametrize(
+    ("make_job", "sql", "shuffles"),
+    [
+        (clean_measurements_job, updates_sql.STREAM_CLEAN_MEASUREMENTS, 2),
+        (replicate_stats_job, updates_sql.STREAM_REPLICATE_STATS, 3),
+    ],
+    ids=["cleaning", "statistics"],
+)
+def test_a_batch_shuffles_only_its_own_rows(
+    spark, at_scale, awkward_tables, awkward_dir, tmp_path, make_job, sql, shuffles
+):
+    rows, table = awkward_tables["activities"], "activities"
+    for part in range(2):
+        write_table(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, rows[part::2])
+    stream = read_stream(spark, str(tmp_path), table, batch_bytes=1)
+    job = make_job(stream, read_source_tables(spark, awkward_dir), str(tmp_path / "out"))
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    plan = query._jsq.explainInternal(False).split("== Initial Plan ==")[0]
+    assert plan.count("SelectedBucketsCount") == 2
+    assert plan.count("Exchange") == shuffles
+    assert not spark.catalog.listTables(pattern="scratch_*")
+    assert_same_table(job.read().toArrow(), run_sql(awkward_dir, sql))
+
+
 def test_refresh_catches_up_on_missed_merges_and_equals_a_rebuild(spark, awkward_dir, tmp_path):
     tables = read_source_tables(spark, awkward_dir)
     revisions = read_table(spark, awkward_dir, "activity_revisions")
