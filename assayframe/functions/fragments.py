@@ -3,7 +3,9 @@
 import sys
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,25 +19,30 @@ _FIELDS = ("first_atom", "atom_count", "bond_count")
 _PIECES_TYPE = "array<struct<first_atom:int,atom_count:int,bond_count:int>>"
 
 
-def fragments(smiles: Column, atoms: Column, bonds: Column) -> Column:
-    """A readable structure's pieces, in order of their first atom.
+def fragments(smiles: Column) -> Column:
+    """A structure's pieces, in order of their first atom; null for unreadable text.
 
-    A text without a dot is one piece. Only the others are searched, as a ring label may bond
-    across the dot.
+    A text without a dot is one piece, counted for a whole batch at once. Only the others are
+    searched, as a ring label may bond across the dot.
     """
-    search = F.arrow_udf(_find_pieces, _PIECES_TYPE).asNondeterministic()
-    whole = F.array(F.struct(F.lit(0), F.size(atoms), F.size(bonds["source"]))).cast(_PIECES_TYPE)
-    return F.coalesce(search(F.when(smiles.contains("."), outline(smiles))), whole)
+    return F.arrow_udf(_find_pieces, _PIECES_TYPE).asNondeterministic()(outline(smiles))
 
 
 def _find_pieces(outlines: pa.Array) -> pa.Array:
-    dotted, is_dotted = outlines.drop_null(), outlines.is_valid().to_numpy(zero_copy_only=False)
-    found = [
-        _pieces(sum(map(str.isalpha, text)), bonds["source"], bonds["target"])
-        for text, bonds in zip(dotted.to_pylist(), find_bonds(dotted).to_pylist())
+    bonds, rows = find_bonds(outlines), len(outlines)
+    atom_counts = pc.count_substring_regex(outlines, "[A-Za-z]").cast(pa.int32())
+    counts = np.zeros(rows, np.int32), atom_counts, bonds.field("source").value_lengths()
+    whole = pa.ListArray.from_arrays(
+        np.arange(rows + 1), pa.StructArray.from_arrays(counts, _FIELDS), mask=bonds.is_null()
+    )
+    dotted = pc.indices_nonzero(pc.and_(bonds.is_valid(), pc.match_substring(outlines, ".")))
+    searched = [
+        _pieces(atoms, found["source"], found["target"])
+        for atoms, found in zip(atom_counts.take(dotted).tolist(), bonds.take(dotted).tolist())
     ]
-    pieces = pa.array(found, pa.list_(pa.struct([(name, pa.int32()) for name in _FIELDS])))
-    return pieces.take(pa.array(is_dotted.cumsum() - 1, mask=~is_dotted))
+    place = np.arange(rows)
+    place[dotted.to_numpy()] = rows + np.arange(len(dotted))
+    return pa.concat_arrays([whole, pa.array(searched, whole.type)]).take(place)
 
 
 def _pieces(atom_count: int, sources: list[int], targets: list[int]) -> list[tuple[int, int, int]]:
