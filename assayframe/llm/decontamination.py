@@ -2,8 +2,9 @@
 
 If a passage of m characters occurs with at most k edits, then at least m + 1 - q(k + 1) of its
 q-grams occur as well, on at most k + 1 neighbouring diagonals (the q-gram lemma; Jokinen and
-Ukkonen, 1991). Shared q-grams are counted in overlapping bands of diagonals, as by Rasmussen, Stoye
-and Myers (2006), and only the bands that reach this bound are aligned. No occurrence is lost.
+Ukkonen, 1991). Shared q-grams are counted in a window that slides along overlapping bands of
+diagonals, as by Rasmussen, Stoye and Myers (2006), and only the passages that reach this bound are
+aligned. No occurrence is lost, wherever in its item a passage begins.
 """
 
 import math
@@ -28,7 +29,8 @@ BLOCK_PASSAGES = 20_000
 
 _BLANK = ord(" ")
 _HITS_AT_ONCE = 2_000_000
-_BANDS_AT_ONCE = 8192
+_PASSAGES_AT_ONCE = 4096
+_STARTS_PER_STRETCH = 1024
 _SLOTS_PER_QGRAM = 32
 _MATCHES = "doc_id bigint, item_id bigint, start bigint, end bigint, edits int"
 
@@ -37,21 +39,26 @@ _MATCHES = "doc_id bigint, item_id bigint, start bigint, end bigint, edits int"
 class Tolerance:
     """What counts as an occurrence of a benchmark item.
 
-    Case is folded, and each run of other characters than letters and digits is one blank. An item
-    is sought as overlapping passages of `passage_chars`, so any excerpt one and a half times as
-    long is found. A shorter item is sought whole, and one under `min_chars` not at all, as it
-    would match by chance. A passage may have `edit_rate` edits per character.
+    Case is folded, and each run of other characters than letters and digits is one blank. The
+    passages of an item are its runs of `passage_chars` and of `excerpt_chars` characters, from
+    every offset, and each may have `edit_rate` edits per character. A shorter item is a passage
+    as a whole. So is any still shorter run of `quote_words` words, but only without edits. Nothing
+    under `min_chars` is sought, as it would match by chance.
     """
 
     passage_chars: int = 96
     edit_rate: float = 0.1
     min_chars: int = 32
     q: int = 8
+    excerpt_chars: int = 68
+    quote_words: int = 13
 
     def __post_init__(self) -> None:
         lengths = np.arange(self.min_chars, self.passage_chars + 1)
         if not (1 <= self.q <= 8 and len(lengths) and self.least_shared(lengths).min() > 0):
             raise ValueError("q must be 8 at most, and so small that edits leave a q-gram intact")
+        if self.quote_words < 1:
+            raise ValueError("a quote needs a word")
 
     def edits(self, length: np.ndarray | int) -> np.ndarray:
         """The edit budget of passages of these lengths."""
@@ -73,7 +80,8 @@ def find_contamination(
     Returns `doc_id`, `item_id`, the fewest `edits` of a passage, and the characters from `start` up
     to `end` that span all occurrences. Null and empty texts match nothing. Rows without a `doc_id`
     are left out, and rows that share one count once. The documents are never shuffled: the
-    benchmark is broadcast in blocks of about `block_passages`, with one scan for each block.
+    benchmark is broadcast in blocks about as long as `block_passages` passages laid end to end,
+    with one scan for each block.
     """
     return _matches(corpus_of(docs), benchmark, tolerance, block_passages)
 
@@ -105,7 +113,8 @@ def _matches(
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
     passages = map_chunks(items, partial(_passages, tolerance), "item_id bigint, chars binary")
     passages = materialize(passages.distinct(), "passages")
-    blocks = max(math.ceil(passages.count() / block_passages), 1)
+    chars = (passages.agg(F.sum(F.length("chars"))).first()[0] or 0) // np.uint32().itemsize
+    blocks = max(math.ceil(chars / (block_passages * tolerance.passage_chars)), 1)
 
     def search(block: int) -> DataFrame:
         chosen = passages.where(F.pmod(F.xxhash64("item_id", "chars"), F.lit(blocks)) == block)
@@ -155,18 +164,22 @@ class _Stream:
 
 
 def _passages(tolerance: Tolerance, items: pa.RecordBatch) -> Columns:
+    """The items as stretches, which overlap so that every passage lies whole in one of them.
+
+    A stretch has one more character at either end, to show whether a word ends there.
+    """
     stream = _Stream(items["text"], gap=1)
     start = stream.starts + (stream.chars[stream.starts] == _BLANK)
     end = stream.ends - (stream.chars[stream.ends - 1] == _BLANK)
-    length = (end - start).clip(max=tolerance.passage_chars)
-    stride = math.ceil(tolerance.passage_chars / 2)
-    counts = np.where(length < tolerance.min_chars, 0, 1 - (start + length - end) // stride)
+    further = (end - start - tolerance.passage_chars).clip(min=0) // _STARTS_PER_STRETCH
+    counts = np.where(end - start < tolerance.min_chars, 0, 1 + further)
     item = arrays.owners(counts)
-    first = start[item] + stride * arrays.ranges(np.zeros_like(counts), counts)
-    chars = stream.chars[arrays.ranges(np.minimum(first, (end - length)[item]), length[item])]
+    first = start[item] + _STARTS_PER_STRETCH * arrays.ranges(np.zeros_like(counts), counts)
+    length = (end[item] - first).clip(max=_STARTS_PER_STRETCH + tolerance.passage_chars - 1) + 2
+    chars = stream.chars[arrays.ranges(first - 1, length)].clip(min=_BLANK)
     return {
         "item_id": items["item_id"].take(item),
-        "chars": arrays.to_binary(chars, arrays.bounds_of(length[item])),
+        "chars": arrays.to_binary(chars, arrays.bounds_of(length)),
     }
 
 
@@ -176,75 +189,134 @@ def _search(passages: Broadcast, tolerance: Tolerance, chunks: Chunks) -> Iterat
     for chunk in chunks:
         # The gap is so wide that no band reaches from one text into the next.
         stream = _Stream(chunk["text"], gap=tolerance.passage_chars + 2 * index.band_width)
-        for passage, diagonal in index.promising_bands(stream.chars):
-            passage, start, end, edits = index.align(stream.chars, passage, diagonal)
+        for candidates in index.candidates(stream.chars):
+            stretch, start, end, edits = index.verify(stream.chars, *candidates)
             text = np.searchsorted(stream.starts, (start + end) // 2, side="right") - 1
+            runs = arrays.run_bounds(text, stretch)[:-1]
             yield {
-                "doc_id": chunk["doc_id"].take(text),
-                "item_id": item_ids.take(passage),
-                "start": stream.offset(text, start),
-                "end": stream.offset(text, end),
-                "edits": edits,
+                "doc_id": chunk["doc_id"].take(text[runs]),
+                "item_id": item_ids.take(stretch[runs]),
+                "start": stream.offset(text[runs], np.minimum.reduceat(start, runs)),
+                "end": stream.offset(text[runs], np.maximum.reduceat(end, runs)),
+                "edits": np.minimum.reduceat(edits, runs),
             }
 
 
 class _PassageIndex:
-    """The places of all q-grams in a block of passages. Colliding hashes only add to the counts."""
-
-    def __init__(self, passages: pa.Array, tolerance: Tolerance):
-        chars, bounds = arrays.from_binary(passages, np.uint32)
-        self._tolerance, self._lengths = tolerance, np.diff(bounds)
-        self._chars = np.zeros((len(passages), tolerance.passage_chars), np.uint32)
-        self._chars[np.arange(tolerance.passage_chars) < self._lengths[:, None]] = chars
-        self._least_shared = tolerance.least_shared(self._lengths)
-        # Hits are counted in two bins of diagonals, each wider than the largest edit budget. An
-        # alignment then stays within that budget of the first of the two.
-        self._budget = int(tolerance.edits(tolerance.passage_chars))
-        self._bin_bits = self._budget.bit_length()
-        self.band_width = 2**self._bin_bits + 2 * self._budget
-
-        counts = self._lengths - tolerance.q + 1
-        passage, place = arrays.owners(counts), arrays.ranges(bounds[:-1], counts)
+    """The places of all q-grams in a block of stretches. Colliding hashes only add to the counts.
+
+    A hit is a shared q-gram, held as one number: its band of diagonals, and its place in the block.
+    """
+
+    def __init__(self, stretches: pa.Array, tolerance: Tolerance):
+        chars, self._stretches = arrays.from_binary(stretches, np.uint32)
+        self._tolerance, self._chars = tolerance, np.pad(chars, (0, tolerance.passage_chars))
+        # Bands overlap by the largest edit budget, so every alignment lies whole in one of them.
+        self._overlap = int(tolerance.edits(tolerance.passage_chars))
+        self._step_bits = self._overlap.bit_length()
+        self.band_width = 2**self._step_bits + self._overlap
+
+        stretch = arrays.owners(np.diff(self._stretches))
+        self._lengths, self._budgets = self._passages_by_place(chars, stretch)
+        self._needed = self._lengths + 1 - tolerance.q * (self._budgets + 1)
+        needed = self._needed.min(axis=0, where=self._lengths > 0, initial=tolerance.passage_chars)
+        self._least_needed = np.minimum.reduceat(needed, self._stretches[:-1])[stretch]
+
+        place = arrays.ranges(self._stretches[:-1] + 1, np.diff(self._stretches) - tolerance.q - 1)
         self._slot_bits = min(max(len(place) * _SLOTS_PER_QGRAM, 1).bit_length(), 23)
         slots = self._slots(chars)[place]
-        # Adding a place in the stream to an entry gives the passage and the diagonal in one number.
-        self._entries = ((passage << 32) - (place - bounds[passage]))[np.argsort(slots)]
+        self._entries = place[np.argsort(slots)]
         sizes = np.bincount(slots, minlength=2**self._slot_bits)
         self._is_used, self._bounds = sizes > 0, arrays.bounds_of(sizes).astype(np.int32)
 
-    def promising_bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and first diagonals of the bands that hold enough shared q-grams."""
+    def candidates(self, chars: np.ndarray) -> Iterator[np.ndarray]:
+        """The passages with enough hits in a band: kind, place, and earliest start in `chars`."""
+        span = self._tolerance.passage_chars - self._tolerance.q
+        ahead = int(self._least_needed.min(initial=span + 1)) - 1
         for hits in self._hits(chars):
-            bins = np.sort(hits >> self._bin_bits)
-            # A band has n hits if the nth from the start of its first bin is at most one bin on.
-            ahead = int(self._least_shared.min()) - 1
-            first = np.flatnonzero(bins[ahead:] - bins[: max(len(bins) - ahead, 0)] <= 1)
-            nth = first + self._least_shared[bins[first] >> (32 - self._bin_bits)] - 1
-            is_full = (nth < len(bins)) & (bins.take(nth, mode="clip") - bins[first] <= 1)
-            bands = (arrays.sorted_distinct(bins[first[is_full]]) << self._bin_bits) - self._budget
-            for start in range(0, len(bands), _BANDS_AT_ONCE):
-                yield np.divmod(bands[start : start + _BANDS_AT_ONCE], 2**32)
-
-    def align(
-        self, chars: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+            # A passage has n hits if the nth from its first one still lies within it.
+            first = np.flatnonzero(hits[ahead:] - hits[: max(len(hits) - ahead, 0)] <= span)
+            hits = np.append(hits, np.iinfo(np.int64).max)
+            nth = hits.take(first + self._least_needed[hits[first] % 2**32] - 1, mode="clip")
+            is_dense = nth - span <= hits[first]
+            for dense, last in _portions(first[is_dense], nth[is_dense]):
+                earliest = np.maximum(last - span, hits[dense] >> 32 << 32)
+                earliest = np.maximum(earliest, np.where(dense, hits[dense - 1], earliest - 1) + 1)
+                counts = hits[dense] - earliest + 1
+                start, hit = arrays.ranges(earliest, counts), np.repeat(dense, counts)
+                band, place = np.divmod(start, 2**32)
+                lengths = self._lengths[:, place]
+                closing = hits.take(hit + self._needed[:, place] - 1, mode="clip")
+                is_full = (lengths > 0) & (closing <= start + lengths - self._tolerance.q)
+                chosen, kind = np.nonzero(is_full.T)
+                origin = (band << self._step_bits) + place
+                yield from _portions(kind, place[chosen], origin[chosen])
+
+    def verify(
+        self, chars: np.ndarray, kind: np.ndarray, place: np.ndarray, origin: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """Align each passage within its band. Returns passage, start, end and edits of the matches.
+        """The stretch, start, end and edits of the candidates that match within their budget."""
+        lengths, budgets = self._lengths[kind, place], self._budgets[kind, place]
+        longest, width = self._tolerance.passage_chars, self.band_width
+        wanted = sliding_window_view(self._chars, longest)[place]
+        region = sliding_window_view(chars, longest + width)[origin]
+
+        # Most copies are exact, which shows on the diagonal of their first q-gram.
+        opens = [region[:, n : n + width] == wanted[:, n, None] for n in range(self._tolerance.q)]
+        lane = np.logical_and.reduce(opens).argmax(axis=1)
+        differs = sliding_window_view(chars, longest)[origin + lane] != wanted
+        inexact = (differs & (np.arange(longest) < lengths[:, None])).any(axis=1)
+        best = np.array([np.zeros_like(lane), lane, lane])
+        best[:, inexact] = self._align(*(of[inexact] for of in (wanted, region, lengths, budgets)))
+
+        edits, began, ended = best
+        stretch = np.searchsorted(self._stretches, place, side="right") - 1
+        found = stretch, origin + began, origin + ended + lengths, edits
+        return tuple(values[edits <= budgets] for values in found)
+
+    def _passages_by_place(self, chars: np.ndarray, stretch: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The lengths and budgets of the three kinds of passage from each place on; 0 for none."""
+        tolerance, lengths = self._tolerance, np.zeros((3, len(chars)), np.int32)
+        lengths[0] = (np.diff(self._stretches) - 2).clip(max=tolerance.passage_chars)[stretch]
+        lengths[1] = tolerance.excerpt_chars
+        blanks = np.flatnonzero(chars == _BLANK)
+        quoted = blanks[: -tolerance.quote_words] + 1
+        lengths[2, quoted] = blanks[tolerance.quote_words :] - quoted
+        lengths[1:] *= lengths[1:] < np.minimum.accumulate(lengths[:-1])
+        room = self._stretches[stretch + 1] - 1 - np.arange(len(chars))
+        room[self._stretches[:-1]] = 0
+        lengths *= (lengths >= tolerance.min_chars) & (lengths <= room)
+        budgets = np.zeros_like(lengths)
+        budgets[:2] = tolerance.edits(lengths[:2])
+        return lengths, budgets
+
+    def _align(
+        self, wanted: np.ndarray, region: np.ndarray, lengths: np.ndarray, budgets: np.ndarray
+    ) -> np.ndarray:
+        """Each passage's edits within its band, and the diagonals on which it begins and ends.
 
         A cell holds its edits times the band's width, plus the diagonal on which its path began.
+        A passage is given up once it is over its budget.
         """
-        width, lengths = self.band_width, self._lengths[passage]
-        lanes = np.arange(width, dtype=np.int32)[:, None]
-        reach = self._tolerance.passage_chars + width
-        region = sliding_window_view(chars, reach)[diagonal].T.copy()
-        cells = np.repeat(lanes, len(passage), axis=1)
-        for row, wanted in enumerate(self._chars[passage].T):
-            reached = cells + (region[row : row + width] != wanted) * np.int32(width)
-            np.minimum(reached[:-1], cells[1:] + width, out=reached[:-1])
-            reached = np.minimum.accumulate(reached - lanes * width) + lanes * width
-            cells = np.where(row < lengths, reached, cells)
-        edits, began = np.divmod(cells.min(axis=0), width)
-        found = passage, diagonal + began, diagonal + cells.argmin(axis=0) + lengths, edits
-        return tuple(values[edits <= self._tolerance.edits(lengths)] for values in found)
+        width, q = self.band_width, self._tolerance.q
+        edit = np.min_scalar_type((region.shape[1] + q) * width).type(width)
+        best, live = np.zeros((3, len(wanted)), np.int64), np.arange(len(wanted))
+        cells = np.repeat(np.arange(width, dtype=edit.dtype)[:, None], len(wanted), axis=1)
+        for done in range(0, lengths.max(initial=0), q):
+            if not len(live):
+                break
+            text, left = region[live, done : done + q + width].T.copy(), lengths[live] - done
+            for row, char in enumerate(wanted[live, done : done + q].T.copy()):
+                reached = cells + (text[row : row + width] != char) * edit
+                np.minimum(reached[:-1], cells[1:] + edit, out=reached[:-1])
+                for skip in (2**bit for bit in range(self._step_bits)):
+                    np.minimum(reached[skip:], reached[:-skip] + skip * edit, out=reached[skip:])
+                cells += (reached - cells) * (row < left).astype(edit.dtype)
+            edits, began = np.divmod(cells.min(axis=0), width)
+            ends = (left <= q) | (edits > budgets[live])
+            best[:, live[ends]] = edits[ends], began[ends], cells[:, ends].argmin(axis=0)
+            live, cells = live[~ends], cells.compress(~ends, axis=1)
+        return best
 
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         """A hash of the q-gram at each place, made from one byte of each character."""
@@ -256,7 +328,7 @@ class _PassageIndex:
         return qgrams.view(np.int64)
 
     def _hits(self, chars: np.ndarray) -> Iterator[np.ndarray]:
-        """All shared q-grams, in bounded portions that overlap by more than a band's reach."""
+        """All hits, sorted, in bounded portions that overlap by more than a band's reach."""
         slots = self._slots(chars)
         places = np.flatnonzero(self._is_used[slots] & (chars > 0))
         first = self._bounds[slots[places]]
@@ -266,4 +338,12 @@ class _PassageIndex:
         for start, end in zip(cuts[:-1], cuts[1:]):
             part = slice(start, end + reach)
             entries = self._entries[arrays.ranges(first[part], counts[part])]
-            yield entries + np.repeat(places[part], counts[part])
+            diagonal = np.repeat(places[part], counts[part]) - entries
+            hits = diagonal >> self._step_bits << 32 | entries
+            overlaps = diagonal & (2**self._step_bits - 1) < self._overlap
+            yield arrays.sorted_distinct(np.concatenate([hits, hits[overlaps] - 2**32]))
+
+
+def _portions(*columns: np.ndarray) -> Iterator[np.ndarray]:
+    for start in range(0, len(columns[0]), _PASSAGES_AT_ONCE):
+        yield np.array([column[start : start + _PASSAGES_AT_ONCE] for column in columns])

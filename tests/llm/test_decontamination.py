@@ -44,7 +44,7 @@ def leaks():
 
     matches = {}
     for item_id, item in enumerate(normalized(item).strip() for item in items):
-        starts = {*range(0, len(item) - 40, 20), max(len(item) - 40, 0)} if len(item) >= 20 else ()
+        starts = range(max(len(item) - 40, 0) + 1) if len(item) >= 20 else ()
         for doc_id, text in enumerate(texts):
             passages = [item[start : start + 40] for start in starts]
             edits = min((least_edits(one, normalized(text)) for one in passages), default=99)
@@ -82,6 +82,44 @@ def test_excerpts_are_located_despite_case_and_punctuation(documents, table):
     assert found[0] == (0, None, 0, len(before), len(before + shouted))
 
 
+def search(items, texts, tolerance=Tolerance()):
+    """The fewest edits for each text and item that match."""
+    benchmark = pa.record_batch({"item_id": range(len(items)), "text": items})
+    passages = SimpleNamespace(value=pa.table(decontamination._passages(tolerance, benchmark)))
+    chunk, found = pa.record_batch({"doc_id": range(len(texts)), "text": texts}), {}
+    for columns in decontamination._search(passages, tolerance, iter([chunk])):
+        for row in pa.table(columns).to_pylist():
+            pair = row["doc_id"], row["item_id"]
+            found[pair] = min(row["edits"], found.get(pair, 99))
+    return found
+
+
+@pytest.mark.parametrize("size", [64, 80, 96, 110])
+def test_an_excerpt_is_found_at_every_offset(size, monkeypatch):
+    monkeypatch.setattr(decontamination, "_STARTS_PER_STRETCH", 100)
+    item = Writer(3).prose(50)
+    texts = [f"0{item[start : start + size]}0" for start in range(len(item) - size + 1)]
+    assert search([item], texts).keys() == {(n, 0) for n in range(len(texts))}
+
+
+def test_thirteen_short_words_are_a_quote_and_twelve_are_not(monkeypatch):
+    monkeypatch.setattr(decontamination, "_STARTS_PER_STRETCH", 50)
+    writer = Writer(4)
+    words = [word[:3] for word in writer.sample(writer.vocabulary, 100)]
+    quotes = [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    shorter = [quote[1:] for quote in quotes] + [quote[:-1] for quote in quotes]
+    assert search([" ".join(words)], quotes + shorter) == {(n, 0): 0 for n in range(len(quotes))}
+
+
+@pytest.mark.parametrize(("size", "edits"), [(68, 6), (96, 9)])
+def test_an_excerpt_may_spend_its_budget_at_every_offset_and_no_more(size, edits):
+    item, half = Writer(5).prose(35), size // 2
+    excerpts = [item[start : start + size] for start in range(len(item) - size + 1)]
+    # Made-up damage: digits overwrite the middle of each excerpt.
+    texts = [one[:half] + "0" * n + one[half + n :] for n in (edits, edits + 1) for one in excerpts]
+    assert search([item], texts) == {(n, 0): edits for n in range(len(excerpts))}
+
+
 def test_a_budget_that_the_filter_cannot_keep_is_refused():
     with pytest.raises(ValueError):
         Tolerance(edit_rate=0.2, q=8)
