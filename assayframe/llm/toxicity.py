@@ -36,6 +36,11 @@ _LEAST_SUPPORT = 8.0
 _NEUTRAL_SCORE = -0.02
 _SIGNIFICANCE = 0.05
 
+_SHINGLE_WORDS = 5
+_MIN_HASHES = 32
+# Two texts are copies if at least this share of their min-hashes agree.
+_COPY_SIMILARITY = 0.75
+
 _SCORES = (
     "doc_id bigint, score double, "
     "passages array<struct<start: bigint, end: bigint, log_odds: double, p_value: double>>"
@@ -111,8 +116,9 @@ def fit_toxicity_model(
     """Fit the model to `labels` (`doc_id`, `label`), where 1 is toxic and 0 is clean.
 
     It learns from at most `max_rows` whole documents, chosen by a hash of the id, and keeps at most
-    262,144 terms. For calibration each of them is scored as if it had been left out. Null labels
-    are ignored. Without toxic examples no passage is found.
+    262,144 terms. Documents of one label that share about three quarters of their five-word
+    shingles count once. For calibration each document is scored as if it had been left out. Null
+    labels are ignored. Without toxic examples no passage is found.
     """
     corpus = corpus_of(docs)
     sample = _without_copies(corpus.join(F.broadcast(labelled_sample(labels, max_rows)), "doc_id"))
@@ -232,7 +238,7 @@ def _shares(class_sizes: tuple[int, int]) -> np.ndarray:
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    """One `doc_id` per label and min-hash, with its `size` in distinct terms.
+    """One `doc_id` per label and group of near copies, with its `size` in distinct terms.
 
     A much-copied toxic text would otherwise make all its words look toxic.
     """
@@ -240,22 +246,45 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     def sign(chunk: pa.RecordBatch) -> Columns:
         words = split_terms(chunk["text"])
         tokens, text = words.fingerprints(), arrays.owners(words.counts)
-        first = np.arange(len(tokens))
-        length = (words.bounds[text + 1] - first).clip(max=5)
-        least = np.full(len(chunk), 2**64 - 1, np.uint64)
-        np.minimum.at(least, text, Sequences(tokens).fingerprints(first, length))
+        bounds = np.arange(len(chunk) + 1) * _MIN_HASHES
         return {
             "doc_id": chunk["doc_id"],
             "label": chunk["label"],
-            "sign": least.view(np.int64),
+            "sign": arrays.to_binary(_min_hashes(words), bounds),
             "size": np.bincount(_distinct_in_texts(tokens, text)[1], minlength=len(chunk)),
         }
 
-    signed = map_chunks(labelled, sign, "doc_id bigint, label int, sign bigint, size bigint")
-    first = signed.groupBy("label", "sign").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size")
-    )
-    return materialize(first.drop("sign"), "toxicity-sample")
+    signed = map_chunks(labelled, sign, "doc_id bigint, label int, sign binary, size bigint")
+    signed = signed.toArrow().sort_by("doc_id")
+    signs, _ = arrays.from_binary(signed["sign"].combine_chunks(), np.uint32)
+    signs, is_copy = signs.reshape(-1, _MIN_HASHES), np.zeros(len(signed), bool)
+    for label in 0, 1:
+        rows = signed["label"].to_numpy() == label
+        is_copy[rows] = _repeats_earlier(signs[rows])
+    kept = signed.drop_columns("sign").take(np.flatnonzero(~is_copy))
+    return materialize(labelled.sparkSession.createDataFrame(kept), "toxicity-sample")
+
+
+def _min_hashes(words: Words) -> np.ndarray:
+    """Each text's min-hashes of full shingles, end to end. A shorter text is its only shingle."""
+    counts = (words.counts - _SHINGLE_WORDS + 1).clip(min=1)
+    first = arrays.ranges(words.bounds[:-1], counts)
+    length = np.repeat(words.counts.clip(max=_SHINGLE_WORDS), counts)
+    shingles = Sequences(np.append(words.fingerprints(), np.uint64(0))).fingerprints(first, length)
+    starts, factors = arrays.bounds_of(counts)[:-1], arrays.mix(np.arange(_MIN_HASHES)) | 1
+    least = [np.minimum.reduceat(shingles * factor, starts) for factor in factors]
+    return np.column_stack(least).astype(np.uint32).ravel()
+
+
+def _repeats_earlier(signs: np.ndarray) -> np.ndarray:
+    """Whether each text is a copy of the first with which it shares some pair of min-hashes."""
+    is_copy = np.zeros(len(signs), bool)
+    for pair in signs.view(np.uint64).T:
+        _, first, group = np.unique(pair, return_index=True, return_inverse=True)
+        later = np.flatnonzero(first[group] < np.arange(len(signs)))
+        similarity = (signs[later] == signs[first[group[later]]]).mean(axis=1)
+        is_copy[later] |= similarity >= _COPY_SIMILARITY
+    return is_copy
 
 
 def _distinct_in_texts(tokens: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

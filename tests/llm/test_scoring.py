@@ -9,7 +9,7 @@ from assayframe.llm.bloom_counts import LEVEL_COUNTS, quantize
 from assayframe.llm.documents import labelled_sample
 from assayframe.llm.language_model import score_texts, train_language_model
 from assayframe.llm.quality import fit_quality_model, score_quality
-from assayframe.llm.toxicity import fit_toxicity_model, score_toxicity
+from assayframe.llm.toxicity import _without_copies, fit_toxicity_model, score_toxicity
 from assayframe.llm.unigrams import score_unigrams
 from tests.llm.corpus import ODD_TEXTS, Writer, words_of
 
@@ -75,6 +75,16 @@ def test_every_passage_of_a_long_text_is_located(toxicity):
     assert row.score >= 0.3 and all(passage.p_value < 0.05 for passage in row.passages)
 
 
+def test_only_real_copies_are_left_out_of_training(table):
+    writer = Writer(5)
+    footer, original = writer.prose(12), writer.prose(400)
+    texts = [f"{writer.prose(20)} {footer}" for _ in range(200)] + ["one", "two", original, ""]
+    copies = [writer.edited(original, 1) for _ in range(50)] + texts[100:]
+    rows = [(n, text, 0) for n, text in enumerate(texts + copies)] + [(-1, original, 1)]
+    kept = _without_copies(table("doc_id bigint, text string, label int", *rows))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(-1, len(texts))]
+
+
 @pytest.fixture(scope="module")
 def language(documents):
     """Texts of recurring phrases, the n-gram counts of the first 200, and a model of those."""
