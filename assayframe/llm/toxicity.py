@@ -5,11 +5,16 @@ scan finds all maximal segments of these scores (Ruzzo and Tompa, 1999). In clea
 segment follows an extreme-value law (Karlin and Altschul, 1990), which says how surprising a
 segment is in a text of that length. The surprises of the significant ones add up to the evidence
 on a document, so a short insult is not diluted by a long text, nor a long text blamed for chance.
+
+A text is scanned twice, each time under a law of its own. The sharp scan counts well supported
+toxic terms, and links them across other words. The broad scan gives every term its log-odds of
+either sign, and so finds passages of words that are each too rare to tell. In a single scan the
+noise of the many weak terms would drown the few strong ones.
 """
 
 import math
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,12 +30,11 @@ from assayframe.llm.tasks import MEGABYTE, Columns, map_chunks
 from assayframe.llm.words import Sequences, Words, split_terms
 from assayframe.sources.scratch import materialize
 
-_MAX_TERMS = 2**18
 _STEM_BYTES = 6
 
 # The prior adds so many documents to each term, divided between the classes as the real ones are.
 _PRIOR_DOCUMENTS = 4.0
-# A term counts if its uneven spread has at least this log-likelihood ratio against an even one.
+# The sharp scan counts a term whose uneven spread has this log-likelihood ratio to an even one.
 _LEAST_SUPPORT = 8.0
 # What every other term takes from a segment's score. It sets the gap that ends a passage.
 _NEUTRAL_SCORE = -0.02
@@ -55,27 +59,37 @@ class Lexicon:
     counts: np.ndarray
     class_sizes: tuple[int, int]
 
-    def scores(self, words: Words, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """Each word's log-odds, or its stem's. A text given its own label is not counted itself."""
-        tables = [self._log_odds(self.counts - own) for own in ([1, 0], [0, 1], [0, 0])]
-        table = 2 if own_labels is None else np.repeat(own_labels, words.counts)
-        known = np.append(self.terms, np.uint64(0))
-        scores = np.full(len(words.starts), _NEUTRAL_SCORE)
-        for tokens in _terms_and_stems(words):
+    def scores(self, words: Words, own_labels: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """Each word's log-odds, or its stem's, for the sharp scan and for the broad one.
+
+        A text given its own label is not counted itself.
+        """
+        own = np.zeros((1, 2)) if own_labels is None else np.eye(2)
+        table = 0 if own_labels is None else np.repeat(own_labels, words.counts)
+
+        def look_up(tokens: np.ndarray) -> np.ndarray:
             codes, distinct = arrays.factorize(tokens)
-            place = np.searchsorted(self.terms, distinct)
-            place[known[place] != distinct] = len(self.terms)
-            scores = np.maximum(scores, np.array(tables)[table, place[codes]])
-        return scores
+            counts = (self._counts_of(distinct) - own[:, None]).reshape(-1, 2)
+            return self._log_odds(counts).take(table * len(distinct) + codes, axis=1)
+
+        sharp, broad, support = zip(*map(look_up, _terms_and_stems(words)))
+        return np.maximum(*sharp), np.where(support[0] >= support[1], *broad)
+
+    def _counts_of(self, terms: np.ndarray) -> np.ndarray:
+        if not len(self.terms):
+            return np.zeros((len(terms), 2))
+        place = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
+        return self.counts[place] * (self.terms[place] == terms)[:, None]
 
     def _log_odds(self, counts: np.ndarray) -> np.ndarray:
-        """The score of each term, and last that of an unknown one."""
-        counts, shares = counts.clip(min=0), _shares(self.class_sizes)
-        clean, toxic = np.log(counts / shares + _PRIOR_DOCUMENTS).T
-        expected = counts.sum(axis=1, keepdims=True).clip(min=1) * shares
-        support = (counts * np.log(counts.clip(min=1) / expected)).sum(axis=1)
+        """Each term's sharp score, broad score and support."""
+        counts, shares = counts.T.clip(min=0, order="C"), _shares(self.class_sizes)[:, None]
+        clean, toxic = np.log(counts / shares + _PRIOR_DOCUMENTS)
+        expected = counts.sum(axis=0).clip(min=1) * shares
+        support = (counts * np.log(counts.clip(min=1) / expected)).sum(axis=0)
         tells = (support >= _LEAST_SUPPORT) & (toxic - clean > 1)
-        return np.append(np.where(tells, toxic - clean, _NEUTRAL_SCORE), _NEUTRAL_SCORE)
+        scores = np.where([tells, counts.any(axis=0)], toxic - clean, _NEUTRAL_SCORE)
+        return np.vstack([scores, support])
 
 
 @dataclass(frozen=True)
@@ -103,11 +117,27 @@ class Gumbel:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The scores of terms, the law of chance segments, and the curve from evidence to a score."""
+    """The scores of terms, the laws of chance segments, and the curve from evidence to a score."""
 
     lexicon: Lexicon
     chance: Gumbel
     calibration: Sigmoid
+    broad_chance: Gumbel
+    clean_terms: int
+
+    def broad_surprise(self, scores: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
+        """Rare words come in clusters, so a segment must stand out among all clean texts seen."""
+        return self.broad_chance.surprise(scores, n_terms + self.clean_terms + 1)
+
+    def evidence(
+        self, sharp: np.ndarray, text: np.ndarray, best_broad: np.ndarray, n_terms: np.ndarray
+    ) -> np.ndarray:
+        """That of a text's sharp segments or of its best broad one, as both see the same words."""
+        texts = len(n_terms)
+        return np.maximum(
+            _evidence(self.chance.surprise(sharp, n_terms[text]), text, texts),
+            _evidence(self.broad_surprise(best_broad, n_terms), np.arange(texts), texts),
+        )
 
 
 def fit_toxicity_model(
@@ -115,8 +145,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit the model to `labels` (`doc_id`, `label`), where 1 is toxic and 0 is clean.
 
-    It learns from at most `max_rows` whole documents, chosen by a hash of the id, and keeps at most
-    262,144 terms. Documents of one label that share about three quarters of their five-word
+    It learns from at most `max_rows` whole documents, chosen by a hash of the id, and keeps all
+    their terms. Documents of one label that share about three quarters of their five-word
     shingles count once. For calibration each document is scored as if it had been left out. Null
     labels are ignored. Without toxic examples no passage is found.
     """
@@ -127,18 +157,27 @@ def fit_toxicity_model(
 
     def leave_one_out(chunk: pa.RecordBatch) -> Columns:
         words = split_terms(chunk["text"])
-        first, _, scores = _segments(words, lexicon.value.scores(words, chunk["label"].to_numpy()))
-        by_text = arrays.to_binary(scores, np.searchsorted(first, words.bounds))
-        return {"label": chunk["label"], "n_terms": words.counts, "scores": by_text}
+        sharp, broad = lexicon.value.scores(words, chunk["label"].to_numpy())
+        first, _, scores = _segments(words, sharp)
+        return {
+            "label": chunk["label"],
+            "n_terms": words.counts,
+            "scores": arrays.to_binary(scores, np.searchsorted(first, words.bounds)),
+            "best": _best_scores(words, broad),
+        }
 
-    schema = "label int, n_terms bigint, scores binary"
+    schema = "label int, n_terms bigint, scores binary, best double"
     trials = map_chunks(labelled, leave_one_out, schema).toArrow()
-    label, n_terms = trials["label"].to_numpy(), trials["n_terms"].to_numpy()
+    label, n_terms, best = (trials[name].to_numpy() for name in ("label", "n_terms", "best"))
     scores, bounds = arrays.from_binary(trials["scores"].combine_chunks(), np.float64)
-    text = arrays.owners(np.diff(bounds))
-    chance = Gumbel.fit(scores[label[text] == 0], n_terms[label == 0].sum())
-    evidence = _evidence(chance.surprise(scores, n_terms[text]), text, len(label))
-    return ToxicityModel(lexicon.value, chance, Sigmoid(3, -4).refit(evidence, label))
+    text, clean_terms = arrays.owners(np.diff(bounds)), int(n_terms[label == 0].sum())
+    chance = Gumbel.fit(scores[label[text] == 0], clean_terms)
+    broad_chance = Gumbel.fit(best[label == 0], clean_terms)
+    model = ToxicityModel(lexicon.value, chance, Sigmoid(3, -4), broad_chance, clean_terms)
+    lexicon.destroy()
+    curve = model.calibration.refit(model.evidence(scores, text, best, n_terms), label)
+    # If next to no text has evidence, a single clean one can make the curve fall.
+    return replace(model, calibration=curve) if curve.slope > 0 else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -190,26 +229,54 @@ def _score(corpus: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = corpus.sparkSession.sparkContext.broadcast(model)
 
     def score(chunk: pa.RecordBatch) -> Columns:
-        words = split_terms(chunk["text"])
-        first, last, scores = _segments(words, shared.value.lexicon.scores(words))
+        fitted, words = shared.value, split_terms(chunk["text"])
+        sharp, broad = fitted.lexicon.scores(words)
+        segments, best = _segments(words, sharp), _best_scores(words, broad)
+        evidence = fitted.evidence(segments[2], words.text_of(segments[0]), best, words.counts)
+        # Where the best broad segment is not significant, none is.
+        stands_out = _p_values(fitted.broad_surprise(best, words.counts)) < _SIGNIFICANCE
+        further = _segments(words, broad * np.repeat(stands_out, words.counts))
+        first, last, scores, p_values = _merged(
+            _significant(words, segments, fitted.chance.surprise),
+            _significant(words, further, fitted.broad_surprise),
+        )
         text = words.text_of(first)
-        surprise = shared.value.chance.surprise(scores, words.counts[text])
-        found = _p_values(surprise) < _SIGNIFICANCE
         return {
             "doc_id": chunk["doc_id"],
-            "score": shared.value.calibration(_evidence(surprise, text, len(chunk))),
+            "score": fitted.calibration(evidence),
             "passages": arrays.to_records(
-                np.searchsorted(first[found], words.bounds),
-                start=words.characters_before(words.starts[first[found]], text[found]),
-                end=words.characters_before(words.ends[last[found]], text[found]),
-                log_odds=scores[found],
-                p_value=_p_values(surprise[found]),
+                np.searchsorted(first, words.bounds),
+                start=words.characters_before(words.starts[first], text),
+                end=words.characters_before(words.ends[last], text),
+                log_odds=scores,
+                p_value=p_values,
             ),
         }
 
     return map_chunks(corpus, score, _SCORES)
 
 
+def _significant(words: Words, segments: tuple, surprise: Callable) -> list[np.ndarray]:
+    """The first word, last word, score and p-value of the segments that are passages."""
+    first, _, scores = segments
+    p_values = _p_values(surprise(scores, words.counts[words.text_of(first)]))
+    return [values[p_values < _SIGNIFICANCE] for values in (*segments, p_values)]
+
+
+def _merged(sharp: list[np.ndarray], broad: list[np.ndarray]) -> list[np.ndarray]:
+    """The sharp passages and the broad ones that overlap none of them, in order."""
+    apart = np.searchsorted(sharp[1], broad[0]) == np.searchsorted(sharp[0], broad[1], side="right")
+    merged = [np.concatenate([one, other[apart]]) for one, other in zip(sharp, broad)]
+    return [values[np.argsort(merged[0])] for values in merged]
+
+
+def _best_scores(words: Words, scores: np.ndarray) -> np.ndarray:
+    """The score of each text's best segment."""
+    sums = np.concatenate([[0], np.cumsum(scores)])
+    texts = (sums[start : end + 1] for start, end in pairwise(words.bounds.tolist()))
+    return np.array([(text - np.minimum.accumulate(text)).max() for text in texts])
+
+
 def _segments(words: Words, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first word, the last word and the score of the maximal segments of all texts."""
     sums, place = np.concatenate([[0], np.cumsum(scores)]), np.flatnonzero(scores > 0)
@@ -294,7 +361,7 @@ def _distinct_in_texts(tokens: np.ndarray, text: np.ndarray) -> tuple[np.ndarray
 
 
 def _fit_lexicon(labelled: DataFrame, sample: DataFrame) -> Lexicon:
-    """Count the documents of each term, and keep those that could tell if one were left out."""
+    """Count the documents of each class that hold each term."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
         words, label = split_terms(chunk["text"]), chunk["label"].to_numpy()
@@ -307,20 +374,10 @@ def _fit_lexicon(labelled: DataFrame, sample: DataFrame) -> Lexicon:
 
     sizes = dict(sample.groupBy("label").sum("size").collect())
     class_sizes = sizes.get(0, 0), sizes.get(1, 0)
-    clean_share, toxic_share = _shares(class_sizes).tolist()
-    toxic, clean = F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0))
-
-    def support(observed: Column, share: float) -> Column:
-        return observed * F.log(F.greatest(observed, F.lit(1)) / ((toxic + clean + 1e-9) * share))
-
-    total = support(toxic, toxic_share) + support(clean, clean_share)
     table = (
         map_chunks(labelled, count, "term bigint, clean int, toxic int", 4 * MEGABYTE)
         .groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where((total >= _LEAST_SUPPORT - 1e-6) & (toxic * clean_share > clean * toxic_share))
-        .orderBy(total.desc(), "term")
-        .limit(_MAX_TERMS)
+        .agg(*[F.sum(name).cast("int").alias(name) for name in ("clean", "toxic")])
         .toArrow()
     )
     terms = table["term"].to_numpy().view(np.uint64)

@@ -75,6 +75,21 @@ def test_every_passage_of_a_long_text_is_located(toxicity):
     assert row.score >= 0.3 and all(passage.p_value < 0.05 for passage in row.passages)
 
 
+def test_a_passage_of_individually_rare_insults_is_found(documents, table):
+    writer = Writer(6)
+    # Made-up insults, each of which is in just two training texts.
+    rare = [f"{n}grob" for n in range(100)]
+    texts = [writer.prose(100) for _ in range(500)]
+    texts += [" ".join([writer.prose(100), *rare[n % 25 :: 25]]) for n in range(50)]
+    labels = table(LABELS, *[(n, int(n >= 500)) for n in range(len(texts))])
+    model = fit_toxicity_model(documents(texts), labels)
+    passage = " ".join(rare[:20])
+    text = f"{writer.prose(500)} {passage} {writer.prose(500)}"
+    toxic, clean = sorted(score_toxicity(documents([text, writer.prose(1000)]), model).collect())
+    assert [passage in text[found.start : found.end] for found in toxic.passages] == [True]
+    assert toxic.score >= 0.3 > clean.score and not clean.passages
+
+
 def test_only_real_copies_are_left_out_of_training(table):
     writer = Writer(5)
     footer, original = writer.prose(12), writer.prose(400)
