@@ -10,21 +10,22 @@ the round. Every task therefore resumes the same global schedule at whichever do
 and the result does not depend on how they are partitioned.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayframe.functions.columns import lookup
 from assayframe.llm import arrays
 from assayframe.llm.documents import texts_of, unique_documents
 from assayframe.llm.tasks import MEGABYTE, Columns, map_chunks
 from assayframe.llm.tokenizer import Tokenizer
 from assayframe.operators.ordering import running_total
-from assayframe.sources.scratch import materialize
+from assayframe.sources.scratch import literal_table, materialize
 
 # Credit is counted in these fractions of a token, in integers, so that all machines agree on it.
 _UNIT = 2**24
@@ -48,8 +49,9 @@ def pack_documents(
     `mixture` gives weights to values of the column `source`. When a source runs dry the others
     share its part, and the sources without a weight come last: no token is dropped or repeated.
     By default each source has its share of the corpus, so that all last to the end. The
-    `max_queues` with the most documents then get queues of their own, and the rest, with the null
-    source, share one. Within a queue, documents follow in the order of a hash of their id.
+    `max_queues` with the most tokens then get queues of their own. The rest share one, which is
+    divided among them in the same way, so every source keeps its share, the null source too.
+    Within a source, documents follow in the order of a hash of their id.
 
     Returns per piece `doc_id`, `source`, its `start` in the document, its `length`, `doc_tokens`,
     `sequence_id`, its `offset` there, and its `ids` as little-endian unsigned 32-bit integers.
@@ -59,19 +61,21 @@ def pack_documents(
     if window < 1 or any(weight < 0 for weight in (mixture or {}).values()):
         raise ValueError("a window needs room for a token, and weights cannot be negative")
     unique = unique_documents(docs.select("doc_id", "text", F.col("source").cast("string")))
-    sources = sorted(mixture) if mixture else _largest_sources(unique, max_queues)
-    numbers = {source: number for number, source in enumerate(sources)}
-    own_queue = lookup(numbers, F.col("source")) if sources else F.lit(None)
-    queue = F.coalesce(own_queue, F.lit(len(sources)))
-
     id_type = np.min_scalar_type(max(tokenizer.vocabulary_size - 1, end_id))
     encoded = _encode(texts_of(unique, F.col("source")), tokenizer, end_id, id_type)
-    encoded = materialize(encoded.withColumn("queue", queue), "token-queues")
-    sizes = encoded.select("doc_id", "queue", "doc_tokens", F.xxhash64("doc_id").alias("lot"))
-    totals = dict(sizes.groupBy("queue").sum("doc_tokens").collect())
-    totals = [totals.get(number, 0) for number in range(len(sources) + 1)]
-    weights = [*(mixture[source] for source in sources), 0] if mixture else totals
-    schedule = DeficitRoundRobin(totals, weights, window)
+    encoded = materialize(encoded, "token-queues")
+    tokens = dict(encoded.groupBy("source").sum("doc_tokens").collect())
+    ranked = sorted(tokens, key=lambda source: (-tokens[source], source is None, source))
+    own = sorted(mixture) if mixture else ranked[:max_queues]
+    sources = list(dict.fromkeys([*own, *ranked]))
+    totals = [tokens.get(source, 0) for source in sources]
+    weights = [*(mixture[source] for source in own), 0] if mixture else None
+    bounds = [*range(len(own) + 1), len(sources)]
+    schedule = NestedRoundRobin(totals, bounds, window, max(max_queues, 2), weights)
+
+    numbers = literal_table(docs.sparkSession, enumerate(sources), "queue int, name string")
+    numbered = encoded.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name")))
+    sizes = numbered.select("doc_id", "queue", "doc_tokens", F.xxhash64("doc_id").alias("lot"))
 
     def cut(chunk: pa.RecordBatch) -> Columns:
         before, size = chunk["weight_before"].to_numpy(), chunk["doc_tokens"].to_numpy()
@@ -90,7 +94,8 @@ def pack_documents(
         }
 
     places = running_total(sizes, "queue", ["lot", "doc_id"], F.col("doc_tokens"))
-    placed = encoded.join(places.select("doc_id", "weight_before").hint("shuffle_hash"), "doc_id")
+    places = places.select("doc_id", "queue", "weight_before")
+    placed = encoded.join(places.hint("shuffle_hash"), "doc_id")
     return map_chunks(placed, cut, _PIECES, weigh="ids")
 
 
@@ -199,9 +204,48 @@ class DeficitRoundRobin:
         return np.array([exact // _UNIT, exact % _UNIT], np.int64)
 
 
-def _largest_sources(docs: DataFrame, limit: int) -> list[str]:
-    sizes = docs.where(F.col("source").isNotNull()).groupBy("source").count()
-    return [row.source for row in sizes.orderBy(F.desc("count"), "source").take(limit)]
+class NestedRoundRobin:
+    """A schedule in which queue `n` is shared by the sources from `bounds[n]` up to the next bound.
+
+    A shared queue is the stream of a further schedule, whose rounds are as long as the queue's
+    turns. That has at most `fan_out` queues, so the depth grows with the logarithm of the sources.
+    """
+
+    def __init__(
+        self,
+        totals: Sequence[int],
+        bounds: Sequence[int],
+        window: int,
+        fan_out: int,
+        weights: Sequence[float] | None = None,
+    ):
+        groups = [totals[first:stop] for first, stop in pairwise(bounds)]
+        sums = [sum(group) for group in groups]
+        weights = weights or sums
+        self._bounds, self._outer = np.array(bounds), DeficitRoundRobin(sums, weights, window)
+        self._inner = {}
+        for queue, (group, weight) in enumerate(zip(groups, weights)):
+            if len(group) > 1:
+                cuts = [*range(0, len(group), math.ceil(len(group) / fan_out)), len(group)]
+                turn = math.ceil(window * weight / sum(weights)) if weight else window
+                self._inner[queue] = NestedRoundRobin(group, cuts, turn, fan_out)
+
+    def pieces(
+        self, source: np.ndarray, start: np.ndarray, end: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """As `DeficitRoundRobin.pieces`, for stretches of sources."""
+        queue = np.searchsorted(self._bounds, source, side="right") - 1
+        is_shared = np.diff(self._bounds)[queue] > 1
+        parts = [np.array([np.arange(len(start)), start, start, end - start])[:, ~is_shared]]
+        for shared in np.unique(queue[is_shared]).tolist():
+            rows = np.flatnonzero(queue == shared)
+            member = source[rows] - self._bounds[shared]
+            row, *extent = self._inner[shared].pieces(member, start[rows], end[rows])
+            parts.append(np.array([rows[row], *extent]))
+        parts = np.concatenate(parts, axis=1)
+        stretch, place, queued, size = parts[:, np.argsort(parts[0], stable=True)]
+        part, cut, position, length = self._outer.pieces(queue[stretch], queued, queued + size)
+        return stretch[part], place[part] + cut - queued[part], position, length
 
 
 def _encode(corpus: DataFrame, tokenizer: Tokenizer, end_id: int, id_type: np.dtype) -> DataFrame:

@@ -109,6 +109,20 @@ def test_every_window_mirrors_the_corpus(sourced, tokenizer, ended, max_queues):
         assert all(abs(w[source] - 512 * tokens / whole.total()) < 5 for w in windows[:-1])
 
 
+@pytest.mark.parametrize("max_queues", [32, 3])
+def test_sources_that_share_a_queue_keep_their_shares(table, tokenizer, ended, max_queues):
+    rows = [(n, text, f"site {n % 45}") for n, text in enumerate(TEXTS)]
+    longest = max(range(len(TEXTS)), key=lambda n: len(ended[n]))
+    rows[longest] = longest, TEXTS[longest], "one long book"
+    docs = table("doc_id bigint, text string, source string", *rows)
+    pieces = pack_documents(docs, tokenizer, 1, window=512, max_queues=max_queues)
+    windows = windows_of(pieces.collect(), ended, 512)
+    whole = sum(windows, Counter())
+    for source, tokens in whole.items():
+        # The first window also takes up the deficits that all queues begin to carry.
+        assert all(abs(w[source] - 512 * tokens / whole.total()) < 8 for w in windows[1:-1])
+
+
 def test_a_mixture_holds_until_a_source_runs_dry_and_loses_nothing(sourced, tokenizer, ended):
     mixture = {"web": 1, "books": 1, "code": 3, "absent": 5}
     pieces = pack_documents(sourced, tokenizer, 1, 500, mixture)
