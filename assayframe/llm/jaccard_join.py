@@ -43,6 +43,8 @@ _TILE = ("home", "band", "left", "right")
 _ROWS_PER_BATCH = 4096
 # Where one link can settle many pairs, candidates are verified in growing portions.
 _FIRST_PORTION = 4
+# In a tile of more sets, it pays to set aside what most of them share before counting links.
+_CROWDED_TILE = 16
 
 
 def jaccard_join(
@@ -325,6 +327,8 @@ def _compare_tile(members: list[dict], rule: _Rule) -> Iterator[tuple[int, int,
     ids, copies, piece = (np.array([m[k] for m in members]) for k in ("set_id", "copies", "piece"))
     bitmaps, root, links = _bitmaps(sets, size), ids.copy(), np.zeros_like(ids)
     right = np.flatnonzero(piece == members[0]["right"])
+    compared = _departures(sets) if rule.count_links and len(sets) > _CROWDED_TILE else sets
+    length = np.array([len(shingles) for shingles in compared])
 
     def open_pairs(one: int, others: np.ndarray) -> np.ndarray:
         return others if rule.count_links else others[root[others] != root[one]]
@@ -339,8 +343,9 @@ def _compare_tile(members: list[dict], rule: _Rule) -> Iterator[tuple[int, int,
         portion = len(others) if rule.count_links else _FIRST_PORTION
         while len(others):
             tried, others, portion = others[:portion], others[portion:], 4 * portion
-            overlap = _overlaps(sets[one], [sets[other] for other in tried], size[tried])
-            linked = tried[rule.links(overlap, size[one] + size[tried])]
+            shared = _overlaps(compared[one], [compared[i] for i in tried.tolist()], length[tried])
+            apart, total = length[one] + length[tried] - 2 * shared, size[one] + size[tried]
+            linked = tried[rule.links((total - apart) // 2, total)]
             links[one] += copies[linked].sum()
             links[linked] += copies[one]
             merged = arrays.sorted_distinct(root[np.append(linked, one)])
@@ -357,8 +362,21 @@ def _bitmaps(sets: list[np.ndarray], size: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
+def _departures(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The shingles by which each set departs from the majority, as sorted arrays.
+
+    Two sets differ in exactly the shingles in which their departures do, and those of near copies
+    are short.
+    """
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    usual = shingles[2 * holders > len(sets)]
+    return [np.setxor1d(own, usual, assume_unique=True) for own in sets]
+
+
 def _overlaps(shingles: np.ndarray, others: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """The size of one sorted array's intersection with each of the others."""
+    if not len(shingles):
+        return np.zeros_like(sizes)
     sought = np.concatenate(others)
     found = shingles.take(np.searchsorted(shingles, sought), mode="clip") == sought
-    return np.add.reduceat(found, arrays.bounds_of(sizes)[:-1], dtype=np.int64)
+    return np.diff(arrays.bounds_of(found)[arrays.bounds_of(sizes)])

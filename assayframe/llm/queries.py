@@ -62,9 +62,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents that share nine tenths of their three-word shingles."""
+    """Each document's group and its links: to those that share 90% of its three-word shingles."""
     docs = read_corpus_table(spark, data_dir)
-    return jaccard_join(docs, shingle_words=3, threshold=0.9, count_links=False)
+    return jaccard_join(docs, shingle_words=3, threshold=0.9)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,20 @@ def test_exact_copies_lie_in_one_component(results):
     assert components.nunique() < copies.kept.sum()
 
 
+def test_every_link_among_near_copies_is_counted(spark, table, tmp_path):
+    words = [f"w{n}" for n in range(90)]
+    edits = [[*words[:at], "other", *words[at + 1 :]] for at in range(40)]
+    texts = [words, words, words[:50], *edits]
+    rows = table("doc_id bigint, text string", *enumerate(map(" ".join, texts)))
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    sets = [set(zip(text, text[1:], text[2:])) for text in texts]
+    links = [sum(10 * len(a & b) >= 9 * len(a | b) for b in sets) - 1 for a in sets]
+
+    found = queries.ngram_jaccard_join(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_links for row in found] == links
+    assert [row.component_id for row in found] == [0, 0, 2, *[0] * len(edits)]
+
+
 @pytest.mark.parametrize(
     ("name", "label", "folds", "fold", "accuracy"),
     [("quality_scores", "quality", 5, 0, 0.98), ("toxicity_scores", "toxic", 4, 2, 0.93)],
