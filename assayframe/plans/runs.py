@@ -28,7 +28,7 @@ from assayframe.plans.audit import stack
 from assayframe.plans.dataset import VARIANTS, Variant, select_features
 from assayframe.session import run_concurrently
 from assayframe.sources import storage
-from assayframe.sources.parquet import parquet_scan, parquet_sink
+from assayframe.sources.parquet import dataset_sink, parquet_scan
 from assayframe.sources.run_folders import Announcement, Manifest, run_folder
 from assayframe.sources.scratch import materialize
 from assayframe.sources.tables import SourceTables
@@ -72,7 +72,7 @@ def build_variants(
     run_time: datetime,
     variants: Sequence[Variant] = VARIANTS,
     resume: bool = False,
-    sink: Sink = parquet_sink,
+    sink: Sink = dataset_sink,
     graphs: GraphBuilder = written_documents,
     max_indicators: int = MAX_INDICATORS,
 ) -> list[Outcome]:
@@ -158,13 +158,14 @@ def _prepare(
     """Store what the variants share: all scopes' curated rows, and the same bundled with graphs."""
     scopes = list(dict.fromkeys(variant.scope for variant in variants))
     fullest = max(variants, key=lambda variant: variant.has_metadata)
-    clean = clean_measurements(flatten(tables, scopes))
+    clean = clean_measurements(flatten(tables, scopes, for_grouping=True))
     consensus = reconcile_replicates(clean, [*REPLICATE_KEYS, "scope"])
     needed = consensus.select("scope", "activity_id", LABEL, *CATEGORIES, *fullest.carried)
-    curated = materialize(needed, "curated", partition_by=["scope"])
+    # A molecule's rows of all scopes stay side by side, so that files and shuffles compress them.
+    curated = materialize(needed, "curated", compact=True)
     bundles = bundle_by_structure(curated.select("scope", "activity_id", *fullest.inputs))
     documents = graphs(bundles, SMILES).select(SMILES, "status", "graph_data", "rows")
-    return curated, materialize(documents, "graphs")
+    return curated, materialize(documents, "graphs", compact=True)
 
 
 def _try_twice(subject: str, action: Callable[[], T]) -> T:
