@@ -23,13 +23,18 @@ def summarize_datasets(spark: SparkSession, datasets: Datasets) -> DataFrame:
     """One row per named dataset: its shape, structures, atoms and label range."""
     atoms = documented_atoms(F.col("graph_data")).alias("atoms")
     labelled = stack(datasets, lambda rows: rows.select(SMILES, "target", atoms))
-    keys = ["dataset_name", SMILES]
-    structures = per_structure(labelled, keys, "target", F.sum("atoms").alias("atoms"))
-    totals = structures.groupBy(F.col("dataset_name").alias("variant")).agg(
-        F.sum("rows").alias("row_count"),
-        F.count("*").alias("structure_count"),
+    named = labelled.withColumnRenamed("dataset_name", "variant")
+    # Only counting the structures takes a row for each, so no other figure travels with them.
+    structures = named.select("variant", SMILES).distinct().groupBy("variant").count()
+    figures = named.groupBy("variant").agg(
+        F.count("*").alias("row_count"),
         F.sum("atoms").alias("atom_count"),
-        *label_range("target"),
+        F.min("target").alias("min_target"),
+        F.avg("target").alias("mean_target"),
+        F.max("target").alias("max_target"),
+    )
+    totals = figures.join(structures, "variant").select(
+        "variant", "row_count", F.col("count").alias("structure_count"), *figures.columns[2:]
     )
     layouts = literal_table(
         spark,

@@ -8,6 +8,7 @@ import pytest
 
 from assayframe.operators.flatten import flatten
 from assayframe.operators.replicates import first_non_null, replicate_stats
+from assayframe.plans.audit import summarize_datasets
 from assayframe.queries import datasets
 from assayframe.sources.tables import read_source_tables
 from tests.awkward import write_tables
@@ -57,3 +58,12 @@ def test_a_run_stores_its_datasets_compactly(spark, sample_dir, tmp_path):
     summary = datasets.build_all_variants(spark, sample_dir, str(tmp_path))
     assert codecs(tmp_path) == {"ZSTD"}
     assert not re.search(r"Exchange .*graph_data", plan_of(summary))
+
+
+def test_a_summary_shuffles_no_figures_with_its_structures(spark, table):
+    schema = "canonical_smiles string, target double, graph_data string"
+    rows = table(schema, *[("C", label, '{"atoms":[{"idx":0,"symbol":"C"}]}') for label in (5, 7)])
+    summary = summarize_datasets(spark, {"one": rows})
+    per_structure = re.findall(r"keys=\[[^]]*smiles[^]]*\], functions=\[(.*?)\]", plan_of(summary))
+    assert set(per_structure) == {""}
+    assert summary.collect() == [("one", 2, 3, "", 1, 2, 5, 6, 7)]
