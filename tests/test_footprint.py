@@ -6,6 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from assayframe.operators import graphs
+from assayframe.operators.chemistry import checked_documents
 from assayframe.operators.flatten import flatten
 from assayframe.operators.replicates import first_non_null, replicate_stats
 from assayframe.plans.audit import summarize_datasets
@@ -67,3 +69,12 @@ def test_a_summary_shuffles_no_figures_with_its_structures(spark, table):
     per_structure = re.findall(r"keys=\[[^]]*smiles[^]]*\], functions=\[(.*?)\]", plan_of(summary))
     assert set(per_structure) == {""}
     assert summary.collect() == [("one", 2, 3, "", 1, 2, 5, 6, 7)]
+
+
+def test_graph_totals_are_counted_without_parsing(table):
+    texts = "O=CC1=CC=C[NH]1", "[NH4+].[H]O[H]", "[Re]" + "([H])" * 10, "C(C"
+    documents = checked_documents(table("n int, canonical_smiles string", *enumerate(texts)))
+    totals = graphs.graph_totals(documents.select("n", "graph_data").localCheckpoint())
+    assert "from_json" not in plan_of(totals)
+    expected = [(0, 7, 5, 1, 1), (1, 2, 0, 6, 0), (2, 1, 0, 10, 0), (3, *[None] * 4)]
+    assert sorted(totals.collect()) == expected
