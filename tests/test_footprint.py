@@ -1,12 +1,13 @@
 """Large jobs keep down what they store, shuffle, parse and hold in one task."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from assayframe.operators import graphs
+from assayframe.operators import graphs, partitioning
 from assayframe.operators.chemistry import checked_documents
 from assayframe.operators.flatten import flatten
 from assayframe.operators.replicates import first_non_null, replicate_stats
@@ -78,3 +79,19 @@ def test_graph_totals_are_counted_without_parsing(table):
     assert "from_json" not in plan_of(totals)
     expected = [(0, 7, 5, 1, 1), (1, 2, 0, 6, 0), (2, 1, 0, 10, 0), (3, *[None] * 4)]
     assert sorted(totals.collect()) == expected
+
+
+@pytest.mark.parametrize("kept", ["true", "molregno > 0"])
+def test_the_tasks_that_multiply_measurements_follow_the_input(
+    spark, measured, configure, monkeypatch, kept
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 4 * spark.sparkContext.defaultParallelism)
+    measured = replace(measured, activities=measured.activities.where(kept))
+    expected, tasks = flatten(measured).collect(), 3 * spark.sparkContext.defaultParallelism
+    share = partitioning.input_bytes(measured.activities) // tasks
+    monkeypatch.setattr(partitioning, "_TASK_INPUT_BYTES", share)
+    flat = flatten(measured)
+    assert flat.rdd.getNumPartitions() >= tasks
+    assert_same_rows(flat.collect(), expected)
+    assert partitioning.tasks_for(spark.sparkContext.emptyRDD().toDF("n int")) == 0
