@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from assayframe.defaults import SMILES
 from assayframe.functions.bonds import AROMATIC, DOUBLE, SINGLE, bond_type
 from assayframe.functions.columns import record
-from assayframe.functions.matching import maximum_matching
 from assayframe.functions.rings import find_ring_systems
 from assayframe.functions.smiles import why_unreadable
 from assayframe.operators.graphs import parse_structures
@@ -72,17 +71,19 @@ def _perceive(structures: DataFrame, smiles: str) -> DataFrame:
     parsed = parse_structures(structures, smiles).withColumns(
         {"atoms": F.coalesce("atoms", F.array()), "bonds": F.coalesce("bonds", no_bonds)}
     )
-    judged = with_valences(parsed)
-    systems = find_ring_systems(F.col("bonds"), F.transform("atoms", _may_conjugate))
-    ringed = computed_once(judged.withColumn("systems", systems), cyclic=F.flatten("systems.bonds"))
+    # Spark can lose a struct's fields when it prunes them through several generators.
+    fields = {f"bond_{name}": F.col("bonds")[name] for name in ("source", "target", "kind")}
 
     def may_be_double(kind: Column, bond: Column) -> Column:
         source, target = _ends(bond)
-        return (kind == AROMATIC) & source.needs_double & target.needs_double & _is_cyclic(bond)
+        return (kind == AROMATIC) & source.needs_double & target.needs_double
 
-    paired = maximum_matching(F.col("bonds"), F.transform("bonds.kind", may_be_double))
+    wanted = F.transform("atoms", _may_conjugate)
+    bonds = record(source=F.col("bond_source"), target=F.col("bond_target"))
+    rings = find_ring_systems(bonds, wanted, F.transform("bond_kind", may_be_double))
+    ringed = with_valences(parsed.withColumns(fields)).withColumn("_rings", rings)
     return computed_once(
-        ringed.withColumn("paired", paired),
+        ringed.select("*", F.inline(F.array("_rings"))).drop("_rings"),
         status=_status(F.col(smiles)),
         electrons=F.transform("atoms", _electrons),
         systems=F.transform("systems", lambda s: s.withField("aromatic", _aromatic_bonds(s.rings))),
@@ -118,7 +119,7 @@ def _electrons(atom: Column) -> Column:
     def shares(bond: Column) -> Column:
         source, target = _ends(bond)
         leads_to_carbon = source.atomic_num + target.atomic_num - atom.atomic_num == 6
-        return (F.col("bonds.kind")[bond] == DOUBLE) & (leads_to_carbon | _is_cyclic(bond))
+        return (F.col("bond_kind")[bond] == DOUBLE) & (leads_to_carbon | _is_cyclic(bond))
 
     is_carbon = atom.symbol == "C"
     return (
@@ -150,7 +151,7 @@ def _aromatic_bonds(rings: Column) -> Column:
 def _is_foldable(atom: Column) -> Column:
     def holds(bond: Column) -> Column:
         source, target = _ends(bond)
-        return (F.col("bonds.kind")[bond] == SINGLE) & (source.atomic_num + target.atomic_num > 2)
+        return (F.col("bond_kind")[bond] == SINGLE) & (source.atomic_num + target.atomic_num > 2)
 
     return (atom.token == "[H]") & F.exists(atom.bonds, holds)
 
@@ -162,7 +163,7 @@ def _document() -> Column:
         return ~F.array_contains("folded", atom)
 
     def is_lost(bond: Column) -> Column:
-        return ~is_kept(F.col("bonds.source")[bond]) | ~is_kept(F.col("bonds.target")[bond])
+        return ~is_kept(F.col("bond_source")[bond]) | ~is_kept(F.col("bond_target")[bond])
 
     def renumbered(atom: Column) -> Column:
         return atom - F.size(F.filter("folded", lambda folded: folded < atom))
@@ -179,18 +180,18 @@ def _document() -> Column:
         )
 
     def bond_entry(bond: Column) -> Column:
-        written = F.col("bonds.kind")[bond]
+        written = F.col("bond_kind")[bond]
         kind = (
             F.when(F.array_contains("aromatic", bond), AROMATIC)
             .when(F.col("paired")[bond], DOUBLE)
             .when(written == AROMATIC, SINGLE)
             .otherwise(written)
         )
-        source, target = (renumbered(F.col(f"bonds.{end}")[bond]) for end in ("source", "target"))
+        source, target = (renumbered(F.col(f"bond_{end}")[bond]) for end in ("source", "target"))
         return record(source=source, target=target, bond_type=bond_type(kind))
 
     atoms = F.transform(F.filter(_places("atoms"), is_kept), atom_entry)
-    bonds = F.transform(F.filter(_places("bonds.kind"), lambda bond: ~is_lost(bond)), bond_entry)
+    bonds = F.transform(F.filter(_places("bond_kind"), lambda bond: ~is_lost(bond)), bond_entry)
     return F.to_json(record(atoms=atoms, bonds=bonds))
 
 
@@ -203,13 +204,13 @@ def _atom(place: Column) -> Column:
 
 
 def _ends(bond: Column) -> tuple[Column, Column]:
-    return _atom(F.col("bonds.source")[bond]), _atom(F.col("bonds.target")[bond])
+    return _atom(F.col("bond_source")[bond]), _atom(F.col("bond_target")[bond])
 
 
 def _atoms_of(bonds: Column) -> Column:
-    sources = F.transform(bonds, lambda bond: F.col("bonds.source")[bond])
-    return F.array_union(sources, F.transform(bonds, lambda bond: F.col("bonds.target")[bond]))
+    sources = F.transform(bonds, lambda bond: F.col("bond_source")[bond])
+    return F.array_union(sources, F.transform(bonds, lambda bond: F.col("bond_target")[bond]))
 
 
 def _is_cyclic(bond: Column) -> Column:
-    return F.array_contains("cyclic", bond)
+    return F.col("cyclic")[bond]

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from assayframe.functions import bonds
 from assayframe.operators import graphs, partitioning
 from assayframe.operators.chemistry import checked_documents
 from assayframe.operators.flatten import flatten
@@ -95,3 +96,13 @@ def test_the_tasks_that_multiply_measurements_follow_the_input(
     assert flat.rdd.getNumPartitions() >= tasks
     assert_same_rows(flat.collect(), expected)
     assert partitioning.tasks_for(spark.sparkContext.emptyRDD().toDF("n int")) == 0
+
+
+def test_chemical_checks_take_two_workers_that_work_in_slices(table, monkeypatch):
+    texts = ["c1ccc2[nH]ccc2c1", None, "C1CC", "C", "c1cccc1", "c1ccccccc1-c1ccccc1", ""] * 3
+    structures = table("n int, canonical_smiles string", *enumerate(texts)).coalesce(1)
+    whole = checked_documents(structures)
+    assert plan_of(whole).count("ArrowEvalPython") == 2
+    expected = whole.collect()
+    monkeypatch.setattr(bonds, "_ROWS_AT_ONCE", 2)
+    assert checked_documents(structures).collect() == expected
