@@ -55,7 +55,7 @@ def ring_systems(structures: DataFrame, keys: list[str], smiles: str = SMILES) -
 
     def describe(system: Column) -> Column:
         return record(
-            first_atom=F.array_min(_atoms_of(system.bonds)),
+            first_atom=F.col("bond_source")[system.bonds[0]],
             atom_count=F.size(_atoms_of(system.bonds)),
             largest_ring=system.largest_ring,
             aromatic_bond_count=F.size(system.aromatic),
@@ -85,7 +85,6 @@ def _perceive(structures: DataFrame, smiles: str) -> DataFrame:
     return computed_once(
         ringed.select("*", F.inline(F.array("_rings"))).drop("_rings"),
         status=_status(F.col(smiles)),
-        electrons=F.transform("atoms", _electrons),
         systems=F.transform("systems", lambda s: s.withField("aromatic", _aromatic_bonds(s.rings))),
     )
 
@@ -141,8 +140,8 @@ def _aromatic_bonds(rings: Column) -> Column:
         )
 
     def obeys_rule(cycle: Column) -> Column:
-        given = F.aggregate(_atoms_of(cycle), F.lit(0), lambda n, a: n + F.col("electrons")[a])
-        return given % 4 == 2
+        atoms = F.transform(_atoms_of(cycle), _atom)
+        return F.aggregate(atoms, F.lit(0), lambda given, atom: given + _electrons(atom)) % 4 == 2
 
     cycles = F.concat(rings, F.flatten(F.transform(rings, outlines)))
     return F.array_distinct(F.flatten(F.filter(cycles, obeys_rule)))

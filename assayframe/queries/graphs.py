@@ -56,7 +56,8 @@ def atom_valences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ring_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each possible molecule's ring systems, with their largest ring and their aromatic bonds."""
-    return chemistry.ring_systems(inputs.all_drawings(spark, data_dir), ["origin", "molregno"])
+    drawings = spread_heavy(inputs.all_drawings(spark, data_dir), "molregno")
+    return chemistry.ring_systems(drawings, ["origin", "molregno"])
 
 
 def deposition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

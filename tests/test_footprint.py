@@ -2,12 +2,15 @@
 
 import re
 from dataclasses import replace
+from functools import cache
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from assayframe.functions import bonds
+from assayframe.functions import bonds, matching, rings
 from assayframe.operators import graphs, partitioning
 from assayframe.operators.chemistry import checked_documents
 from assayframe.operators.flatten import flatten
@@ -106,3 +109,24 @@ def test_chemical_checks_take_two_workers_that_work_in_slices(table, monkeypatch
     expected = whole.collect()
     monkeypatch.setattr(bonds, "_ROWS_AT_ONCE", 2)
     assert checked_documents(structures).collect() == expected
+
+
+def test_only_new_fused_skeletons_and_tangled_molecules_are_searched():
+    def search(*outlines):
+        sources, targets, _ = bonds.find_bonds(pa.array(outlines)).flatten()
+        wanted = [[letter != "N" for letter in text if letter.isalpha()] for text in outlines]
+        ends = [list(zip(*pair)) for pair in zip(sources.to_pylist(), targets.to_pylist())]
+        pairable = pa.array([[True] * len(own) for own in ends], pa.list_(pa.bool_()))
+        solve = cache(rings._systems)
+        found = rings._search(solve, sources, targets, pa.array(wanted), pairable).to_pylist()
+        for row, own, atoms in zip(found, ends, wanted, strict=True):
+            assert [tuple(one.values()) for one in row["systems"]] == rings._systems(own, atoms)
+            pairs = np.reshape(own, (-1, 2)).T
+            cyclic = np.isin(range(len(own)), [b for one in row["systems"] for b in one["bonds"]])
+            assert row["cyclic"] == cyclic.tolist()
+            assert row["paired"] == matching._match(*pairs, cyclic)
+        return solve.cache_info().misses
+
+    assert search("C") == search("CCO", "C1CC1", "C1CC(C2CNC2)CCC1") == 0
+    assert search(*("O" * n + "C1CC2CCC2C1" for n in range(4))) == 1
+    assert search("C1.C1", "C1CC1", "C13.C23.C12C4CC4", "C1CC12CC2") == 3
