@@ -67,8 +67,8 @@ def ring_systems(structures: DataFrame, keys: list[str], smiles: str = SMILES) -
 
 def _perceive(structures: DataFrame, smiles: str) -> DataFrame:
     """Add `atoms`, `bonds`, which of those are `paired`, the ring `systems` and the `status`."""
-    no_bonds = F.expr("named_struct('source', array(), 'target', array(), 'kind', array())")
-    parsed = parse_structures(structures, smiles).withColumns(
+    no_bonds = record(**dict.fromkeys(["source", "target", "kind", "by_atom"], F.array()))
+    parsed = parse_structures(structures, smiles, by_atom=True).withColumns(
         {"atoms": F.coalesce("atoms", F.array()), "bonds": F.coalesce("bonds", no_bonds)}
     )
     # Spark can lose a struct's fields when it prunes them through several generators.

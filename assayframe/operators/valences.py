@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.defaults import SMILES
-from assayframe.functions.bonds import AROMATIC, DOUBLE, TRIPLE
-from assayframe.functions.columns import constant_map, let, record
-from assayframe.functions.smiles import ELEMENTS, atom_features
+from assayframe.functions.columns import constant_map, record
+from assayframe.functions.smiles import ATOM_FEATURES, ELEMENTS, atom_features
 from assayframe.operators.graphs import readable_structures
 from assayframe.operators.projection import computed_once
 
-# The valences that elements can have. Those not listed, mostly metals, are not restricted.
+# The valences that elements can have, ascending. The others, mostly metals, are not restricted.
 VALENCES = {
     "H": [1],
     "B": [3],
@@ -35,7 +34,7 @@ VALENCES = {
 
 def atom_valences(structures: DataFrame, keys: list[str], smiles: str = SMILES) -> DataFrame:
     """One row per atom of each readable structure, with the figures of `with_valences`."""
-    judged = with_valences(readable_structures(structures, smiles))
+    judged = with_valences(readable_structures(structures, smiles, by_atom=True))
     return judged.select(*keys, F.posexplode("atoms").alias("idx", "atom")).select(
         *keys, "idx", "atom.valence", "atom.spare", "atom.needs_double", "atom.implied_hs"
     )
@@ -50,65 +49,39 @@ def with_valences(parsed: DataFrame) -> DataFrame:
       judged as the element that has as many electrons, and can have no bond if that is not listed.
     - `needs_double`, whether it is written as aromatic and has room for a double bond.
     - `implied_hs`, the hydrogens that fill the rest, which an atom in brackets never has.
+
+    The structures must have been parsed with `by_atom`.
     """
     by_number = {ELEMENTS.index(symbol) + 1: allowed for symbol, allowed in VALENCES.items()}
     allowed = constant_map(by_number, "array<int>")
 
-    def describe(token: Column, bonds: Column) -> Column:
-        def count(kind: int) -> Column:
-            return F.size(F.filter(bonds, lambda bond: F.col("bonds.kind")[bond] == kind))
-
-        return _extended(
-            atom_features(token),
-            token=token,
-            bonds=bonds,
-            doubles=count(DOUBLE),
-            triples=count(TRIPLE),
-            aromatic_bonds=count(AROMATIC),
-        )
+    def valence(atom: Column, links: Column) -> Column:
+        return atom.num_explicit_hs + F.size(links.bonds) + links.doubles + 2 * links.triples
 
-    def judge(atom: Column) -> Column:
-        valence = atom.num_explicit_hs + F.size(atom.bonds) + atom.doubles + 2 * atom.triples
+    def spare(atom: Column, valence: Column) -> Column:
         choices = F.coalesce(allowed[atom.atomic_num - atom.formal_charge], F.array(F.lit(0)))
-        lacking = F.array_min(F.filter(choices, lambda choice: choice >= valence)) - valence
-
-        def fill(spare: Column) -> Column:
-            room = F.coalesce(spare, F.lit(0))
-            needs_double = (room > 0) & (atom.is_aromatic | (atom.aromatic_bonds > 0))
-            left = room - needs_double.cast("int")
-            implied = F.when(atom.token.startswith("["), 0).otherwise(left)
-            return _extended(
-                atom, valence=valence, spare=spare, needs_double=needs_double, implied_hs=implied
-            )
-
-        return let(F.when(atom.atomic_num.isin(*by_number), lacking).otherwise(0), fill)
-
-    described = F.zip_with("atoms", _bonds_of_atoms(), describe)
-    return computed_once(parsed, atoms=F.transform(described, judge))
-
-
-def _extended(atom: Column, **fields: Column) -> Column:
-    for name, value in fields.items():
-        atom = atom.withField(name, value)
-    return atom
-
-
-def _bonds_of_atoms() -> Column:
-    """Sorts both ends of each bond by atom, with a marker before each atom, and cuts at these."""
-
-    def ends(atoms: str) -> Column:
-        return F.transform(atoms, lambda atom, bond: record(atom=atom, bond=bond))
-
-    def cut(bonds: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.size(bonds) - 1), lambda place: bonds[place] < 0)
-        return let(
-            places,
-            lambda marks: F.transform(
-                "atoms", lambda _, i: F.slice(bonds, marks[i] + 2, marks[i + 1] - marks[i] - 1)
-            ),
+        lacking = F.get(F.filter(choices, lambda choice: choice >= valence), 0) - valence
+        return F.when(atom.atomic_num.isin(*by_number), lacking).otherwise(0)
+
+    def judge(atom: Column, place: Column) -> Column:
+        token, links, lacking = (F.col(name)[place] for name in ("atoms", "_links", "_spare"))
+        room = F.coalesce(lacking, F.lit(0))
+        needs_double = (room > 0) & (atom.is_aromatic | (links.aromatic_bonds > 0))
+        return record(
+            **{name: atom[name] for name in ATOM_FEATURES},
+            **{name: links[name] for name in ("bonds", "doubles", "triples")},
+            token=token,
+            valence=F.col("_valences")[place],
+            spare=lacking,
+            needs_double=needs_double,
+            implied_hs=F.when(token.startswith("["), 0).otherwise(room - needs_double.cast("int")),
         )
 
-    numbers = F.sequence(F.lit(0), F.array_size("atoms"))
-    markers = F.transform(numbers, lambda atom: record(atom=atom, bond=F.lit(-1)))
-    by_atom = F.sort_array(F.concat(markers, ends("bonds.source"), ends("bonds.target")))
-    return let(by_atom["bond"], cut)
+    steps = {
+        "_features": F.transform("atoms", atom_features),
+        "_valences": F.zip_with("_features", "_links", valence),
+        "_spare": F.zip_with("_features", "_valences", spare),
+    }
+    linked = parsed.withColumn("_links", F.col("bonds.by_atom"))
+    judged = computed_once(linked, **steps, atoms=F.transform("_features", judge))
+    return judged.drop("_links", *steps)

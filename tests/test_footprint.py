@@ -130,3 +130,10 @@ def test_only_new_fused_skeletons_and_tangled_molecules_are_searched():
     assert search("C") == search("CCO", "C1CC1", "C1CC(C2CNC2)CCC1") == 0
     assert search(*("O" * n + "C1CC2CCC2C1" for n in range(4))) == 1
     assert search("C1.C1", "C1CC1", "C13.C23.C12C4CC4", "C1CC12CC2") == 3
+
+
+def test_bonds_are_listed_by_atom_for_a_whole_batch():
+    found = bonds.find_bonds_by_atom(pa.array(["C1CC", "O=CC#N.N", None, "cc"])).flatten()[3]
+    atoms = [row and [tuple(atom.values()) for atom in row] for row in found.to_pylist()]
+    chain = [([0], 1, 0, 0), ([0, 1], 1, 0, 0), ([1, 2], 0, 1, 0), ([2], 0, 1, 0), ([], 0, 0, 0)]
+    assert atoms == [None, chain, None, [([0], 0, 0, 1)] * 2]
