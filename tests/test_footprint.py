@@ -16,6 +16,7 @@ from assayframe.operators.chemistry import checked_documents
 from assayframe.operators.flatten import flatten
 from assayframe.operators.replicates import first_non_null, replicate_stats
 from assayframe.plans.audit import summarize_datasets
+from assayframe.plans.dataset import build_dataset
 from assayframe.queries import datasets
 from assayframe.sources.tables import read_source_tables
 from tests.awkward import write_tables
@@ -137,3 +138,15 @@ def test_bonds_are_listed_by_atom_for_a_whole_batch():
     atoms = [row and [tuple(atom.values()) for atom in row] for row in found.to_pylist()]
     chain = [([0], 1, 0, 0), ([0, 1], 1, 0, 0), ([1, 2], 0, 1, 0), ([2], 0, 1, 0), ([], 0, 0, 0)]
     assert atoms == [None, chain, None, [([0], 0, 0, 1)] * 2]
+
+
+def test_a_dataset_is_compact_and_the_same_when_grouped_in_place(
+    spark, awkward_dir, configure, tmp_path
+):
+    tables, choices = read_source_tables(spark, awkward_dir), ("ALL", "ALL", "GRAPH_ONLY")
+    expected = build_dataset(tables, f"{tmp_path}/broadcast", *choices)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    built = build_dataset(tables, f"{tmp_path}/in-place", *choices)
+    assert codecs(tmp_path) == {"ZSTD"}
+    assert built.report["rows_left"] == expected.report["rows_left"]
+    assert_same_rows(built.rows.collect(), expected.rows.collect())
