@@ -38,6 +38,7 @@ def checked_documents(structures: DataFrame, smiles: str = SMILES) -> DataFrame:
     molecules = computed_once(
         _perceive(structures, smiles),
         aromatic=F.flatten("systems.aromatic"),
+        kinds=F.transform("bond_kind", _perceived_kind),
         folded=F.filter(_places("atoms"), lambda atom: _is_foldable(_atom(atom))),
     )
     figures = {
@@ -66,7 +67,7 @@ def ring_systems(structures: DataFrame, keys: list[str], smiles: str = SMILES) -
 
 
 def _perceive(structures: DataFrame, smiles: str) -> DataFrame:
-    """Add `atoms`, `bonds`, which of those are `paired`, the ring `systems` and the `status`."""
+    """Add `atoms`, the bonds' arrays, which are `paired`, the ring `systems` and the `status`."""
     no_bonds = record(**dict.fromkeys(["source", "target", "kind", "by_atom"], F.array()))
     parsed = parse_structures(structures, smiles, by_atom=True).withColumns(
         {"atoms": F.coalesce("atoms", F.array()), "bonds": F.coalesce("bonds", no_bonds)}
@@ -147,6 +148,15 @@ def _aromatic_bonds(rings: Column) -> Column:
     return F.array_distinct(F.flatten(F.filter(cycles, obeys_rule)))
 
 
+def _perceived_kind(written: Column, bond: Column) -> Column:
+    return (
+        F.when(_is_cyclic(bond) & F.array_contains("aromatic", bond), AROMATIC)
+        .when(F.col("paired")[bond], DOUBLE)
+        .when(written == AROMATIC, SINGLE)
+        .otherwise(written)
+    )
+
+
 def _is_foldable(atom: Column) -> Column:
     def holds(bond: Column) -> Column:
         source, target = _ends(bond)
@@ -158,6 +168,9 @@ def _is_foldable(atom: Column) -> Column:
 def _document() -> Column:
     """The graph without its `folded` atoms, with the others renumbered."""
 
+    def if_folded(changed: Column, plain: Column) -> Column:
+        return F.when(F.size("folded") > 0, changed).otherwise(plain)
+
     def is_kept(atom: Column) -> Column:
         return ~F.array_contains("folded", atom)
 
@@ -165,33 +178,27 @@ def _document() -> Column:
         return ~is_kept(F.col("bond_source")[bond]) | ~is_kept(F.col("bond_target")[bond])
 
     def renumbered(atom: Column) -> Column:
-        return atom - F.size(F.filter("folded", lambda folded: folded < atom))
+        return if_folded(atom - F.size(F.filter("folded", lambda folded: folded < atom)), atom)
 
-    def atom_entry(place: Column, idx: Column) -> Column:
-        atom = _atom(place)
+    def atom_entry(atom: Column, idx: Column) -> Column:
+        gained = if_folded(F.size(F.filter(atom.bonds, is_lost)), F.lit(0))
         return record(
             idx=idx,
             atomic_num=atom.atomic_num,
             symbol=atom.symbol,
             formal_charge=atom.formal_charge,
-            num_explicit_hs=atom.num_explicit_hs + F.size(F.filter(atom.bonds, is_lost)),
-            is_aromatic=F.exists(atom.bonds, lambda bond: F.array_contains("aromatic", bond)),
+            num_explicit_hs=atom.num_explicit_hs + gained,
+            is_aromatic=F.exists(atom.bonds, lambda bond: F.col("kinds")[bond] == AROMATIC),
         )
 
     def bond_entry(bond: Column) -> Column:
-        written = F.col("bond_kind")[bond]
-        kind = (
-            F.when(F.array_contains("aromatic", bond), AROMATIC)
-            .when(F.col("paired")[bond], DOUBLE)
-            .when(written == AROMATIC, SINGLE)
-            .otherwise(written)
-        )
         source, target = (renumbered(F.col(f"bond_{end}")[bond]) for end in ("source", "target"))
-        return record(source=source, target=target, bond_type=bond_type(kind))
+        return record(source=source, target=target, bond_type=bond_type(F.col("kinds")[bond]))
 
-    atoms = F.transform(F.filter(_places("atoms"), is_kept), atom_entry)
-    bonds = F.transform(F.filter(_places("bond_kind"), lambda bond: ~is_lost(bond)), bond_entry)
-    return F.to_json(record(atoms=atoms, bonds=bonds))
+    atoms = if_folded(F.filter("atoms", lambda _, place: is_kept(place)), F.col("atoms"))
+    bonds = if_folded(F.filter(_places("kinds"), lambda bond: ~is_lost(bond)), _places("kinds"))
+    entries = record(atoms=F.transform(atoms, atom_entry), bonds=F.transform(bonds, bond_entry))
+    return F.to_json(entries)
 
 
 def _places(array: str) -> Column:

@@ -46,7 +46,7 @@ def graph_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 def chemically_checked_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each molecule's graph with valences checked, aromatic rings found and hydrogens folded."""
     structures = inputs.structures(spark, data_dir).select("molregno", SMILES)
-    return chemistry.checked_documents(structures)
+    return chemistry.checked_documents(spread_heavy(structures, "molregno"))
 
 
 def atom_valences(spark: SparkSession, data_dir: str) -> DataFrame:

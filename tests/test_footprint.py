@@ -18,6 +18,7 @@ from assayframe.operators.replicates import first_non_null, replicate_stats
 from assayframe.plans.audit import summarize_datasets
 from assayframe.plans.dataset import build_dataset
 from assayframe.queries import datasets
+from assayframe.queries.graphs import chemically_checked_graphs
 from assayframe.sources.tables import read_source_tables
 from tests.awkward import write_tables
 from tests.compare import assert_same_rows
@@ -150,3 +151,8 @@ def test_a_dataset_is_compact_and_the_same_when_grouped_in_place(
     assert codecs(tmp_path) == {"ZSTD"}
     assert built.report["rows_left"] == expected.report["rows_left"]
     assert_same_rows(built.rows.collect(), expected.rows.collect())
+
+
+def test_a_large_catalogue_is_dealt_evenly_for_its_checks(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(partitioning, "_SMALLEST_SPLIT_BYTES", 1)
+    assert "hashpartitioning(molregno" in plan_of(chemically_checked_graphs(spark, sample_dir))
