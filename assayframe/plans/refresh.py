@@ -83,7 +83,8 @@ class ConsensusStore:
             return
         current = self.activities.read(due)
         if done is None:
-            self.table.commit(self._reconcile(self.dimensions.join(current)), due)
+            dimensions = self.dimensions.for_grouping(self.dimensions.molecules)
+            self.table.commit(self._reconcile(dimensions.join(current)), due)
             return
         with temporary_scratch(current.sparkSession):
             touched = self._touched_groups(done, due)

@@ -88,7 +88,8 @@ class KeyedTable:
         return len(pending) >= _MAX_CHANGE_SETS or pending_bytes > allowed_bytes
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        parquet_sink(rows, f"{self.path}/{kind}-{version:08d}-{uuid.uuid4().hex}", replace=False)
+        folder = f"{self.path}/{kind}-{version:08d}-{uuid.uuid4().hex}"
+        parquet_sink(rows, folder, replace=False, compact=True)
 
     def _folders(self, kind: str) -> dict[int, str]:
         names = storage.committed_folders(self.spark, self.path)

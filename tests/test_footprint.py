@@ -17,11 +17,12 @@ from assayframe.operators.flatten import flatten
 from assayframe.operators.replicates import first_non_null, replicate_stats
 from assayframe.plans.audit import summarize_datasets
 from assayframe.plans.dataset import build_dataset
-from assayframe.queries import datasets
+from assayframe.plans.refresh import ConsensusStore
+from assayframe.queries import datasets, replicates_sql
 from assayframe.queries.graphs import chemically_checked_graphs
 from assayframe.sources.tables import read_source_tables
 from tests.awkward import write_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 
 def codecs(folder):
@@ -156,3 +157,11 @@ def test_a_dataset_is_compact_and_the_same_when_grouped_in_place(
 def test_a_large_catalogue_is_dealt_evenly_for_its_checks(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(partitioning, "_SMALLEST_SPLIT_BYTES", 1)
     assert "hashpartitioning(molregno" in plan_of(chemically_checked_graphs(spark, sample_dir))
+
+
+def test_a_stored_consensus_is_compact_and_whole(spark, awkward_dir, at_scale, tmp_path):
+    store = ConsensusStore(read_source_tables(spark, awkward_dir), str(tmp_path))
+    store.initialize()
+    assert codecs(tmp_path) == {"ZSTD"}
+    expected = run_sql(awkward_dir, replicates_sql.RECONCILE_REPLICATES)
+    assert_same_table(store.table.read().toArrow(), expected)
