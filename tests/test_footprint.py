@@ -165,3 +165,11 @@ def test_a_stored_consensus_is_compact_and_whole(spark, awkward_dir, at_scale, t
     assert codecs(tmp_path) == {"ZSTD"}
     expected = run_sql(awkward_dir, replicates_sql.RECONCILE_REPLICATES)
     assert_same_table(store.table.read().toArrow(), expected)
+
+
+def test_equal_documents_are_parsed_once_and_counted_for_every_row(table):
+    texts = table("canonical_smiles string", *zip(["CCO", "CCO", None, "C", "CCO"])).coalesce(1)
+    profile = graphs.graph_content_profile(graphs.written_documents(texts))
+    assert re.search(r"from_json.*MapInArrow", plan_of(profile), re.DOTALL)
+    symbols = profile.where("feature = 'symbol'").drop("feature").collect()
+    assert sorted(symbols) == [("C", 7, 4), ("O", 3, 3)]
