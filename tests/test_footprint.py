@@ -132,7 +132,8 @@ def test_only_new_fused_skeletons_and_tangled_molecules_are_searched():
 
     assert search("C") == search("CCO", "C1CC1", "C1CC(C2CNC2)CCC1") == 0
     assert search(*("O" * n + "C1CC2CCC2C1" for n in range(4))) == 1
-    assert search("C1.C1", "C1CC1", "C13.C23.C12C4CC4", "C1CC12CC2") == 3
+    tangled = "C1.C2.C12", "C12.C34.C13.C24C5CC5"
+    assert search("C1.C1", "C1CC1", *tangled, "C13.C23.C12C4CC4", "C1CC12CC2") == 3
 
 
 def test_bonds_are_listed_by_atom_for_a_whole_batch():
