@@ -119,7 +119,7 @@ def _matches(
     def search(block: int) -> DataFrame:
         chosen = passages.where(F.pmod(F.xxhash64("item_id", "chars"), F.lit(blocks)) == block)
         shared = corpus.sparkSession.sparkContext.broadcast(chosen.toArrow())
-        found = map_stream(corpus, partial(_search, shared, tolerance), _MATCHES, MEGABYTE)
+        found = map_stream(corpus, partial(_search, shared, tolerance), _MATCHES, MEGABYTE // 2)
         stored = materialize(found, "benchmark-matches")
         shared.destroy()
         return stored

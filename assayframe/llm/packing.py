@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from assayframe.llm import arrays
 from assayframe.llm.documents import texts_of, unique_documents
-from assayframe.llm.tasks import MEGABYTE, Columns, map_chunks
+from assayframe.llm.tasks import Columns, map_chunks
 from assayframe.llm.tokenizer import Tokenizer
 from assayframe.operators.ordering import running_total
 from assayframe.sources.scratch import literal_table, materialize
@@ -259,4 +259,4 @@ def _encode(corpus: DataFrame, tokenizer: Tokenizer, end_id: int, id_type: np.dt
         }
 
     schema = "doc_id bigint, source string, doc_tokens bigint, ids binary"
-    return map_chunks(corpus, encode, schema, 4 * MEGABYTE)
+    return map_chunks(corpus, encode, schema)

@@ -22,6 +22,7 @@ import tokenizers
 from assayframe.llm import arrays
 
 _REMEMBERED_WORDS = 1_500_000
+_WORDS_PER_BLOCK = 65_536
 _WORDS_PER_CALL = 4096
 _ID_LISTS = pa.large_list(pa.int32())
 
@@ -124,13 +125,17 @@ def _works_word_by_word(settings: dict) -> bool:
 
 
 class _WordEncoder:
-    """Encodes texts from a bounded memory of the ids of words, each with its leading blank."""
+    """Encodes texts from a bounded memory of the ids of words, each with its leading blank.
+
+    The memory lies in blocks of narrow types, so that adding to it never copies the whole.
+    """
 
     def __init__(self, library: tokenizers.Tokenizer):
         self._library = library
         added = [token.content.encode()[0] for token in library.get_added_tokens_decoder().values()]
         self._begins_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *added])
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
+        id_type = pa.from_numpy_dtype(np.min_scalar_type(max(library.get_vocab().values())))
+        self._memory = pa.schema({"word": pa.binary(), "ids": pa.list_(id_type)}).empty_table()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, origins = arrays.from_binary(texts, np.uint8)
@@ -152,19 +157,28 @@ class _WordEncoder:
         return np.flatnonzero(is_cut)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > _REMEMBERED_WORDS:
-            # The words that were met first are the frequent ones.
-            kept = _REMEMBERED_WORDS * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places, known = np.full(len(words), -1), np.flatnonzero(wanted >= 0)
-        places[wanted[known]] = known
+        words = words.cast(pa.binary())
+        wanted = pc.index_in(self._memory["word"], words)
+        known = wanted.drop_null().to_numpy()
+        places = np.full(len(words), -1)
+        places[known] = np.arange(len(known))
         new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = [new[i : i + _WORDS_PER_CALL] for i in range(0, len(new), _WORDS_PER_CALL)]
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode, parts)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(places)
+        places[places < 0] = len(known) + np.arange(len(new))
+        ids = self._memory["ids"].filter(wanted.is_valid()).cast(_ID_LISTS).chunks
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            part = new.slice(start, _WORDS_PER_CALL)
+            ids.append(self._encode(part))
+            self._remember(part, ids[-1])
+        return pa.chunked_array(ids, _ID_LISTS).combine_chunks().take(places)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        if len(self._memory) > _REMEMBERED_WORDS:
+            # The words that were met first are the frequent ones.
+            self._memory = self._memory[: _REMEMBERED_WORDS * 3 // 4]
+        blocks = self._memory.to_batches()
+        last = [blocks.pop()] if blocks and len(blocks[-1]) < _WORDS_PER_BLOCK else []
+        entries = pa.record_batch({"word": words, "ids": ids}).cast(self._memory.schema)
+        self._memory = pa.Table.from_batches([*blocks, pa.concat_batches([*last, entries])])
 
     def _encode(self, words: pa.Array) -> pa.Array:
         spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from assayframe.llm import arrays
 from assayframe.llm.calibration import Sigmoid
 from assayframe.llm.documents import corpus_of, drop_documents, labelled_sample
-from assayframe.llm.tasks import MEGABYTE, Columns, map_chunks
+from assayframe.llm.tasks import Columns, map_chunks
 from assayframe.llm.words import Sequences, Words, split_terms
 from assayframe.sources.scratch import materialize
 
@@ -375,7 +375,7 @@ def _fit_lexicon(labelled: DataFrame, sample: DataFrame) -> Lexicon:
     sizes = dict(sample.groupBy("label").sum("size").collect())
     class_sizes = sizes.get(0, 0), sizes.get(1, 0)
     table = (
-        map_chunks(labelled, count, "term bigint, clean int, toxic int", 4 * MEGABYTE)
+        map_chunks(labelled, count, "term bigint, clean int, toxic int")
         .groupBy("term")
         .agg(*[F.sum(name).cast("int").alias(name) for name in ("clean", "toxic")])
         .toArrow()

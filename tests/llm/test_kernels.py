@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -63,6 +64,19 @@ def test_encoding_by_words_equals_the_library_even_as_words_are_forgotten(name,
     assert rows(*tokenizer.encode(pa.array(["", ""]), end_id=1)) == [[1], [1]]
 
 
+def test_remembered_words_are_small_and_a_new_one_does_not_copy_them(monkeypatch):
+    monkeypatch.setattr(encoding, "_WORDS_PER_BLOCK", 1000, raising=False)
+    library = tokenizers.Tokenizer.from_buffer(Tokenizer.load(BYTE_TOKENIZER).content)
+    encoder, pool, words = encoding._WordEncoder(library), pa.default_memory_pool(), 50_000
+    before = pool.bytes_allocated()
+    encoder(pa.array([" ".join(f"w{number:09d}" for number in range(words))]))
+    held, before = pool.bytes_allocated() - before, pool.total_bytes_allocated()
+    texts = ["w000000007 w000049999 unheard"]
+    assert rows(*encoder(pa.array(texts))) == library_ids(BYTE_TOKENIZER, texts)
+    assert held < 45 * words
+    assert pool.total_bytes_allocated() - before < held / 2
+
+
 def test_tokenizers_that_look_across_words_get_whole_texts(tmp_path):
     content = Tokenizer.load(BYTE_TOKENIZER).content.decode()
     path = tmp_path / "padded.json"
