@@ -1,8 +1,9 @@
 """Reports that describe several named datasets side by side."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,16 +99,25 @@ def label_of(dataset: DataFrame) -> Column:
     return finite((column(name) if name else F.lit(None)).try_cast("double")).alias("label")
 
 
-def per_structure(df: DataFrame, keys: Sequence[str], label: str, *more: Column) -> DataFrame:
-    """Pool the rows of each structure, so that its text is examined only once."""
-    return df.groupBy(*keys).agg(
-        F.count("*").alias("rows"),
-        F.count(label).alias("labels"),
-        F.min(label).alias("low"),
-        F.sum(label).alias("total"),
-        F.max(label).alias("high"),
-        *more,
+def per_structure(df: DataFrame) -> DataFrame:
+    """Pool the rows of each `smiles` within each batch, with the range and total of their `label`.
+
+    Nothing is shuffled. Totals are exact in any order of the rows, and a text is examined about
+    once where its rows lie side by side, as they do in our datasets.
+    """
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        figures = [([], "count_all"), *(("label", f) for f in ("count", "min", "sum", "max"))]
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by("smiles", use_threads=False)
+            yield from groups.aggregate(figures).to_batches()
+
+    schema = (
+        "smiles string, count_all bigint, label_count bigint, "
+        "label_min double, label_sum double, label_max double"
     )
+    pooled = df.select("smiles", "label").mapInArrow(pool, schema)
+    return pooled.toDF("smiles", "rows", "labels", "low", "total", "high")
 
 
 def label_range(name: str) -> list[Column]:

@@ -155,7 +155,7 @@ def _summarize(dataset: _Dataset) -> list[tuple]:
     smiles, label = find_column(rows, STRUCTURE_NAMES), find_column(rows, LABEL_NAMES)
     text = (column(smiles) if smiles else F.lit(None)).cast("string").alias("smiles")
     figures = (
-        audit.per_structure(rows.select(text, audit.label_of(rows)), ["smiles"], "label")
+        audit.per_structure(rows.select(text, audit.label_of(rows)))
         .withColumn("invalid", F.when(bond_arrays(F.col("smiles")).isNull(), F.col("rows")))
         .agg(F.zeroifnull(F.sum("invalid")) if smiles else F.lit(None), *audit.label_range("label"))
         .first()

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from assayframe.plans import inspection
+from assayframe.plans import audit, inspection
 from assayframe.plans.inspection import StoredDatasets
 from tests.compare import assert_same_rows
 
@@ -98,3 +98,17 @@ def test_a_failure_of_the_job_is_not_blamed_on_the_dataset(spark, root, monkeypa
     monkeypatch.setattr(inspection, broken, lambda *_: stand_ins[broken])
     with pytest.raises(Exception, match="no worker"):
         StoredDatasets(spark, [OLD], root).summary()
+
+
+def test_structures_are_pooled_without_a_shuffle_and_every_row_counts(
+    spark, table, configure, tmp_path
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    texts = ["CCO", "CCO", "C1CC", "C1CC", None, None, "CCO"]
+    labels = [4.0, 6.0, None, 9.0, None, None, 5.0]
+    rows = table("smiles string, label double", *zip(texts, labels)).coalesce(1)
+    plan = audit.per_structure(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    rows.write.parquet(f"{tmp_path}/one")
+    summary = StoredDatasets(spark, ["one"], str(tmp_path)).summary()
+    assert summary.collect() == [("one", "ok", 7, 2, 5, "smiles", "label", 4, 4, 6, 9)]
