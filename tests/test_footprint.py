@@ -20,6 +20,7 @@ from assayframe.plans.dataset import build_dataset
 from assayframe.plans.refresh import ConsensusStore
 from assayframe.queries import datasets, replicates_sql
 from assayframe.queries.graphs import chemically_checked_graphs
+from assayframe.sources.parquet import dataset_sink
 from assayframe.sources.tables import read_source_tables
 from tests.awkward import write_tables
 from tests.compare import assert_same_rows, assert_same_table, run_sql
@@ -70,6 +71,17 @@ def test_a_run_stores_its_datasets_compactly(spark, sample_dir, tmp_path):
     assert not re.search(r"Exchange .*graph_data", plan_of(summary))
 
 
+def test_documents_are_stored_smaller_than_by_default_compression(table, tmp_path):
+    parts = ["C", "N", "O", "C(=O)", "c1ccc(cc1)", "C1CCN(CC1)", "C(Cl)", "c1ncc(s1)"]
+    texts = sorted(map("".join, np.random.default_rng(1).choice(parts, (500, 8)).tolist()))
+    rows = graphs.written_documents(table("canonical_smiles string", *zip(texts))).coalesce(1)
+    stored = dataset_sink(rows, f"{tmp_path}/ours")
+    stored.write.parquet(f"{tmp_path}/default", compression="zstd")
+    sizes = {part.parent.name: part.stat().st_size for part in tmp_path.glob("*/part-*")}
+    assert sizes["ours"] < 0.9 * sizes["default"]
+    assert stored.collect() == rows.collect()
+
+
 def test_a_summary_shuffles_no_figures_with_its_structures(spark, table):
     schema = "canonical_smiles string, target double, graph_data string"
     rows = table(schema, *[("C", label, '{"atoms":[{"idx":0,"symbol":"C"}]}') for label in (5, 7)])
