@@ -35,6 +35,13 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(df):
+    """The columns and the task count of each shuffle that is planned."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: .*, (\d+)\), [A-Z]", plan)
+    return [(set(re.findall(r"(\w+)#", columns)), int(tasks)) for columns, tasks in found]
+
+
 @pytest.fixture(scope="module")
 def measured(spark, tmp_path_factory):
     """Molecule 0 has half of the measurements, and molecules 1 to 5 share their hashes."""
@@ -54,6 +61,28 @@ def measured(spark, tmp_path_factory):
     return read_source_tables(spark, write_tables(tmp_path_factory.mktemp("measured"), tables))
 
 
+@pytest.fixture
+def many_tasks(spark, measured, at_scale, monkeypatch):
+    """Makes the measurements worth far more tasks than the session has, and gives that number."""
+    usual = partitioning.shuffle_partitions(measured.activities)
+    tasks = 5 * max(usual, spark.sparkContext.defaultParallelism)
+    share = partitioning.input_bytes(measured.activities) // tasks
+    monkeypatch.setattr(partitioning, "_TASK_INPUT_BYTES", share)
+    return tasks
+
+
+@pytest.mark.parametrize("kept", ["true", "molregno > 0"])
+def test_the_catalogue_is_shuffled_once(measured, many_tasks, configure, kept):
+    measured = replace(measured, activities=measured.activities.where(kept))
+    flat = flatten(measured)
+    for name in "canonical_smiles", "alogp", "registry_id":
+        [tasks] = [tasks for columns, tasks in shuffles_of(flat) if name in columns]
+        assert tasks >= many_tasks
+    rows = flat.collect()
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert_same_rows(rows, flatten(measured).select(flat.columns).collect())
+
+
 def test_replicates_that_a_join_left_together_are_not_shuffled_again(measured, at_scale):
     def stats(flat):
         labelled = flat.withColumn("label", flat.activity_id / 1000)
