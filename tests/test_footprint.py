@@ -13,7 +13,7 @@ import pytest
 from assayframe.functions import bonds, matching, rings
 from assayframe.operators import graphs, partitioning
 from assayframe.operators.chemistry import checked_documents
-from assayframe.operators.flatten import flatten
+from assayframe.operators.flatten import flatten, join_assays
 from assayframe.operators.replicates import first_non_null, replicate_stats
 from assayframe.plans.audit import summarize_datasets
 from assayframe.plans.dataset import build_dataset
@@ -83,6 +83,13 @@ def test_the_catalogue_is_shuffled_once(measured, many_tasks, configure, kept):
     assert_same_rows(rows, flatten(measured).select(flat.columns).collect())
 
 
+def test_the_tasks_that_join_assays_follow_the_input(measured, many_tasks):
+    joined = join_assays(measured.activities, measured.assays)
+    assert joined.rdd.getNumPartitions() >= many_tasks // 3
+    plain = measured.activities.join(measured.assays, "assay_id")
+    assert_same_rows(joined.collect(), plain.collect())
+
+
 def test_replicates_that_a_join_left_together_are_not_shuffled_again(measured, at_scale):
     def stats(flat):
         labelled = flat.withColumn("label", flat.activity_id / 1000)
