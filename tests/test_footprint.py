@@ -18,7 +18,7 @@ from assayframe.operators.replicates import first_non_null, replicate_stats
 from assayframe.plans.audit import summarize_datasets
 from assayframe.plans.dataset import build_dataset
 from assayframe.plans.refresh import ConsensusStore
-from assayframe.queries import datasets, replicates_sql
+from assayframe.queries import datasets, features, features_sql, inputs, replicates_sql
 from assayframe.queries.graphs import chemically_checked_graphs
 from assayframe.sources.parquet import dataset_sink
 from assayframe.sources.tables import read_source_tables
@@ -42,6 +42,26 @@ def shuffles_of(df):
     return [(set(re.findall(r"(\w+)#", columns)), int(tasks)) for columns, tasks in found]
 
 
+def groups_in_place(df):
+    """Whether replicates are grouped by molecule, without a shuffle after the join."""
+    keys, plan = r"standard_inchi_key[\w#, ]*molregno", plan_of(df)
+    return re.search(rf"=\[{keys}", plan) and not re.search(rf"hashpartitioning\({keys}", plan)
+
+
+@pytest.fixture
+def watch(monkeypatch):
+    """Gives a list of the tables that a module passes to one of its functions from now on."""
+
+    def start(module, name):
+        seen, function = [], getattr(module, name)
+        monkeypatch.setattr(
+            module, name, lambda df, *args, **named: seen.append(df) or function(df, *args, **named)
+        )
+        return seen
+
+    return start
+
+
 @pytest.fixture(scope="module")
 def measured(spark, tmp_path_factory):
     """Molecule 0 has half of the measurements, and molecules 1 to 5 share their hashes."""
@@ -101,6 +121,13 @@ def test_replicates_that_a_join_left_together_are_not_shuffled_again(measured, a
     assert_same_rows(stats(marked).collect(), stats(flatten(measured)).collect())
 
 
+def test_pruning_groups_replicates_in_the_tasks_of_the_join(spark, awkward_dir, at_scale, watch):
+    stored = watch(inputs, "materialize")
+    decisions = features.prune_correlated(spark, awkward_dir)
+    assert groups_in_place(*stored)
+    assert_same_table(decisions.toArrow(), run_sql(awkward_dir, features_sql.PRUNE_CORRELATED))
+
+
 def test_a_run_stores_its_datasets_compactly(spark, sample_dir, tmp_path):
     summary = datasets.build_all_variants(spark, sample_dir, str(tmp_path))
     assert codecs(tmp_path) == {"ZSTD"}
