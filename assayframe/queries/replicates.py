@@ -19,7 +19,7 @@ from assayframe.sources.tables import read_source_tables, read_table
 
 def replicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, mean, deviation and conflict flag of every replicate group."""
-    return replicates.replicate_stats(inputs.clean(spark, data_dir))
+    return replicates.replicate_stats(inputs.clean(spark, data_dir, for_grouping=True))
 
 
 def reconcile_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def human_egfr_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most contradictory groups of each scope, and how many conflict there in all."""
-    keys = [*REPLICATE_KEYS, "scope"]
-    stats = replicates.replicate_stats(inputs.clean(spark, data_dir, SCOPES), keys)
+    clean = inputs.clean(spark, data_dir, SCOPES, for_grouping=True)
+    stats = replicates.replicate_stats(clean, [*REPLICATE_KEYS, "scope"])
     conflicts = materialize(stats.where("is_conflict"), "conflicts")
     totals = conflicts.groupBy("scope").agg(F.count("*").alias("scope_conflicts"))
     figures = "row_count", "mean_label", "sd_label", "scope_conflicts"
@@ -65,7 +65,8 @@ def reconcile_by_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's verdict when target components do not repeat its measurements."""
     tables = mark_repeated_components(read_source_tables(spark, data_dir))
-    return replicates.verdicts_without_fanout(clean_measurements(flatten(tables)))
+    clean = clean_measurements(flatten(tables, for_grouping=True))
+    return replicates.verdicts_without_fanout(clean)
 
 
 def mixed_replicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from assayframe.operators.replicates import first_non_null, replicate_stats
 from assayframe.plans.audit import summarize_datasets
 from assayframe.plans.dataset import build_dataset
 from assayframe.plans.refresh import ConsensusStore
-from assayframe.queries import datasets, features, features_sql, inputs, replicates_sql
+from assayframe.queries import datasets, features, features_sql, inputs, replicates, replicates_sql
 from assayframe.queries.graphs import chemically_checked_graphs
 from assayframe.sources.parquet import dataset_sink
 from assayframe.sources.tables import read_source_tables
@@ -128,6 +128,20 @@ def test_pruning_groups_replicates_in_the_tasks_of_the_join(spark, awkward_dir,
     assert_same_table(decisions.toArrow(), run_sql(awkward_dir, features_sql.PRUNE_CORRELATED))
 
 
+def test_conflicts_are_found_in_the_tasks_of_the_join(spark, awkward_dir, at_scale, watch):
+    stored = watch(replicates, "materialize")
+    worst = replicates.top_conflicts(spark, awkward_dir)
+    assert groups_in_place(*stored)
+    assert_same_table(worst.toArrow(), run_sql(awkward_dir, replicates_sql.TOP_CONFLICTS))
+
+
+@pytest.mark.parametrize("name", ["replicate_stats", "reconcile_without_fanout"])
+def test_groups_are_judged_in_the_tasks_of_the_join(spark, awkward_dir, at_scale, name):
+    groups = getattr(replicates, name)(spark, awkward_dir)
+    assert groups_in_place(groups)
+    assert_same_table(groups.toArrow(), run_sql(awkward_dir, getattr(replicates_sql, name.upper())))
+
+
 def test_a_run_stores_its_datasets_compactly(spark, sample_dir, tmp_path):
     summary = datasets.build_all_variants(spark, sample_dir, str(tmp_path))
     assert codecs(tmp_path) == {"ZSTD"}
