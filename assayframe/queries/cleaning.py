@@ -8,7 +8,7 @@ from assayframe.operators.flatten import flatten
 from assayframe.operators.graphs import with_readability
 from assayframe.operators.partitioning import spread
 from assayframe.operators.scopes import SCOPES
-from assayframe.plans.curation import curate
+from assayframe.plans.curation import curate, prejudge
 from assayframe.queries import inputs
 from assayframe.sources.parquet import parquet_sink
 from assayframe.sources.scratch import scratch_path
@@ -43,7 +43,8 @@ def rejected_measurements(
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scope, the rows that each curation stage leaves and removes."""
-    view = flatten(with_readability(read_source_tables(spark, data_dir)), SCOPES)
+    tables = prejudge(with_readability(read_source_tables(spark, data_dir)))
+    view = flatten(tables, SCOPES, for_grouping=True)
     return curate(view, carried=[READABLE]).stage_counts([scope.name for scope in SCOPES])
 
 

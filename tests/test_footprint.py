@@ -15,10 +15,21 @@ from assayframe.operators import graphs, partitioning
 from assayframe.operators.chemistry import checked_documents
 from assayframe.operators.flatten import flatten, join_assays
 from assayframe.operators.replicates import first_non_null, replicate_stats
+from assayframe.plans import curation
 from assayframe.plans.audit import summarize_datasets
 from assayframe.plans.dataset import build_dataset
 from assayframe.plans.refresh import ConsensusStore
-from assayframe.queries import datasets, features, features_sql, inputs, replicates, replicates_sql
+from assayframe.queries import (
+    cleaning,
+    cleaning_sql,
+    datasets,
+    datasets_sql,
+    features,
+    features_sql,
+    inputs,
+    replicates,
+    replicates_sql,
+)
 from assayframe.queries.graphs import chemically_checked_graphs
 from assayframe.sources.parquet import dataset_sink
 from assayframe.sources.tables import read_source_tables
@@ -142,6 +153,24 @@ def test_groups_are_judged_in_the_tasks_of_the_join(spark, awkward_dir, at_scale
     assert_same_table(groups.toArrow(), run_sql(awkward_dir, getattr(replicates_sql, name.upper())))
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (datasets.build_dataset_with_metadata, datasets_sql.BUILD_DATASET_WITH_METADATA),
+        (cleaning.stage_counts, cleaning_sql.STAGE_COUNTS),
+    ],
+    ids=["dataset", "stages"],
+)
+def test_measurements_are_judged_before_they_are_shuffled(
+    spark, awkward_dir, at_scale, watch, monkeypatch, query, sql
+):
+    monkeypatch.setattr(partitioning, "_SMALLEST_SPLIT_BYTES", 0)
+    ledgers = watch(curation, "materialize")
+    assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(awkward_dir, sql))
+    moved = [columns for columns, _ in shuffles_of(*ledgers) if "activity_id" in columns]
+    assert moved and not any({"standard_units", "potency_value"} & columns for columns in moved)
+
+
 def test_a_run_stores_its_datasets_compactly(spark, sample_dir, tmp_path):
     summary = datasets.build_all_variants(spark, sample_dir, str(tmp_path))
     assert codecs(tmp_path) == {"ZSTD"}
