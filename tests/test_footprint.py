@@ -139,6 +139,13 @@ def test_pruning_groups_replicates_in_the_tasks_of_the_join(spark, awkward_dir,
     assert_same_table(decisions.toArrow(), run_sql(awkward_dir, features_sql.PRUNE_CORRELATED))
 
 
+def test_organisms_are_counted_in_the_tasks_of_the_join(spark, awkward_dir, at_scale, watch):
+    curated = watch(features.yields, "organism_groups")
+    ranked = features.organism_groups(spark, awkward_dir)
+    assert groups_in_place(*curated)
+    assert_same_table(ranked.toArrow(), run_sql(awkward_dir, features_sql.ORGANISM_GROUPS))
+
+
 def test_conflicts_are_found_in_the_tasks_of_the_join(spark, awkward_dir, at_scale, watch):
     stored = watch(replicates, "materialize")
     worst = replicates.top_conflicts(spark, awkward_dir)
