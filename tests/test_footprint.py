@@ -114,6 +114,42 @@ def test_the_catalogue_is_shuffled_once(measured, many_tasks, configure, kept):
     assert_same_rows(rows, flatten(measured).select(flat.columns).collect())
 
 
+@pytest.mark.parametrize("for_grouping", [False, True])
+@pytest.mark.parametrize("kept", ["true", "molregno > 0"])
+def test_no_part_of_a_large_catalogue_is_broadcast(
+    measured, many_tasks, configure, kept, for_grouping
+):
+    measured = replace(measured, activities=measured.activities.where(kept))
+    parts = measured.compound_structures, measured.compound_properties, measured.molecule_dictionary
+    columns = "activity_id", "standard_inchi_key", "alogp"
+    configure("spark.sql.autoBroadcastJoinThreshold", sum(map(partitioning.input_bytes, parts)) - 1)
+    flat = flatten(measured, for_grouping=for_grouping).select(*columns)
+    rows = flat.collect()
+    assert "BroadcastHashJoin [molregno" not in plan_of(flat)
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert_same_rows(rows, flatten(measured).select(*columns).collect())
+
+
+def test_organisms_are_counted_without_sorting_measurements(spark, awkward_dir, many_tasks, watch):
+    curated = watch(features.yields, "organism_groups")
+    ranked = features.organism_groups(spark, awkward_dir)
+    assert groups_in_place(*curated) and "Sort [molregno" not in plan_of(*curated)
+    assert_same_table(ranked.toArrow(), run_sql(awkward_dir, features_sql.ORGANISM_GROUPS))
+
+
+def test_the_tasks_that_join_molecules_follow_the_catalogue_too(measured, many_tasks, table):
+    one = table(measured.activities.schema.toDDL(), measured.activities.first())
+    flat = flatten(replace(measured, activities=one), for_grouping=True)
+    parts = measured.compound_structures, measured.compound_properties, measured.molecule_dictionary
+    [tasks] = [tasks for columns, tasks in shuffles_of(flat) if "registry_id" in columns]
+    assert tasks >= partitioning.tasks_for(*parts)
+
+
+def test_a_catalogue_too_large_for_its_tasks_can_spill(measured, many_tasks, monkeypatch):
+    monkeypatch.setattr(partitioning, "_MAX_TASKS", 1)
+    assert "ShuffledHashJoin" not in plan_of(flatten(measured, for_grouping=True))
+
+
 def test_the_tasks_that_join_assays_follow_the_input(measured, many_tasks):
     joined = join_assays(measured.activities, measured.assays)
     assert joined.rdd.getNumPartitions() >= many_tasks // 3
